@@ -1,0 +1,61 @@
+"""Small operations on any file system that Spark can reach."""
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, on local disk, HDFS or an object store."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.uri}/{name}")
+
+    def exists(self) -> bool:
+        return self._file_system().exists(self._path())
+
+    def children(self) -> list["Location"]:
+        if not self.exists():
+            return []
+        listed = self._file_system().listStatus(self._path())
+        return [self / name for name in sorted(entry.getPath().getName() for entry in listed)]
+
+    def read_text(self) -> str:
+        stream = self._file_system().open(self._path())
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Make a new small file, which appears whole or not at all."""
+        file_system = self._file_system()
+        draft = self._path().suffix(f".{uuid.uuid4().hex}.draft")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not file_system.rename(draft, self._path()):
+            raise OSError(f"Could not create {self.uri}")
+
+    def _path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+
+    def _file_system(self):
+        return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Location):
+    """A folder with a new, unique name. It is the only kind of location that can be removed."""
+
+    def __init__(self, parent: Location) -> None:
+        super().__init__(parent.spark, f"{parent.uri}/{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._file_system().delete(self._path(), True)
