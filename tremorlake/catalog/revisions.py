@@ -88,7 +88,8 @@ def revision_history(raw: DataFrame, messages: DataFrame) -> DataFrame:
 
 def store_history(spark: SparkSession, history: DataFrame, path: str) -> Table:
     """Make `history` the content of a table with a folder per month in which versions began."""
-    table = Table(spark, path, record(HISTORY, valid_month=DATE), ["valid_month"], HISTORY.names[:2])
+    schema = record(HISTORY, valid_month=DATE)
+    table = Table(spark, path, schema, ["valid_month"], ["id", "valid_from"])
     table.replace(history.withColumn("valid_month", month_of("valid_from")), scope=F.lit(True))
     return table
 

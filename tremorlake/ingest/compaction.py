@@ -27,7 +27,9 @@ def compact(warehouse: Warehouse, rows_per_file: int = MAX_ROWS_PER_FILE) -> Dat
     stored = warehouse.read()
     rows = stored.where(warehouse.within(light)).withColumn(FILE_NO, F.lit(0))
     if heavy:
-        rows = rows.unionByName(_dealt_to_files(stored.where(warehouse.within(heavy)), rows_per_file))
+        rows = rows.unionByName(
+            _dealt_to_files(stored.where(warehouse.within(heavy)), rows_per_file)
+        )
     warehouse.rewrite(rows, light + heavy)
 
     counts = before.select(F.col("event_date").alias("day"), F.col("files").alias("files_before"))

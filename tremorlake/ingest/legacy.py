@@ -69,7 +69,7 @@ def unconverted_values(legacy: DataFrame) -> DataFrame:
 
 
 def without_doubled_loads(rows: DataFrame) -> DataFrame:
-    """Drop exact copies and older versions. Differing rows that tie stay, as do those without id."""
+    """Drop exact copies and older versions. Differing rows stay if they tie or have no id."""
     updated = F.struct("updated")
     newest = (
         rows.where(F.col("id").isNotNull())

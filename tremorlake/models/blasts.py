@@ -1,37 +1,40 @@
 """Telling blasts from natural events.
 
-Blasts are shallow, of middling size and fired in working hours. The model is a logistic regression
-on bands of depth, magnitude and solar hour, each with a band for missing values. Events are counted
-per combination of bands first, so fitting reads the catalog once and then iterates on a few
-thousand weighted rows.
+Blasts are shallow, of middling size, fired in working hours, and come from the same sites again
+and again. The model is a logistic regression on bands of depth, magnitude and solar hour, corrected
+per map cell by how many more blasts the cell had than the regression expects. Events are counted
+per cell and combination of bands first, so fitting reads the catalog once.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import date
-from itertools import islice
+from itertools import accumulate, islice
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geo import on_globe
+from tremorlake.functions.geo import grid_cell, on_globe
 from tremorlake.functions.numbers import band_of
 from tremorlake.functions.times import HOUR_MS, epoch_ms
 from tremorlake.schemas import DOUBLE
-from tremorlake.workspace import cached
+from tremorlake.workspace import cached, materialize
 
 BLAST_TYPES = ("quarry blast", "explosion")
 
 _BAND_EDGES = {
-    "depth": (-1, 0, 0.5, 1, 1.5, 2, 3, 4, 6, 10, 20, 50),
-    "mag": (0.5, 0.75, 1, 1.25, 1.5, 1.75, 2, 2.25, 2.5, 3, 4),
-    "solar_hour": tuple(range(1, 24)),
+    "depth_band": (-1, 0, 0.5, 1, 1.5, 2, 3, 4, 6, 10, 20, 50),
+    "mag_band": (0.5, 0.75, 1, 1.25, 1.5, 1.75, 2, 2.25, 2.5, 3, 4),
+    "hour_band": tuple(range(1, 24)),
 }
-_RIDGE = 1e-3
+_RIDGE = 2.0
+_SITE = ["cell_x", "cell_y"]
+_SITE_DEGREES = 0.5
 
-# The log-odds given to the only kind of event in a training set that lacks the other.
-_CERTAIN = 10.0
+# How many events of a kind are assumed if the past has none at all.
+_TRACE = 1e-4
 
 
 def is_blast() -> Column:
@@ -40,66 +43,97 @@ def is_blast() -> Column:
 
 @dataclass(frozen=True)
 class BlastModel:
-    """The log-odds of a blast: `intercept` plus one weight per measure, chosen by its band."""
+    """The log-odds of a blast: `intercept`, a weight for each band, and a site's `correction`."""
 
     intercept: float
     weights: dict[str, list[float]]
+    sites: DataFrame
 
     @classmethod
     def fit(cls, events: DataFrame) -> "BlastModel":
         """Learn from the events that have a type."""
-        sizes = {name: len(edges) + 2 for name, edges in _BAND_EDGES.items()}
-        one_hot = F.concat(*(_one_hot(name, size) for name, size in sizes.items()))
-        # The bands bound this table. One sorted partition makes the fit the same in every run.
-        counts = (
-            events.where(F.col("type").isNotNull())
-            .groupBy(is_blast().cast(DOUBLE).alias("label"), *_bands().values())
-            .count()
-            .repartition(1)
-            .sortWithinPartitions("label", *sizes)
-            .select("label", "count", array_to_vector(one_hot).alias("features"))
+        counts = materialize(
+            _described(events.where(F.col("type").isNotNull()))
+            .groupBy(is_blast().cast(DOUBLE).alias("label"), *_BAND_EDGES, *_SITE)
+            .agg(F.count("*").alias("events"))
         )
-        with cached(counts):
-            labels = [label for (label,) in counts.select("label").distinct().collect()]
-            if len(labels) < 2:
-                return cls(_CERTAIN * (2 * labels[0] - 1) if labels else 0.0, {})
-            learner = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=30, tol=1e-4)
-            fitted = learner.fit(counts)
-        remaining = iter(fitted.coefficients.toArray().tolist())
-        weights = {name: list(islice(remaining, size)) for name, size in sizes.items()}
-        return cls(fitted.intercept, weights)
-
-    def score(self) -> Column:
-        """The probability that an event is a blast."""
-        bands = _bands()
-        terms = (F.lit(weights)[bands[name]] for name, weights in self.weights.items())
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        intercept, weights = _regression(counts)
+        seen = F.sum(F.col("events") * F.col("label"))
+        expected = F.sum(F.col("events") * _probability(_log_odds(intercept, weights)))
+        # One blast is added to both, so that a site with few events is hardly corrected.
+        correction = F.log((seen + 1) / (expected + 1)).alias("correction")
+        return cls(intercept, weights, counts.groupBy(*_SITE).agg(correction))
+
+    def with_score(self, events: DataFrame) -> DataFrame:
+        """Add `score`, the probability that an event is a blast."""
+        log_odds = _log_odds(self.intercept, self.weights) + F.coalesce("correction", F.lit(0.0))
+        # The map has 720 by 361 cells.
+        at_sites = _described(events).join(F.broadcast(self.sites), _SITE, "left")
+        return at_sites.select(*events.columns, _probability(log_odds).alias("score"))
 
 
 def score_later_events(events: DataFrame, cutoff: date) -> DataFrame:
     """Fit on the events before `cutoff`, and give each later one its true label and its score."""
     typed = events.dropna(subset=["time_ms", "type"])
     earlier = F.col("time_ms") < epoch_ms(cutoff)
-    model = BlastModel.fit(typed.where(earlier))
-    return typed.where(~earlier).select(
-        "id", is_blast().alias("is_blast"), model.score().alias("score")
-    )
+    scored = BlastModel.fit(typed.where(earlier)).with_score(typed.where(~earlier))
+    return scored.select("id", is_blast().alias("is_blast"), "score")
+
 
+def _described(events: DataFrame) -> DataFrame:
+    """Add the site and the bands, which count from 1; a missing value is in band 0.
 
-def _bands() -> dict[str, Column]:
-    """Each measure's band, from 1; 0 where it is missing. Later events have no `tz`."""
-    hours_east = F.when(on_globe(), F.col("longitude") / 15)
+    The hour comes from the longitude, because recent events have no `tz`.
+    """
     measures = {
-        "depth": F.col("depth"),
-        "mag": F.col("mag"),
-        "solar_hour": F.pmod(F.col("time_ms") / HOUR_MS + hours_east, F.lit(24)),
+        "depth_band": F.col("depth"),
+        "mag_band": F.col("mag"),
+        "hour_band": F.when(
+            on_globe(), F.pmod(F.col("time_ms") / HOUR_MS + F.col("longitude") / 15, F.lit(24))
+        ),
     }
-    return {
-        name: F.coalesce(band_of(value, _BAND_EDGES[name]) + 1, F.lit(0)).alias(name)
+    bands = {
+        name: F.coalesce(band_of(value, _BAND_EDGES[name]) + 1, F.lit(0))
         for name, value in measures.items()
     }
+    site = {name: F.when(on_globe(), cell) for name, cell in grid_cell(_SITE_DEGREES).items()}
+    return events.withColumns({**bands, **site})
+
+
+def _regression(counts: DataFrame) -> tuple[float, dict[str, list[float]]]:
+    """Fit a step at the start of each band. Penalizing steps keeps neighboring bands alike."""
+    steps = [(name, band) for name, edges in _BAND_EDGES.items() for band in range(len(edges) + 1)]
+    features = array_to_vector(
+        F.array(*((F.col(name) > band).cast(DOUBLE) for name, band in steps))
+    )
+    # The bands bound this table to 9100 rows. One sorted partition makes the fit repeatable.
+    examples = (
+        counts.groupBy("label", *_BAND_EDGES)
+        .agg(F.sum("events").alias("events"))
+        .repartition(1)
+        .sortWithinPartitions("label", *_BAND_EDGES)
+        .withColumn("features", features)
+    )
+    with cached(examples):
+        totals = dict(examples.groupBy("label").agg(F.sum("events")).collect())
+        if len(totals) < 2:
+            return math.log((totals.get(1, 0) + _TRACE) / (totals.get(0, 0) + _TRACE)), {}
+        fitted = LogisticRegression(
+            weightCol="events",
+            regParam=_RIDGE / sum(totals.values()),
+            standardization=False,
+            tol=1e-4,
+        ).fit(examples)
+    rises = iter(fitted.coefficients.toArray().tolist())
+    return fitted.intercept, {
+        name: list(accumulate(islice(rises, len(edges) + 1), initial=0.0))
+        for name, edges in _BAND_EDGES.items()
+    }
+
+
+def _log_odds(intercept: float, weights: dict[str, list[float]]) -> Column:
+    return sum((F.get(F.lit(by_band), name) for name, by_band in weights.items()), F.lit(intercept))
 
 
-def _one_hot(column: str, size: int) -> Column:
-    bands = F.sequence(F.lit(0), F.lit(size - 1))
-    return F.transform(bands, lambda band: (band == F.col(column)).cast(DOUBLE))
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

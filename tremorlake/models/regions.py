@@ -57,7 +57,9 @@ class RegionModel:
             .withColumns(coarser)
             .join(self.majorities, ["spacing", *AXES])
         )
-        finest = first_per_key(answers, ["_point"], ["spacing"]).select("_point", "predicted_region")
+        finest = first_per_key(answers, ["_point"], ["spacing"]).select(
+            "_point", "predicted_region"
+        )
         return salted_join(placed, finest, ["_point"], "left").drop("_point")
 
 

@@ -1,254 +1,244 @@
-"""Exact summaries of each event's partners in space and time, without listing dense pairs.
+"""Exact answers about each point's partners in space and time, without listing dense pairs.
 
-Events meet in boxes of space and time through an equi-join. Where a box has few probes or few
-partners, they are compared directly, which costs a bounded amount per row. A box that is crowded
-on both sides is cut into smaller boxes, and each probe is compared with their bounds: a box wholly
-in reach counts at once by its totals, a box wholly out of reach is dropped, and only a box on the
-border is looked into further. No partner is skipped, and none is counted twice.
+Probes and partners meet in boxes through an equi-join. Where a box has few of either, they are
+compared directly, at a bounded cost per point. A box that is crowded on both sides is cut into
+smaller ones, and each probe is compared with their bounds: a box wholly in reach counts at once by
+its totals, one wholly out of reach is dropped, and only one on the border is looked into further.
+No partner is skipped, and none is counted twice.
 """
 
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import reduce
-from itertools import count
-from typing import Literal
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from tremorlake.functions.geo import AXES, EARTH_RADIUS_KM, chord, on_globe, unit_vector
-from tremorlake.functions.numbers import band_of
+from tremorlake.functions.geo import AXES, EARTH_RADIUS_KM
+from tremorlake.operators import boxes
+from tremorlake.operators.boxes import POINT, Reach, squared_length
 from tremorlake.workspace import materialize
 
-DIRECT_LIMIT = 512
+# A box is crowded if it has more than this of both probes and partners. Counting a pair is far
+# cheaper than ranking it, so cutting pays later.
+COUNTING_LIMIT = 4096
+RANKING_LIMIT = 256
 
-_POINT = ("id", "time_ms", *AXES, "grade")
-_BOUNDED = ("time_ms", *AXES, "grade")
+PAIRS_PER_TASK = 4_000_000
 
-# The first boxes are this many times as wide as a probe's reach, so that it overlaps few of them.
-_BOX_SCALE = 2
+# Cutting takes a few jobs. That is not worth it for the work of this many barely crowded boxes.
+_WORTH_CUTTING = 256
 
-# Into how many slots a crowded box is cut along each kind of side.
-_TIME_SLOTS = 16
-_SPACE_SLOTS = 4
-_GRADE_SLOTS = 8
+# Each look back for the latest partner goes this many times as far as the one before.
+_LOOK_BACK_GROWTH = 16
 
 
-@dataclass(frozen=True)
-class Reach:
-    """Which events are partners of a probe.
+def count_partners(
+    probes: DataFrame, partners: DataFrame, reach: Reach, limit: int = COUNTING_LIMIT
+) -> DataFrame:
+    """For each probe that has any: its `partners` in each band, and their `top_grade`."""
+    band, size = F.col("band"), F.col("size")
+    counts = (F.sum(F.when(band == number, size).otherwise(0)) for number in reach.bands)
+    visits = boxes.in_boxes_within(probes, reach)
+    groups = _partner_groups(visits, _boxed(partners, reach), reach, limit)
+    return groups.groupBy("id").agg(
+        F.array(*counts).alias("partners"), F.max("top_grade").alias("top_grade")
+    )
+
+
+def nearest_partners(
+    probes: DataFrame, partners: DataFrame, reach: Reach, limit: int = RANKING_LIMIT
+) -> DataFrame:
+    """For each probe that has any: its number of `partners`, and the one nearest in time.
 
-    Attributes:
-        radius_km: The greatest great-circle distance.
-        edges_ms: Ascending offsets of a partner's time from the probe's. Band i runs from edge i to
-            before edge i + 1. No band may hold both negative and positive offsets.
-        grade: How the partner's grade must compare with the probe's.
+    That one is given by `partner_id`, `offset_ms` and `distance_km`. Ties go to the first id.
     """
+    members = boxes.in_boxes_within(partners, reach, as_partners=True)
+    nearest = F.min("nearest")
+    angle = 2 * F.asin(F.sqrt(nearest["squared_chord"]) / 2)
+    return (
+        _partner_groups(_boxed(probes, reach), members, reach, limit)
+        .groupBy("id")
+        .agg(
+            nearest["id"].alias("partner_id"),
+            nearest["offset_ms"].alias("offset_ms"),
+            (EARTH_RADIUS_KM * angle).alias("distance_km"),
+            F.sum("size").alias("partners"),
+        )
+    )
 
-    radius_km: float
-    edges_ms: tuple[int, ...]
-    grade: Literal["lower", "higher", "other"]
 
-    def __post_init__(self) -> None:
-        if any(start < 0 < end - 1 for start, end in zip(self.edges_ms, self.edges_ms[1:])):
-            raise ValueError("A band must lie on one side of the probe's time")
+def latest_partners(
+    probes: DataFrame, partners: DataFrame, reach: Reach, limit: int = RANKING_LIMIT
+) -> DataFrame:
+    """Every probe with `partner_id`, its latest partner or null. `reach` must lie in the past.
 
-    @property
-    def bands(self) -> range:
-        return range(len(self.edges_ms) - 1)
+    In a dense sequence a probe has very many partners, but finds its latest a moment back. So the
+    search starts with a short look back, and only the probes that find nothing look further.
+    """
+    answers, waiting = [], probes
+    for until, since in pairwise([reach.edges_ms[-1], *_look_backs(partners, reach, limit)]):
+        found = nearest_partners(waiting, partners, replace(reach, edges_ms=(since, until)), limit)
+        outcome = materialize(waiting.join(found.select("id", "partner_id"), "id", "left"))
+        answers.append(outcome.where(F.col("partner_id").isNotNull()))
+        waiting = outcome.where(F.col("partner_id").isNull()).drop("partner_id")
+    return reduce(DataFrame.union, answers).unionByName(waiting, allowMissingColumns=True)
+
+
+def _look_backs(partners: DataFrame, reach: Reach, limit: int) -> list[int]:
+    """The offsets at which the looks end, from one so short that no box is crowded in time."""
+    first, last = reach.edges_ms[0], reach.edges_ms[-1]
+    offsets = [first]
+    while (span := (last - offsets[-1]) // _LOOK_BACK_GROWTH) > 0:
+        offsets.append(last - span)
+    own_boxes = (boxes.own_box(replace(reach, edges_ms=(offset, last))) for offset in offsets)
+    (crowded_looks,) = (
+        partners.select("time_ms", F.posexplode(F.array(*own_boxes)).alias("look", "box"))
+        .groupBy("look", "box")
+        .agg(F.count_distinct("time_ms").alias("instants"))
+        .agg(F.max(F.when(F.col("instants") > limit, F.col("look") + 1)))
+        .first()
+    )
+    return offsets[crowded_looks or 0 :: -1]
 
-    def band_of(self, offset: Column) -> Column:
-        """The band of an offset; one below the first or above the last if it is in none."""
-        return band_of(offset, self.edges_ms) - 1
 
-    def covers(self, distances: list[Column]) -> Column:
-        """Whether distances along the three axes add up to no more than the radius."""
-        return _squared_length(distances) <= chord(self.radius_km) ** 2
+def _boxed(points: DataFrame, reach: Reach) -> DataFrame:
+    return points.withColumn("box", boxes.own_box(reach))
 
-    def admits(self, own: Column, low: Column, high: Column) -> tuple[Column, Column]:
-        """Whether some, and whether all, grades from `low` to `high` suit a probe's `own`."""
-        return {
-            "lower": (low < own, high < own),
-            "higher": (high > own, low > own),
-            "other": ((low != own) | (high != own), (high < own) | (low > own)),
-        }[self.grade]
 
+def _partner_groups(visits: DataFrame, members: DataFrame, reach: Reach, limit: int) -> DataFrame:
+    """Each probe's partners in disjoint groups. `visits` and `members` are points in boxes."""
+    visits = visits.withColumn("side", F.lit(boxes.TIME))
+    groups = []
+    while True:
+        busy = materialize(_busy_boxes(visits, members, limit))
+        crowded_pairs = F.sum(F.when(F.col("crowded"), F.col("pairs")))
+        busy_boxes, avoidable = busy.agg(F.count("*"), crowded_pairs).first()
+        cutting = (avoidable or 0) > _WORTH_CUTTING * limit**2
+        busy = busy.withColumn("crowded", F.col("crowded") & cutting)
+        sides = _shared_out(visits, members, busy) if busy_boxes else (visits, members)
+        groups.append(_compared_directly(*sides, reach))
+        if not cutting:
+            return reduce(DataFrame.union, groups)
+
+        cuts = busy.where("crowded").withColumn("side", F.explode("sides"))
+        members = materialize(boxes.cut(members, cuts))
+        met = _compared_with_bounds(visits, materialize(_box_totals(members)), reach)
+        groups.append(_whole_boxes(met.where(F.col("side").isNull()), reach))
+        visits = materialize(met.where(F.col("side").isNotNull()).select(*POINT, "box", "side"))
 
-def as_points(events: DataFrame, grade: str) -> DataFrame:
-    """The events that have a time, a position and the column `grade`, stored in a narrow form."""
-    placed = events.dropna(subset=["time_ms", grade]).where(on_globe())
-    return materialize(placed.withColumns({**unit_vector(), "grade": F.col(grade)}).select(*_POINT))
 
+def _busy_boxes(visits: DataFrame, members: DataFrame, limit: int) -> DataFrame:
+    """The boxes that are `crowded`, or else have work for several tasks, with their bounds."""
+    sides = (F.when(F.bool_or(F.col("side") == side), side) for side in boxes.SIDES)
+    visited = visits.groupBy("box").agg(
+        F.count("*").alias("visits"), F.array_compact(F.array(*sides)).alias("sides")
+    )
+    return (
+        members.groupBy("box")
+        .agg(F.count("*").alias("members"), *boxes.bounds())
+        .join(visited, "box")
+        .withColumn("crowded", F.least("visits", "members") > limit)
+        .withColumn("pairs", F.col("visits").cast("double") * F.col("members"))
+        .where(F.col("crowded") | (F.col("pairs") > PAIRS_PER_TASK))
+    )
 
-def summarize_partners(
-    probes: DataFrame, partners: DataFrame, reach: Reach, direct_limit: int = DIRECT_LIMIT
-) -> DataFrame:
-    """One row per probe that has a partner. Both inputs come from `as_points`.
 
-    Returns:
-        The probe's `id`; `partners`, their number in each band; `top_grade`, their greatest grade;
-        and `nearest_id`, `offset_ms` and `distance_km` of the one nearest in time, ties going to
-        the first id.
-    """
-    visits = _in_first_boxes(probes, reach, widened=True).withColumn("side", F.lit("time"))
-    members = _in_first_boxes(partners, reach, widened=False)
-    groups = []
-    for depth in count():
-        crowded = materialize(_boxes_over(visits, direct_limit).intersect(_boxes_over(members, direct_limit)))
-        if crowded.isEmpty():
-            groups.append(_compared_directly(visits, members, reach))
-            break
-        groups.append(
-            _compared_directly(
-                visits.join(crowded, "box", "left_anti"),
-                members.join(crowded, "box", "left_anti"),
-                reach,
-            )
+def _shared_out(
+    visits: DataFrame, members: DataFrame, busy: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Leave crowded boxes out. Salt other busy ones: deal the larger side, repeat the smaller."""
+    tasks = F.coalesce(F.ceil(F.col("pairs") / PAIRS_PER_TASK), F.lit(1))
+    own_salt, all_salts = F.array(F.pmod(F.xxhash64("id"), tasks)), F.sequence(F.lit(0), tasks - 1)
+
+    def salted(points: DataFrame, is_larger: Column) -> DataFrame:
+        return (
+            points.join(busy, "box", "left")
+            .where(~F.col("crowded").eqNullSafe(True))
+            .withColumn("salt", F.explode(F.when(is_larger, own_salt).otherwise(all_salts)))
+            .select(*POINT, F.xxhash64("box", "salt").alias("box"))
         )
-        visits = visits.join(crowded, "box", "left_semi")
-        members = materialize(_cut(members, visits.select("box", "side").distinct(), depth))
-        met = _compared_with_bounds(visits, materialize(_box_totals(members)), reach)
-        groups.append(_as_groups(met.where(F.col("side").isNull()), reach))
-        visits = materialize(met.where(F.col("side").isNotNull()).select(*_POINT, "box", "side"))
-    return _per_probe(reduce(DataFrame.union, groups), reach)
-
-
-def _in_first_boxes(points: DataFrame, reach: Reach, widened: bool) -> DataFrame:
-    """Put each point in its own box or, if `widened`, in every box that its reach overlaps."""
-    radius = chord(reach.radius_km) * (1 + 1e-9)
-    spans = {
-        "time_ms": (reach.edges_ms[0], reach.edges_ms[-1]),
-        **dict.fromkeys(AXES, (-radius, radius)),
-    }
-    for name, (below, above) in spans.items():
-        value, width = F.col(name), _BOX_SCALE * (above - below)
-        overlapped = F.sequence(F.floor((value + below) / width), F.floor((value + above) / width))
-        slot = F.explode(overlapped) if widened else F.floor(value / width)
-        points = points.withColumn(f"slot_{name}", slot)
-    return points.select(*_POINT, F.xxhash64(*(f"slot_{name}" for name in spans)).alias("box"))
-
-
-def _boxes_over(points: DataFrame, limit: int) -> DataFrame:
-    return points.groupBy("box").count().where(F.col("count") > limit).select("box")
-
-
-def _bounds() -> list[Column]:
-    lows = (F.min(name).alias(f"low_{name}") for name in _BOUNDED)
-    highs = (F.max(name).alias(f"high_{name}") for name in _BOUNDED)
-    return [*lows, *highs]
-
-
-def _cut(members: DataFrame, cuts: DataFrame, depth: int) -> DataFrame:
-    """Put the members of a `parent` box in smaller boxes, once for each `side` it is cut along."""
-
-    def slot(name: str, width: Column, slots: int) -> Column:
-        share = F.try_divide(F.col(name) - F.col(f"low_{name}"), width)
-        return F.least(F.floor(share * slots), F.lit(slots - 1))
-
-    def extent(name: str) -> Column:
-        return F.col(f"high_{name}") - F.col(f"low_{name}")
-
-    if isinstance(members.schema["grade"].dataType, NumericType):
-        grade_slot = slot("grade", extent("grade"), _GRADE_SLOTS)
-    else:
-        grade_slot = F.pmod(F.xxhash64("grade", F.lit(depth)), F.lit(_GRADE_SLOTS))
-    widest = F.greatest(*map(extent, AXES))
-    position = (
-        F.when(F.col("side") == "time", slot("time_ms", extent("time_ms"), _TIME_SLOTS))
-        .when(F.col("side") == "grade", grade_slot)
-        .otherwise(F.xxhash64(*(slot(axis, widest, _SPACE_SLOTS) for axis in AXES)))
-    )
-    members = members.select(*_POINT, "box").join(cuts, "box", "left_semi")
-    parents = materialize(members.groupBy("box").agg(*_bounds()).join(cuts, "box"))
-    return members.join(parents, "box").select(
-        *_POINT,
-        F.col("box").alias("parent"),
-        "side",
-        F.xxhash64("box", "side", position).alias("box"),
+
+    more_visits = F.col("visits") > F.col("members")
+    return salted(visits, more_visits), salted(members, ~more_visits)
+
+
+def _compared_directly(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
+    """Each partner that shares a box with a probe, as a group of one."""
+    other = {name: F.col(f"other_{name}") for name in POINT}
+    others = members.select("box", *(F.col(name).alias(f"other_{name}") for name in POINT))
+    offset = other["time_ms"] - F.col("time_ms")
+    suits, _ = reach.admits(F.col("grade"), other["grade"], other["grade"])
+    return (
+        visits.join(others, "box")
+        .where((offset >= reach.edges_ms[0]) & (offset < reach.edges_ms[-1]))
+        .where(reach.covers(_squared_chord_to(other)) & suits)
+        .select(*_group(reach, F.lit(1).cast("bigint"), other["grade"], other))
     )
 
 
 def _box_totals(members: DataFrame) -> DataFrame:
-    """Each box's size, its tight bounds, and its earliest and latest member."""
-    member = F.struct("id", "time_ms", *AXES)
+    """Each box's size, its bounds, and its earliest and latest point."""
+    point = F.struct("id", "time_ms", *AXES)
     return members.groupBy("parent", "side", "box").agg(
         F.count("*").alias("size"),
-        *_bounds(),
-        F.min_by(member, F.struct("time_ms", "id")).alias("earliest"),
-        F.min_by(member, F.struct(-F.col("time_ms"), "id")).alias("latest"),
+        *boxes.bounds(),
+        F.min_by(point, F.struct("time_ms", "id")).alias("earliest"),
+        F.min_by(point, F.struct(-F.col("time_ms"), "id")).alias("latest"),
     )
 
 
-def _compared_with_bounds(visits: DataFrame, boxes: DataFrame, reach: Reach) -> DataFrame:
-    """Each probe with the smaller boxes that it may reach.
+def _compared_with_bounds(visits: DataFrame, totals: DataFrame, reach: Reach) -> DataFrame:
+    """Each probe with those smaller boxes that it may reach.
 
     `side` names a side along which the box is only partly in reach; null if it is wholly in reach.
     """
     gaps = [(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}")) for a in AXES]
-    partly_near = reach.covers([F.greatest(*gap, F.lit(0.0)) for gap in gaps])
-    wholly_near = reach.covers([F.least(*gap) for gap in gaps])
+    partly_near = reach.covers(squared_length(*(F.greatest(*gap, F.lit(0.0)) for gap in gaps)))
+    wholly_near = reach.covers(squared_length(*(F.least(*gap) for gap in gaps)))
     some_grades, all_grades = reach.admits(F.col("grade"), F.col("low_grade"), F.col("high_grade"))
     first_band = reach.band_of(F.col("low_time_ms") - F.col("time_ms"))
     last_band = reach.band_of(F.col("high_time_ms") - F.col("time_ms"))
     in_time = (last_band >= reach.bands.start) & (first_band < reach.bands.stop)
     side = (
-        F.when(first_band != last_band, "time")
-        .when(~all_grades, "grade")
-        .when(~wholly_near, "space")
+        F.when(first_band != last_band, boxes.TIME)
+        .when(~wholly_near, boxes.SPACE)
+        .when(~all_grades, boxes.GRADE)
     )
     return (
         visits.withColumnRenamed("box", "parent")
-        .join(boxes, ["parent", "side"])
+        .join(totals, ["parent", "side"])
         .where(in_time & partly_near & some_grades)
         .withColumn("side", side)
     )
 
 
-def _compared_directly(visits: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
-    """Each partner in reach, as a group of one."""
-    others = members.select("box", *(F.col(name).alias(f"other_{name}") for name in _POINT))
-    offset = F.col("other_time_ms") - F.col("time_ms")
-    in_time = (offset >= reach.edges_ms[0]) & (offset < reach.edges_ms[-1])
-    near = reach.covers([F.col(f"other_{axis}") - F.col(axis) for axis in AXES])
-    suits, _ = reach.admits(F.col("grade"), F.col("other_grade"), F.col("other_grade"))
-    member = F.struct(*(F.col(f"other_{name}").alias(name) for name in ("id", "time_ms", *AXES)))
-    single = {
-        "size": F.lit(1).cast("bigint"),
-        "high_grade": F.col("other_grade"),
-        "earliest": member,
-        "latest": member,
-    }
-    pairs = visits.join(others, "box").where(in_time & near & suits)
-    return _as_groups(pairs.withColumns(single), reach)
-
-
-def _as_groups(met: DataFrame, reach: Reach) -> DataFrame:
-    """What a group that is wholly in reach, and so in one band, adds to its probe's summary."""
-    earliest, latest, time = F.col("earliest"), F.col("latest"), F.col("time_ms")
-    member = F.when(earliest.time_ms >= time, earliest).otherwise(latest)
-    offset = member.time_ms - time
-    nearest = F.struct(
-        F.abs(offset).alias("gap_ms"),
-        member.id.alias("id"),
-        offset.alias("offset_ms"),
-        _squared_length([member[axis] - F.col(axis) for axis in AXES]).alias("squared_chord"),
-    )
-    band = reach.band_of(offset).alias("band")
-    return met.select("id", band, "size", "high_grade", nearest.alias("nearest"))
+def _whole_boxes(met: DataFrame, reach: Reach) -> DataFrame:
+    """A box wholly in reach lies in one band, so its nearest point is at one of its ends."""
+    is_later = F.col("low_time_ms") >= F.col("time_ms")
+    nearest = F.when(is_later, F.col("earliest")).otherwise(F.col("latest"))
+    return met.select(*_group(reach, F.col("size"), F.col("high_grade"), nearest))
 
 
-def _per_probe(groups: DataFrame, reach: Reach) -> DataFrame:
-    sizes = (F.sum(F.when(F.col("band") == band, F.col("size")).otherwise(0)) for band in reach.bands)
-    nearest = F.min("nearest")
-    return groups.groupBy("id").agg(
-        F.array(*sizes).alias("partners"),
-        F.max("high_grade").alias("top_grade"),
-        nearest["id"].alias("nearest_id"),
-        nearest["offset_ms"].alias("offset_ms"),
-        (2 * EARTH_RADIUS_KM * F.asin(F.sqrt(nearest["squared_chord"]) / 2)).alias("distance_km"),
+def _group(
+    reach: Reach, size: Column, top_grade: Column, nearest: Column | dict[str, Column]
+) -> list[Column]:
+    """A group's columns. `nearest` sorts a probe's groups by nearness in time, then by id."""
+    offset = nearest["time_ms"] - F.col("time_ms")
+    ranked = F.struct(
+        F.abs(offset).alias("gap_ms"),
+        nearest["id"].alias("id"),
+        offset.alias("offset_ms"),
+        _squared_chord_to(nearest).alias("squared_chord"),
     )
+    return [
+        F.col("id"),
+        reach.band_of(offset).alias("band"),
+        size.alias("size"),
+        top_grade.alias("top_grade"),
+        ranked.alias("nearest"),
+    ]
 
 
-def _squared_length(distances: list[Column]) -> Column:
-    x, y, z = distances
-    return x * x + y * y + z * z
+def _squared_chord_to(point: Column | dict[str, Column]) -> Column:
+    return squared_length(*(point[axis] - F.col(axis) for axis in AXES))

@@ -14,6 +14,9 @@ ROWS_PER_TASK = 250_000
 # The keys beyond the heaviest thousand each hold less than a thousandth of the rows.
 _MOST_HEAVY_KEYS = 1000
 
+# The sizes of keys are estimated from this many rows for each task's worth of them.
+_SEEN_PER_TASK = 1000
+
 
 def salted_join(
     rows: DataFrame,
@@ -25,19 +28,23 @@ def salted_join(
     """Join like `rows.join(lookup, keys, how)`, where a key may hold much of `rows`.
 
     A heavy key's rows are dealt to several salts, and its few `lookup` rows are repeated for each.
-    `rows` is read twice, the first time for its keys alone.
+    A first pass over the keys estimates which are heavy. It only decides how the work is shared
+    out: every row is joined, whatever it finds.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
     keys = list(keys)
+    fraction = min(1.0, _SEEN_PER_TASK / rows_per_task)
     census = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .select(F.struct(*keys).alias("_key"), "_salts")
     )
-    heaviest = census.orderBy(F.desc("_salts")).take(_MOST_HEAVY_KEYS)
-    if not heaviest:
+    heaviest = census.orderBy(F.desc("_salts")).limit(_MOST_HEAVY_KEYS).toArrow()
+    if not heaviest.num_rows:
         return rows.join(lookup, keys, how)
 
     heavy = F.broadcast(rows.sparkSession.createDataFrame(heaviest, census.schema))

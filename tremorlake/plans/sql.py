@@ -25,7 +25,8 @@ WITH RECURSIVE {EVENTS},
 days AS (
     SELECT day, events, date_trunc('month', day)::DATE AS month,
            row_number() OVER (PARTITION BY month ORDER BY day) AS day_no
-    FROM (SELECT time::DATE AS day, count(*) AS events FROM events WHERE time IS NOT NULL GROUP BY 1)
+    FROM (SELECT time::DATE AS day, count(*) AS events
+          FROM events WHERE time IS NOT NULL GROUP BY day)
 ), limits AS (
     SELECT ceil(sum(events) / count(DISTINCT month))::BIGINT AS cap FROM days
 ), walk AS (

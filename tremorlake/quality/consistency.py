@@ -48,7 +48,7 @@ def overlap_duplicates(raw: DataFrame) -> DataFrame:
 
 
 def region_spellings(raw: DataFrame) -> DataFrame:
-    """The regions that differ from another only in case or Unicode form, with the usual spelling."""
+    """Regions that differ from another only in case or Unicode form, with the usual spelling."""
     spellings = materialize(
         raw.groupBy(region_of("properties_place").alias("region"))
         .agg(F.count("*").alias("row_count"))

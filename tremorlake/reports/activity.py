@@ -106,7 +106,9 @@ def local_hour_profile(events: DataFrame) -> DataFrame:
         )
         .withColumn("local_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .withColumn("events", in_hour)
-        .select("event_type", "local_hour", "events", F.try_divide("events", "total").alias("share"))
+        .select(
+            "event_type", "local_hour", "events", F.try_divide("events", "total").alias("share")
+        )
     )
 
 

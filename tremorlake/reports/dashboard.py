@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.catalog.events import PLAUSIBLE_DEPTHS_KM, PLAUSIBLE_MAGNITUDES, is_withdrawn
+from tremorlake.files import Location
 from tremorlake.functions.geo import grid_cell, on_globe
 from tremorlake.functions.times import month_of
 from tremorlake.operators.ranking import latest_per_key, top_per_group
@@ -20,7 +21,6 @@ from tremorlake.schemas import (
     WAREHOUSE,
     record,
 )
-from tremorlake.sinks.files import Location
 from tremorlake.workspace import cached
 
 MAP_CELL_DEGREES = 1

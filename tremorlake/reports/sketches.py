@@ -88,7 +88,7 @@ def frequent_localities(raw: DataFrame, share: float = 0.003) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("rows"),
     )

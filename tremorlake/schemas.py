@@ -26,7 +26,7 @@ TIMESTAMP = TimestampNTZType()
 
 
 def record(*parts: StructType | Mapping[str, DataType], **fields: DataType) -> StructType:
-    """Join fields into a nullable struct. A repeated name keeps its place and takes the new type."""
+    """Join fields into a nullable struct. A repeated name keeps its place, with the new type."""
     types: dict[str, DataType] = {}
     for part in (*parts, fields):
         if isinstance(part, StructType):

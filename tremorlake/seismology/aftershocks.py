@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import DAY_MS
+from tremorlake.operators.boxes import Reach, as_points
 from tremorlake.operators.forest import trace_roots
-from tremorlake.operators.neighbors import Reach, as_points, summarize_partners
+from tremorlake.operators.neighbors import count_partners, latest_partners
 from tremorlake.operators.skew import salted_join
-from tremorlake.workspace import materialize
 
 
 def aftershock_counts(
@@ -18,7 +18,7 @@ def aftershock_counts(
     strong = points.where(F.col("grade") >= min_mag)
     reach = Reach(radius_km, edges_ms=(1, DAY_MS + 1, days * DAY_MS + 1), grade="lower")
     first_day, later = (F.coalesce(F.col("partners")[band], F.lit(0)) for band in reach.bands)
-    return strong.join(summarize_partners(strong, points, reach), "id", "left").select(
+    return strong.join(count_partners(strong, points, reach), "id", "left").select(
         "id",
         F.col("grade").alias("mag"),
         (first_day + later).alias("aftershocks"),
@@ -38,11 +38,8 @@ def aftershock_trees(
     points = as_points(events, grade="mag")
     can_trigger = F.col("grade") >= min_mag
     reach = Reach(radius_km, edges_ms=(-days * DAY_MS, 0), grade="higher")
-    triggers = summarize_partners(points, points.where(can_trigger), reach)
-    parents = materialize(
-        points.join(triggers, "id", "left").select(
-            "id", "grade", F.col("nearest_id").alias("parent_id")
-        )
+    parents = latest_partners(points, points.where(can_trigger), reach).select(
+        "id", "grade", F.col("partner_id").alias("parent_id")
     )
     # Only events that can trigger lie inside a tree; the many weak ones are added at the end.
     inner = parents.where(can_trigger & F.col("parent_id").isNotNull())

@@ -7,8 +7,9 @@ what earlier events trigger:
 
 Productivity, g and f are step functions, as in Marsan and Lengliné, "Extending earthquakes' reach
 through cascading", Science 2008. They and the background are fitted by expectation-maximization.
-An event's probability of being background is then the background's share of the rate at that event
-(Zhuang, Ogata and Vere-Jones, "Stochastic declustering of space-time earthquake occurrences", 2002).
+An event's probability of being background is then the background's share of the rate at that
+event; see Zhuang, Ogata and Vere-Jones, "Stochastic declustering of space-time earthquake
+occurrences", 2002.
 """
 
 from collections.abc import Iterator
@@ -110,8 +111,8 @@ def _fit(
     log_likelihoods = []
     while len(cells) and len(log_likelihoods) < max_steps:
         background, triggered, log_rate = _expectations(exposed, model)
-        expected = model.background.sum() * cell_days + model.lag_shares @ parents @ model.productivity
-        log_likelihoods.append(log_rate - expected)
+        offspring = model.lag_shares @ parents @ model.productivity
+        log_likelihoods.append(log_rate - model.background.sum() * cell_days - offspring)
 
         lag_shares = _shares(_ratio(triggered.sum(axis=(0, 2)), parents @ model.productivity))
         model = replace(
@@ -145,13 +146,16 @@ def _observation(exposed: DataFrame, bins: Bins) -> tuple[int, np.ndarray]:
         for start, end in pairwise(bins.lags_days)
     )
     parents = np.zeros(bins.shape[1:])
-    for magnitude_class, *by_band in exposed.groupBy(bins.magnitude_class()).agg(*watched).collect():
+    by_class = exposed.groupBy(bins.magnitude_class()).agg(*watched)
+    for magnitude_class, *by_band in by_class.collect():
         parents[:, magnitude_class] = by_band
     return days or 1, parents
 
 
-def _expectations(exposed: DataFrame, model: TriggeringModel) -> tuple[np.ndarray, np.ndarray, float]:
-    """The events expected to be background, by cell, and triggered, by bin; and the summed log rate."""
+def _expectations(
+    exposed: DataFrame, model: TriggeringModel
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The expected background events by cell, triggered events by bin, and the summed log rate."""
     sums = (
         exposed.select("cell", "exposure")
         .mapInArrow(partial(_attribute, model), _SUMS)
@@ -165,7 +169,9 @@ def _expectations(exposed: DataFrame, model: TriggeringModel) -> tuple[np.ndarra
     return values[kinds == _BACKGROUND], triggered, values[kinds == _LOG_RATE].sum()
 
 
-def _attribute(model: TriggeringModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _attribute(
+    model: TriggeringModel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Share each event among its possible causes, in proportion to the rate that each adds."""
     kernel = model.kernel()
     for batch in batches:
@@ -202,7 +208,9 @@ def _uniform_draw(seed: int) -> Column:
 
 
 def _ratio(numerators: np.ndarray, denominators: np.ndarray) -> np.ndarray:
-    return np.divide(numerators, denominators, out=np.zeros_like(numerators), where=denominators > 0)
+    return np.divide(
+        numerators, denominators, out=np.zeros_like(numerators), where=denominators > 0
+    )
 
 
 def _shares(amounts: np.ndarray) -> np.ndarray:

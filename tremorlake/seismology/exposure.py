@@ -104,6 +104,12 @@ def with_exposure(events: DataFrame, bins: Bins) -> DataFrame:
         .agg(F.sort_array(F.collect_list(reading))["seen"].alias("seen"))
     )
     seen = F.col("seen")
-    starts = [grid * (bands + 1) + band for grid in range(len(bins.cells_km)) for band in range(bands)]
-    in_bands = (seen[at][number] - seen[at + 1][number] for at in starts for number in range(classes))
-    return events.join(per_event.select("event_no", F.array(*in_bands).alias("exposure")), "event_no")
+    starts = [
+        grid * (bands + 1) + band for grid in range(len(bins.cells_km)) for band in range(bands)
+    ]
+    in_bands = (
+        seen[at][number] - seen[at + 1][number] for at in starts for number in range(classes)
+    )
+    return events.join(
+        per_event.select("event_no", F.array(*in_bands).alias("exposure")), "event_no"
+    )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.text import list_entries
 from tremorlake.functions.times import SECOND_MS
+from tremorlake.operators.boxes import Reach, as_points
 from tremorlake.operators.components import connected_components
-from tremorlake.operators.neighbors import Reach, as_points, summarize_partners
+from tremorlake.operators.neighbors import nearest_partners
 from tremorlake.operators.skew import salted_join
 from tremorlake.workspace import materialize
 
@@ -21,13 +22,8 @@ def cross_network_matches(
     points = as_points(events, grade="net")
     tolerance = seconds * SECOND_MS
     reach = Reach(radius_km, edges_ms=(-tolerance, 0, tolerance + 1), grade="other")
-    return summarize_partners(points, points, reach).select(
-        "id",
-        F.col("nearest_id").alias("match_id"),
-        "offset_ms",
-        "distance_km",
-        sum(F.col("partners")[band] for band in reach.bands).alias("candidates"),
-    )
+    matches = nearest_partners(points, points, reach)
+    return matches.withColumnsRenamed({"partner_id": "match_id", "partners": "candidates"})
 
 
 def identity_groups(raw: DataFrame) -> DataFrame:

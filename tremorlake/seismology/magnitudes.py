@@ -40,7 +40,7 @@ def b_values(events: DataFrame, min_events: int = 20) -> DataFrame:
     """Each region's magnitude of completeness and Gutenberg-Richter slope.
 
     Completeness is the most frequent magnitude (the maximum curvature method). The slope is Aki's
-    maximum likelihood estimate from the earthquakes at or above it, with Utsu's half-bin correction.
+    maximum likelihood estimate from the earthquakes at or above it, corrected by half a bin.
     """
     bins = _earthquakes_per_bin(events, F.floor(F.col("mag") * FIT_BINS_PER_UNIT + 0.5))
     peak = F.min_by("bin", F.struct(-F.col("events"), "bin")).over(Window.partitionBy("region"))
@@ -61,7 +61,7 @@ def b_values(events: DataFrame, min_events: int = 20) -> DataFrame:
 
 
 def cumulative_energy(events: DataFrame) -> DataFrame:
-    """The joules that each region radiates per day and in all, by the Gutenberg-Richter relation."""
+    """The joules that each region radiates per day and so far, by Gutenberg and Richter's law."""
     joules = F.pow(F.lit(10.0), 1.5 * F.col("mag") + 4.8)
     region = Window.partitionBy("region")
     return (

@@ -13,7 +13,8 @@ _DISTANCE = distance("a", "b")
 MAGNITUDE_FREQUENCY_SQL = f"""
 WITH {_EARTHQUAKES}, bins AS (
     SELECT region,
-           unnest(generate_series(floor(min(mag) * 2)::INT, floor(max(mag) * 2)::INT)) / 2 AS mag_bin
+           unnest(generate_series(floor(min(mag) * 2)::INT, floor(max(mag) * 2)::INT)) / 2
+           AS mag_bin
     FROM earthquakes GROUP BY region
 )
 SELECT region, mag_bin, count(*) FILTER (mag >= mag_bin AND mag < mag_bin + 0.5) AS events,
@@ -129,7 +130,8 @@ WITH RECURSIVE {EVENTS}, cells AS (
     SELECT x AS cell_x, y AS cell_y, events AS own_events, x, y, events FROM busy
     UNION
     SELECT cell_x, cell_y, own_events, busy.*
-    FROM reached JOIN busy ON abs(busy.y - reached.y) <= 1 AND abs(busy.x - reached.x) IN (0, 1, 719)
+    FROM reached
+    JOIN busy ON abs(busy.y - reached.y) <= 1 AND abs(busy.x - reached.x) IN (0, 1, 719)
 )
 SELECT cell_x, cell_y, own_events AS events, first(x ORDER BY y, x) AS zone_x, min(y) AS zone_y,
        count(*) AS zone_cells, sum(reached.events)::BIGINT AS zone_events

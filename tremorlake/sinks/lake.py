@@ -77,6 +77,10 @@ class Lake:
         )
         return self._by_window("quarantine/features", columns)
 
+    @property
+    def dashboard_path(self) -> str:
+        return f"{self.root}/dashboard"
+
     @property
     def untimed_rows_path(self) -> str:
         return f"{self.root}/quarantine/untimed_rows"

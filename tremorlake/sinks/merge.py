@@ -9,8 +9,9 @@ from operator import gt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.operators.ranking import first_per_key
 from tremorlake.sinks.table import Table
-from tremorlake.workspace import cached
+from tremorlake.workspace import staged
 
 
 def append_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -19,19 +20,18 @@ def append_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     Rows with equal keys must be copies. They then share a partition, so only the key columns of
     the partitions that `rows` fall in are read.
     """
-    rows = rows.select(*table.schema.names)
-    fresh = rows.distinct()
+    # Structs compare null with null as equal. One shuffle by the key serves both steps.
+    packed = F.struct(*key).alias("_key")
+    fresh = first_per_key(rows.select(*table.schema.names, packed), ["_key"], table.partition_by)
     if table.exists():
         table.recover()
-        # Structs compare null with null as equal.
-        known = table.read_partitions_of(rows).select(F.struct(*key).alias("_key"))
-        fresh = fresh.join(known, F.struct(*key) == F.col("_key"), "left_anti")
+        fresh = fresh.join(table.read_partitions_of(rows).select(packed), "_key", "left_anti")
     table.append(fresh)
 
 
 @dataclass
 class Change:
-    """Rows that leave a table and rows that enter it, where `key` is unique and never null.
+    """Rows that leave a table and rows that enter it. `key` is never null.
 
     Attributes:
         outgoing: The key and partition columns of the stored rows to remove.
@@ -75,7 +75,8 @@ def plan_upsert(
     """Work out which candidates are new or beat their stored row, which may lie in any partition.
 
     Args:
-        table: Only its key and version columns are read in full.
+        table: Only its key and version columns are read in full. If it has several rows for a
+            key, a candidate must beat the greatest version, and then displaces them all.
         candidates: At most one row per key, with the table's columns.
         key: The columns that identify a row.
         version: The columns that decide between two rows, compared in order, null lowest.
@@ -83,12 +84,18 @@ def plan_upsert(
         deletes: Marks the candidates that remove the stored row instead of taking its place.
     """
     table.recover()
-    holders = table.read().select(
-        *key, F.struct(*version).alias("_held"), F.struct(*table.partition_by).alias("_held_in")
+    holders = (
+        table.read()
+        .join(candidates.select(*key), list(key), "left_semi")
+        .groupBy(*key)
+        .agg(
+            F.max(F.struct(*version)).alias("_held"),
+            F.collect_set(F.struct(*table.partition_by)).alias("_held_in"),
+        )
     )
     is_new = F.col("_held").isNull()
     removes = F.lit(False) if deletes is None else deletes
     takes_effect = F.when(is_new, ~removes).otherwise(beats(F.struct(*version), F.col("_held")))
-    with cached(candidates.join(holders, list(key), "left").where(takes_effect)) as winners:
-        outgoing = winners.where(~is_new).select(*key, "_held_in.*")
+    with staged(candidates.join(holders, list(key), "left").where(takes_effect)) as winners:
+        outgoing = winners.select(*key, F.inline("_held_in"))
         yield Change(table, key, outgoing, incoming=winners.where(~removes))

@@ -10,13 +10,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorlake.files import Location, OwnFolder
 from tremorlake.operators.reshape import conform
-from tremorlake.schemas import BIGINT, record
-from tremorlake.sinks.files import Location, OwnFolder
+from tremorlake.schemas import BIGINT, STRING, record
 from tremorlake.workspace import task_count
 
 # Rows may bring this column to say which of their partition's files they belong in.
@@ -57,7 +57,7 @@ class Table:
         return self._scan().select(*self.schema.names) if self.exists() else self._no_rows()
 
     def read_with_files(self) -> DataFrame:
-        """All rows of a Parquet table, each with its `file_path` and its `row_index` in that file."""
+        """All rows of a Parquet table, each with its `file_path` and its `row_index` there."""
         if not self.exists():
             return self._no_rows().withColumns({"file_path": F.lit(""), "row_index": F.lit(0)})
         return self._scan().select(*self.schema.names, "_metadata.file_path", "_metadata.row_index")
@@ -119,22 +119,27 @@ class Table:
         (pending / "published").create_text("")
 
     def _overwrite(self, rows: DataFrame, scope: Column | DataFrame | None) -> None:
-        vacated = []
-        if scope is not None and self.exists():
-            if isinstance(scope, DataFrame):
-                scope = self.within(self.partitions_of(scope))
-            stored = self._scan().where(scope).select(*self.partition_by).distinct()
-            vacated = stored.subtract(rows.select(*self.partition_by).distinct()).collect()
+        vacated = self._vacated(rows, scope) if scope is not None and self.exists() else []
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
         if vacated:
             self._overwrite_with_nothing(vacated)
 
-    def _overwrite_with_nothing(self, partitions: Sequence[Sequence]) -> None:
+    def _vacated(self, rows: DataFrame, scope: Column | DataFrame) -> list[Row]:
+        """The values, as text, of the stored partitions in `scope` that get none of the rows."""
+        if isinstance(scope, DataFrame):
+            scope = self.within(self.partitions_of(scope))
+        stored = self._scan().where(scope).select(*self.partition_by).distinct()
+        vacated = stored.subtract(rows.select(*self.partition_by).distinct())
+        texts = (F.nullif(F.col(name).cast(STRING), F.lit("")) for name in self.partition_by)
+        return vacated.select(*texts).collect()
+
+    def _overwrite_with_nothing(self, partitions: Sequence[Row]) -> None:
         """Dynamic overwrite only sees partitions that get rows, so these are named one by one."""
         values = ", ".join(f"`{name}` = ?" for name in self.partition_by)
         statement = f"INSERT OVERWRITE {{table}} PARTITION ({values}) SELECT * FROM {{nothing}}"
-        table = self._scan()
+        # The statement accepts a null partition value only for a text column.
+        table = self._files(record(self.schema, dict.fromkeys(self.partition_by, STRING)))
         nothing = self._no_rows().drop(*self.partition_by)
         with _one_listing_task_per_core(self.spark):
             for partition in partitions:
@@ -160,8 +165,12 @@ class Table:
         )
 
     def _scan(self) -> DataFrame:
+        # Empty text shares a folder with null. In a partition column both are read as empty text.
+        return self._files(self.schema).fillna("", list(self.partition_by))
+
+    def _files(self, schema: StructType) -> DataFrame:
         with _one_listing_task_per_core(self.spark):
-            return self.spark.read.format(self.file_format).schema(self.schema).load(self.path)
+            return self.spark.read.format(self.file_format).schema(schema).load(self.path)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)

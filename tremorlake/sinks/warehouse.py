@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorlake.files import Location
 from tremorlake.functions.text import region_of
 from tremorlake.functions.times import from_epoch_ms, timestamp_literal, wall_clock
 from tremorlake.operators.reshape import strip_prefix
 from tremorlake.schemas import DATE, INT, PROPERTY_PREFIX, WAREHOUSE, record
-from tremorlake.sinks.files import Location
 from tremorlake.sinks.table import Table
 
 YEAR_TABLE_PREFIX = "earthquake"
@@ -49,6 +49,12 @@ class Warehouse(Table):
         schema = record(columns, DAY_PARTITIONS)
         super().__init__(spark, path, schema, DAY_PARTITIONS.names, ("region", "time", "id"))
 
+    @classmethod
+    def as_stored(cls, spark: SparkSession, path: str) -> "Warehouse":
+        """An existing warehouse with the columns its files have, so that a rewrite loses none."""
+        stored = spark.read.option("mergeSchema", "true").parquet(path)
+        return cls(spark, path, stored.drop(*DAY_PARTITIONS.names).schema)
+
     def read_range(self, start: date, end: date, region: str | None = None) -> DataFrame:
         """The events from `start` to before `end`, UTC. Only the days in range are opened."""
         time = F.col("time")

@@ -29,10 +29,10 @@ def parse_bodies(responses: DataFrame, schema: StructType) -> DataFrame:
     # The parser stops after the first value. Inside a wrapper, trailing text is an error too.
     wrapper = record({"values": ArrayType(schema), "closed": BOOLEAN, _CORRUPT: STRING})
     wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
-    parsed = F.col("_parsed")
+    parsing, parsed = F.from_json(wrapped, wrapper, _STRICT_JSON), F.col("_parsed")
     whole = parsed[_CORRUPT].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
     return (
-        responses.withColumn("_parsed", _evaluated_once(F.from_json(wrapped, wrapper, _STRICT_JSON)))
+        responses.withColumn("_parsed", _evaluated_once(parsing))
         .withColumn("document", F.when(whole, F.get(parsed["values"], 0)))
         .drop("_parsed")
     )

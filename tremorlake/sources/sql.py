@@ -5,8 +5,8 @@ from tremorlake.sql import FLAT_COLUMNS, RESPONSES
 PARSED_BODIES_SQL = f"""
 WITH {RESPONSES}, parsed AS (SELECT response_id, fits, if(fits, doc, NULL) AS doc FROM responses)
 SELECT response_id, fits, doc ->> '$.type' AS doc_type,
-       if(json_type(doc, '$.features') = 'ARRAY', json_array_length(doc, '$.features'), NULL)::BIGINT
-       AS feature_count,
+       if(json_type(doc, '$.features') = 'ARRAY', json_array_length(doc, '$.features')::BIGINT,
+          NULL) AS feature_count,
        list_min((doc ->> '$.features[*].properties.time')::BIGINT[]) AS min_ms,
        list_max((doc ->> '$.features[*].properties.time')::BIGINT[]) AS max_ms
 FROM parsed

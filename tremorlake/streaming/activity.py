@@ -12,7 +12,7 @@ from tremorlake.operators.skew import salted_join
 from tremorlake.schemas import BIGINT, DOUBLE, MESSAGE, RAW_BATCH, STRING, TIMESTAMP, record
 from tremorlake.sinks.merge import Change, append_missing
 from tremorlake.streaming.job import StreamJob
-from tremorlake.workspace import cached
+from tremorlake.workspace import staged
 
 _RUN_KEY = ("region", "first_ms")
 
@@ -69,10 +69,12 @@ class RegionActivity(StreamJob):
         return self.figures.read().select(*self.columns.names)
 
     def _in_periods(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every period that holds its time, with the month the period starts in."""
+        """Each row once for every period that holds its time, with that period's month."""
         start, end = F.col("period.start"), F.col("period.end")
         periods = rows.withColumn("period", F.window("time", self.period, self.step))
-        return periods.withColumns({"period_start": start, "period_end": end, "month": month_of(start)})
+        return periods.withColumns(
+            {"period_start": start, "period_end": end, "month": month_of(start)}
+        )
 
 
 class Swarms(StreamJob):
@@ -110,10 +112,10 @@ class Swarms(StreamJob):
     def absorb(self, batch: DataFrame) -> None:
         append_missing(self.sightings, batch, batch.columns)
         self.runs.recover()
-        with cached(self._changed_spans(batch)) as spans:
+        with staged(self._changed_spans(batch)) as spans:
             replaced = spans.where(~F.col("is_new")).withColumn("month", _month("first_ms"))
             runs = spans.select("region", "run.*").distinct()
-            with cached(self._counted(runs)) as counted:
+            with staged(self._counted(runs)) as counted:
                 Change(self.runs, _RUN_KEY, outgoing=replaced, incoming=counted).apply()
 
     def read(self) -> DataFrame:

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.schemas import BIGINT, INT, RAW_BATCH, RESPONSE, WAREHOUSE, WINDOW_KEY, record
+from tremorlake.schemas import (
+    BIGINT,
+    INT,
+    POSITION,
+    RAW_BATCH,
+    RESPONSE,
+    WAREHOUSE,
+    WINDOW_KEY,
+    record,
+)
 from tremorlake.sinks.lake import Lake
 from tremorlake.sinks.merge import append_missing
 from tremorlake.sinks.table import Table
@@ -45,7 +54,9 @@ class FeedIngest(StreamJob):
         append_missing(self.warehouse, events, self.key.names)
 
     def read(self) -> DataFrame:
-        return self.warehouse.read()
+        """Where each event came from, and when and where it was. `warehouse` has all columns."""
+        essentials = ("id", "mag", "time", "updated", *POSITION.names, "region", "event_date")
+        return self.warehouse.read().select(*self.key.names, *essentials)
 
 
 class WarehouseLoad(StreamJob):

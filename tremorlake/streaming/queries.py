@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tremorlake.catalog.events import read_events
 from tremorlake.functions.times import to_epoch_ms
-from tremorlake.schemas import POSITION
 from tremorlake.sources.inputs import read_input
 from tremorlake.streaming.activity import RegionActivity, Swarms
 from tremorlake.streaming.job import StreamJob
@@ -18,11 +17,7 @@ from tremorlake.workspace import scratch_dir
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events appended to the warehouse from the stream of feed responses."""
     responses = read_input(spark, data_dir, "feed_responses")
-    events = replay(FeedIngest(spark, _root(spark)), responses, to_epoch_ms("fetched_at"))
-    return events.select(
-        *FeedIngest.key.names,
-        *("id", "mag", "time", "updated", *POSITION.names, "region", "event_date"),
-    )
+    return replay(FeedIngest(spark, _root(spark)), responses, to_epoch_ms("fetched_at"))
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:

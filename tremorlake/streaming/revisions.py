@@ -198,13 +198,10 @@ class ReviewDelays(StreamJob):
         return self.pairs.read().select(*self.columns.names)
 
     def _paired(self, ids: DataFrame) -> DataFrame:
-        solutions = self.solutions.read()
+        solutions = salted_join(self.solutions.read(), ids, ["id"], "left_semi")
         status, automatic_at = F.col("status"), F.col("automatic_at")
-        automatic = (
-            first_per_key(solutions.where(status == "automatic"), ["id"], _ARRIVAL)
-            .join(ids, "id")
-            .select("id", "month", *_solution("automatic"))
-        )
+        first = first_per_key(solutions.where(status == "automatic"), ["id"], _ARRIVAL)
+        automatic = first.select("id", "month", *_solution("automatic"))
         in_time = salted_join(solutions.where(status == "reviewed"), automatic, ["id"]).where(
             F.col("received_at").between(automatic_at, automatic_at + self.patience)
         )

@@ -70,7 +70,8 @@ WITH {MESSAGES}, automatic AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at, update_id) = 1
 )
 SELECT a.id, a.received_at AS automatic_at, a.mag AS automatic_mag, r.received_at AS reviewed_at,
-       r.mag AS reviewed_mag, (epoch_us(r.received_at) - epoch_us(a.received_at)) // 1000 AS delay_ms
+       r.mag AS reviewed_mag,
+       (epoch_us(r.received_at) - epoch_us(a.received_at)) // 1000 AS delay_ms
 FROM automatic AS a
 LEFT JOIN messages AS r ON r.id = a.id AND lower(r.status) = 'reviewed'
     AND r.received_at BETWEEN a.received_at AND a.received_at + INTERVAL 7 DAYS

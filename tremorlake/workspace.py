@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.files import Location, OwnFolder
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,10 +34,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Parquet lets later steps prune columns, and gives the planner the true size to choose joins by.
     """
+    return _written(rows, scratch_dir(rows.sparkSession, "step"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that are not needed after the block; it then removes them."""
     spark = rows.sparkSession
-    path = scratch_dir(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(Location(spark, f"{shared_dir(spark)}/tremorlake"))
+    try:
+        yield _written(rows, folder.uri)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -52,3 +62,8 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should have: the configured number, and at least one per core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
