@@ -173,6 +173,17 @@ def test_the_forecast_is_the_typical_month_whatever_bursts_or_follows(spark):
     ]
 
 
+def test_the_forecast_follows_a_clear_trend_and_stops_at_zero(spark):
+    rows = [
+        raw_row(f"{place}-{month}-{n}", place=place, time=f"2019-{month:02d}-15")
+        for month in range(1, 13)
+        for place, count in (("Rising", 100 + 10 * month), ("Fading", 62 - 5 * month))
+        for n in range(count)
+    ]
+    forecasts = forecast.activity_forecast(event_frame(spark, *rows), CUTOFF, months_ahead=2)
+    assert values(forecasts, "forecast") == pytest.approx([0, 0, 230, 240])
+
+
 def test_the_forecast_for_the_sample_beats_repeating_december(spark, sample_dir):
     in_december = F.col("event_date").between(date(2019, 12, 1), date(2019, 12, 31))
     december = read_events(spark, sample_dir).where(in_december).groupBy("region").count()

@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from operator import ge
 from pathlib import Path
 
@@ -62,7 +63,14 @@ def test_a_partition_value_cannot_reach_outside_its_folder(spark, tmp_path, rows
     assert (tmp_path / "bystander.txt").exists()
 
 
-def test_a_heavy_partition_of_copies_is_written_by_several_tasks(spark, table, many_slices):
+def test_a_small_write_gives_one_file_per_partition(table, rows, settings):
+    settings({"spark.sql.shuffle.partitions": "2000"})
+    table.append(rows(*((f"e{number}", 1, number % 2) for number in range(500))))
+    assert len(data_files(table.path)) == 2
+
+
+def test_a_heavy_partition_of_copies_is_written_by_several_tasks(spark, table):
+    table = replace(table, rows_per_file=400)
     day = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 200)
     table.append(
         spark.range(4000, numPartitions=8).select(

@@ -92,8 +92,8 @@ def test_compaction_merges_light_days_and_cuts_heavy_ones_by_region(lake):
     random = Random(4)
     append(lake, raw_row("alone", time="2019-07-01"))
     settled = data_files(lake.warehouse.path)
-    for _ in range(4):
-        heavy = (raw_row(f"h{n}", place=random.choice("ABBBBCDE")) for n in range(30))
+    for _ in range(8):
+        heavy = (raw_row(f"h{n}", place=random.choice("ABBBBCDE")) for n in range(15))
         light = (raw_row(f"l{n}", place=random.choice("AB"), time="2019-07-02") for n in range(3))
         append(lake, *heavy, *light)
     before = values(lake.warehouse.read())
@@ -101,7 +101,7 @@ def test_compaction_merges_light_days_and_cuts_heavy_ones_by_region(lake):
     days = compact(lake.warehouse, rows_per_file=40)
 
     assert values(lake.warehouse.read()) == before
-    assert values(days, "row_count", "files_after") == [(1, 1), (12, 1), (120, 3)]
+    assert values(days, "row_count", "files_after") == [(1, 1), (24, 1), (120, 3)]
     assert settled < data_files(lake.warehouse.path)
     assert all(stored == sorted(stored) for stored in regions_per_file(lake.warehouse.path))
     heavy_files = regions_per_file(f"{lake.warehouse.path}/event_year=2019/event_date=2019-07-09")

@@ -16,6 +16,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._file_system().exists(self._path())
 
@@ -25,6 +29,15 @@ class Location:
         listed = self._file_system().listStatus(self._path())
         return [self / name for name in sorted(entry.getPath().getName() for entry in listed)]
 
+    def numbers(self, prefix: str = "") -> list[int]:
+        """The numbers of the children that are named `<prefix><number>`, ascending."""
+        names = (child.name for child in self.children() if child.name.startswith(prefix))
+        suffixes = (name.removeprefix(prefix) for name in names)
+        return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
+
+    def next_number(self, prefix: str = "") -> int:
+        return max(self.numbers(prefix), default=0) + 1
+
     def read_text(self) -> str:
         stream = self._file_system().open(self._path())
         try:

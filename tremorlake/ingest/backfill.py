@@ -10,6 +10,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.files import Location
 from tremorlake.ingest.landing import Feed, land_responses
 from tremorlake.ingest.normalize import normalize_archive
 from tremorlake.plans.windows import BASE_SCHEDULE, window_days
@@ -56,16 +57,18 @@ class ResumableBackfill:
     @property
     def finished(self) -> Table:
         schema = record(WINDOW, finished_in_run=INT)
-        return Table(self.lake.spark, f"{self.lake.root}/progress", schema, ["finished_in_run"])
+        path = f"{self.lake.root}/progress/windows"
+        return Table(self.lake.spark, path, schema, ["finished_in_run"])
 
     def run(self, windows: DataFrame, windows_per_step: int | None = None) -> int:
         """Load the open windows, oldest first, and return the number of this run.
 
         Progress is recorded after each step; by default all open windows form one step.
         """
-        finished = self.finished.read()
-        run_no = (finished.agg(F.max("finished_in_run")).first()[0] or 0) + 1
-        pending = materialize(windows.join(finished, WINDOW_KEY, "left_anti"))
+        runs = Location(self.lake.spark, f"{self.lake.root}/progress/runs")
+        run_no = runs.next_number()
+        (runs / str(run_no)).create_text("")
+        pending = materialize(windows.join(self.finished.read(), WINDOW_KEY, "left_anti"))
         starts = sorted(start for (start,) in pending.select("window_start").distinct().collect())
         for step in batched(starts, windows_per_step or max(len(starts), 1)):
             due = pending.where(F.col("window_start").between(step[0], step[-1]))

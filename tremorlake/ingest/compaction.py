@@ -3,34 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.numbers import floor_div
-from tremorlake.operators.ordered import ordered_scan
-from tremorlake.operators.skew import salted_join
-from tremorlake.sinks.table import FILE_NO, MAX_ROWS_PER_FILE
 from tremorlake.sinks.warehouse import Warehouse
 from tremorlake.workspace import materialize
 
 
-def compact(warehouse: Warehouse, rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
-    """Rewrite each day that has more files than it needs, clustered by region; change no row.
+def compact(warehouse: Warehouse, rows_per_file: int = Warehouse.rows_per_file) -> DataFrame:
+    """Rewrite the fragmented days, clustered by region, and change no row.
 
-    A stop midway loses nothing: the next change to the table completes the rewrite. Returns each
-    day's rows, regions, times and files, with the number of files it had before.
+    A day that fits one file gets one. A larger day is only worth rewriting once it has over twice
+    the files it needs. A stop midway loses nothing: the next change to the table completes the
+    rewrite. Returns each day's rows, regions and times, and its files before and after.
     """
     warehouse.recover()
     before = materialize(day_files(warehouse).drop("regions", "min_time", "max_time"))
-    fragmented = before.where(F.col("files") > F.ceil(F.col("row_count") / rows_per_file))
-    fits_one_file = F.col("row_count") <= rows_per_file
-    light = warehouse.partitions_of(fragmented.where(fits_one_file))
-    heavy = warehouse.partitions_of(fragmented.where(~fits_one_file))
-
-    stored = warehouse.read()
-    rows = stored.where(warehouse.within(light)).withColumn(FILE_NO, F.lit(0))
-    if heavy:
-        rows = rows.unionByName(
-            _dealt_to_files(stored.where(warehouse.within(heavy)), rows_per_file)
-        )
-    warehouse.rewrite(rows, light + heavy)
+    needed = F.ceil(F.col("row_count") / rows_per_file)
+    tolerated = F.when(needed == 1, 1).otherwise(2 * needed)
+    fragmented = warehouse.partitions_of(before.where(F.col("files") > tolerated))
+    rows = warehouse.read().where(warehouse.within(fragmented))
+    warehouse.with_full_files(rows_per_file).rewrite(rows, fragmented)
 
     counts = before.select(F.col("event_date").alias("day"), F.col("files").alias("files_before"))
     after = day_files(warehouse).withColumnRenamed("files", "files_after")
@@ -52,17 +42,3 @@ def day_files(warehouse: Warehouse) -> DataFrame:
             F.count_distinct("file_path").alias("files"),
         )
     )
-
-
-def _dealt_to_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
-    """Number the files of heavy days, so that each holds a stretch of regions in sort order."""
-    rows = rows.withColumn("_cluster", F.struct("event_date", "region"))
-    sizes = rows.groupBy("_cluster", "event_date", "region").agg(F.count("*").alias("_rows"))
-    stretches = ordered_scan(sizes, ["event_date"], ["region"], running={"_end": "_rows"})
-    within_region = F.pmod(F.xxhash64("id", "time", F.spark_partition_id()), "_rows")
-    position = F.col("_end") - F.col("_rows") + within_region
-    return (
-        salted_join(rows, stretches.drop("event_date", "region"), ["_cluster"])
-        .withColumn(FILE_NO, floor_div(position, rows_per_file))
-        .drop("_cluster", "_rows", "_end")
-    )

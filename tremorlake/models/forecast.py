@@ -1,45 +1,83 @@
-"""Each region's monthly number of events, forecast from its recent past.
+"""Each region's monthly number of events, forecast by a robust and cautious trend line.
 
-Aftershock sequences inflate single months and cannot be foreseen, so the forecast is the typical
-month: the mean of the middle half of the recent months.
+Aftershock sequences inflate single months and cannot be foreseen, so the slope is fitted to the
+ordinary months only, and the line runs through the median month. The slope is shrunk toward zero as
+far as it could be noise: a quiet region gets a flat forecast, a busy one follows its trend.
 """
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import month_of
 from tremorlake.workspace import materialize
 
+# A month is ordinary within this many standard deviations of its region's median.
+_ORDINARY = 3.0
+_DEVIATIONS_PER_MAD = 1.4826
+
+# By how much of its level a region's activity is expected to drift in a month.
+_USUAL_DRIFT = 0.03
+
+# A month was not loaded if it has events in less than this share of the best month's regions.
+_LOADED_SHARE = 0.25
+
 
 def activity_forecast(
-    events: DataFrame, first_month: date, months_ahead: int = 3, months_back: int = 12
+    events: DataFrame, first_month: date, months_ahead: int = 3, months_back: int = 24
 ) -> DataFrame:
     """A forecast, beside the true count, for each coming month and each region known before."""
-    month, start = F.col("month_start"), month_of(F.lit(first_month))
+    day, month = F.col("event_date"), F.col("month")
+    months_since = 12 * (F.year(day) - first_month.year) + F.month(day) - first_month.month
     monthly = materialize(
         events.dropna(subset=["region", "event_date"])
-        .groupBy("region", month_of("event_date").alias("month_start"))
+        .groupBy("region", months_since.alias("month"))
         .agg(F.count("*").alias("events"))
     )
-    history = monthly.where(month < start)
-    is_recent = month >= F.add_months(start, -months_back)
-
-    # A month without events anywhere was not loaded, and says nothing about any region.
-    loaded = max(history.where(is_recent).select(month).distinct().count(), 1)
-    trimmed = loaded // 4
-    active = F.sort_array(F.collect_list(F.when(is_recent, F.col("events"))))
-    ascending = F.concat(F.array_repeat(F.lit(0), loaded - F.size(active)), active)
-    middle = F.slice(ascending, trimmed + 1, loaded - 2 * trimmed)
-    typical = F.aggregate(middle, F.lit(0.0), lambda total, count: total + count) / F.size(middle)
-
-    coming = F.array(*(F.add_months(start, ahead) for ahead in range(months_ahead)))
+
+    def with_counts(regions: DataFrame, months: list[int]) -> DataFrame:
+        every_month = regions.withColumn("month", F.explode(F.lit(months)))
+        return every_month.join(monthly, ["region", "month"], "left").fillna({"events": 0})
+
+    known = monthly.where(month < 0).select("region").distinct()
+    history = with_counts(known, _loaded_months(monthly.where(month.between(-months_back, -1))))
+    return with_counts(_trend_lines(history), list(range(months_ahead))).select(
+        "region",
+        F.add_months(month_of(F.lit(first_month)), month).alias("month_start"),
+        "events",
+        F.greatest(F.col("level") + F.col("slope") * month, F.lit(0.0)).alias("forecast"),
+    )
+
+
+def _loaded_months(recent: DataFrame) -> list[int]:
+    """The months to learn from; if there is none, the last one, in which all counts are 0."""
+    active = dict(recent.groupBy("month").count().collect()) or {-1: 0}
+    enough = _LOADED_SHARE * max(active.values())
+    return sorted(month for month, regions in active.items() if regions >= enough)
+
+
+def _trend_lines(history: DataFrame) -> DataFrame:
+    """Each region's `slope` per month and its `level` in month 0, from a row per month."""
+    region = Window.partitionBy("region")
+    events, typical, month = F.col("events"), F.col("typical"), F.col("month")
+    # Counts scatter at least as much as a Poisson variable does.
+    deviation = F.greatest(_DEVIATIONS_PER_MAD * F.col("mad"), F.sqrt(typical))
+    ordinary = F.when(F.abs(events - typical) <= _ORDINARY * deviation, events)
+
+    def fitted(statistic: Callable[[str, str], Column]) -> Column:
+        return statistic("ordinary", "month").over(region)
+
+    slope, spread = fitted(F.regr_slope), fitted(F.regr_sxx)
+    residual = fitted(F.regr_syy) - slope * slope * spread
+    noise = F.try_divide(residual, (fitted(F.regr_count) - 2) * spread)
+    signal = (_USUAL_DRIFT * fitted(F.regr_avgy)) ** 2
     return (
-        history.groupBy("region")
-        .agg(typical.alias("forecast"))
-        .withColumn("month_start", F.explode(coming))
-        .join(monthly, ["region", "month_start"], "left")
-        .fillna({"events": 0})
-        .select("region", "month_start", "events", "forecast")
+        history.withColumn("typical", F.median(events).over(region))
+        .withColumn("mad", F.median(F.abs(events - typical)).over(region))
+        .withColumn("ordinary", ordinary)
+        .withColumn("slope", F.coalesce(slope * F.try_divide(signal, signal + noise), F.lit(0.0)))
+        .groupBy("region", "slope")
+        .agg(F.median(events - F.col("slope") * month).alias("level"))
     )

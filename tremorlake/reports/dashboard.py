@@ -26,6 +26,7 @@ from tremorlake.workspace import cached
 MAP_CELL_DEGREES = 1
 STRONGEST_EVENTS = 20
 
+_REFRESH = "refresh-"
 _TILE_KEY = ("tile", "label")
 _COUNTED = ("events", "strong_events", "tsunami_events", "felt_reports")
 _AVERAGED = ("mag", "depth", "latitude", "longitude")
@@ -51,23 +52,19 @@ class Dashboard:
 
     def refresh(self, warehouse_rows: DataFrame) -> None:
         """Compute all tiles from one pass over the warehouse, and put them in service."""
-        last = max((int(folder.uri.rpartition("-")[2]) for folder in self._folders()), default=0)
-        folder = self.root / f"refresh-{last + 1:08d}"
+        folder = self.root / f"{_REFRESH}{self.root.next_number(_REFRESH)}"
         with cached(chart_events(warehouse_rows)) as events:
             tiles(events).write.partitionBy("tile").parquet(folder.uri)
         (folder / "_PUBLISHED").create_text("")
 
     def read(self) -> DataFrame:
         """The tiles of the newest whole refresh."""
-        for folder in reversed(self._folders()):
+        for number in reversed(self.root.numbers(_REFRESH)):
+            folder = self.root / f"{_REFRESH}{number}"
             if (folder / "_PUBLISHED").exists():
                 return self.root.spark.read.schema(TILES).parquet(folder.uri).select(*TILES.names)
         raise FileNotFoundError(f"No refresh has been published in {self.root.uri}")
 
-    def _folders(self) -> list[Location]:
-        prefix = f"{self.root.uri}/refresh-"
-        return [folder for folder in self.root.children() if folder.uri.startswith(prefix)]
-
 
 def chart_events(warehouse_rows: DataFrame) -> DataFrame:
     """One row per event that is not withdrawn, with fillers and impossible values as null.

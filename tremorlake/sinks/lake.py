@@ -37,7 +37,8 @@ class Lake:
     def archive(self) -> Table:
         """The raw JSON zone: one line per document, holding its body character for character."""
         columns = record(request_id=BIGINT, body=STRING)
-        return self._by_window("raw/json", columns, file_format="json", compression="gzip")
+        sizes = {"rows_per_file": 20_000, "split_above": 200}
+        return self._by_window("raw/json", columns, file_format="json", compression="gzip", **sizes)
 
     @property
     def flat(self) -> Table:
@@ -97,7 +98,7 @@ class Lake:
         """A table of flattened features in gzip Parquet."""
         return self._by_window(folder, columns, compression="gzip")
 
-    def _by_window(self, folder: str, columns: StructType, **storage: str) -> Table:
+    def _by_window(self, folder: str, columns: StructType, **storage: str | int) -> Table:
         schema = record(record(response_id=BIGINT), WINDOW, columns)
         path = f"{self.root}/{folder}"
         return Table(self.spark, path, schema, WINDOW_KEY, ("response_id",), **storage)

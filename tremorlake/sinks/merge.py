@@ -1,6 +1,6 @@
 """Row-level changes to a partitioned table. Applying the same change twice does no harm."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -44,7 +44,7 @@ class Change:
     incoming: DataFrame
 
     @cached_property
-    def partitions(self) -> list[str]:
+    def partitions(self) -> Collection[str]:
         """The labels of the partitions that lose or gain a row."""
         columns = self.table.partition_by
         moves = self.outgoing.select(*columns).union(self.incoming.select(*columns))

@@ -4,25 +4,21 @@ A table has one writer at a time.
 """
 
 import json
+import math
 import secrets
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorlake.files import Location, OwnFolder
 from tremorlake.operators.reshape import conform
-from tremorlake.schemas import BIGINT, STRING, record
-from tremorlake.workspace import task_count
-
-# Rows may bring this column to say which of their partition's files they belong in.
-FILE_NO = "_file_no"
-
-MAX_ROWS_PER_FILE = 4_000_000
+from tremorlake.schemas import STRING, record
 
 # Writes that share this number share a working folder, and would commit each other's leftovers.
 _WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
@@ -37,8 +33,12 @@ class Table:
 
     Attributes:
         schema: All columns, those of `partition_by` included.
-        partition_by: The columns that name the folders. A partition is the unit of replacement.
+        partition_by: The columns that name the folders. A partition is the unit of replacement,
+            and goes by a label: its values as a JSON list of texts.
         cluster_by: The columns by which a partition is cut into files and sorted within them.
+        rows_per_file: About how many rows make a file of a good size.
+        split_above: To keep all cores busy, a small write may cut a partition into smaller files
+            than that, but only one with more rows than this.
     """
 
     spark: SparkSession
@@ -46,9 +46,15 @@ class Table:
     schema: StructType
     partition_by: Sequence[str]
     cluster_by: Sequence[str] = ()
+    rows_per_file: int = 2_000_000
+    split_above: int = 20_000
     file_format: str = "parquet"
     compression: str = "snappy"
 
+    def with_full_files(self, rows_per_file: int) -> "Table":
+        """The same table, written in files of that many rows even if cores stay idle."""
+        return Table(**vars(self) | {"rows_per_file": rows_per_file, "split_above": rows_per_file})
+
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
@@ -62,23 +68,24 @@ class Table:
             return self._no_rows().withColumns({"file_path": F.lit(""), "row_index": F.lit(0)})
         return self._scan().select(*self.schema.names, "_metadata.file_path", "_metadata.row_index")
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """A label for each partition that `rows` fall in. One short text per folder is fetched."""
-        partitions = rows.select(*self.partition_by).distinct().select(self._label())
-        return sorted(label for (label,) in partitions.collect())
-
-    def within(self, partitions: Sequence[str]) -> Column:
-        """A filter that makes a scan skip all but the labelled partitions."""
-        return self._label().isin(list(partitions))
-
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall in."""
         return self.read().where(self.within(self.partitions_of(rows)))
 
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many of the rows fall in each partition, by label. One line per folder is fetched."""
+        return dict(
+            rows.groupBy(*self.partition_by).count().select(self._label(), "count").collect()
+        )
+
+    def within(self, partitions: Collection[str]) -> Column:
+        """A filter that makes a scan skip all but the labelled partitions."""
+        return self._label().isin(list(partitions))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
         self.recover()
-        self._writer(rows).mode("append").save(self.path)
+        self._write(rows, self.partitions_of(rows), "append")
 
     def replace(self, rows: DataFrame, scope: Column | DataFrame | None = None) -> None:
         """Replace the partitions that `rows` fall in, and leave the files of all others alone.
@@ -90,7 +97,7 @@ class Table:
         self.recover()
         self._overwrite(rows, scope)
 
-    def rewrite(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make `rows`, which may come from this table, the content of the labelled partitions.
 
         Spark swaps partition folders one by one, and a stop between two steps would lose one. So
@@ -119,51 +126,59 @@ class Table:
         (pending / "published").create_text("")
 
     def _overwrite(self, rows: DataFrame, scope: Column | DataFrame | None) -> None:
-        vacated = self._vacated(rows, scope) if scope is not None and self.exists() else []
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
-        if vacated:
+        sizes, stored = self.partitions_of(rows), {}
+        if scope is not None and self.exists():
+            if isinstance(scope, DataFrame):
+                scope = self.within(self.partitions_of(scope))
+            stored = self.partitions_of(self._scan().where(scope))
+        self._write(rows, sizes, "overwrite")
+        if vacated := stored.keys() - sizes.keys():
             self._overwrite_with_nothing(vacated)
 
-    def _vacated(self, rows: DataFrame, scope: Column | DataFrame) -> list[Row]:
-        """The values, as text, of the stored partitions in `scope` that get none of the rows."""
-        if isinstance(scope, DataFrame):
-            scope = self.within(self.partitions_of(scope))
-        stored = self._scan().where(scope).select(*self.partition_by).distinct()
-        vacated = stored.subtract(rows.select(*self.partition_by).distinct())
-        texts = (F.nullif(F.col(name).cast(STRING), F.lit("")) for name in self.partition_by)
-        return vacated.select(*texts).collect()
-
-    def _overwrite_with_nothing(self, partitions: Sequence[Row]) -> None:
+    def _overwrite_with_nothing(self, partitions: Collection[str]) -> None:
         """Dynamic overwrite only sees partitions that get rows, so these are named one by one."""
-        values = ", ".join(f"`{name}` = ?" for name in self.partition_by)
-        statement = f"INSERT OVERWRITE {{table}} PARTITION ({values}) SELECT * FROM {{nothing}}"
+        slots = ", ".join(f"`{name}` = ?" for name in self.partition_by)
+        statement = f"INSERT OVERWRITE {{table}} PARTITION ({slots}) SELECT * FROM {{nothing}}"
         # The statement accepts a null partition value only for a text column.
         table = self._files(record(self.schema, dict.fromkeys(self.partition_by, STRING)))
         nothing = self._no_rows().drop(*self.partition_by)
         with _one_listing_task_per_core(self.spark):
-            for partition in partitions:
-                self.spark.sql(statement, list(partition), table=table, nothing=nothing)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        layout = [*self.partition_by, *self.cluster_by]
-        tasks = task_count(self.spark)
-        if FILE_NO in rows.columns:
-            rows = conform(rows, record(self.schema, {FILE_NO: BIGINT}))
-            shared_out = rows.repartition(tasks, *self.partition_by, FILE_NO).drop(FILE_NO)
-        else:
-            # Ranges of equal size split a heavy partition and keep a light one in one file. The
-            # source partition parts exact copies, and is the same when a lost task runs again.
-            rows = conform(rows, self.schema).withColumn("_source", F.spark_partition_id())
-            shared_out = rows.repartitionByRange(tasks, *layout, "_source").drop("_source")
-        return (
-            shared_out.sortWithinPartitions(*layout)
+            for label in partitions:
+                values = [text or None for text in json.loads(label)]
+                self.spark.sql(statement, values, table=table, nothing=nothing)
+
+    def _write(self, rows: DataFrame, sizes: Mapping[str, int], mode: str) -> None:
+        rows = conform(rows, self.schema)
+        if not sizes:
+            return
+        (
+            self._shared_out(rows, sizes)
+            .sortWithinPartitions(*self.partition_by, *self.cluster_by)
             .write.format(self.file_format)
             .partitionBy(*self.partition_by)
-            .options(compression=self.compression, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+            .options(compression=self.compression, partitionOverwriteMode="dynamic")
             .option(_WRITE_ATTEMPT, secrets.randbits(31))
+            .save(self.path, mode=mode)
         )
 
+    def _shared_out(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+        """Give a light partition to one task, and cut the heavy ones into even stretches."""
+        cores = self.spark.sparkContext.defaultParallelism
+        per_task = min(self.rows_per_file, max(self.split_above, sum(sizes.values()) / cores))
+        heavy = {label: size for label, size in sizes.items() if size > per_task}
+        light = [size for size in sizes.values() if size <= per_task]
+        shares = []
+        if light:
+            tasks = max(math.ceil(sum(light) / per_task), min(len(light), cores))
+            shares.append(rows.where(~self.within(heavy)).repartition(tasks, *self.partition_by))
+        if heavy:
+            # The source partition parts exact copies, and is the same when a lost task runs again.
+            sourced = rows.where(self.within(heavy)).withColumn("_source", F.spark_partition_id())
+            tasks = math.ceil(sum(heavy.values()) / per_task)
+            ranges = (*self.partition_by, *self.cluster_by, "_source")
+            shares.append(sourced.repartitionByRange(tasks, *ranges).drop("_source"))
+        return reduce(DataFrame.union, shares)
+
     def _scan(self) -> DataFrame:
         # Empty text shares a folder with null. In a partition column both are read as empty text.
         return self._files(self.schema).fillna("", list(self.partition_by))
@@ -176,12 +191,13 @@ class Table:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
     def _label(self) -> Column:
-        return F.to_json(F.struct(*self.partition_by))
+        texts = (F.col(name).cast(STRING) for name in self.partition_by)
+        return F.to_json(F.array(*texts))
 
 
 @contextmanager
 def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """By default Spark lists each folder in a task of its own, which takes seven times as long."""
+    """By default Spark lists each folder in a task of its own, which takes many times as long."""
     with _LISTING_LOCK:
         before = spark.conf.get(_LISTING_TASKS)
         spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))

@@ -64,9 +64,7 @@ class Warehouse(Table):
 
     def years(self) -> list[int]:
         """The years that have a folder."""
-        folders = Location(self.spark, self.path).children()
-        values = (folder.uri.rpartition("/event_year=")[2] for folder in folders)
-        return [int(value) for value in values if value.isdigit()]
+        return Location(self.spark, self.path).numbers("event_year=")
 
     def register_years(self, prefix: str = YEAR_TABLE_PREFIX) -> list[str]:
         """Make each year a view of the session, such as `earthquake2019`, and return the names."""
