@@ -8,7 +8,7 @@ import pytest
 
 from tests.builders import JULY, data_files, document, feature, response, response_frame, values
 from tremorlake.ingest.backfill import ResumableBackfill, backfill
-from tremorlake.ingest.landing import land_responses, live_feed, recorded_feed
+from tremorlake.ingest.landing import archived_feed, land_responses, live_feed, recorded_feed
 from tremorlake.ingest.normalize import explore_archive
 from tremorlake.plans.windows import plan_windows, schedule
 from tremorlake.sinks.table import Table
@@ -107,6 +107,20 @@ def test_a_live_feed_is_asked_once_per_window(lake, summer):
     assert values(lake.warehouse.read(), "id") == ["2019-06-01", "2019-07-01", "2019-08-01"]
 
 
+def test_an_old_archive_is_loaded_by_the_names_of_its_files(lake, summer, tmp_path):
+    feed, folder = archived_feed(str(tmp_path / "old")), tmp_path / "old/raw/json"
+    assert backfill(lake, summer, feed).count() == 0
+
+    folder.mkdir(parents=True)
+    (folder / "data_2019-07-01.json").write_text(document(feature("july")).replace("{", "{\n"))
+    (folder / "data_2019-07-07.json").write_text(document(feature("unplanned")))
+    (folder / "data_2019-08-01.json").write_text("Resting")
+    backfill(lake, summer, feed)
+
+    assert values(lake.warehouse.read(), "id") == ["july"]
+    assert values(lake.failed_requests.read(), "window_start") == [AUGUST[0]]
+
+
 def test_a_restart_skips_finished_windows_and_doubles_nothing(lake, summer, feed_of, monkeypatch):
     feed = feed_of(
         response(1, document(feature("june", time="2019-06-05")), window=JUNE),

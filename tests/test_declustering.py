@@ -72,7 +72,7 @@ def test_known_aftershocks_are_told_from_the_background(spark):
     assert scored.is_background.sum() == pytest.approx(truth.sum(), rel=0.05)
     weak, *_, strong, _ = result.model.productivity
     assert weak < 0.15 and 10 < strong < 17
-    assert (np.diff(result.log_likelihoods) > 0).all()
+    assert (np.diff(result.model.log_likelihoods) > 0).all()
 
 
 def test_the_samples_background_is_steadier_than_its_activity(spark, sample_dir):

@@ -64,6 +64,9 @@ DEFINITIONS = {
     quality.event_validation: quality_sql.EVENT_VALIDATION_SQL,
     quality.overlap_duplicates: quality_sql.OVERLAP_DUPLICATES_SQL,
     quality.region_spellings: quality_sql.REGION_SPELLINGS_SQL,
+    quality.region_aliases: quality_sql.REGION_ALIASES_SQL,
+    quality.swapped_positions: quality_sql.SWAPPED_POSITIONS_SQL,
+    quality.arrival_delays: quality_sql.ARRIVAL_DELAYS_SQL,
     quality.network_silences: quality_sql.NETWORK_SILENCES_SQL,
     reports.top_regions: reports_sql.TOP_REGIONS_SQL,
     reports.region_counts: reports_sql.REGION_COUNTS_SQL,
@@ -74,6 +77,7 @@ DEFINITIONS = {
     reports.magnitude_depth_table: reports_sql.MAGNITUDE_DEPTH_TABLE_SQL,
     reports.local_hour_profile: reports_sql.LOCAL_HOUR_PROFILE_SQL,
     reports.network_quality: reports_sql.NETWORK_QUALITY_SQL,
+    reports.magnitude_bias: reports_sql.MAGNITUDE_BIAS_SQL,
     reports.product_coverage: reports_sql.PRODUCT_COVERAGE_SQL,
     reports.contributor_pairs: reports_sql.CONTRIBUTOR_PAIRS_SQL,
     reports.map_grid: reports_sql.MAP_GRID_SQL,
@@ -83,6 +87,7 @@ DEFINITIONS = {
     seismology.inter_event_times: seismology_sql.INTER_EVENT_TIMES_SQL,
     seismology.activity_spikes: seismology_sql.ACTIVITY_SPIKES_SQL,
     seismology.aftershock_counts: seismology_sql.AFTERSHOCK_COUNTS_SQL,
+    seismology.aftershock_decay: seismology_sql.AFTERSHOCK_DECAY_SQL,
     seismology.aftershock_trees: seismology_sql.AFTERSHOCK_TREES_SQL,
     seismology.cross_network_matches: seismology_sql.CROSS_NETWORK_MATCHES_SQL,
     seismology.event_identity_groups: seismology_sql.IDENTITY_GROUPS_SQL,

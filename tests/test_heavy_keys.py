@@ -1,6 +1,7 @@
 """The operators for heavy keys give the plain answer, and really spread such a key."""
 
 import re
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -98,8 +99,8 @@ def test_groups_are_cut_to_their_first_rows_before_the_shuffle(skewed):
         assert re.search(r"row_number\(\), \d+, Partial", physical_plan(first_rows))
 
 
-def test_entries_pair_up_once_and_in_order(spark):
-    lists = spark.createDataFrame(
-        [(["a", "b", "c"], 5), (["a"], 7), (None, 9)], "list array<string>, n int"
-    )
-    assert values(entry_pairs(lists, "list")) == [(5, "a", "b"), (5, "a", "c"), (5, "b", "c")]
+@pytest.mark.parametrize("block", [1, 3, 256])
+def test_entries_pair_up_once_and_in_order(spark, block):
+    rows = [(list("abcdefg"), 5), (["a"], 7), ([], 8), (None, 9)]
+    pairs = entry_pairs(spark.createDataFrame(rows, "list array<string>, n int"), "list", block)
+    assert values(pairs) == [(5, *pair) for pair in combinations("abcdefg", 2)]

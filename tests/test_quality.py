@@ -1,6 +1,7 @@
 from tests.builders import (
     JULY,
     document,
+    event_frame,
     feature,
     raw_frame,
     raw_row,
@@ -8,7 +9,7 @@ from tests.builders import (
     response_frame,
     values,
 )
-from tremorlake.quality import documents, validation
+from tremorlake.quality import documents, places, validation
 from tremorlake.schemas import RAW_BATCH
 
 
@@ -54,3 +55,21 @@ def test_validation_parts_rows_with_all_columns_and_a_rerun_clears_mended_ones(s
 
     validation.separate_invalid(raw_frame(spark, raw_row("good"), raw_row("bad")), *paths)
     assert (passed.read().count(), quarantine.read().count()) == (2, 0)
+
+
+def test_a_position_is_swapped_if_only_its_mirror_image_lies_in_its_region(spark):
+    events = event_frame(
+        spark,
+        *(raw_row(f"usual {n}", latitude=10.0, longitude=60.0) for n in range(10)),
+        raw_row("swapped", latitude=60.0, longitude=10.0),
+        raw_row("merely far", latitude=-40.0, longitude=10.0),
+        raw_row("another region", place="Gamma", latitude=60.0, longitude=10.0),
+    )
+    found = places.swapped_positions(events)
+    assert values(found, "id", "events_here", "events_there") == [("swapped", 1, 10)]
+
+
+def test_an_abbreviation_is_known_by_its_towns_but_a_neighbor_is_not(spark):
+    names = ["Alpha, Beta"] * 3 + ["Alpha, BET", "Alpha, Gamma", "Delta, Gamma"]
+    raw = raw_frame(spark, *(raw_row(place=f"{n} km N of {name}") for n, name in enumerate(names)))
+    assert values(places.region_aliases(raw)) == [("BET", "Beta", 1, 1.0)]

@@ -95,7 +95,7 @@ def test_a_rewrite_stopped_between_two_folders_is_completed_once(
     table.append(rows(("a", 1, 1), ("b", 1, 2), ("c", 1, 3)))
     stored = table.read().where("day < 3")
 
-    def lose_a_folder_and_stop(*_):
+    def lose_a_folder_and_stop(*_arguments, **_options):
         Path(table.path, "day=1").rename(tmp_path / "lost")
         raise Stop
 

@@ -13,7 +13,7 @@ from tests.comparison import physical_plan
 from tremorlake.ingest import load
 from tremorlake.ingest.compaction import compact
 from tremorlake.operators.reshape import MissingColumnError
-from tremorlake.schemas import BIGINT, WAREHOUSE, record
+from tremorlake.schemas import BIGINT, LATITUDE, LONGITUDE, WAREHOUSE, record
 from tremorlake.sinks.warehouse import Warehouse, to_warehouse_rows
 
 
@@ -44,6 +44,17 @@ def test_files_are_appended_and_each_year_is_a_table(spark, lake, tmp_path):
     assert values(spark.read.parquet(lake.untimed_rows_path), "id") == ["untimed"] * 2
 
 
+def test_files_of_the_old_loader_are_put_right(spark, lake, tmp_path):
+    raw = raw_frame(spark, raw_row(latitude=-150.5, longitude=61.25, tz=-480))
+    for stored in (raw, raw.withColumn("properties_tz", raw.properties_tz.cast("double"))):
+        stored.write.mode("append").parquet(str(tmp_path / "flat"))
+
+    quirks = {"drifted": True, "swapped": True}
+    load.load_files(str(tmp_path / "flat"), lake.warehouse, lake.untimed_rows_path, **quirks)
+
+    assert values(lake.warehouse.read(), LATITUDE, LONGITUDE, "tz") == [(61.25, -150.5, -480)] * 2
+
+
 def test_a_missing_column_fails_the_load_before_anything_is_written(spark, lake, tmp_path):
     raw_frame(spark, raw_row()).drop("properties_gap").write.parquet(str(tmp_path / "flat"))
     with pytest.raises(MissingColumnError, match="properties_gap"):

@@ -14,7 +14,7 @@ from tremorlake.catalog.events import current_events
 from tremorlake.catalog.upsert import merge_messages
 from tremorlake.ingest import compaction, legacy, load
 from tremorlake.ingest.backfill import ResumableBackfill, backfill
-from tremorlake.ingest.landing import live_feed, recorded_feed
+from tremorlake.ingest.landing import archived_feed, live_feed, recorded_feed
 from tremorlake.plans.windows import BASE_SCHEDULE, plan_windows, schedule
 from tremorlake.reports.dashboard import Dashboard
 from tremorlake.session import build_session
@@ -29,8 +29,18 @@ from tremorlake.streaming.revisions import FirstAlerts, LiveCatalog, MagnitudeSh
 Arguments = argparse.Namespace
 
 QUERY_PACKAGES = (
-    *("plans", "ingest", "catalog", "quality", "reports", "seismology", "models", "streaming"),
-    *("sources", "sinks", "operators", "functions"),
+    "plans",
+    "ingest",
+    "catalog",
+    "quality",
+    "reports",
+    "seismology",
+    "models",
+    "streaming",
+    "sources",
+    "sinks",
+    "operators",
+    "functions",
 )
 STREAM_JOBS = {
     "feed-ingest": FeedIngest,
@@ -72,6 +82,8 @@ def run_backfill(spark: SparkSession, args: Arguments) -> None:
     plan = schedule(spark, args.schedule, args.cut_days, args.first_start, args.last_start)
     if args.feed_url:
         feed = live_feed(args.feed_url, FeedClient(connections=args.connections))
+    elif args.archive:
+        feed = archived_feed(args.archive)
     else:
         feed = recorded_feed(read_declared(spark, args.responses, schemas.RESPONSE))
     if args.resume:
@@ -86,13 +98,14 @@ def run_backfill(spark: SparkSession, args: Arguments) -> None:
 def run_load(spark: SparkSession, args: Arguments) -> None:
     """Append flat Parquet files to the warehouse."""
     lake = Lake(spark, args.lake)
-    load.load_files(args.input, lake.warehouse, lake.untimed_rows_path, args.drifted)
+    quirks = {"drifted": args.drifted, "swapped": args.swapped}
+    load.load_files(args.input, lake.warehouse, lake.untimed_rows_path, **quirks)
 
 
 def run_legacy_load(spark: SparkSession, args: Arguments) -> None:
     """Append flat Parquet files to a warehouse in the old layout."""
     warehouse = Warehouse(spark, args.warehouse, schemas.LEGACY_WAREHOUSE)
-    legacy.append_legacy(read_declared(spark, args.input, schemas.FLAT), warehouse)
+    legacy.append_legacy(load.read_flat(spark, args.input), warehouse)
 
 
 def run_reload(spark: SparkSession, args: Arguments) -> None:
@@ -175,12 +188,14 @@ def build_parser() -> argparse.ArgumentParser:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--feed-url", help="the query address of the feed service")
     source.add_argument("--responses", help="a Parquet table of recorded responses")
+    source.add_argument("--archive", help="an old lake, with raw/json/data_<start>.json files")
     options.add_argument("--connections", type=int, default=FeedClient.connections)
     options.add_argument("--resume", action="store_true", help="record and skip finished windows")
     options.add_argument("--windows-per-step", type=int, default=12, help="between two records")
 
     options = command("load", run_load, lake=lake, input=flat)
     options.add_argument("--drifted", action="store_true", help="the files disagree in types")
+    options.add_argument("--swapped", action="store_true", help="they have longitudes as latitudes")
 
     command("legacy-load", run_legacy_load, warehouse="its folder", input=flat)
 

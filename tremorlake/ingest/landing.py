@@ -5,12 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.files import Location
+from tremorlake.operators.reshape import conform
 from tremorlake.plans.windows import window_requests
-from tremorlake.schemas import WINDOW_KEY
+from tremorlake.schemas import RESPONSE, WINDOW_KEY
 from tremorlake.sinks.lake import Lake
-from tremorlake.sources.feed import settle_requests
-from tremorlake.sources.fetch import FeedClient
-from tremorlake.workspace import cached, materialize
+from tremorlake.sources.feed import HTTP_OK, settle_requests
+from tremorlake.sources.fetch import ATTEMPT_BITS, FeedClient
+from tremorlake.workspace import materialize
 
 # Gives the responses for a table of windows.
 Feed = Callable[[DataFrame], DataFrame]
@@ -27,22 +29,44 @@ def live_feed(feed_url: str, client: FeedClient) -> Feed:
     return lambda windows: client.fetch(window_requests(windows, feed_url))
 
 
+def archived_feed(root: str) -> Feed:
+    """A feed that answers from an old archive, which has one file per window at its `json_path`."""
+
+    def responses(windows: DataFrame) -> DataFrame:
+        spark, archive = windows.sparkSession, Location(windows.sparkSession, root)
+        requests = window_requests(windows)
+        paths = {path for (path,) in requests.select("json_path").collect()}
+        files = [(archive / path).uri for path in sorted(paths) if (archive / path).exists()]
+        if not files:
+            return spark.createDataFrame([], RESPONSE)
+        bodies = spark.read.text(files, wholetext=True).select(
+            F.substring_index("_metadata.file_path", "/", -3).alias("json_path"),
+            F.col("value").alias("body"),
+        )
+        answered = {
+            "response_id": F.shiftleft("request_id", ATTEMPT_BITS),
+            "http_status": F.lit(HTTP_OK),
+            "fetched_at": F.lit(None),
+        }
+        # There is one request per planned window.
+        found = bodies.join(F.broadcast(requests), "json_path")
+        return conform(found.withColumns(answered), RESPONSE)
+
+    return responses
+
+
 def land_responses(lake: Lake, responses: DataFrame) -> DataFrame:
     """Archive the last usable response to each request; return the windows that got a document.
 
     A window's documents replace those of earlier runs. A window without a usable response keeps
     what it had, and its requests are reported in the quarantine.
     """
-    with cached(settle_requests(responses).drop("document")) as requests:
-        documents = set_failures_aside(lake, requests)
-        lake.archive.replace(documents)
-        return materialize(documents.select(*WINDOW_KEY).distinct())
-
-
-def set_failures_aside(lake: Lake, requests: DataFrame) -> DataFrame:
-    """Report the settled requests that never succeeded, clear older reports, return the rest."""
+    # Requests are settled without their bodies. The chosen bodies are then read a second time.
+    requests = materialize(settle_requests(responses).drop("body", "document"))
     lake.failed_requests.replace(requests.where(~F.col("usable")), scope=requests)
-    return requests.where("usable")
+    chosen = requests.where("usable")
+    lake.archive.replace(responses.join(chosen.select("response_id"), "response_id", "left_semi"))
+    return chosen.select(*WINDOW_KEY).distinct()
 
 
 def archive_digests(archived: DataFrame) -> DataFrame:

@@ -2,27 +2,39 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import in_window
-from tremorlake.schemas import FLAT
+from tremorlake.schemas import FLAT, LATITUDE, LONGITUDE
 from tremorlake.sinks.lake import Lake
 from tremorlake.sinks.quarantine import quarantine_untimed
 from tremorlake.sinks.warehouse import Warehouse, days_between, to_warehouse_rows
 from tremorlake.sources.parquet import read_declared, read_drifted
 
 
+def read_flat(
+    spark: SparkSession, path: str, drifted: bool = False, swapped: bool = False
+) -> DataFrame:
+    """Read flat Parquet files. A missing column is an error.
+
+    Args:
+        drifted: The files may disagree in their columns or types, so each is checked by itself.
+        swapped: The files come from the old loader, which exchanged latitude and longitude.
+    """
+    flat = (read_drifted if drifted else read_declared)(spark, path, FLAT)
+    exchanged = {LATITUDE: F.col(LONGITUDE), LONGITUDE: F.col(LATITUDE)}
+    return flat.withColumns(exchanged) if swapped else flat
+
+
 def load_files(
-    input_path: str, warehouse: Warehouse, quarantine_path: str, drifted: bool = False
+    input_path: str, warehouse: Warehouse, quarantine_path: str, **quirks: bool
 ) -> list[str]:
-    """Append the flat Parquet files at `input_path`, and return the names of the yearly views.
+    """Append the flat files at `input_path`, and return the names of the yearly views.
 
-    A missing column fails the load before anything is written. Set `drifted` if the files may
-    disagree in their columns or types; each is then checked by itself.
+    `quirks` are the options of `read_flat`.
     """
-    read = read_drifted if drifted else read_declared
-    append_rows(read(warehouse.spark, input_path, FLAT), warehouse, quarantine_path)
+    append_rows(read_flat(warehouse.spark, input_path, **quirks), warehouse, quarantine_path)
     return warehouse.register_years()
 
 

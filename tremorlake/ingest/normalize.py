@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.ingest.landing import set_failures_aside
 from tremorlake.operators.reshape import add_datetime_columns
 from tremorlake.schemas import DOCUMENT, FLAT, TIMESTAMP, WINDOW_KEY, record
 from tremorlake.sinks.lake import Lake
@@ -19,35 +18,31 @@ from tremorlake.sources.features import (
     load_fault,
     with_whole_counts,
 )
-from tremorlake.sources.feed import settle_requests
-from tremorlake.workspace import cached
+from tremorlake.workspace import staged
 
 EXPLORATION = record(FLAT, {f"{name}_datetime": TIMESTAMP for name in EPOCH_COLUMNS})
 
 
 def normalize_archive(lake: Lake, windows: DataFrame) -> None:
-    """Rebuild the flat raw zone of the given windows from their archived documents."""
-    features = _flat_features(_archived_documents(lake, windows))
-    with cached(features) as features:
-        _store_flat(lake, features, windows)
+    """Rebuild the flat raw zone of the given windows from their archived documents.
 
-
-def normalize_responses(lake: Lake, responses: DataFrame) -> None:
-    """Rebuild the flat raw zone straight from responses that are kept elsewhere."""
-    with cached(settle_requests(responses).drop("body")) as requests:
-        documents = set_failures_aside(lake, requests)
-        _store_flat(lake, _flat_features(documents), windows=documents)
+    A feature outside its window is dropped and not quarantined: another window's load brings it.
+    The archive is already cut into even files by window, so the events need no shuffle.
+    """
+    features = _archived_features(lake, windows).withColumn("fault", load_fault())
+    fault = F.col("fault")
+    _set_aside(features.where(fault != OUTSIDE_WINDOW), lake.bad_features, windows)
+    lake.flat.replace(with_whole_counts(features.where(fault.isNull())), windows, shuffle=False)
 
 
 def explore_archive(lake: Lake, windows: DataFrame) -> Table:
     """Flatten archived documents for exploration: readable datetimes, and no filter on time."""
     zone = lake.flat_zone("exploration/events", EXPLORATION)
     rejects = lake.flat_zone("exploration/quarantine", lake.bad_features.schema)
-    fractional = has_fractional_count()
-    with cached(_flat_features(_archived_documents(lake, windows))) as features:
-        rejects.replace(features.where(fractional).withColumn("fault", F.lit(FRACTIONAL)), windows)
-        events = with_whole_counts(features.where(~fractional))
-        zone.replace(add_datetime_columns(events, EPOCH_COLUMNS), windows)
+    features, fractional = _archived_features(lake, windows), has_fractional_count()
+    _set_aside(features.where(fractional).withColumn("fault", F.lit(FRACTIONAL)), rejects, windows)
+    events = add_datetime_columns(with_whole_counts(features.where(~fractional)), EPOCH_COLUMNS)
+    zone.replace(events, windows, shuffle=False)
     return zone
 
 
@@ -58,18 +53,14 @@ def flatten_messages(messages: DataFrame, quarantine_path: str) -> DataFrame:
     return with_whole_counts(quarantine_messages(flat, quarantine_path))
 
 
-def _archived_documents(lake: Lake, windows: DataFrame) -> DataFrame:
+def _archived_features(lake: Lake, windows: DataFrame) -> DataFrame:
     """Bodies were checked when they landed, so one that no longer parses fails the job."""
     document = F.from_json("body", DOCUMENT, {"mode": "FAILFAST"})
-    return lake.archive.read_partitions_of(windows).withColumn("document", document)
-
-
-def _flat_features(documents: DataFrame) -> DataFrame:
+    documents = lake.archive.read_partitions_of(windows).withColumn("document", document)
     return flatten_features(explode_features(documents, ["response_id", *WINDOW_KEY]))
 
 
-def _store_flat(lake: Lake, features: DataFrame, windows: DataFrame) -> None:
-    """A feature outside its window is no defect, since another window's load brings it."""
-    checked = features.withColumn("fault", load_fault())
-    lake.bad_features.replace(checked.where(F.col("fault") != OUTSIDE_WINDOW), windows)
-    lake.flat.replace(with_whole_counts(checked.where(F.col("fault").isNull())), windows)
+def _set_aside(faulty: DataFrame, quarantine: Table, windows: DataFrame) -> None:
+    """The few faulty rows are staged, so that laying them out does not parse the archive again."""
+    with staged(faulty) as rows:
+        quarantine.replace(rows, windows)

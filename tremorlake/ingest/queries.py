@@ -58,15 +58,15 @@ def feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat raw zone built from all responses, planned or not."""
     lake = scratch_lake(spark)
-    normalize.normalize_responses(lake, read_input(spark, data_dir, "feed_responses"))
+    normalize.normalize_archive(lake, _land_all_responses(lake, data_dir))
     return lake.flat.read().select("response_id", "window_start", *FLAT.names)
 
 
 def exploration_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All archived features, flat, with readable datetimes beside the epoch values."""
     lake = scratch_lake(spark)
-    landed = landing.land_responses(lake, read_input(spark, data_dir, "feed_responses"))
-    return normalize.explore_archive(lake, landed).read().select(*normalize.EXPLORATION.names)
+    zone = normalize.explore_archive(lake, _land_all_responses(lake, data_dir))
+    return zone.read().select(*normalize.EXPLORATION.names)
 
 
 def flatten_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def legacy_warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     warehouse = Warehouse(spark, lake.warehouse.path, LEGACY_WAREHOUSE)
     warehouse.append(with_event_day(read_input(spark, data_dir, "legacy_warehouse")))
-    normalize.normalize_responses(lake, read_input(spark, data_dir, "feed_responses"))
+    normalize.normalize_archive(lake, _land_all_responses(lake, data_dir))
     legacy.append_legacy(lake.flat.read(), warehouse)
     return warehouse.read().select(*LEGACY_WAREHOUSE.names)
 
@@ -143,6 +143,10 @@ def loaded_lake(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def _land_all_responses(lake: Lake, data_dir: str) -> DataFrame:
+    return landing.land_responses(lake, read_input(lake.spark, data_dir, "feed_responses"))
+
+
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_windows(read_input(spark, data_dir, "load_schedules"))
 

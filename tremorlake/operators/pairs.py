@@ -1,22 +1,34 @@
-"""Co-occurrence of the entries of short sorted lists."""
+"""Co-occurrence of the entries of sorted lists, for reports that have a row per pair."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ENTRIES_PER_BLOCK = 256
 
-def entry_pairs(lists: DataFrame, column: str) -> DataFrame:
+
+def entry_pairs(lists: DataFrame, column: str, block: int = ENTRIES_PER_BLOCK) -> DataFrame:
     """Replace an array by `first` and `second`, for each two of its entries in order.
 
     Pass each distinct list once, with a count beside it: the work then follows the variety of
-    lists, not the number of rows. A long list is shared out by its `first` entry before it is
-    expanded, so no task forms all of its pairs.
+    lists, not the number of rows. A long list is cut into blocks, and each two blocks are shared
+    out before they are expanded, so no task forms all of its pairs.
     """
+
+    def blocks_from(start: Column) -> Column:
+        return F.explode(F.sequence(start, F.size(column), F.lit(block)))
+
     others = [name for name in lists.columns if name != column]
-    later = F.slice(column, F.col("_position") + 2, F.size(column))
-    return (
+    tiles = (
         lists.where(F.size(column) > 1)
-        .select("*", F.posexplode(column).alias("_position", "first"))
-        .select(*others, "first", later.alias("_later"))
-        .repartition("first", "_later")
-        .select(*others, "first", F.explode("_later").alias("second"))
+        .withColumn("_left_at", blocks_from(F.lit(1)))
+        .withColumn("_right_at", blocks_from(F.col("_left_at")))
+        .withColumns({side: F.slice(column, f"{side}_at", block) for side in ("_left", "_right")})
+        .drop(column)
+        .repartition("_left", "_right")
+    )
+    return (
+        tiles.select("*", F.posexplode("_left").alias("_i", "first"))
+        .select("*", F.posexplode("_right").alias("_j", "second"))
+        .where(F.col("_left_at") + F.col("_i") < F.col("_right_at") + F.col("_j"))
+        .select(*others, "first", "second")
     )

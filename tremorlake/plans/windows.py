@@ -61,10 +61,9 @@ def with_labels(windows: DataFrame, feed_url: str = FEED_URL) -> DataFrame:
 
 
 def window_requests(windows: DataFrame, feed_url: str = FEED_URL) -> DataFrame:
-    """One request per window, with an id that is the same in every run."""
+    """One labelled request per window, with an id that is the same in every run."""
     request_id = F.shiftrightunsigned(F.xxhash64(*WINDOW_KEY), ATTEMPT_BITS + 1)
-    labelled = with_labels(windows, feed_url)
-    return labelled.select(request_id.alias("request_id"), *WINDOW_KEY, "request_url")
+    return with_labels(windows, feed_url).withColumn("request_id", request_id)
 
 
 def window_days() -> Column:

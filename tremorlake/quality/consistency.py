@@ -1,18 +1,25 @@
-"""Where the raw zone doubles events, splits regions or falls silent."""
+"""Where loads double events, miss them or close before their last revision."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.text import folded, region_of
-from tremorlake.functions.times import epoch_ms, from_epoch_ms
+from tremorlake.catalog.events import message_versions
+from tremorlake.functions.times import (
+    DAY_MS,
+    HOUR_MS,
+    epoch_ms,
+    from_epoch_ms,
+    month_of,
+    to_epoch_ms,
+)
 from tremorlake.operators.ordered import ordered_scan
 from tremorlake.operators.pairs import entry_pairs
 from tremorlake.operators.ranking import top_per_group
-from tremorlake.workspace import materialize
 
 LOADING_STARTS = date(2013, 1, 1)
+DELAYS_MS = {"hour": HOUR_MS, "day": DAY_MS, "week": 7 * DAY_MS, "month": 30 * DAY_MS}
 
 
 def overlap_duplicates(raw: DataFrame) -> DataFrame:
@@ -47,25 +54,6 @@ def overlap_duplicates(raw: DataFrame) -> DataFrame:
     )
 
 
-def region_spellings(raw: DataFrame) -> DataFrame:
-    """Regions that differ from another only in case or Unicode form, with the usual spelling."""
-    spellings = materialize(
-        raw.groupBy(region_of("properties_place").alias("region"))
-        .agg(F.count("*").alias("row_count"))
-        .where(F.col("region") != "")
-        .withColumn("folded", folded("region"))
-    )
-    most_used = F.min_by("region", F.struct(-F.col("row_count"), "region"))
-    families = (
-        spellings.groupBy("folded")
-        .agg(most_used.alias("usual_spelling"), F.count("*").alias("spellings"))
-        .where(F.col("spellings") > 1)
-    )
-    return spellings.join(families, "folded").select(
-        "region", "folded", "row_count", "usual_spelling"
-    )
-
-
 def network_silences(events: DataFrame, since: date = LOADING_STARTS, count: int = 3) -> DataFrame:
     """Each network's longest stretches without events, which point to outages or lost loads."""
     times = (
@@ -85,3 +73,25 @@ def network_silences(events: DataFrame, since: date = LOADING_STARTS, count: int
         from_epoch_ms("time_ms").alias("silent_until"),
         "silence_ms",
     )
+
+
+def arrival_delays(messages: DataFrame) -> DataFrame:
+    """Per network, the share of messages that arrive within each of `DELAYS_MS` of their event.
+
+    `after_monthly_load` is the share that arrives after the event's month has ended. A monthly load
+    never sees those, so this tells how much a warehouse without merges misses.
+    """
+    delay = to_epoch_ms("received_at") - F.col("time_ms")
+    shares = {f"within_{name}": delay <= limit for name, limit in DELAYS_MS.items()}
+    shares["after_monthly_load"] = month_of("received_at") > month_of("event_date")
+    return (
+        message_versions(messages)
+        .where(F.col("time_ms").isNotNull())
+        .select("update_id", "net", "received_at", "time_ms", "event_date")
+        .distinct()
+        .groupBy("net")
+        .agg(
+            F.count("*").alias("messages"),
+            *(F.avg(holds.cast("int")).alias(name) for name, holds in shares.items()),
+        )
+    )

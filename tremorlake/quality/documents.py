@@ -34,11 +34,12 @@ _VALUE_KINDS = {
 def audit_responses(responses: DataFrame, quarantine: Table) -> DataFrame:
     """Each response's verdict, and whether a load would choose it. Unusable ones are set aside."""
     usable = F.col("usable")
-    kept = {
-        "feature_count": F.when(usable, _count(F.col("document.features"))),
-        "body": F.when(~usable, F.col("body")),
-    }
-    verdicts = materialize(feed.with_verdict(responses).withColumns(kept).drop("document"))
+    verdicts = materialize(
+        feed.with_verdict(responses)
+        .withColumn("feature_count", F.when(usable, F.col("feature_count")))
+        .withColumn("body", F.when(~usable, F.col("body")))
+        .drop("document")
+    )
     quarantine.replace(verdicts.where(~usable), scope=verdicts)
     chosen = feed.latest_responses(verdicts.where(usable)).select(
         "response_id", F.lit(True).alias("chosen")
@@ -56,14 +57,14 @@ def index_envelopes(responses: DataFrame) -> DataFrame:
     keys = F.sort_array(F.array_distinct(F.json_object_keys("body")))
     return (
         feed.parse_documents(responses)
-        .where(document.isNotNull())
+        .where("fits")
         .select(
             "response_id",
             document["type"].alias("doc_type"),
             *(document["metadata"][name].alias(f"metadata_{name}") for name in METADATA.names),
             *(F.get(document["bbox"], at).alias(name) for at, name in enumerate(BBOX_COLUMNS)),
             F.array_join(keys, ",").alias("top_keys"),
-            _count(document["features"]).alias("feature_count"),
+            "feature_count",
             F.get(document["features"], 0)["id"].alias("first_id"),
         )
     )
@@ -85,8 +86,8 @@ def check_envelopes(responses: DataFrame) -> DataFrame:
         .withColumn("positions", positions)
         .select(
             "response_id",
-            _count(features).alias("feature_count"),
-            (F.col("document.metadata.count") == _count(features)).alias("count_ok"),
+            "feature_count",
+            (F.col("document.metadata.count") == F.col("feature_count")).alias("count_ok"),
             F.when(F.size("positions") > 0, F.col("document.bbox") == bounds).alias("bbox_ok"),
             _count(F.filter(times, lambda time: ~in_window(time))).alias("outside_window"),
             _count(F.filter(times, F.isnull)).alias("missing_time"),

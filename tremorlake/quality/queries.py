@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.catalog.events import read_events
-from tremorlake.quality import consistency, documents, profile, validation
+from tremorlake.quality import consistency, documents, places, profile, validation
 from tremorlake.schemas import FLAT
 from tremorlake.sinks.lake import scratch_lake
 from tremorlake.sources.inputs import read_input
@@ -65,7 +65,22 @@ def overlap_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions that are split over several spellings."""
-    return consistency.region_spellings(read_input(spark, data_dir, "raw_quakes"))
+    return places.region_spellings(read_input(spark, data_dir, "raw_quakes"))
+
+
+def region_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region names whose towns usually go by another name, such as an abbreviation."""
+    return places.region_aliases(read_input(spark, data_dir, "raw_quakes"))
+
+
+def swapped_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that only lie in their region with latitude and longitude exchanged."""
+    return places.swapped_positions(read_events(spark, data_dir))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their event each network's messages arrive."""
+    return consistency.arrival_delays(read_input(spark, data_dir, "quake_updates"))
 
 
 def network_silences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from tremorlake.sql import (
     FEATURES,
     FRACTIONAL,
     IN_WINDOW,
+    MESSAGES,
+    ON_GLOBE,
     RESPONSES,
     WINDOW_COLUMNS,
     chosen,
@@ -179,3 +181,49 @@ SELECT net,
        silent_from, silent_until, silence_ms
 FROM silences WHERE silence_ms > 0 QUALIFY rank_no <= 3
 """
+
+REGION_ALIASES_SQL = f"""
+WITH towns AS (
+    SELECT string_split(locality, ',')[1] AS town, {region("locality")} AS region, count(*) AS n
+    FROM (SELECT {stripped("regexp_replace(properties_place, '(?s)^.*? of ', '')")} AS locality
+          FROM raw_quakes)
+    WHERE contains(locality, ',') AND region <> '' GROUP BY ALL
+), claims AS (
+    SELECT region, usual_name, sum(n) AS n
+    FROM (SELECT *, first(region) OVER (PARTITION BY town ORDER BY n DESC, region) AS usual_name
+          FROM towns)
+    GROUP BY ALL
+)
+SELECT region, usual_name, (sum(n) OVER (PARTITION BY region))::BIGINT AS row_count,
+       n / row_count AS agreement
+FROM claims QUALIFY usual_name <> region AND agreement > 0.5
+"""
+
+SWAPPED_POSITIONS_SQL = f"""
+WITH {EVENTS}, placed AS (
+    SELECT id, region, latitude, longitude,
+           if({ON_GLOBE}, [floor(latitude / 4), (floor(longitude / 4) + 45) % 90], NULL) AS here,
+           if(abs(longitude) <= 90 AND abs(latitude) <= 180,
+              [floor(longitude / 4), (floor(latitude / 4) + 45) % 90], NULL) AS there
+    FROM events WHERE region <> ''
+), counted AS (
+    SELECT id, region, latitude, longitude,
+           (SELECT count(*) FROM placed WHERE region = own.region AND here = own.here)
+           AS events_here,
+           (SELECT count(*) FROM placed WHERE region = own.region AND here = own.there)
+           AS events_there
+    FROM placed AS own
+)
+SELECT * FROM counted WHERE events_there >= greatest(3, 10 * events_here)
+"""
+
+ARRIVAL_DELAYS_SQL = f"""
+WITH {MESSAGES}
+SELECT net, count(*) AS messages, avg((arrived <= time + INTERVAL 1 HOUR)::INT) AS within_hour,
+       avg((arrived <= time + INTERVAL 1 DAY)::INT) AS within_day,
+       avg((arrived <= time + INTERVAL 7 DAYS)::INT) AS within_week,
+       avg((arrived <= time + INTERVAL 30 DAYS)::INT) AS within_month,
+       avg((arrived::DATE > last_day(time))::INT) AS after_monthly_load
+FROM (SELECT *, date_trunc('millisecond', received_at) AS arrived FROM messages)
+WHERE time IS NOT NULL GROUP BY ALL
+"""

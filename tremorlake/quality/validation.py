@@ -34,14 +34,11 @@ def with_reasons(raw: DataFrame) -> DataFrame:
 
 def separate_invalid(raw: DataFrame, passed_path: str, quarantine_path: str) -> tuple[Table, Table]:
     """Write passing and failing rows to a table each. A rerun replaces the windows it covers."""
-    checked = with_reasons(raw)
-    passes = F.col("reasons") == ""
-
-    def store(rows: DataFrame, path: str) -> Table:
-        window = ["window_start", "window_end"]
-        table = Table(raw.sparkSession, path, rows.schema, window, ["batch_id", "id"])
-        table.replace(rows, scope=raw)
-        return table
-
-    passed = store(checked.where(passes).drop("reasons"), passed_path)
-    return passed, store(checked.where(~passes), quarantine_path)
+    checked, passes = with_reasons(raw), F.col("reasons") == ""
+    layout = (["window_start", "window_end"], ["batch_id", "id"])
+    passed = Table(raw.sparkSession, passed_path, raw.schema, *layout)
+    quarantine = Table(raw.sparkSession, quarantine_path, checked.schema, *layout)
+    # The raw zone is stored by window, so its passing rows can stay in the tasks that read them.
+    passed.replace(checked.where(passes), scope=raw, shuffle=False)
+    quarantine.replace(checked.where(~passes), scope=raw)
+    return passed, quarantine

@@ -21,7 +21,7 @@ from tremorlake.schemas import (
     WAREHOUSE,
     record,
 )
-from tremorlake.workspace import cached
+from tremorlake.workspace import staged
 
 MAP_CELL_DEGREES = 1
 STRONGEST_EVENTS = 20
@@ -53,7 +53,7 @@ class Dashboard:
     def refresh(self, warehouse_rows: DataFrame) -> None:
         """Compute all tiles from one pass over the warehouse, and put them in service."""
         folder = self.root / f"{_REFRESH}{self.root.next_number(_REFRESH)}"
-        with cached(chart_events(warehouse_rows)) as events:
+        with staged(chart_events(warehouse_rows)) as events:
             tiles(events).write.partitionBy("tile").parquet(folder.uri)
         (folder / "_PUBLISHED").create_text("")
 
@@ -77,11 +77,12 @@ def chart_events(warehouse_rows: DataFrame) -> DataFrame:
     )
     located = on_globe(LATITUDE, LONGITUDE)
     mag, depth = F.col("mag"), F.col(DEPTH)
+    unchanged = ("id", "content", "time", "place", "region", "net", "type", "felt", "tsunami")
     return (
         latest_per_key(keyed, ["id", "stand_in"], ["updated", "content"])
         .where(~is_withdrawn())
         .select(
-            *("id", "content", "time", "place", "region", "net", "type", "felt", "tsunami"),
+            *unchanged,
             F.year(F.col("time").cast(DATE)).alias("event_year"),
             F.when(mag.between(*PLAUSIBLE_MAGNITUDES), mag).alias("mag"),
             F.when(depth.between(*PLAUSIBLE_DEPTHS_KM), depth).alias("depth"),

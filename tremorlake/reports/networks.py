@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.catalog.events import PLAUSIBLE_MAGNITUDES, message_versions
 from tremorlake.functions.text import list_entries
 from tremorlake.operators.medians import describe_measures
 from tremorlake.operators.pairs import entry_pairs
@@ -32,6 +33,35 @@ def network_quality(events: DataFrame) -> DataFrame:
     )
 
 
+def magnitude_bias(messages: DataFrame) -> DataFrame:
+    """Per network, how far the last reviewed magnitude lies from the first automatic one.
+
+    An event belongs to the network of that first solution. A mean far from 0 shows that the
+    network's early alerts run high or low.
+    """
+    status = F.lower("status")
+    solution = F.struct("updated_ms", "update_id", "mag", "net")
+    shift = F.col("reviewed.mag") - F.col("automatic.mag")
+    return (
+        message_versions(messages)
+        .dropna(subset=["id", "updated_ms"])
+        .where(F.col("mag").between(*PLAUSIBLE_MAGNITUDES))
+        .groupBy("id")
+        .agg(
+            F.min(F.when(status == "automatic", solution)).alias("automatic"),
+            F.max(F.when(status == "reviewed", solution)).alias("reviewed"),
+        )
+        .where(shift.isNotNull())
+        .groupBy("automatic.net")
+        .agg(
+            F.count("*").alias("events"),
+            F.avg(shift).alias("mean_shift"),
+            F.stddev(shift).alias("stddev_shift"),
+            F.max(F.abs(shift)).alias("largest_shift"),
+        )
+    )
+
+
 def product_coverage(events: DataFrame) -> DataFrame:
     """The products that each network supplies, and for what share of its events."""
     # The struct lets the null network meet its total.

@@ -55,6 +55,11 @@ def network_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.network_quality(read_events(spark, data_dir))
 
 
+def magnitude_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each network's automatic magnitudes are corrected later."""
+    return networks.magnitude_bias(read_input(spark, data_dir, "quake_updates"))
+
+
 def product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each network supplies."""
     return networks.product_coverage(read_events(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the exact reports return, in plain SQL."""
 
-from tremorlake.sql import EVENTS, FEATURES, ON_GLOBE, RESPONSES, chosen, entries, region
+from tremorlake.sql import EVENTS, FEATURES, MESSAGES, ON_GLOBE, RESPONSES, chosen, entries, region
 
 TOP_REGIONS_SQL = f"""
 WITH {RESPONSES}, {chosen()}, {FEATURES}
@@ -87,6 +87,19 @@ SELECT net, year(time)::INT AS event_year, count(*) AS events,
 FROM events WHERE time IS NOT NULL GROUP BY ALL
 """
 
+MAGNITUDE_BIAS_SQL = f"""
+WITH {MESSAGES}, shifts AS (
+    SELECT first(net ORDER BY updated, update_id) FILTER (lower(status) = 'automatic') AS net,
+           last(mag ORDER BY updated, update_id) FILTER (lower(status) = 'reviewed')
+           - first(mag ORDER BY updated, update_id) FILTER (lower(status) = 'automatic') AS shift
+    FROM messages WHERE id IS NOT NULL AND updated IS NOT NULL AND mag BETWEEN -2 AND 10
+    GROUP BY id
+)
+SELECT net, count(*) AS events, avg(shift) AS mean_shift, stddev(shift) AS stddev_shift,
+       max(abs(shift)) AS largest_shift
+FROM shifts WHERE shift IS NOT NULL GROUP BY ALL
+"""
+
 PRODUCT_COVERAGE_SQL = f"""
 WITH {EVENTS}, supplied AS (
     SELECT net, total, unnest({entries("lower(types)")}) AS product

@@ -1,9 +1,11 @@
 """Aftershocks by fixed windows of time and distance."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import DAY_MS
+from tremorlake.functions.times import DAY_MS, HOUR_MS
 from tremorlake.operators.boxes import Reach, as_points
 from tremorlake.operators.forest import trace_roots
 from tremorlake.operators.neighbors import count_partners, latest_partners
@@ -14,16 +16,41 @@ def aftershock_counts(
     events: DataFrame, min_mag: float = 6, radius_km: float = 100, days: int = 30
 ) -> DataFrame:
     """The weaker events that follow each strong one nearby. An event may count for several."""
-    points = as_points(events, grade="mag")
-    strong = points.where(F.col("grade") >= min_mag)
-    reach = Reach(radius_km, edges_ms=(1, DAY_MS + 1, days * DAY_MS + 1), grade="lower")
-    first_day, later = (F.coalesce(F.col("partners")[band], F.lit(0)) for band in reach.bands)
-    return strong.join(count_partners(strong, points, reach), "id", "left").select(
+    first_day, later = F.col("counts")[0], F.col("counts")[1]
+    return _followed_by(events, min_mag, radius_km, edges_hours=(0, 24, 24 * days)).select(
         "id",
-        F.col("grade").alias("mag"),
+        "mag",
         (first_day + later).alias("aftershocks"),
         first_day.alias("first_day"),
-        F.col("top_grade").alias("max_aftershock_mag"),
+        "max_aftershock_mag",
+    )
+
+
+def aftershock_decay(
+    events: DataFrame,
+    min_mag: float = 6,
+    radius_km: float = 100,
+    edges_hours: Sequence[int] = (0, 1, 6, 24, 96, 240, 720),
+) -> DataFrame:
+    """How the rate of aftershocks falls with time, for each whole magnitude of strong event.
+
+    By Omori's law `daily_rate`, the aftershocks per strong event and day, falls about as 1 / time.
+    """
+    edges, band = F.lit(list(edges_hours)), F.col("band")
+    days = (edges[band + 1] - edges[band]) / 24
+    return (
+        _followed_by(events, min_mag, radius_km, edges_hours)
+        .select("mag", F.posexplode("counts").alias("band", "aftershocks"))
+        .groupBy(
+            F.floor("mag").cast("int").alias("mag_class"),
+            edges[band].alias("after_hours"),
+            edges[band + 1].alias("until_hours"),
+        )
+        .agg(
+            F.count("*").alias("strong_events"),
+            F.sum("aftershocks").alias("aftershocks"),
+            (F.avg("aftershocks") / days).alias("daily_rate"),
+        )
     )
 
 
@@ -51,3 +78,18 @@ def aftershock_trees(
         F.coalesce("root", "parent_id", "id").alias("root_id"),
         (F.coalesce("depth", F.lit(0)) + own_step).alias("generation"),
     )
+
+
+def _followed_by(
+    events: DataFrame, min_mag: float, radius_km: float, edges_hours: Sequence[int]
+) -> DataFrame:
+    """Each strong event with its `counts` of aftershocks from just after one edge to the next."""
+    points = as_points(events, grade="mag")
+    strong = points.where(F.col("grade") >= min_mag)
+    reach = Reach(radius_km, tuple(hours * HOUR_MS + 1 for hours in edges_hours), grade="lower")
+    return strong.join(count_partners(strong, points, reach), "id", "left").select(
+        "id",
+        F.col("grade").alias("mag"),
+        F.coalesce("partners", F.array_repeat(F.lit(0), len(reach.bands))).alias("counts"),
+        F.col("top_grade").alias("max_aftershock_mag"),
+    )

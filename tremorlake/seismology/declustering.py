@@ -1,191 +1,45 @@
-"""Stochastic declustering with an epidemic-type (ETAS) triggering model.
+"""Stochastic declustering: how likely each event is to be background activity and not triggered.
 
-The rate of events at a time and place is a steady background, which varies from cell to cell, plus
-what earlier events trigger:
-
-    rate = background(cell) + sum over earlier events of productivity(magnitude) * g(lag) * f(place)
-
-Productivity, g and f are step functions, as in Marsan and Lengliné, "Extending earthquakes' reach
-through cascading", Science 2008. They and the background are fitted by expectation-maximization.
-An event's probability of being background is then the background's share of the rate at that
-event; see Zhuang, Ogata and Vere-Jones, "Stochastic declustering of space-time earthquake
-occurrences", 2002.
+That probability is the background's share of a triggering model's rate at the event. See Zhuang,
+Ogata and Vere-Jones, "Stochastic declustering of space-time earthquake occurrences", 2002.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import pairwise
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import on_globe
-from tremorlake.functions.times import DAY_MS, day_of, from_epoch_ms, month_of
+from tremorlake.functions.times import from_epoch_ms
 from tremorlake.operators.skew import salted_join
-from tremorlake.seismology.exposure import Bins, equal_area_cell, with_exposure
+from tremorlake.seismology.exposure import Bins, with_exposure
+from tremorlake.seismology.triggering import TriggeringModel, fit_triggering
 from tremorlake.workspace import materialize
 
-# The kinds of sums that an expectation step returns.
-_BACKGROUND, _TRIGGERED, _LOG_RATE = range(3)
-_SUMS = "kind bigint, key bigint, value double"
-
-
-@dataclass(frozen=True)
-class TriggeringModel:
-    """A fitted model. The grid bounds its size, whatever the number of events.
-
-    Attributes:
-        productivity: The mean number of events that one event triggers, by magnitude class.
-        lag_shares: How those are shared among the bands of lag.
-        grid_shares: How they are shared among the fine and the coarse surroundings.
-        cells: The cells of the finest grid that have events, ascending.
-        background: The background rate of each of them, in events per day and square kilometer.
-    """
-
-    bins: Bins
-    productivity: np.ndarray
-    lag_shares: np.ndarray
-    grid_shares: np.ndarray
-    cells: np.ndarray
-    background: np.ndarray
-
-    def kernel(self) -> np.ndarray:
-        """The rate that one earlier event adds, for each entry of an event's exposure."""
-        per_km2 = self.grid_shares / (2 * np.array(self.bins.cells_km)) ** 2
-        per_day = self.lag_shares / np.diff(self.bins.lags_days)
-        return np.einsum("g,b,c->gbc", per_km2, per_day, self.productivity).ravel()
-
 
 @dataclass(frozen=True)
 class Declustering:
-    """A model, its log-likelihood before each step of the fit, and the events scored by it."""
+    """A fitted model, and the events scored by it."""
 
     model: TriggeringModel
-    log_likelihoods: list[float]
     events: DataFrame
 
 
-def decluster(
-    events: DataFrame,
-    bins: Bins = Bins(),
-    tolerance: float = 1e-4,
-    max_steps: int = 100,
-    seed: int = 0,
-) -> Declustering:
+def decluster(events: DataFrame, bins: Bins = Bins(), seed: int = 0) -> Declustering:
     """Fit the model to the events that have a time and a position, and score each of them.
 
-    The fit ends when a step gains less than `tolerance` in log-likelihood per event. Each event
-    gets its `background_probability` and `is_background`, a repeatable draw with that probability;
-    the events so drawn form a declustered catalog.
+    An event gets the two rates at its time and place, its `background_probability`, and
+    `is_background`: a repeatable draw with that probability, which gives a declustered catalog.
     """
     placed = materialize(
         events.where(F.col("time_ms").isNotNull() & on_globe())
         .select("id", "time_ms", "mag", "latitude", "longitude")
         .withColumn("event_no", F.monotonically_increasing_id())
     )
-    finest_cell = equal_area_cell(F.lit(bins.cells_km[0]))
-    exposed = materialize(with_exposure(placed, bins).withColumn("cell", finest_cell))
-    model, log_likelihoods = _fit(exposed, bins, tolerance, max_steps)
-    return Declustering(model, log_likelihoods, _scored(exposed, model, seed))
-
-
-def _fit(
-    exposed: DataFrame, bins: Bins, tolerance: float, max_steps: int
-) -> tuple[TriggeringModel, list[float]]:
-    grids, bands, classes = bins.shape
-    days, parents = _observation(exposed, bins)
-    cell_days = days * bins.cells_km[0] ** 2
-    census = exposed.groupBy("cell").count().toArrow().sort_by("cell")
-    cells, counts = (column.to_numpy() for column in census.columns)
-    model = TriggeringModel(
-        bins,
-        productivity=0.1 * 4.0 ** np.arange(classes),
-        lag_shares=np.full(bands, 1 / bands),
-        grid_shares=np.full(grids, 1 / grids),
-        cells=cells,
-        background=0.5 * counts / cell_days,
-    )
-    log_likelihoods = []
-    while len(cells) and len(log_likelihoods) < max_steps:
-        background, triggered, log_rate = _expectations(exposed, model)
-        offspring = model.lag_shares @ parents @ model.productivity
-        log_likelihoods.append(log_rate - model.background.sum() * cell_days - offspring)
-
-        lag_shares = _shares(_ratio(triggered.sum(axis=(0, 2)), parents @ model.productivity))
-        model = replace(
-            model,
-            productivity=_ratio(triggered.sum(axis=(0, 1)), lag_shares @ parents),
-            lag_shares=lag_shares,
-            grid_shares=_shares(triggered.sum(axis=(1, 2))),
-            background=background / cell_days,
-        )
-        if len(log_likelihoods) > 1 and np.diff(log_likelihoods)[-1] < tolerance * counts.sum():
-            break
-    return model, log_likelihoods
-
-
-def _observation(exposed: DataFrame, bins: Bins) -> tuple[int, np.ndarray]:
-    """The days that the catalog covers, and the events watched through each lag band, by class.
-
-    Only months with events count as covered, so a stray time decades away does not thin out the
-    background. An event near the end counts for the part of each band that came before the end.
-    """
-    month = F.col("month")
-    days, end_ms = (
-        exposed.groupBy(month_of(day_of("time_ms")).alias("month"))
-        .agg(F.max("time_ms").alias("end_ms"))
-        .agg(F.sum(F.dayofmonth(F.last_day(month))), F.max("end_ms"))
-        .first()
-    )
-    days_left = (F.lit(end_ms) - F.col("time_ms")) / DAY_MS
-    watched = (
-        F.sum(F.greatest(F.lit(0), F.least(F.lit(1), (days_left - start) / (end - start))))
-        for start, end in pairwise(bins.lags_days)
-    )
-    parents = np.zeros(bins.shape[1:])
-    by_class = exposed.groupBy(bins.magnitude_class()).agg(*watched)
-    for magnitude_class, *by_band in by_class.collect():
-        parents[:, magnitude_class] = by_band
-    return days or 1, parents
-
-
-def _expectations(
-    exposed: DataFrame, model: TriggeringModel
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """The expected background events by cell, triggered events by bin, and the summed log rate."""
-    sums = (
-        exposed.select("cell", "exposure")
-        .mapInArrow(partial(_attribute, model), _SUMS)
-        .groupBy("kind", "key")
-        .agg(F.sum("value"))
-        .toArrow()
-        .sort_by("key")
-    )
-    kinds, _, values = (column.to_numpy() for column in sums.columns)
-    triggered = values[kinds == _TRIGGERED].reshape(model.bins.shape)
-    return values[kinds == _BACKGROUND], triggered, values[kinds == _LOG_RATE].sum()
-
-
-def _attribute(
-    model: TriggeringModel, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Share each event among its possible causes, in proportion to the rate that each adds."""
-    kernel = model.kernel()
-    for batch in batches:
-        cells, cell_of_event = np.unique(batch["cell"].to_numpy(), return_inverse=True)
-        exposure = batch["exposure"].flatten().to_numpy().reshape(-1, len(kernel))
-        background = model.background[np.searchsorted(model.cells, cells)][cell_of_event]
-        rate = background + np.einsum("ek,k->e", exposure, kernel)
-        sums = {
-            _BACKGROUND: (cells, np.bincount(cell_of_event, background / rate)),
-            _TRIGGERED: (np.arange(len(kernel)), kernel * np.einsum("ek,e->k", exposure, 1 / rate)),
-            _LOG_RATE: ([0], [np.log(rate).sum()]),
-        }
-        for kind, (keys, values) in sums.items():
-            yield pa.record_batch({"kind": np.full(len(keys), kind), "key": keys, "value": values})
+    exposed = materialize(with_exposure(placed, bins))
+    model = fit_triggering(exposed, bins)
+    return Declustering(model, _scored(exposed, model, seed))
 
 
 def _scored(exposed: DataFrame, model: TriggeringModel, seed: int) -> DataFrame:
@@ -205,13 +59,3 @@ def _scored(exposed: DataFrame, model: TriggeringModel, seed: int) -> DataFrame:
 def _uniform_draw(seed: int) -> Column:
     """A number from 0 to below 1 that depends only on the event's id and the seed."""
     return F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / 2**53
-
-
-def _ratio(numerators: np.ndarray, denominators: np.ndarray) -> np.ndarray:
-    return np.divide(
-        numerators, denominators, out=np.zeros_like(numerators), where=denominators > 0
-    )
-
-
-def _shares(amounts: np.ndarray) -> np.ndarray:
-    return _ratio(amounts, amounts.sum())

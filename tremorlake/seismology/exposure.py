@@ -8,6 +8,7 @@ however dense a sequence is.
 
 import math
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,58 +59,61 @@ def equal_area_cell(size_km: Column, north: Column | float = 0, east: Column | f
 
 
 def with_exposure(events: DataFrame, bins: Bins) -> DataFrame:
-    """Add `exposure`: the strictly earlier events nearby, as a flat array of `bins.shape`.
+    """Add each event's `cell` on the finest grid, and its `exposure`.
 
-    `events` needs a unique, stored `event_no`, and `time_ms`, `latitude`, `longitude` and `mag`.
+    That is the number of strictly earlier events nearby for each grid, band of lag and magnitude
+    class, as a flat array. `events` needs a unique, stored `event_no`, and `time_ms`, `latitude`,
+    `longitude` and `mag`.
     """
-    _, bands, classes = bins.shape
-    counters = [f"class_{number}" for number in range(classes)]
+    grids, bands, classes = bins.shape
+    counters = {
+        f"class_{number}": F.col("mag_class").eqNullSafe(number).cast("int")
+        for number in range(classes)
+    }
     on_grids = events.select("*", F.posexplode(F.lit(list(bins.cells_km))).alias("grid", "km"))
-    half_steps = F.lit([-0.5, 0.5])
-
-    entries = (
-        on_grids.withColumn("north", F.explode(half_steps))
-        .withColumn("east", F.explode(half_steps))
-        .select(
-            "grid",
-            equal_area_cell(F.col("km"), F.col("north"), F.col("east")).alias("cell"),
-            "time_ms",
-            "event_no",
-            bins.magnitude_class().alias("mag_class"),
-        )
-    )
-    lags_ms = F.lit([int(days * DAY_MS) for days in bins.lags_days])
-    readings = on_grids.select("*", F.posexplode(lags_ms).alias("edge", "lag_ms")).select(
-        "grid",
-        equal_area_cell(F.col("km")).alias("cell"),
-        (F.col("time_ms") - F.col("lag_ms")).alias("time_ms"),
-        "event_no",
-        "edge",
-    )
-
+    entries = _entries(on_grids, bins)
+    timeline = entries.unionByName(_readings(on_grids, bins), allowMissingColumns=True)
     # A reading has no class, and so sorts before the entries of the same instant.
-    counted = ordered_scan(
-        entries.unionByName(readings, allowMissingColumns=True),
-        ["grid", "cell"],
-        ["time_ms", "mag_class", "event_no"],
-        running={
-            name: F.col("mag_class").eqNullSafe(number).cast("int")
-            for number, name in enumerate(counters)
-        },
-    )
+    order = ["time_ms", "mag_class", "event_no"]
     reading = F.struct("grid", "edge", F.array(*counters).alias("seen"))
-    per_event = (
-        counted.where(F.col("edge").isNotNull())
+    readings = (
+        ordered_scan(timeline, ["grid", "cell"], order, running=counters)
+        .where(F.col("edge").isNotNull())
         .groupBy("event_no")
         .agg(F.sort_array(F.collect_list(reading))["seen"].alias("seen"))
     )
-    seen = F.col("seen")
-    starts = [
-        grid * (bands + 1) + band for grid in range(len(bins.cells_km)) for band in range(bands)
-    ]
-    in_bands = (
-        seen[at][number] - seen[at + 1][number] for at in starts for number in range(classes)
+
+    def seen(grid: int, edge: int, magnitude_class: int) -> Column:
+        return F.col("seen")[grid * len(bins.lags_days) + edge][magnitude_class]
+
+    exposure = F.array(
+        *(
+            seen(grid, band, magnitude_class) - seen(grid, band + 1, magnitude_class)
+            for grid, band, magnitude_class in product(range(grids), range(bands), range(classes))
+        )
+    )
+    in_cells = events.withColumn("cell", equal_area_cell(F.lit(bins.cells_km[0])))
+    return in_cells.join(readings.select("event_no", exposure.alias("exposure")), "event_no")
+
+
+def _entries(on_grids: DataFrame, bins: Bins) -> DataFrame:
+    """Each event in the two by two cells nearest to it."""
+    half_steps = F.lit([-0.5, 0.5])
+    cell = equal_area_cell(F.col("km"), F.col("north"), F.col("east"))
+    return (
+        on_grids.withColumn("north", F.explode(half_steps))
+        .withColumn("east", F.explode(half_steps))
+        .withColumns({"cell": cell, "mag_class": bins.magnitude_class()})
+        .select("grid", "cell", "time_ms", "event_no", "mag_class")
     )
-    return events.join(
-        per_event.select("event_no", F.array(*in_bands).alias("exposure")), "event_no"
+
+
+def _readings(on_grids: DataFrame, bins: Bins) -> DataFrame:
+    """Each event's own cell at each `edge` of the bands of lag, going back from its time."""
+    lags_ms = F.lit([int(days * DAY_MS) for days in bins.lags_days])
+    moment = F.col("time_ms") - F.col("lag_ms")
+    return (
+        on_grids.select("*", F.posexplode(lags_ms).alias("edge", "lag_ms"))
+        .withColumns({"cell": equal_area_cell(F.col("km")), "time_ms": moment})
+        .select("grid", "cell", "time_ms", "event_no", "edge")
     )

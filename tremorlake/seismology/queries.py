@@ -37,6 +37,11 @@ def aftershock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return aftershocks.aftershock_counts(read_events(spark, data_dir))
 
 
+def aftershock_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate of aftershocks from the first hour to the thirtieth day, by main shock magnitude."""
+    return aftershocks.aftershock_decay(read_events(spark, data_dir))
+
+
 def aftershock_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event traced through its triggers to a main shock."""
     return aftershocks.aftershock_trees(read_events(spark, data_dir))

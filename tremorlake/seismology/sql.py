@@ -80,6 +80,20 @@ LEFT JOIN placed AS b ON b.time > a.time AND b.time <= a.time + INTERVAL 30 DAYS
 GROUP BY ALL
 """
 
+AFTERSHOCK_DECAY_SQL = f"""
+WITH {_PLACED}, delays AS (
+    SELECT a.id, a.mag, (b.time_ms - a.time_ms) / 3600000 AS hours
+    FROM (SELECT * FROM placed WHERE mag >= 6) AS a
+    LEFT JOIN placed AS b ON b.time > a.time AND b.mag < a.mag AND {_DISTANCE} <= 100
+), bands(after_hours, until_hours) AS (
+    VALUES (0, 1), (1, 6), (6, 24), (24, 96), (96, 240), (240, 720)
+)
+SELECT floor(mag)::INT AS mag_class, after_hours, until_hours, count(DISTINCT id) AS strong_events,
+       count(*) FILTER (hours > after_hours AND hours <= until_hours) AS aftershocks,
+       aftershocks / strong_events * 24 / (until_hours - after_hours) AS daily_rate
+FROM delays, bands GROUP BY mag_class, after_hours, until_hours
+"""
+
 AFTERSHOCK_TREES_SQL = f"""
 WITH RECURSIVE {_PLACED}, parents AS (
     SELECT b.id, first(a.id ORDER BY a.time DESC, a.id) AS parent_id

@@ -11,6 +11,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,17 +86,20 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
         self.recover()
-        self._write(rows, self.partitions_of(rows), "append")
+        self._write(rows, "append", shuffle=True)
 
-    def replace(self, rows: DataFrame, scope: Column | DataFrame | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, scope: Column | DataFrame | None = None, shuffle: bool = True
+    ) -> None:
         """Replace the partitions that `rows` fall in, and leave the files of all others alone.
 
         The partitions in `scope`, a condition on the partition columns or a table of their values,
         end up empty if they get no rows. To recover from a stop, run the job again. That needs
         rows which come from elsewhere: use `rewrite` for rows that were read from this table.
+        Turn `shuffle` off if each task already holds rows of only a few partitions.
         """
         self.recover()
-        self._overwrite(rows, scope)
+        self._overwrite(rows, scope, shuffle)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make `rows`, which may come from this table, the content of the labelled partitions.
@@ -106,7 +110,7 @@ class Table:
         if not partitions:
             return
         pending = OwnFolder(self._pending())
-        rows.write.parquet((pending / "rows").uri)
+        conform(rows, self.schema).write.parquet((pending / "rows").uri)
         (pending / "partitions.json").create_text(json.dumps(list(partitions)))
         self._publish(pending)
         pending.remove()
@@ -122,19 +126,27 @@ class Table:
 
     def _publish(self, pending: Location) -> None:
         partitions = json.loads((pending / "partitions.json").read_text())
-        self._overwrite(self.spark.read.parquet((pending / "rows").uri), self.within(partitions))
+        rows = self.spark.read.schema(self.schema).parquet((pending / "rows").uri)
+        self._overwrite(rows, self.within(partitions), shuffle=True)
         (pending / "published").create_text("")
 
-    def _overwrite(self, rows: DataFrame, scope: Column | DataFrame | None) -> None:
-        sizes, stored = self.partitions_of(rows), {}
-        if scope is not None and self.exists():
-            if isinstance(scope, DataFrame):
-                scope = self.within(self.partitions_of(scope))
-            stored = self.partitions_of(self._scan().where(scope))
-        self._write(rows, sizes, "overwrite")
-        if vacated := stored.keys() - sizes.keys():
+    def _overwrite(self, rows: DataFrame, scope: Column | DataFrame | None, shuffle: bool) -> None:
+        old_files = self._a_file_of_each(scope) if scope is not None and self.exists() else {}
+        self._write(rows, "overwrite", shuffle)
+        # A partition that still has an old file got no rows.
+        if vacated := [label for label, file in old_files.items() if file.exists()]:
             self._overwrite_with_nothing(vacated)
 
+    def _a_file_of_each(self, scope: Column | DataFrame) -> dict[str, Location]:
+        """One data file of each stored partition in `scope`, by label."""
+        if isinstance(scope, DataFrame):
+            scope = self.within(self.partitions_of(scope))
+        files = self._scan().where(scope).select(
+            *self.partition_by, "_metadata.file_path"
+        ).distinct()
+        firsts = files.groupBy(self._label()).agg(F.min("file_path")).collect()
+        return {label: Location(self.spark, unquote(uri)) for label, uri in firsts}
+
     def _overwrite_with_nothing(self, partitions: Collection[str]) -> None:
         """Dynamic overwrite only sees partitions that get rows, so these are named one by one."""
         slots = ", ".join(f"`{name}` = ?" for name in self.partition_by)
@@ -147,13 +159,15 @@ class Table:
                 values = [text or None for text in json.loads(label)]
                 self.spark.sql(statement, values, table=table, nothing=nothing)
 
-    def _write(self, rows: DataFrame, sizes: Mapping[str, int], mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, shuffle: bool) -> None:
         rows = conform(rows, self.schema)
-        if not sizes:
-            return
+        if shuffle:
+            sizes = self.partitions_of(rows)
+            if not sizes:
+                return
+            rows = self._shared_out(rows, sizes)
         (
-            self._shared_out(rows, sizes)
-            .sortWithinPartitions(*self.partition_by, *self.cluster_by)
+            rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
             .write.format(self.file_format)
             .partitionBy(*self.partition_by)
             .options(compression=self.compression, partitionOverwriteMode="dynamic")

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from tremorlake.functions.text import strip
 from tremorlake.operators.ranking import latest_per_key
-from tremorlake.schemas import BOOLEAN, DOCUMENT, STRING, record
+from tremorlake.schemas import BIGINT, BOOLEAN, DOCUMENT, STRING, record
 
 HTTP_OK = 200
 
@@ -39,27 +39,29 @@ def parse_bodies(responses: DataFrame, schema: StructType) -> DataFrame:
 
 
 def parse_documents(responses: DataFrame) -> DataFrame:
-    """Add `document`, which is null unless the body fits the feed schema.
+    """Add whether the body `fits` the feed schema and, if so, its `document` and `feature_count`.
 
     A body fits if it is one JSON object whose known fields are absent, null or of their declared
     type. Spark would read any value as text, so text fields are read as variants and checked.
     """
-    loose = F.col("document")
-    strict = F.when(_holds_text(loose, DOCUMENT), loose.cast(DOCUMENT))
-    parsed = parse_bodies(responses, _text_as_variant(DOCUMENT))
-    return parsed.withColumn("document", _evaluated_once(strict))
+    loose, fits = F.col("document"), F.col("fits")
+    return (
+        parse_bodies(responses, _text_as_variant(DOCUMENT))
+        .withColumn("fits", _evaluated_once(loose.isNotNull() & _holds_text(loose, DOCUMENT)))
+        .withColumn("feature_count", F.when(fits, F.array_size(loose["features"])).cast(BIGINT))
+        .withColumn("document", F.when(fits, loose.cast(DOCUMENT)))
+    )
 
 
 def with_verdict(responses: DataFrame) -> DataFrame:
-    """Add `document`, a `verdict` on why the response can or cannot be loaded, and `usable`."""
-    features = F.col("document.features")
+    """Parse the bodies, and add a `verdict` on why each can or cannot be loaded, and `usable`."""
     blank = F.col("body").isNull() | (strip("body") == "")
     verdict = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") != HTTP_OK, "http_error")
-        .when(F.col("document").isNull(), F.when(blank, "empty_body").otherwise("malformed"))
-        .when(features.isNull(), "no_features")
-        .when(F.size(features) == 0, "no_events")
+        .when(~F.col("fits"), F.when(blank, "empty_body").otherwise("malformed"))
+        .when(F.col("feature_count").isNull(), "no_features")
+        .when(F.col("feature_count") == 0, "no_events")
         .otherwise("ok")
     )
     checked = parse_documents(responses).withColumn("verdict", verdict)
@@ -69,7 +71,7 @@ def with_verdict(responses: DataFrame) -> DataFrame:
 def usable_documents(responses: DataFrame) -> DataFrame:
     """The responses with status 200 and a fitting body that has a features array."""
     answered = responses.where(F.col("http_status") == HTTP_OK)
-    return parse_documents(answered).where(F.col("document.features").isNotNull())
+    return parse_documents(answered).where(F.col("feature_count").isNotNull())
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:
