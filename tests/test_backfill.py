@@ -151,6 +151,17 @@ def test_a_restart_skips_finished_windows_and_doubles_nothing(lake, summer, feed
     assert len(june_files) == 3 and june_files <= data_files(lake.root)
 
 
+def test_a_request_repeated_for_a_later_window_counts_once_in_any_steps(spark, lake, summer):
+    responses = response_frame(
+        spark,
+        response(1, document(feature("june", time="2019-06-05")), request_id=9, window=JUNE),
+        response(2, document(feature("july")), request_id=9),
+        response(3, "Resting", request_id=9, window=AUGUST),
+    )
+    ResumableBackfill(lake, recorded_feed(responses, plan=summer)).run(summer, windows_per_step=1)
+    assert values(lake.warehouse.read(), "id") == ["july"]
+
+
 def test_exploration_keeps_any_time_and_sets_only_fractions_aside(spark, lake):
     body = document(
         feature("untimed", time=None), feature("early", time=-1), feature("half", felt=0.5)

@@ -63,6 +63,11 @@ def test_a_partition_value_cannot_reach_outside_its_folder(spark, tmp_path, rows
     assert (tmp_path / "bystander.txt").exists()
 
 
+def test_a_table_must_have_partitions(table):
+    with pytest.raises(ValueError, match="whole path"):
+        replace(table, partition_by=[])
+
+
 def test_a_small_write_gives_one_file_per_partition(table, rows, settings):
     settings({"spark.sql.shuffle.partitions": "2000"})
     table.append(rows(*((f"e{number}", 1, number % 2) for number in range(500))))

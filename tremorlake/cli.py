@@ -79,18 +79,19 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def run_backfill(spark: SparkSession, args: Arguments) -> None:
     """Load a schedule's windows from the feed through the raw zones into the warehouse."""
     lake = Lake(spark, args.lake)
-    plan = schedule(spark, args.schedule, args.cut_days, args.first_start, args.last_start)
+    starts = (args.first_start, args.last_start)
+    windows = plan_windows(schedule(spark, args.schedule, args.cut_days, *starts))
     if args.feed_url:
         feed = live_feed(args.feed_url, FeedClient(connections=args.connections))
     elif args.archive:
         feed = archived_feed(args.archive)
     else:
-        feed = recorded_feed(read_declared(spark, args.responses, schemas.RESPONSE))
+        feed = recorded_feed(read_declared(spark, args.responses, schemas.RESPONSE), windows)
     if args.resume:
-        ResumableBackfill(lake, feed).run(plan_windows(plan), args.windows_per_step)
+        ResumableBackfill(lake, feed).run(windows, args.windows_per_step)
     else:
-        backfill(lake, plan_windows(plan), feed)
-    failed = lake.failed_requests.read_partitions_of(plan_windows(plan)).count()
+        backfill(lake, windows, feed)
+    failed = lake.failed_requests.read_partitions_of(windows).count()
     if failed:
         raise SystemExit(f"{failed} requests never succeeded; see {lake.failed_requests.path}")
 
@@ -128,7 +129,7 @@ def run_compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def run_migrate(spark: SparkSession, args: Arguments) -> None:
-    """Copy a warehouse in the old layout into the lake's, corrected."""
+    """Copy an old warehouse into the lake's, corrected, replacing the days that both have."""
     lake = Lake(spark, args.lake)
     old_rows = read_declared(spark, args.input, schemas.LEGACY_WAREHOUSE)
     legacy.migrate(old_rows, lake.warehouse, lake.unconverted_values_path)

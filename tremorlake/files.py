@@ -23,6 +23,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system().exists(self._path())
 
+    def is_file(self) -> bool:
+        return self._file_system().isFile(self._path())
+
     def children(self) -> list["Location"]:
         if not self.exists():
             return []

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.files import Location
 from tremorlake.operators.reshape import conform
+from tremorlake.operators.skew import salted_join
 from tremorlake.plans.windows import window_requests
 from tremorlake.schemas import RESPONSE, WINDOW_KEY
 from tremorlake.sinks.lake import Lake
@@ -18,10 +19,16 @@ from tremorlake.workspace import materialize
 Feed = Callable[[DataFrame], DataFrame]
 
 
-def recorded_feed(responses: DataFrame) -> Feed:
-    """A feed that answers from a table of earlier responses."""
-    # A plan has at most one row per schedule and calendar day, whatever the volume of events.
-    return lambda windows: responses.join(F.broadcast(windows), WINDOW_KEY, "left_semi")
+def recorded_feed(responses: DataFrame, plan: DataFrame | None = None) -> Feed:
+    """A feed that answers from a table of earlier responses.
+
+    Give the whole `plan` if its windows are loaded in several steps. A request that was repeated
+    for another of its windows then counts only there, as it would in a single step.
+    """
+    if plan is not None:
+        planned = _asking_for(responses, plan)
+        responses = responses.join(_superseded_across_windows(planned), "response_id", "left_anti")
+    return lambda windows: _asking_for(responses, windows)
 
 
 def live_feed(feed_url: str, client: FeedClient) -> Feed:
@@ -79,3 +86,18 @@ def archive_digests(archived: DataFrame) -> DataFrame:
         F.octet_length("body").cast("bigint").alias("body_bytes"),
         F.sha2("body", 256).alias("body_sha256"),
     )
+
+
+def _asking_for(responses: DataFrame, windows: DataFrame) -> DataFrame:
+    # A plan has at most one row per schedule and calendar day, whatever the volume of events.
+    return responses.join(F.broadcast(windows), WINDOW_KEY, "left_semi")
+
+
+def _superseded_across_windows(responses: DataFrame) -> DataFrame:
+    """The ids of the responses that lose in a request with several windows. Others go unparsed."""
+    window = F.struct(*WINDOW_KEY)
+    spans = responses.groupBy("request_id").agg((F.min(window) != F.max(window)).alias("spans"))
+    spanning = materialize(spans.where("spans"))
+    rivals = salted_join(responses, spanning, ["request_id"], "left_semi")
+    losers = rivals.join(settle_requests(rivals), "response_id", "left_anti").select("response_id")
+    return losers.limit(0) if spanning.isEmpty() else materialize(losers)

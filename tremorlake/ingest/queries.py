@@ -38,8 +38,9 @@ def split_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows of a monthly backfill that stopped between a load and its record, and resumed."""
-    lake, feed = scratch_lake(spark), _feed(spark, data_dir)
-    windows, start = _monthly_windows(spark, data_dir), F.col("window_start")
+    lake, windows = scratch_lake(spark), _monthly_windows(spark, data_dir)
+    feed = landing.recorded_feed(read_input(spark, data_dir, "feed_responses"), plan=windows)
+    start = F.col("window_start")
     backfills.ResumableBackfill(lake, feed).run(windows.where(start < INTERRUPTED_WINDOW))
     backfills.backfill(lake, windows.where(start == INTERRUPTED_WINDOW), feed)
 

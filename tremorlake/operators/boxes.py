@@ -20,7 +20,7 @@ MEASURES = ("time_ms", *AXES, "grade")
 POINT = ("id", *MEASURES)
 
 # The sides along which a box can be cut, and into how many slots; space along each of its axes.
-SIDES = TIME, SPACE, GRADE = "time", "space", "grade"
+TIME, SPACE, GRADE = "time", "space", "grade"
 _SLOTS = {TIME: 16, SPACE: 4, GRADE: 16}
 
 # The first boxes are this many times as wide as a point's reach, so that it overlaps few of them.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geo import AXES, EARTH_RADIUS_KM
 from tremorlake.operators import boxes
 from tremorlake.operators.boxes import POINT, Reach, squared_length
+from tremorlake.operators.skew import estimated_sizes
 from tremorlake.workspace import materialize
 
 # A box is crowded if it has more than this of both probes and partners. Counting a pair is far
@@ -86,7 +87,7 @@ def latest_partners(
 
 
 def _look_backs(partners: DataFrame, reach: Reach, limit: int) -> list[int]:
-    """The offsets at which the looks end, from one so short that no box is crowded in time."""
+    """The offsets that successive looks go back to. The first is too short to crowd any box."""
     first, last = reach.edges_ms[0], reach.edges_ms[-1]
     offsets = [first]
     while (span := (last - offsets[-1]) // _LOOK_BACK_GROWTH) > 0:
@@ -99,7 +100,7 @@ def _look_backs(partners: DataFrame, reach: Reach, limit: int) -> list[int]:
         .agg(F.max(F.when(F.col("instants") > limit, F.col("look") + 1)))
         .first()
     )
-    return offsets[crowded_looks or 0 :: -1]
+    return list(reversed(offsets[: (crowded_looks or 0) + 1]))
 
 
 def _boxed(points: DataFrame, reach: Reach) -> DataFrame:
@@ -116,12 +117,12 @@ def _partner_groups(visits: DataFrame, members: DataFrame, reach: Reach, limit:
         busy_boxes, avoidable = busy.agg(F.count("*"), crowded_pairs).first()
         cutting = (avoidable or 0) > _WORTH_CUTTING * limit**2
         busy = busy.withColumn("crowded", F.col("crowded") & cutting)
-        sides = _shared_out(visits, members, busy) if busy_boxes else (visits, members)
-        groups.append(_compared_directly(*sides, reach))
+        uncrowded = _shared_out(visits, members, busy) if busy_boxes else (visits, members)
+        groups.append(_compared_directly(*uncrowded, reach))
         if not cutting:
             return reduce(DataFrame.union, groups)
 
-        cuts = busy.where("crowded").withColumn("side", F.explode("sides"))
+        cuts = materialize(_cuts(visits, members, busy.where("crowded").select("box")))
         members = materialize(boxes.cut(members, cuts))
         met = _compared_with_bounds(visits, materialize(_box_totals(members)), reach)
         groups.append(_whole_boxes(met.where(F.col("side").isNull()), reach))
@@ -129,21 +130,24 @@ def _partner_groups(visits: DataFrame, members: DataFrame, reach: Reach, limit:
 
 
 def _busy_boxes(visits: DataFrame, members: DataFrame, limit: int) -> DataFrame:
-    """The boxes that are `crowded`, or else have work for several tasks, with their bounds."""
-    sides = (F.when(F.bool_or(F.col("side") == side), side) for side in boxes.SIDES)
-    visited = visits.groupBy("box").agg(
-        F.count("*").alias("visits"), F.array_compact(F.array(*sides)).alias("sides")
-    )
+    """The boxes that are `crowded`, or else have `pairs` for several tasks."""
     return (
-        members.groupBy("box")
-        .agg(F.count("*").alias("members"), *boxes.bounds())
-        .join(visited, "box")
+        estimated_sizes(visits, ["box"], limit)
+        .toDF("box", "visits")
+        .join(estimated_sizes(members, ["box"], limit).toDF("box", "members"), "box", "full")
+        .fillna(1, ["visits", "members"])
         .withColumn("crowded", F.least("visits", "members") > limit)
-        .withColumn("pairs", F.col("visits").cast("double") * F.col("members"))
+        .withColumn("pairs", F.col("visits") * F.col("members"))
         .where(F.col("crowded") | (F.col("pairs") > PAIRS_PER_TASK))
     )
 
 
+def _cuts(visits: DataFrame, members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each crowded box with its bounds, once for every side that a probe needs it cut along."""
+    sides = visits.select("box", "side").distinct().join(crowded, "box")
+    return members.join(crowded, "box").groupBy("box").agg(*boxes.bounds()).join(sides, "box")
+
+
 def _shared_out(
     visits: DataFrame, members: DataFrame, busy: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

@@ -14,8 +14,17 @@ ROWS_PER_TASK = 250_000
 # The keys beyond the heaviest thousand each hold less than a thousandth of the rows.
 _MOST_HEAVY_KEYS = 1000
 
-# The sizes of keys are estimated from this many rows for each task's worth of them.
-_SEEN_PER_TASK = 1000
+_SEEN_PER_RESOLUTION = 32
+
+
+def estimated_sizes(rows: DataFrame, keys: Sequence[str], resolution: int) -> DataFrame:
+    """About how many rows each key has, as `size`: good to a fifth from `resolution` rows on.
+
+    It serves only to decide how work is shared out, and so never affects a result.
+    """
+    fraction = min(1.0, _SEEN_PER_RESOLUTION / resolution)
+    seen = rows.select(*keys).sample(fraction, seed=0)
+    return seen.groupBy(*keys).agg((F.count("*") / fraction).alias("size"))
 
 
 def salted_join(
@@ -28,20 +37,16 @@ def salted_join(
     """Join like `rows.join(lookup, keys, how)`, where a key may hold much of `rows`.
 
     A heavy key's rows are dealt to several salts, and its few `lookup` rows are repeated for each.
-    A first pass over the keys estimates which are heavy. It only decides how the work is shared
-    out: every row is joined, whatever it finds.
+    A first pass over the keys of `rows` finds the heavy ones.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
     keys = list(keys)
-    fraction = min(1.0, _SEEN_PER_TASK / rows_per_task)
     census = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_salts"))
+        estimated_sizes(rows, keys, rows_per_task)
+        .withColumns({"_key": F.struct(*keys), "_salts": F.ceil(F.col("size") / rows_per_task)})
         .where(F.col("_salts") > 1)
-        .select(F.struct(*keys).alias("_key"), "_salts")
+        .select("_key", "_salts")
     )
     heaviest = census.orderBy(F.desc("_salts")).limit(_MOST_HEAVY_KEYS).toArrow()
     if not heaviest.num_rows:

@@ -20,13 +20,13 @@ def append_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     Rows with equal keys must be copies. They then share a partition, so only the key columns of
     the partitions that `rows` fall in are read.
     """
+    sizes = table.partitions_of(rows)
+    table.recover()
     # Structs compare null with null as equal. One shuffle by the key serves both steps.
     packed = F.struct(*key).alias("_key")
-    fresh = first_per_key(rows.select(*table.schema.names, packed), ["_key"], table.partition_by)
-    if table.exists():
-        table.recover()
-        fresh = fresh.join(table.read_partitions_of(rows).select(packed), "_key", "left_anti")
-    table.append(fresh)
+    known = table.read().where(table.within(sizes)).select(packed)
+    once = first_per_key(rows.select(*table.schema.names, packed), ["_key"], order=key)
+    table.append(once.join(known, "_key", "left_anti"), sizes)
 
 
 @dataclass

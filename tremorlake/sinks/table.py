@@ -52,6 +52,10 @@ class Table:
     file_format: str = "parquet"
     compression: str = "snappy"
 
+    def __post_init__(self) -> None:
+        if not self.partition_by:
+            raise ValueError("Without partitions, a replacement would clear the whole path")
+
     def with_full_files(self, rows_per_file: int) -> "Table":
         """The same table, written in files of that many rows even if cores stay idle."""
         return Table(**vars(self) | {"rows_per_file": rows_per_file, "split_above": rows_per_file})
@@ -83,10 +87,13 @@ class Table:
         """A filter that makes a scan skip all but the labelled partitions."""
         return self._label().isin(list(partitions))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is missing."""
+    def append(self, rows: DataFrame, sizes: Mapping[str, int] | None = None) -> None:
+        """Add rows, creating the table if it is missing.
+
+        `sizes`, an upper bound on the rows for each partition, saves the pass that counts them.
+        """
         self.recover()
-        self._write(rows, "append", shuffle=True)
+        self._write(rows, "append", self.partitions_of(rows) if sizes is None else sizes)
 
     def replace(
         self, rows: DataFrame, scope: Column | DataFrame | None = None, shuffle: bool = True
@@ -132,9 +139,11 @@ class Table:
 
     def _overwrite(self, rows: DataFrame, scope: Column | DataFrame | None, shuffle: bool) -> None:
         old_files = self._a_file_of_each(scope) if scope is not None and self.exists() else {}
-        self._write(rows, "overwrite", shuffle)
+        sizes = self.partitions_of(rows) if shuffle else None
+        self._write(rows, "overwrite", sizes)
         # A partition that still has an old file got no rows.
-        if vacated := [label for label, file in old_files.items() if file.exists()]:
+        uncounted = old_files.keys() - (sizes or {}).keys()
+        if vacated := [label for label in uncounted if old_files[label].exists()]:
             self._overwrite_with_nothing(vacated)
 
     def _a_file_of_each(self, scope: Column | DataFrame) -> dict[str, Location]:
@@ -159,10 +168,10 @@ class Table:
                 values = [text or None for text in json.loads(label)]
                 self.spark.sql(statement, values, table=table, nothing=nothing)
 
-    def _write(self, rows: DataFrame, mode: str, shuffle: bool) -> None:
+    def _write(self, rows: DataFrame, mode: str, sizes: Mapping[str, int] | None) -> None:
+        """Shuffle the rows by the `sizes` of their partitions, if given, and write them."""
         rows = conform(rows, self.schema)
-        if shuffle:
-            sizes = self.partitions_of(rows)
+        if sizes is not None:
             if not sizes:
                 return
             rows = self._shared_out(rows, sizes)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake import schemas
+from tremorlake.files import Location
 
 TABLES = {
     "load_schedules": schemas.SCHEDULE,
@@ -19,4 +20,9 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(input_path(data_dir, name))
+    path = input_path(data_dir, name)
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    if name == "feed_responses" and Location(spark, path).is_file():
+        # A lone file may be one row group, which would leave all parsing to one task.
+        return rows.repartition(spark.sparkContext.defaultParallelism, "response_id")
+    return rows

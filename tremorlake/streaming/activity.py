@@ -49,10 +49,10 @@ class RegionActivity(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         append_missing(self.counted, batch, ["update_id"])
-        touched = self.figures.within(self.figures.partitions_of(self._in_periods(batch)))
-        # The last periods of a month run into the next one.
         months = self._in_periods(batch).select("month").distinct()
-        needed = months.union(months.select(F.add_months("month", 1)))
+        touched = self.figures.within(self.figures.partitions_of(months))
+        # The last periods of a month run into the next one.
+        needed = months.select(F.explode(F.array("month", F.add_months("month", 1))).alias("month"))
         steps = (
             self.counted.read_partitions_of(needed)
             .groupBy(F.window("time", self.step)["start"].alias("time"), "region")
@@ -110,7 +110,8 @@ class Swarms(StreamJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        append_missing(self.sightings, batch, batch.columns)
+        # A sighting that is stored twice changes no bound, maximum or count of distinct ids.
+        self.sightings.append(batch)
         self.runs.recover()
         with staged(self._changed_spans(batch)) as spans:
             replaced = spans.where(~F.col("is_new")).withColumn("month", _month("first_ms"))

@@ -1,5 +1,7 @@
 """Building a live table from history, by sending stored rows through its streaming job."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ def replay(job: StreamJob, history: DataFrame, arrival: Column, deliveries: int
     """
     inbox = f"{job.root}/inbox"
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = history.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-    waiting = history
-    for end in sorted(set(ends)):
-        waiting.where(arrival <= end).write.mode("append").parquet(inbox)
+    quantiles = history.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    for start, end in pairwise([None, *sorted(set(quantiles[:-1])), None]):
+        delivery = history if start is None else history.where(arrival > start)
+        delivery = delivery if end is None else delivery.where(arrival <= end)
+        delivery.write.mode("append").parquet(inbox)
         job.catch_up(inbox)
-        waiting = history.where(arrival > end)
     return job.read()
