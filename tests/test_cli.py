@@ -52,6 +52,8 @@ def test_a_lake_from_backfill_to_dashboard(spark, lake, inputs, tmp_path):
     headline = Dashboard(spark, lake.dashboard_path).read().where("tile = 'headline'")
     assert values(headline, "period", "events") == [("2019", 3), ("all", 3)]
 
+    with pytest.raises(SystemExit, match="cover only 0 days"):
+        run(f"reload {at} --start 2019-07-01 --end 2019-07-15")
     run(f"reload {at} --start 2019-07-01 --end 2019-08-01")
     assert values(lake.warehouse.read(), "id") == ["fetched", "withdrawn"]
 

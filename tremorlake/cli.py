@@ -113,6 +113,10 @@ def run_reload(spark: SparkSession, args: Arguments) -> None:
     """Rebuild a range of days from one schedule's windows in the flat raw zone."""
     lake = Lake(spark, args.lake)
     raw = lake.flat.read().where(F.col("schedule_name") == args.schedule)
+    # A reload empties the days it has no window for, so a mistyped range must not get through.
+    days = load.days_with_batches(raw, args.start, args.end)
+    if days < (args.end - args.start).days and not args.allow_gaps:
+        raise SystemExit(f"Whole windows cover only {days} days of the range; see --allow-gaps")
     load.reload_range(raw, lake.warehouse, args.start, args.end)
 
 
@@ -201,8 +205,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("legacy-load", run_legacy_load, warehouse="its folder", input=flat)
 
     options = command("reload", run_reload, lake=lake)
-    options.add_argument("--start", help="the first day; a window must start on it", **day)
-    options.add_argument("--end", help="the day after the last; a window must end on it", **day)
+    options.add_argument("--start", help="the first day", **day)
+    options.add_argument("--end", help="the day after the last", **day)
+    options.add_argument("--allow-gaps", action="store_true", help="empty days without a window")
     options.add_argument("--schedule", default=BASE_SCHEDULE, help="the schedule's name")
 
     command("merge", run_merge, lake=lake, input="a Parquet table of messages")
@@ -229,6 +234,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _stored_warehouse(lake: Lake) -> Warehouse:
+    if not lake.warehouse.exists():
+        raise SystemExit(f"There is no warehouse at {lake.warehouse.path}")
     return Warehouse.as_stored(lake.spark, lake.warehouse.path)
 
 

@@ -48,7 +48,8 @@ class ResumableBackfill:
     """A backfill that records finished windows, so that a restart skips them.
 
     A window is recorded after it is loaded. One that was loaded but not recorded is loaded again,
-    which replaces its days. One for which the feed had no document stays open.
+    which replaces its days. One for which the feed had no document stays open. One with some
+    documents and some failed requests is finished, and a plain `backfill` loads it again.
     """
 
     lake: Lake

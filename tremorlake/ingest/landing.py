@@ -26,8 +26,7 @@ def recorded_feed(responses: DataFrame, plan: DataFrame | None = None) -> Feed:
     for another of its windows then counts only there, as it would in a single step.
     """
     if plan is not None:
-        planned = _asking_for(responses, plan)
-        responses = responses.join(_superseded_across_windows(planned), "response_id", "left_anti")
+        responses = _settled_across_windows(_asking_for(responses, plan))
     return lambda windows: _asking_for(responses, windows)
 
 
@@ -93,11 +92,13 @@ def _asking_for(responses: DataFrame, windows: DataFrame) -> DataFrame:
     return responses.join(F.broadcast(windows), WINDOW_KEY, "left_semi")
 
 
-def _superseded_across_windows(responses: DataFrame) -> DataFrame:
-    """The ids of the responses that lose in a request with several windows. Others go unparsed."""
+def _settled_across_windows(responses: DataFrame) -> DataFrame:
+    """Leave one response to each request that has several windows. No other body is parsed."""
     window = F.struct(*WINDOW_KEY)
     spans = responses.groupBy("request_id").agg((F.min(window) != F.max(window)).alias("spans"))
     spanning = materialize(spans.where("spans"))
+    if spanning.isEmpty():
+        return responses
     rivals = salted_join(responses, spanning, ["request_id"], "left_semi")
-    losers = rivals.join(settle_requests(rivals), "response_id", "left_anti").select("response_id")
-    return losers.limit(0) if spanning.isEmpty() else materialize(losers)
+    losers = rivals.select("response_id").join(settle_requests(rivals), "response_id", "left_anti")
+    return responses.join(materialize(losers), "response_id", "left_anti")

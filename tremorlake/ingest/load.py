@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import in_window
+from tremorlake.plans.windows import window_days
 from tremorlake.schemas import FLAT, LATITUDE, LONGITUDE
 from tremorlake.sinks.lake import Lake
 from tremorlake.sinks.quarantine import quarantine_untimed
@@ -57,6 +58,15 @@ def reload_range(raw: DataFrame, warehouse: Warehouse, start: date, end: date) -
     """
     if start >= end:
         raise ValueError(f"The range from {start} to {end} is empty")
-    batches = raw.where((F.col("window_start") >= start) & (F.col("window_end") <= end))
-    rows = to_warehouse_rows(batches.where(in_window("properties_time")))
+    rows = to_warehouse_rows(_batches_within(raw, start, end).where(in_window("properties_time")))
     warehouse.replace(rows, scope=days_between(start, end))
+
+
+def days_with_batches(raw: DataFrame, start: date, end: date) -> int:
+    """How many days of the range lie in a window that `reload_range` would use."""
+    windows = _batches_within(raw, start, end).select("window_start", "window_end").distinct()
+    return windows.select(F.explode(window_days())).distinct().count()
+
+
+def _batches_within(raw: DataFrame, start: date, end: date) -> DataFrame:
+    return raw.where((F.col("window_start") >= start) & (F.col("window_end") <= end))

@@ -45,34 +45,34 @@ LONGITUDE = "geometry_coordinates_longitude"
 DEPTH = "geometry_coordinates_depth"
 POSITION = record({LATITUDE: DOUBLE, LONGITUDE: DOUBLE, DEPTH: DOUBLE})
 
-# The 26 properties of an event, in feed order. `time` and `updated` are epoch milliseconds.
+# The 26 properties of an event, in feed order.
 PROPERTIES = record(
-    mag=DOUBLE,
-    place=STRING,
-    time=BIGINT,
-    updated=BIGINT,
-    tz=BIGINT,
-    url=STRING,
-    detail=STRING,
-    felt=BIGINT,
-    cdi=DOUBLE,
-    mmi=DOUBLE,
-    alert=STRING,
-    status=STRING,
-    tsunami=BIGINT,
-    sig=BIGINT,
-    net=STRING,
-    code=STRING,
-    ids=STRING,
-    sources=STRING,
-    types=STRING,
-    nst=BIGINT,
-    dmin=DOUBLE,
-    rms=DOUBLE,
-    gap=DOUBLE,
-    magType=STRING,
-    type=STRING,
-    title=STRING,
+    mag=DOUBLE,  # Magnitude
+    place=STRING,  # Such as "12 km NE of Town, Region"
+    time=BIGINT,  # When it happened, in epoch milliseconds
+    updated=BIGINT,  # When it was last revised, likewise
+    tz=BIGINT,  # Minutes that local time is ahead of UTC
+    url=STRING,  # The event's page
+    detail=STRING,  # The event's own document
+    felt=BIGINT,  # How many people reported feeling it
+    cdi=DOUBLE,  # Intensity by those reports
+    mmi=DOUBLE,  # Intensity by instruments
+    alert=STRING,  # Warning level, from green to red
+    status=STRING,  # automatic, reviewed or, in messages, deleted
+    tsunami=BIGINT,  # A flag, 0 or 1
+    sig=BIGINT,  # Significance
+    net=STRING,  # The reporting network
+    code=STRING,  # That network's code for the event
+    ids=STRING,  # Associated ids, as a list like ",a,b,"
+    sources=STRING,  # Contributing networks, likewise
+    types=STRING,  # Available products, likewise
+    nst=BIGINT,  # How many stations located it
+    dmin=DOUBLE,  # Degrees to the nearest of them
+    rms=DOUBLE,  # Residual of their arrival times, in seconds
+    gap=DOUBLE,  # Widest angle between two of them, in degrees
+    magType=STRING,  # How the magnitude was measured
+    type=STRING,  # Kind of event, such as earthquake or quarry blast
+    title=STRING,  # Headline
 )
 PROPERTY_PREFIX = "properties_"
 

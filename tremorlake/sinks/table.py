@@ -79,9 +79,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """How many of the rows fall in each partition, by label. One line per folder is fetched."""
-        return dict(
-            rows.groupBy(*self.partition_by).count().select(self._label(), "count").collect()
-        )
+        counts = rows.groupBy(*self.partition_by).count()
+        return dict(counts.select(self._label(), "count").collect())
 
     def within(self, partitions: Collection[str]) -> Column:
         """A filter that makes a scan skip all but the labelled partitions."""
@@ -150,10 +149,8 @@ class Table:
         """One data file of each stored partition in `scope`, by label."""
         if isinstance(scope, DataFrame):
             scope = self.within(self.partitions_of(scope))
-        files = self._scan().where(scope).select(
-            *self.partition_by, "_metadata.file_path"
-        ).distinct()
-        firsts = files.groupBy(self._label()).agg(F.min("file_path")).collect()
+        files = self._scan().where(scope).select(*self.partition_by, "_metadata.file_path")
+        firsts = files.distinct().groupBy(self._label()).agg(F.min("file_path")).collect()
         return {label: Location(self.spark, unquote(uri)) for label, uri in firsts}
 
     def _overwrite_with_nothing(self, partitions: Collection[str]) -> None:

@@ -27,7 +27,7 @@ from tremorlake.schemas import (
 from tremorlake.sinks.merge import append_missing, plan_upsert
 from tremorlake.sinks.table import Table
 from tremorlake.streaming.job import StreamJob
-from tremorlake.workspace import materialize
+from tremorlake.workspace import materialize, staged
 
 _ARRIVAL = ("received_at", "update_id")
 
@@ -190,15 +190,16 @@ class ReviewDelays(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         append_missing(self.solutions, batch, ["update_id"])
-        pairs = self._paired(batch.select("id").distinct())
-        with plan_upsert(self.pairs, pairs, ["id"], self.columns.names, beats=ne) as change:
-            change.apply()
+        ids = batch.select("id").distinct()
+        with staged(salted_join(self.solutions.read(), ids, ["id"], "left_semi")) as solutions:
+            pairs = self._paired(solutions)
+            with plan_upsert(self.pairs, pairs, ["id"], self.columns.names, beats=ne) as change:
+                change.apply()
 
     def read(self) -> DataFrame:
         return self.pairs.read().select(*self.columns.names)
 
-    def _paired(self, ids: DataFrame) -> DataFrame:
-        solutions = salted_join(self.solutions.read(), ids, ["id"], "left_semi")
+    def _paired(self, solutions: DataFrame) -> DataFrame:
         status, automatic_at = F.col("status"), F.col("automatic_at")
         first = first_per_key(solutions.where(status == "automatic"), ["id"], _ARRIVAL)
         automatic = first.select("id", "month", *_solution("automatic"))
