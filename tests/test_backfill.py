@@ -8,7 +8,13 @@ import pytest
 
 from tests.builders import JULY, data_files, document, feature, response, response_frame, values
 from tremorlake.ingest.backfill import ResumableBackfill, backfill
-from tremorlake.ingest.landing import archived_feed, land_responses, live_feed, recorded_feed
+from tremorlake.ingest.landing import (
+    archive_digests,
+    archived_feed,
+    land_responses,
+    live_feed,
+    recorded_feed,
+)
 from tremorlake.ingest.normalize import explore_archive
 from tremorlake.plans.windows import plan_windows, schedule
 from tremorlake.sinks.table import Table
@@ -63,6 +69,12 @@ def test_every_stage_stores_its_output_and_a_second_run_changes_nothing(lake, su
     assert day_file.startswith("event_year=2019/event_date=2019-07-09/")
 
 
+def test_a_very_large_document_comes_back_whole_from_the_archive(spark, lake):
+    body = document(*[feature(title="x" * 1_000_000)] * 21)
+    land_responses(lake, response_frame(spark, response(1, body)))
+    assert values(archive_digests(lake.archive.read()), "body_bytes") == [len(body)]
+
+
 def test_a_rerun_clears_mended_faults_and_keeps_what_now_fails(lake, summer, feed_of):
     june = document(feature("june", time="2019-06-05"))
     first = feed_of(

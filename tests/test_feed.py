@@ -26,6 +26,7 @@ def test_verdicts(spark):
         (200, "<html>Resting</html>", "malformed"),
         (200, document(feature())[:-9], "malformed"),
         (200, document(feature()) + " and more", "malformed"),
+        (200, document(feature()) + '],"seal":0} and more', "malformed"),
         (200, f"[{document(feature())}]", "malformed"),
         (200, document(feature(tsunami="yes")), "malformed"),
         (200, document(feature(code=12)), "malformed"),
@@ -41,6 +42,14 @@ def test_verdicts(spark):
     assert verdicts == [(n, verdict) for n, (_, _, verdict) in enumerate(cases)]
 
 
+def test_the_header_status_may_be_text_or_a_number(spark):
+    statuses = [200, 200.0, "200", "true", None, True, [200]]
+    rows = (response(n, document(metadata={"status": sent})) for n, sent in enumerate(statuses))
+    fitting = feed.parse_documents(response_frame(spark, *rows)).where("fits")
+    read = values(fitting, "response_id", "document.metadata.status")
+    assert read == list(enumerate(["200", "200.0", "200", "true", None]))
+
+
 def test_a_later_failure_never_displaces_a_document(spark):
     responses = response_frame(
         spark,

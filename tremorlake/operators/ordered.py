@@ -39,7 +39,7 @@ def ordered_scan(
         running: New columns with the sum of a non-null value up to and including the row.
         total: New columns with the sum of a non-null value over the whole group.
     """
-    piece = Window.partitionBy(_SLICE, _GROUP).orderBy(*order)
+    piece = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     pieces = Window.partitionBy(_GROUP).orderBy(_SLICE)
     place = F.struct(*order)
     summaries, carried, results = {}, {}, {}

@@ -77,7 +77,7 @@ def with_exposure(events: DataFrame, bins: Bins) -> DataFrame:
     order = ["time_ms", "mag_class", "event_no"]
     reading = F.struct("grid", "edge", F.array(*counters).alias("seen"))
     readings = (
-        ordered_scan(timeline, ["grid", "cell"], order, running=counters)
+        ordered_scan(timeline, ["cell", "grid"], order, running=counters)
         .where(F.col("edge").isNotNull())
         .groupBy("event_no")
         .agg(F.sort_array(F.collect_list(reading))["seen"].alias("seen"))

@@ -24,6 +24,9 @@ from tremorlake.schemas import STRING, record
 # Writes that share this number share a working folder, and would commit each other's leftovers.
 _WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
 
+# By default a damaged line, or one with over 20 million characters of text, is read as nulls.
+_WHOLE_JSON = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_LOCK = threading.RLock()
 
@@ -204,8 +207,9 @@ class Table:
         return self._files(self.schema).fillna("", list(self.partition_by))
 
     def _files(self, schema: StructType) -> DataFrame:
+        options = _WHOLE_JSON if self.file_format == "json" else {}
         with _one_listing_task_per_core(self.spark):
-            return self.spark.read.format(self.file_format).schema(schema).load(self.path)
+            return self.spark.read.load(self.path, self.file_format, schema, **options)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from tremorlake.functions.text import strip
 from tremorlake.operators.ranking import latest_per_key
-from tremorlake.schemas import BIGINT, BOOLEAN, DOCUMENT, STRING, record
+from tremorlake.schemas import BIGINT, DOCUMENT, STRING, record
 
 HTTP_OK = 200
 
@@ -26,11 +26,13 @@ _TEXT_OR_NUMBER = ("metadata", "status")
 
 def parse_bodies(responses: DataFrame, schema: StructType) -> DataFrame:
     """Add `document`: the body read with `schema`, or null unless it is one whole JSON object."""
-    # The parser stops after the first value. Inside a wrapper, trailing text is an error too.
-    wrapper = record({"values": ArrayType(schema), "closed": BOOLEAN, _CORRUPT: STRING})
-    wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
+    # The parser stops after the first value. Inside a wrapper, trailing text is an error too, and
+    # the seal shows that the wrapper was not closed by the body itself.
+    wrapper = record({"values": ArrayType(schema), "seal": BIGINT, _CORRUPT: STRING})
+    seal = F.xxhash64("body")
+    wrapped = F.concat(F.lit('{"values":['), "body", F.format_string('],"seal":%d}', seal))
     parsing, parsed = F.from_json(wrapped, wrapper, _STRICT_JSON), F.col("_parsed")
-    whole = parsed[_CORRUPT].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
+    whole = parsed[_CORRUPT].isNull() & (parsed["seal"] == seal) & (F.size(parsed["values"]) == 1)
     return (
         responses.withColumn("_parsed", _evaluated_once(parsing))
         .withColumn("document", F.when(whole, F.get(parsed["values"], 0)))
@@ -44,10 +46,11 @@ def parse_documents(responses: DataFrame) -> DataFrame:
     A body fits if it is one JSON object whose known fields are absent, null or of their declared
     type. Spark would read any value as text, so text fields are read as variants and checked.
     """
-    loose, fits = F.col("document"), F.col("fits")
+    loose, loose_schema, fits = F.col("document"), _text_as_variant(DOCUMENT), F.col("fits")
+    well_typed = _variants_are_text(loose, loose_schema) & _status_is_text_or_number(loose)
     return (
-        parse_bodies(responses, _text_as_variant(DOCUMENT))
-        .withColumn("fits", _evaluated_once(loose.isNotNull() & _holds_text(loose, DOCUMENT)))
+        parse_bodies(responses, loose_schema)
+        .withColumn("fits", _evaluated_once(loose.isNotNull() & well_typed))
         .withColumn("feature_count", F.when(fits, F.array_size(loose["features"])).cast(BIGINT))
         .withColumn("document", F.when(fits, loose.cast(DOCUMENT)))
     )
@@ -89,24 +92,31 @@ def _evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _text_as_variant(data_type: DataType) -> DataType:
+def _text_as_variant(declared: DataType, path: tuple[str, ...] = ()) -> DataType:
+    if isinstance(declared, StructType):
+        return record({f.name: _text_as_variant(f.dataType, (*path, f.name)) for f in declared})
+    if isinstance(declared, ArrayType):
+        return ArrayType(_text_as_variant(declared.elementType, path))
+    return VariantType() if declared == STRING and path != _TEXT_OR_NUMBER else declared
+
+
+def _variants_are_text(value: Column, data_type: DataType) -> Column:
+    """Whether all variants under `value` hold text or null."""
     if isinstance(data_type, StructType):
-        return record({field.name: _text_as_variant(field.dataType) for field in data_type})
+        fields = (field for field in data_type if "variant" in field.dataType.simpleString())
+        return reduce(and_, (_variants_are_text(value[f.name], f.dataType) for f in fields))
     if isinstance(data_type, ArrayType):
-        return ArrayType(_text_as_variant(data_type.elementType))
-    return VariantType() if data_type == STRING else data_type
+        each = F.forall(value, lambda element: _variants_are_text(element, data_type.elementType))
+        return value.isNull() | each
+    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
 
 
-def _holds_text(value: Column, declared: DataType, path: tuple[str, ...] = ()) -> Column:
-    """Whether all fields under `value` that are declared as text hold text or null."""
-    if isinstance(declared, StructType):
-        with_text = [f for f in declared if _text_as_variant(f.dataType) != f.dataType]
-        checks = (_holds_text(value[f.name], f.dataType, (*path, f.name)) for f in with_text)
-        return reduce(and_, checks)
-    if isinstance(declared, ArrayType):
-        each = F.forall(value, lambda element: _holds_text(element, declared.elementType, path))
-        return value.isNull() | each
-    kind = F.schema_of_variant(value)
-    if path == _TEXT_OR_NUMBER:
-        return value.isNull() | ~kind.rlike("^(BOOLEAN|ARRAY|OBJECT)")
-    return value.isNull() | kind.isin("STRING", "VOID")
+def _status_is_text_or_number(document: Column) -> Column:
+    """The status is read as text, to keep a number's digits.
+
+    If it reads like a boolean, array or object, the body must have it in quotes.
+    """
+    other_value = r"(true|false|\[|\{)"
+    looks_odd = document["metadata"]["status"].rlike(f"^{other_value}")
+    quoted = F.col("body").rlike(rf'"status"\s*:\s*"{other_value}')
+    return F.when(looks_odd, quoted).otherwise(True)
