@@ -23,6 +23,7 @@ from tremorlake.sinks.warehouse import Warehouse
 from tremorlake.sources.fetch import FeedClient
 from tremorlake.sources.parquet import read_declared
 from tremorlake.streaming.activity import RegionActivity, Swarms
+from tremorlake.streaming.job import FILES_PER_BATCH
 from tremorlake.streaming.loads import FeedIngest, WarehouseLoad
 from tremorlake.streaming.revisions import FirstAlerts, LiveCatalog, MagnitudeShifts, ReviewDelays
 
@@ -228,7 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("stream", run_stream, inbox="the folder to follow", root="the job's folder")
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
-    options.add_argument("--files-per-batch", type=int, default=1000)
+    options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     options.add_argument("--catalog", help="the raw batches that magnitude-shifts compares with")
     return parser
 

@@ -12,6 +12,9 @@ from tremorlake.workspace import materialize
 
 # Epicenters are pooled in cells this many times smaller than their spread.
 _CELLS_PER_SPREAD = 200
+
+# k-means can settle on poor centers, so the best of several starts is kept.
+_STARTS = 3
 _MOST_POLISHING_STEPS = 50
 
 
@@ -39,12 +42,14 @@ def _centers_of_cells(points: DataFrame, clusters: int, seed: int) -> np.ndarray
     spread = points.agg(F.sqrt(sum(map(F.var_pop, AXES)))).first()[0]
     if not spread:
         return np.array([[1.0, 0.0, 0.0]])
-    cell = (F.floor(F.col(axis) / max(spread / _CELLS_PER_SPREAD, 1e-12)) for axis in AXES)
-    cells = points.groupBy(*cell).agg(
-        F.count("*").alias("events"), array_to_vector(F.array(*map(F.avg, AXES))).alias("features")
-    )
-    learner = KMeans(k=clusters, distanceMeasure="cosine", weightCol="events", seed=seed)
-    return _on_sphere(np.array(learner.fit(cells).clusterCenters()))
+    edge = max(spread / _CELLS_PER_SPREAD, 1e-12)
+    cell = (F.floor(F.col(axis) / edge).alias(f"cell_{axis}") for axis in AXES)
+    middle = array_to_vector(F.array(*map(F.avg, AXES))).alias("features")
+    cells = materialize(points.groupBy(*cell).agg(F.count("*").alias("events"), middle))
+    learner = KMeans(k=clusters, distanceMeasure="cosine", weightCol="events")
+    fits = [learner.setSeed(seed + start).fit(cells) for start in range(_STARTS)]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return _on_sphere(np.array(best.clusterCenters()))
 
 
 def _polished(points: DataFrame, centers: np.ndarray, tolerance: float) -> np.ndarray:

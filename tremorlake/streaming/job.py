@@ -17,6 +17,8 @@ from tremorlake.schemas import DATE, record
 from tremorlake.sinks.table import Table
 from tremorlake.workspace import cached
 
+FILES_PER_BATCH = 1000
+
 
 class StreamJob(ABC):
     """Follows a folder of Parquet files. Its tables and its saved progress lie under `root`."""
@@ -40,7 +42,7 @@ class StreamJob(ABC):
         """The result so far."""
 
     def start(
-        self, inbox: str, interval: str | None = None, files_per_batch: int | None = None
+        self, inbox: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> StreamingQuery:
         """Go on from the saved progress.
 
@@ -48,13 +50,11 @@ class StreamJob(ABC):
             inbox: The folder in which files arrive.
             interval: How often to look for files, such as "1 minute". Without it the query ends
                 when it has taken in the files that are there.
-            files_per_batch: The most files in one micro-batch.
+            files_per_batch: The most files in one micro-batch, which is cached while it is merged.
         """
         source = self.spark.readStream.schema(self.source_schema)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
-        source = source.option("maxFileAge", "36500d")
-        if files_per_batch:
-            source = source.option("maxFilesPerTrigger", files_per_batch)
+        source = source.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(source.parquet(inbox))
@@ -64,7 +64,7 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
+    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Take in the files that arrived since the last run, and stop."""
         self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
 
