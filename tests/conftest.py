@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -33,6 +34,19 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The future result on `data_dir` of each `query` that the module's selected tests ask for.
+
+    On small tables a query mostly waits for its next Spark job, so several run side by side.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    queries = [test.callspec.params["query"] for test in tests if "query" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(query, spark, data_dir) for query in dict.fromkeys(queries)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

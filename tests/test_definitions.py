@@ -126,14 +126,14 @@ DEFINITIONS = {
 }
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(spark, data_dir, query):
-    result = query(spark, data_dir)
+def test_query_matches_its_definition(results, data_dir, query):
+    result = results[query].result()
     assert_matches_sql(result, DEFINITIONS[query], data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 

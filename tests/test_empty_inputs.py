@@ -6,6 +6,11 @@ from tremorlake.schemas import FLAT
 ROWS_WITHOUT_INPUT = {"time_bounds": 1, "column_profile": len(FLAT)}
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_a_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(named_queries()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.fixture(scope="module")
+def data_dir(empty_dir):
+    return empty_dir
+
+
+@pytest.mark.parametrize("query", named_queries().values(), ids=named_queries())
+def test_a_query_runs_on_empty_tables(results, query):
+    assert len(results[query].result().collect()) == ROWS_WITHOUT_INPUT.get(query.__name__, 0)

@@ -1,4 +1,10 @@
-"""The data behind the dashboard: one long table, with a `tile` per chart."""
+"""The data behind the dashboard: one long table, with a `tile` per chart.
+
+`headline` has the totals. `day`, `month`, `region`, `network`, `event_type`, `magnitude` and
+`depth` have a row per value, named by `label`. `map` has one per cell, labelled with the latitude
+and longitude of its south-west corner. `strongest` has one per event. A null label stands for the
+events that lack the value.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -30,11 +30,12 @@ class RegionActivity(StreamJob):
     )
 
     def __init__(
-        self, spark: SparkSession, root: str, period: str = "24 hours", step: str = "6 hours"
+        self, spark: SparkSession, root: str, period_hours: int = 24, step_hours: int = 6
     ) -> None:
-        """`period` must be a multiple of `step`."""
+        if period_hours % step_hours or period_hours > 28 * 24:
+            raise ValueError("A period must be a multiple of the step, and no longer than a month")
         super().__init__(spark, root)
-        self.period, self.step = period, step
+        self.period, self.step = f"{period_hours} hours", f"{step_hours} hours"
         message = record(update_id=BIGINT, time=TIMESTAMP, region=STRING, mag=DOUBLE)
         self.counted = self.monthly_table("counted", message, ["update_id"])
         self.figures = self.monthly_table("figures", self.columns, ["region", "period_start"])
