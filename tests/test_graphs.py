@@ -5,8 +5,10 @@ from random import Random
 import pytest
 
 from tests.builders import values
+from tremorlake.files import Location
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.forest import trace_roots
+from tremorlake.workspace import shared_dir
 
 
 def flooded(edges) -> set[frozenset]:
@@ -19,8 +21,11 @@ def flooded(edges) -> set[frozenset]:
     return set(group.values())
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 20, 10_000])
-def test_components_of_a_chain_a_star_and_scattered_links(spark, edges_per_task):
+def stored_tables(spark) -> set[str]:
+    return {table.name for table in Location(spark, f"{shared_dir(spark)}/tremorlake").children()}
+
+
+def test_components_of_a_chain_a_star_and_scattered_links(spark):
     random = Random(2)
     edges = [
         *pairwise(random.sample(range(40), 40)),
@@ -29,9 +34,7 @@ def test_components_of_a_chain_a_star_and_scattered_links(spark, edges_per_task)
         *[(3000, 3000), (3001, None), (1001, 1000)],
     ]
     found = defaultdict(list)
-    labels = connected_components(
-        spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task
-    )
+    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     for node, component in labels.collect():
         found[component].append(node)
 
@@ -45,3 +48,11 @@ def test_roots_and_depths_in_a_deep_and_a_wide_tree(spark):
     traced = trace_roots(spark.createDataFrame(deep + wide, "child int, parent int"))
     expected = [(node, 0, node) for node, _ in deep] + [(node, 100, 1) for node, _ in wide]
     assert values(traced, "node", "root", "depth") == expected
+
+
+@pytest.mark.parametrize("loop", [connected_components, trace_roots])
+def test_a_loop_leaves_only_its_result_behind(spark, loop):
+    before = stored_tables(spark)
+    result = loop(spark.createDataFrame(pairwise(range(12)), "a int, b int"))
+    assert len(stored_tables(spark) - before) == 1
+    assert result.count() >= 11

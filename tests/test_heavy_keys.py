@@ -78,6 +78,13 @@ def test_salted_join_equals_the_plain_join(skewed, how):
     assert_same_rows(salted, skewed.join(lookup, ["key"], how))
 
 
+def test_salted_join_salts_more_heavy_keys_than_can_be_broadcast(skewed, monkeypatch):
+    monkeypatch.setattr("tremorlake.operators.skew.MOST_BROADCAST_KEYS", 1)
+    lookup = skewed.groupBy("key").agg(F.max("value").alias("most"))
+    salted = salted_join(skewed, lookup, ["key"], "left", rows_per_task=100)
+    assert_same_rows(salted, skewed.join(lookup, "key", "left"))
+
+
 def test_salted_join_spreads_a_heavy_key_even_if_its_rows_are_copies(skewed, many_slices, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     copies, lookup = skewed.select("key"), skewed.groupBy("key").count()

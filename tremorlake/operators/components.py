@@ -5,38 +5,34 @@ merges every node into the neighbor that draws the lowest hash. That shrinks any
 factor, so even one long chain takes a logarithmic number of passes.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.operators.skew import salted_join
-from tremorlake.schemas import record
-from tremorlake.workspace import materialize
+from tremorlake.workspace import Scratch, materialize
 
-EDGES_PER_TASK = 250_000
 
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` that is linked to another a `component`, which is one of its members.
 
-    `edges` has two columns of one type; direction, repeats and loops do not matter. Once the
-    contracted graph is counted at no more than `edges_per_task` edges, one task finishes it.
+    `edges` has two columns of one type; direction, repeats and loops do not matter. The graph is
+    contracted until no edge is left, and the merges are then undone in reverse order.
     """
-    edges = materialize(_simplified(edges.toDF("a", "b")))
-    merges = []
-    while not merges or edges.count() > edges_per_task:
-        merges.append(materialize(_lowest_neighbors(edges, seed=len(merges))))
-        edges = materialize(_contracted(edges, merges[-1]))
-
-    node_type = edges.schema["a"].dataType
-    labels = edges.groupBy().applyInPandas(_finish, record(node=node_type, component=node_type))
-    for merge in reversed(merges):
-        # A leader without a label had no edges left, so it stands for a whole component.
-        labels = salted_join(merge, labels.toDF("leader", "component"), ["leader"], "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
+    spark = edges.sparkSession
+    with Scratch(spark) as history, Scratch(spark) as current:
+        edges = current.write(_simplified(edges.toDF("a", "b")))
+        merges = []
+        while not merges or not edges.isEmpty():
+            merges.append(history.write(_lowest_neighbors(edges, seed=len(merges))))
+            edges = current.write(_contracted(edges, merges[-1]))
+            current.clear(keep_last=1)
+
+        labels = merges.pop().select("node", F.col("leader").alias("component"))
+        for merge in reversed(merges):
+            # A leader without a label had no edges left, so it stands for a whole component.
+            labeled = salted_join(merge, labels.toDF("leader", "component"), ["leader"], "left")
+            labels = labeled.select("node", F.coalesce("component", "leader").alias("component"))
+        return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -45,7 +41,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `leader`: the one with the lowest hash among itself and its neighbors."""
+    """Each node's `degree` and `leader`, the lowest by hash among itself and its neighbors."""
     draws = (
         F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("leader"))
         for end in ("a", "b")
@@ -53,23 +49,13 @@ def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("lowest"))
         .groupBy("node")
-        .agg(F.min("lowest")["leader"].alias("leader"))
+        .agg(F.min("lowest")["leader"].alias("leader"), F.count("*").alias("degree"))
     )
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    half = salted_join(edges, merge.toDF("a", "a_leader"), ["a"])
-    whole = salted_join(half, merge.toDF("b", "b_leader"), ["b"])
-    return _simplified(whole.select("a_leader", "b_leader").toDF("a", "b"))
-
-
-def _finish(edges: pd.DataFrame) -> pd.DataFrame:
-    """Label a small graph: hang each tree under the lowest tree it touches, flatten, repeat."""
-    ends, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+    for end in ("a", "b"):
+        leaders = merge.select(F.col("node").alias(end), F.col("leader").alias(f"{end}_leader"))
+        degrees = merge.select(F.col("node").alias(end), F.col("degree").alias("size"))
+        edges = salted_join(edges, leaders, [end], sizes=degrees)
+    return _simplified(edges.select("a_leader", "b_leader").toDF("a", "b"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.operators.skew import salted_join
-from tremorlake.workspace import materialize
+from tremorlake.workspace import Scratch, materialize
 
 # Enough for any depth that fits an int. Links that need more must form a cycle.
 _MOST_DOUBLINGS = 30
@@ -16,19 +16,21 @@ def trace_roots(links: DataFrame) -> DataFrame:
     `links` has two columns, child and parent, with one row per child. Each pass doubles the number
     of links that a node has followed, so a chain of n nodes takes about log2(n) passes.
     """
-    paths = materialize(
-        links.toDF("node", "root").withColumns({"depth": F.lit(1), "done": F.lit(False)})
-    )
-    for _ in range(_MOST_DOUBLINGS):
-        unfinished = paths.where(~F.col("done"))
-        if unfinished.isEmpty():
-            return paths.drop("done")
-        onward = paths.select(F.col("node").alias("root"), F.struct("*").alias("next"))
-        longer = salted_join(unfinished, onward, ["root"], "left").select(
-            "node",
-            F.coalesce("next.root", "root"),
-            F.col("depth") + F.coalesce("next.depth", F.lit(0)),
-            F.coalesce("next.done", F.lit(True)),
+    with Scratch(links.sparkSession) as scratch:
+        paths = scratch.write(
+            links.toDF("node", "root").withColumns({"depth": F.lit(1), "done": F.lit(False)})
         )
-        paths = materialize(paths.where("done").union(longer))
+        for _ in range(_MOST_DOUBLINGS):
+            unfinished = paths.where(~F.col("done"))
+            if unfinished.isEmpty():
+                return materialize(paths.drop("done"))
+            onward = paths.select(F.col("node").alias("root"), F.struct("*").alias("next"))
+            longer = salted_join(unfinished, onward, ["root"], "left").select(
+                "node",
+                F.coalesce("next.root", "root"),
+                F.col("depth") + F.coalesce("next.depth", F.lit(0)),
+                F.coalesce("next.done", F.lit(True)),
+            )
+            paths = scratch.write(paths.where("done").union(longer))
+            scratch.clear(keep_last=1)
     raise ValueError("The links form a cycle")

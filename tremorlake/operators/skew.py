@@ -6,13 +6,13 @@ not when one side was just aggregated by the join key, which is the usual shape
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 250_000
+from tremorlake.workspace import materialize
 
-# The keys beyond the heaviest thousand each hold less than a thousandth of the rows.
-_MOST_HEAVY_KEYS = 1000
+ROWS_PER_TASK = 250_000
+MOST_BROADCAST_KEYS = 100_000
 
 _SEEN_PER_RESOLUTION = 32
 
@@ -33,34 +33,52 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join like `rows.join(lookup, keys, how)`, where a key may hold much of `rows`.
 
     A heavy key's rows are dealt to several salts, and its few `lookup` rows are repeated for each.
-    A first pass over the keys of `rows` finds the heavy ones.
+    A first pass over the keys of `rows` finds the heavy ones, unless the caller has counted them
+    already and gives the keys with their `size` as `sizes`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
     keys = list(keys)
-    census = (
-        estimated_sizes(rows, keys, rows_per_task)
-        .withColumns({"_key": F.struct(*keys), "_salts": F.ceil(F.col("size") / rows_per_task)})
-        .where(F.col("_salts") > 1)
-        .select("_key", "_salts")
-    )
-    heaviest = census.orderBy(F.desc("_salts")).limit(_MOST_HEAVY_KEYS).toArrow()
-    if not heaviest.num_rows:
+    if sizes is None:
+        sizes = estimated_sizes(rows, keys, rows_per_task)
+    census = sizes.where(F.col("size") > rows_per_task)
+    if census.isEmpty():
         return rows.join(lookup, keys, how)
 
-    heavy = F.broadcast(rows.sparkSession.createDataFrame(heaviest, census.schema))
+    census = materialize(census.select(F.struct(*keys).alias("_key"), "size"))
+    few = census.count() <= MOST_BROADCAST_KEYS
+    heavy = census.select("_key", F.ceil(F.col("size") / rows_per_task).alias("_salts"))
 
     def with_salts(side: DataFrame) -> DataFrame:
         keyed = side.withColumn("_key", F.struct(*keys))
-        return keyed.join(heavy, "_key", "left").drop("_key").fillna({"_salts": 1})
+        if few:
+            salted = keyed.join(F.broadcast(heavy), "_key", "left")
+        else:
+            salted = _evenly_joined(keyed, heavy)
+        return salted.drop("_key").fillna({"_salts": 1})
 
-    # The source partition parts exact copies, and is the same when a lost task runs again.
-    dealt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_salts")
-    repeated = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    left = with_salts(rows).withColumn("_salt", dealt).drop("_salts")
-    right = with_salts(lookup).withColumn("_salt", repeated).drop("_salts")
+    left = with_salts(rows).withColumn("_salt", _dealt(rows, F.col("_salts"))).drop("_salts")
+    right = with_salts(lookup).withColumn("_salt", _repeated(F.col("_salts"))).drop("_salts")
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _evenly_joined(keyed: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Join a census that is too large to broadcast, salting every key like the heaviest."""
+    salts = F.lit(heavy.agg(F.max("_salts")).first()[0])
+    left = keyed.withColumn("_salt", _dealt(keyed, salts))
+    right = heavy.withColumn("_salt", _repeated(salts))
+    return left.join(right, ["_key", "_salt"], "left").drop("_salt")
+
+
+def _dealt(rows: DataFrame, salts: Column) -> Column:
+    """The source partition parts exact copies, and is the same when a lost task runs again."""
+    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
+
+
+def _repeated(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))

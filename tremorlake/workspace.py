@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,15 +38,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_dir(rows.sparkSession, "step"))
 
 
+class Scratch:
+    """Tables that a computation writes for itself. Leaving the `with` block removes them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._parent = Location(spark, f"{shared_dir(spark)}/tremorlake")
+        self._folders: list[OwnFolder] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.clear()
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for rows that the final result does not read."""
+        self._folders.append(OwnFolder(self._parent))
+        return _written(rows, self._folders[-1].uri)
+
+    def clear(self, keep_last: int = 0) -> None:
+        """Remove the tables written so far, such as those that a loop's last pass superseded."""
+        while len(self._folders) > keep_last:
+            self._folders.pop(0).remove()
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that are not needed after the block; it then removes them."""
-    spark = rows.sparkSession
-    folder = OwnFolder(Location(spark, f"{shared_dir(spark)}/tremorlake"))
-    try:
-        yield _written(rows, folder.uri)
-    finally:
-        folder.remove()
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.write(rows)
 
 
 @contextmanager
