@@ -13,7 +13,8 @@ FOOTER = "All rights to this invented page are reserved by nobody at all."
 
 def stored(folder, rows) -> str:
     docs = documents_table(rows)
-    pq.write_table(docs.append_column("n_chars", pa.repeat(0, len(docs))), folder / "documents.parquet")
+    docs = docs.append_column("n_chars", pa.repeat(0, len(docs)))
+    pq.write_table(docs, folder / "documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [PASSAGE]}), folder / "benchmark.parquet")
     return str(folder)
 

@@ -42,7 +42,8 @@ def test_suffix_array_lcp_and_earlier_copies_equal_plain_sorting(spark, many_sli
     with Scratch(spark) as scratch:
         table = spark.createDataFrame(rows, "at long, end long, symbol long")
         array = suffix_array(table, ["symbol"], scratch)
-        assert sorted(bag(array)) == [(n, at, n and lcp(order[n - 1], at)) for n, at in enumerate(order)]
+        expected = [(n, at, n and lcp(order[n - 1], at)) for n, at in enumerate(order)]
+        assert sorted(bag(array)) == expected
         copies = earlier_copies(array, scratch, block=16).collect()
 
     longest = {at: max(lcp(at, source) for source in range(at)) for at in range(1, len(rows))}

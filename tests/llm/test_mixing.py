@@ -33,7 +33,8 @@ def plain_targets(rows) -> tuple[Counter, dict]:
 
 
 def test_odd_rows_are_mixed_to_their_targets_and_arranged_in_order(spark, many_slices):
-    rows = odd_rows() + [(n, "word " * (n % 9), f"s{n % 4}") for n in range(200)] + [(300, "", "no")]
+    rows = [(n, "word " * (n % 9), f"s{n % 4}") for n in range(200)]
+    rows += [*odd_rows(), (300, "", "no")]
     docs = documents(spark, rows)
     plan = plan_curriculum(docs, cycled_schedules(docs, queries.SOURCE_SCHEDULES))
     _, targets = plain_targets(rows)

@@ -40,7 +40,8 @@ def plain_spans(text: str) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
-PIECES = [*"@@.. -+(aé", "b.c", "0", "1.", "256", "0000", "4242", " one ", " [at] ", "７", "\u200b"]
+DISGUISES = [" one ", " [at] ", "７", "\u200b"]
+PIECES = [*"@@.. -+(aé", "b.c", "0", "1.", "256", "0000", "4242", *DISGUISES]
 
 
 @settings(max_examples=1500, deadline=None)
@@ -81,7 +82,8 @@ def test_very_long_words_and_numbers_take_linear_time():
 def test_odd_rows_pass_through_and_redaction_changes_only_the_spans(spark):
     rows = [(1, "é jo [at] example.org, +1 555 555 0100 or 192.0.2.1@example.org."), *odd_rows()]
     docs = documents(spark, rows)
-    assert [len(row.spans) for row in find_personal_data(docs).collect()] == [4] + [0] * len(odd_rows())
+    counts = [len(row.spans) for row in find_personal_data(docs).collect()]
+    assert counts == [4] + [0] * len(odd_rows())
     expected = [(1, "é <email>, <phone> or <email>."), *odd_rows()]
     assert bag(redact(docs)) == bag(documents(spark, expected))
     assert find_personal_data(documents(spark, [])).isEmpty()

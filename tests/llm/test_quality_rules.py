@@ -62,7 +62,8 @@ def test_texts_without_words_fail_only_as_too_short(spark):
 def test_each_rule_sets_its_bit_and_policies_differ(ledger):
     decided = rules.apply_policy(ledger).orderBy("doc_id").collect()
     assert [row.failed_rules for row in decided] == list(FAILING)
-    assert {row.failed_rules for row in decided if row.kept} == {"", "exclaiming", "duplicate_lines"}
+    forgiven = {row.failed_rules for row in decided if row.kept}
+    assert forgiven == {"", "exclaiming", "duplicate_lines"}
     changes = rules.compare_policies(ledger, rules.BASE_POLICY, rules.STRICT_POLICY)
     assert set(bag(changes.drop("words"))) == {(True, True, 1), (True, False, 6), (False, False, 2)}
 
@@ -71,7 +72,8 @@ def test_an_ablation_equals_deciding_again_without_the_rule(ledger):
     def kept(policy):
         return rules.apply_policy(ledger, policy).where("kept").count()
 
-    policy, found = rules.CURRENT_POLICY, {row.rule: row for row in rules.ablations(ledger).collect()}
+    policy = rules.CURRENT_POLICY
+    found = {row.rule: row for row in rules.ablations(ledger).collect()}
     for rule in (rules.SHOUTING, rules.EXCLAIMING, rules.DUPLICATE_LINES, rules.ECHOING):
         fatal, minor = (tuple(set(part) - {rule}) for part in (policy.fatal, policy.minor))
         lenient = replace(policy, fatal=fatal, minor=minor)

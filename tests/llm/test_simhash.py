@@ -45,9 +45,8 @@ def near_copies():
 def test_groups_of_near_copies_and_odd_rows_match_all_pairs(spark):
     rows = near_copies() + odd_rows()
     found = near_duplicate_groups(documents(spark, rows)).collect()
-    assert Counter((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in found) == plain_groups(
-        rows
-    )
+    unsigned = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found)
+    assert unsigned == plain_groups(rows)
     assert len({row.fingerprint for row in found if row.component_id == 11}) > 3
 
 

@@ -20,7 +20,8 @@ def plain_removal(rows, window):
         gone = bytearray(len(text))
         for at in (at for at, key in enumerate(keys) if seen[key] > 1):
             gone[at : at + window] = b"\1" * window
-        runs = [list(run) for is_gone, run in groupby(range(len(text)), gone.__getitem__) if is_gone]
+        stretches = groupby(range(len(text)), gone.__getitem__)
+        runs = [list(run) for is_gone, run in stretches if is_gone]
         spans = tuple((run[0], run[-1] + 1) for run in runs)
         yield doc_id, len(text), spans, bytes(byte for byte, lost in zip(text, gone) if not lost)
 
@@ -46,9 +47,8 @@ def test_difference_cover_sorts_all_suffixes(spark, many_slices):
         for at in range(random.randrange(1, 80))
         if random.random() < 0.97
     }
-    table = spark.createDataFrame(
-        [(*place, symbol) for place, symbol in symbols.items()], "sequence long, at int, symbol long"
-    )
+    rows = [(*place, symbol) for place, symbol in symbols.items()]
+    table = spark.createDataFrame(rows, "sequence long, at int, symbol long")
     with Scratch(spark) as scratch:
         ranked = suffix_ranks(table, 27, scratch).orderBy("rank").collect()
     suffixes = [

@@ -36,7 +36,7 @@ def test_disguises_boundaries_and_exceptions(text, weight):
 
 def test_a_hit_counts_less_in_a_longer_text_and_odd_rows_score_zero(spark):
     rows = [(1, "idiot " + prose(1, 20)), (2, "idiot " + prose(1, 2000)), *odd_rows()]
-    scores = [(row.doc_id, row.score) for row in score_toxicity(documents(spark, rows), LEXICON).collect()]
+    scores = [row[:2] for row in score_toxicity(documents(spark, rows), LEXICON).collect()]
     assert 1 > scores[0][1] > 0.5 > scores[1][1] > 0
     assert scores[2:] == [(doc_id, 0.0) for doc_id, *_ in odd_rows()]
 
@@ -59,7 +59,8 @@ def test_new_terms_are_learned_but_not_the_innocent_words_of_a_much_copied_text(
 def test_without_labels_of_both_classes_the_seeds_remain(spark):
     empty = documents(spark, [])
     assert learn_lexicon(empty, labels(spark, [])).weights == SEED_TERMS
-    assert learn_lexicon(documents(spark, odd_rows()), labels(spark, [(907, 1)])).weights == SEED_TERMS
+    only_toxic = labels(spark, [(907, 1)])
+    assert learn_lexicon(documents(spark, odd_rows()), only_toxic).weights == SEED_TERMS
     assert score_toxicity(empty, Lexicon({})).isEmpty()
 
 

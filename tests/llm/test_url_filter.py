@@ -79,13 +79,15 @@ def test_mined_rules_judge_unseen_urls_unless_a_listed_rule_fits(spark, mined):
         "https://casino.org/": "allow",
         "https://unheard.net/": "allow",
     }
-    judged = judge_urls(pages(spark, enumerate(expected)), rule_table(spark, queries.URL_RULES), mined)
+    listed = rule_table(spark, queries.URL_RULES)
+    judged = judge_urls(pages(spark, enumerate(expected)), listed, mined)
     assert [row.verdict for row in judged.orderBy("page_id").collect()] == list(expected.values())
 
 
 def test_the_longest_listed_rule_wins_on_odd_urls(spark, mined):
     urls = [
-        *(None, "", "example.org/es/", "://", "http://org", "http://ORG/", "x://É.Example.ORG/es/1"),
+        *(None, "", "example.org/es/", "://", "http://org", "http://ORG/"),
+        "x://É.Example.ORG/es/1",
         *("http://badexample.org/es/", "http://example.org/en/12#a", "http://example.org/en/2"),
         *("http://example.org:80/es/", "http://example.org?/es/", "http://example.org./es/"),
         *("http://a.com/FR/", "http://a.com/de/?u=http://b.com/fr/", "http://a.com/de/\n1"),

@@ -188,7 +188,8 @@ def _maximal_matches(shard: np.ndarray, queries: np.ndarray, window: int) -> np.
     suffixes = suffix_array(shard)
     found = [np.zeros((3, 0), np.int64)]
     for matches in search(shard, suffixes, queries):
-        whole_item = (queries[matches.query - 1] == 0) & (queries[matches.query + matches.words] == 0)
+        opens_item = queries[matches.query - 1] == 0
+        whole_item = opens_item & (queries[matches.query + matches.words] == 0)
         for query, slot in _places(matches, whole_item | (matches.words >= window)):
             position, before = suffixes[slot], queries[query - 1]
             begins_here = (before == 0) | (before != shard[position - 1])
@@ -211,7 +212,7 @@ def _places(matches: Matches, wanted: np.ndarray) -> Iterator[tuple[np.ndarray,
 def _longest_in_partition(
     batches: Iterable[pa.RecordBatch], block: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Yield a match whenever it is longer than its suffix's matches in the task's earlier shards."""
+    """Yield each match that is longer than those of its suffix in the task's earlier shards."""
     items = _Items.of(block.value)
     queries = items.sequence.numbers
     longest = np.zeros(len(queries), np.int64)

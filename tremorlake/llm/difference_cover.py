@@ -1,12 +1,12 @@
 """Sorting the suffixes of many sequences with the difference cover modulo 3, as Spark jobs.
 
-See Kärkkäinen, Sanders and Burkhardt, "Linear work suffix array construction", JACM 2006, and Kulla
-and Sanders, "Scalable parallel suffix array construction", 2007. The suffixes at positions 1 and 2
-modulo 3 are the sample. Their first three symbols are sorted and named, and the names are sorted by
-recursion. Any other suffix can then be compared with a sampled one in two or three steps.
+See Kärkkäinen, Sanders and Burkhardt, "Linear work suffix array construction", JACM 2006, and
+Kulla and Sanders, "Scalable parallel suffix array construction", 2007. The suffixes at positions 1
+and 2 modulo 3 are the sample. Their first three symbols are sorted and named, and the names are
+sorted by recursion. Any other suffix is then compared with a sampled one in two or three steps.
 
 A symbol is a row (`sequence`, `at`, `symbol`). Positions may be missing, and a suffix ends at the
-first gap. Rows keep their `at` during the recursion; the distance between neighbors triples instead.
+first gap. Rows keep their `at` during the recursion; the distance between neighbors triples.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,7 +53,7 @@ def _rank_shares(symbols: DataFrame, depth: int, stride: int, scratch: Scratch)
 
 
 def _merged(ranked: DataFrame, stride: int, scratch: Scratch) -> DataFrame:
-    """Merge the suffixes of residue 0 with the sample, whose suffixes have a `rank` among themselves.
+    """Merge the suffixes of residue 0 with the sampled ones, which have a `rank` among themselves.
 
     One sort does it, in two halves. Half 1 holds residues 0 and 1, which reach the sample after one
     symbol. Half 2 holds residues 0 and 2, which reach it after two. Counting the rows of the other

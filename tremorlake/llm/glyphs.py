@@ -2,18 +2,21 @@
 
 import unicodedata
 
-# Cyrillic and Greek letters, dashes and dots, each above the ASCII character that it looks like.
-_LOOKALIKES = dict(
-    zip(
-        "АВЕЅІЈКМНОРСТУХ" "аеѕіјкорсухԁһԛԝ" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ" "αικνορυ" "ıɑɡ" "‐‒–—−" "。·",
-        "ABESIJKMHOPCTYX" "aesijkopcyxdhqw" "ABEZHIKMNOPTYX" "aikvopu" "iag" "-----" "..",
-        strict=True,
-    )
+# Cyrillic, Greek and Latin letters, dashes and dots, with the ASCII characters that they look like.
+_LOOKALIKE_ROWS = (
+    ("АВЕЅІЈКМНОРСТУХ", "ABESIJKMHOPCTYX"),
+    ("аеѕіјкорсухԁһԛԝ", "aesijkopcyxdhqw"),
+    ("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX"),
+    ("αικνορυ", "aikvopu"),
+    ("ıɑɡ", "iag"),
+    ("‐‒–—−", "-----"),
+    ("。·", ".."),
 )
+_LOOKALIKES = dict(pair for row in _LOOKALIKE_ROWS for pair in zip(*row, strict=True))
 
 
 def plain_form(char: str) -> str:
-    """What a character stands for in ASCII: nothing if it is invisible, itself if it is no disguise.
+    """What a character stands for in ASCII: nothing if invisible, itself if it is no disguise.
 
     This covers lookalikes from other scripts, the digits of all scripts, and styled forms such as
     full-width, circled or mathematical letters. Accents stay.

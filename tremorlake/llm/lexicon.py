@@ -36,7 +36,8 @@ _FOLDING = _Folding()
 
 def folded_words(text: str) -> list[str]:
     """A text's words in lower case, without homoglyphs, accents and digits in place of letters."""
-    return [word if word.isalpha() else _unmasked(word) for word in text.translate(_FOLDING).split()]
+    words = text.translate(_FOLDING).split()
+    return [word if word.isalpha() else _unmasked(word) for word in words]
 
 
 def _unmasked(word: str) -> str:

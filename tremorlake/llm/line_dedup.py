@@ -45,11 +45,11 @@ def repeated_runs(
             .agg(F.min("at").alias("at"), F.min_by("source", "at").alias("source"))
             .withColumn("n_lines", F.col("last") - F.col("at") + 1)
         )
-        lasts = lines.selectExpr("at AS last", "line + 1 AS stop", "chars_before + chars AS chars_to")
+        lasts = lines.selectExpr("at AS last", "line + 1 AS stop", "chars_before + chars AS upto")
         runs = scratch.write(
             maximal.join(lines, "at")
             .join(lasts, "last")
-            .withColumn("n_chars", F.col("chars_to") - F.col("chars_before"))
+            .withColumn("n_chars", F.col("upto") - F.col("chars_before"))
             .where((F.col("n_lines") >= min_lines) | (F.col("n_chars") >= min_chars))
             .select(*IDENTITY, F.col("line").alias("start"), "stop", "n_lines", "n_chars", "source")
         )
@@ -76,7 +76,9 @@ def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+) -> DataFrame:
     """Find the `repeated_runs` of the documents and delete them."""
     return delete_runs(docs, repeated_runs(docs, min_lines, min_chars))
 
@@ -105,7 +107,8 @@ def _repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
             .distinct()
             .withColumn("number", F.row_number().over(in_document))
         )
-        counts = own.write(lines.groupBy(*_LINE_ID).agg(F.count("*").alias("size")).where("size > 1"))
+        counts = lines.groupBy(*_LINE_ID).agg(F.count("*").alias("size"))
+        counts = own.write(counts.where(F.col("size") > 1))
         shared = own.write(
             salted_join(lines, counts, _LINE_ID, "left_semi", sizes=counts)
             .withColumn("run", F.col("number") - F.row_number().over(in_document))

@@ -3,8 +3,8 @@
 A source's schedule lists its weight at evenly spaced moments from the start of training to the end,
 and is linear in between. The integral of the schedule is the source's overall weight, and its
 running integral says how much of the source is wanted by each moment. Inverting that gives every
-document the moment at which it is due. All of it is DataFrame code, and sources may be of any number
-and size: sums run over range slices and never over a whole source in one task.
+document the moment at which it is due. All of it is DataFrame code, and sources may be of any
+number and size: sums run over range slices and never over a whole source in one task.
 """
 
 from collections.abc import Sequence

@@ -39,7 +39,7 @@ class Parse(NamedTuple):
 
 
 class Segment(NamedTuple):
-    """The windows that start from `start` up to `stop`. Their core begins at `cut` with `symbol`."""
+    """The windows from `start` up to `stop`. Their core begins at `cut` with `symbol`."""
 
     kind: int
     start: int

@@ -24,7 +24,9 @@ from tremorlake.workspace import staged
 
 LABELLERS = (
     Labeller("symbols", "n_symbols > 1 + 0.15 * n_words", "n_symbols = 0"),
-    Labeller("letters", "n_letters + n_digits < 0.8 * word_chars - 8", "n_letters > 0.9 * word_chars"),
+    Labeller(
+        "letters", "n_letters + n_digits < 0.8 * word_chars - 8", "n_letters > 0.9 * word_chars"
+    ),
     Labeller(
         "letter_words", "n_letter_words < 0.8 * n_words - 3", "n_letter_words > 0.95 * n_words"
     ),
@@ -120,7 +122,8 @@ def train_scorer(
 def score_quality(docs: DataFrame, scorer: QualityScorer) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `score`, and `kept`, which holds from 0.5 on.
 
-    Only the text decides, so null ids and repeated rows pass through. A null or empty text scores 0.
+    Only the text decides, so null ids and repeated rows pass through. A null or empty text scores
+    zero.
     """
     scored = docs.select("doc_id", scorer.score("text").alias("score"))
     return scored.withColumn("kept", F.col("score") >= 0.5)
@@ -168,5 +171,6 @@ def _soft_labels(examples: DataFrame) -> DataFrame:
     """Each example once as bad and once as good, weighted by the probability of that."""
     weights = F.array(1 - F.col("good"), F.col("good"))
     return examples.select(
-        array_to_vector("features").alias("features"), F.posexplode(weights).alias("label", "weight")
+        array_to_vector("features").alias("features"),
+        F.posexplode(weights).alias("label", "weight"),
     )

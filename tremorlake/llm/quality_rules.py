@@ -38,7 +38,9 @@ FEW_LETTER_WORDS = Rule(3, "few_letter_words", "n_letter_words < 0.7 * n_words")
 SHOUTING = Rule(4, "shouting", "n_capitals > 0.6 * n_letters")
 ECHOING = Rule(5, "echoing", "n_echo_words > 0.3 * n_words")
 DUPLICATE_LINES = Rule(6, "duplicate_lines", "n_dup_lines > 0.3 * n_lines")
-ODD_WORD_LENGTH = Rule(7, "odd_word_length", "word_chars NOT BETWEEN 2.5 * n_words AND 14 * n_words")
+ODD_WORD_LENGTH = Rule(
+    7, "odd_word_length", "word_chars NOT BETWEEN 2.5 * n_words AND 14 * n_words"
+)
 DIGIT_HEAVY = Rule(8, "digit_heavy", "n_digits > 0.4 * word_chars")
 EXCLAIMING = Rule(9, "exclaiming", "n_exclamations > 0.3 * n_words")
 BULLET_LIST = Rule(10, "bullet_list", "n_bullet_lines > 0.9 * n_lines")

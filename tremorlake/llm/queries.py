@@ -89,7 +89,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by the longest listed rule or else by mined rules."""
+    """Whether each page is allowed or blocked, by the longest listed rule or by mined rules."""
     pages = read_table(spark, data_dir, "pages")
     judged = judge_urls(pages, rule_table(spark, URL_RULES), mine_rules(label_by_host_words(pages)))
     return judged.withColumn("mined_tokens", F.array_join("mined_tokens", " "))
@@ -111,7 +111,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's identifiers: counts of those in plain sight, and the spans of all."""
 
     def listed(spans: str) -> Column:
-        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop))
+        entries = F.transform(spans, lambda at: F.concat_ws(":", at.kind, at.start, at.stop))
         return F.array_join(entries, ",")
 
     def count_of(kind: str) -> Column:

@@ -2,8 +2,8 @@
 
 See Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", WWW 2007. If
 fingerprints differ in at most d bits and are cut into d + 4 blocks, then four blocks agree. Every
-choice of four blocks is therefore a join key, wide enough that strangers rarely share it. A key that
-many fingerprints share is not joined on; its remaining bits are cut into blocks in the same way.
+choice of four blocks is therefore a join key, wide enough that strangers rarely share it. A key
+that many fingerprints share is not joined on; its remaining bits are cut into blocks likewise.
 """
 
 from functools import partial, reduce
@@ -102,8 +102,8 @@ def close_pairs(
     """All pairs of distinct fingerprints within `max_distance` bits; a pair may come twice.
 
     A bucket holds the fingerprints that agree on the bits of a `mask`. Only buckets of up to
-    `bucket_size` are compared. Larger ones are split until they are that small, or until so few bits
-    are free that all members are close; then each is paired with the first, which links the same.
+    `bucket_size` are compared. Larger ones are split until they are that small, or until so few
+    bits are free that all members are close; then each is paired with the first, to the same end.
     """
     if not 0 <= max_distance <= 8:
         raise ValueError("Blocks can serve distances of 0 to 8 bits")
@@ -153,7 +153,8 @@ def _verified_pairs(members: DataFrame, distance: int) -> DataFrame:
     left = members.select("mask", "key", F.col("fingerprint").alias("a"))
     right = members.select("mask", "key", F.col("fingerprint").alias("b"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return left.join(right, ["mask", "key"]).where((F.col("a") < F.col("b")) & close).select("a", "b")
+    candidates = left.join(right, ["mask", "key"]).where(F.col("a") < F.col("b"))
+    return candidates.where(close).select("a", "b")
 
 
 def _simhash(text: bytes, width: int) -> int:

@@ -101,7 +101,8 @@ class SortedScan:
                 changed = np.zeros(len(batch), bool)
                 for key in keys:
                     changed |= np.asarray(pc.not_equal(own[key], before[key]).fill_null(True))
-                added[name] = np.maximum.accumulate(np.where(changed, added["position"], state[name]))
+                heads = np.where(changed, added["position"], state[name])
+                added[name] = np.maximum.accumulate(heads)
                 state[name] = int(added[name][-1])
             for name, source in self.counts.items():
                 flags = np.asarray(batch[source])

@@ -45,9 +45,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """One row per row of `docs`, without the bytes that `repeated_spans` finds.
 
     Returns:
-        `doc_id`; `n_bytes` of the input; the removed `spans`; the remaining bytes, `kept`; and those
-        as `text`, in which the rest of a character that a span cut through becomes U+FFFD. A null or
-        empty text gives no spans and an empty `text`.
+        `doc_id`; `n_bytes` of the input; the removed `spans`; the remaining bytes, `kept`; and
+        those as `text`, in which the rest of a character that a span cut through becomes U+FFFD. A
+        null or empty text gives no spans and an empty `text`.
     """
     texts = docs.select("doc_id", "text")
     data = utf8("row.text")
@@ -107,17 +107,18 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 
 
 def _adjacent_matches(parses: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each `sequence`, the `matches` of its suffixes with their neighbors in the suffix array."""
+    """For each `sequence`, the `matches` of its suffixes with their neighbors in sorted order."""
     with Scratch(parses.sparkSession) as own:
         phrases = parses.select("sequence", F.posexplode("symbols").alias("at", "symbol"))
         phrases = phrases.where(F.col("symbol") != PERIODIC)
-        counts = own.write(phrases.groupBy("symbol").agg(F.count("*").alias("size")).where("size > 1"))
+        counts = phrases.groupBy("symbol").agg(F.count("*").alias("size"))
+        counts = own.write(counts.where(F.col("size") > 1))
         lookup = counts.select("symbol").hint("shuffle_hash")
         shared = own.write(salted_join(phrases, lookup, ["symbol"], "left_semi", sizes=counts))
 
         depth = parses.agg(F.max(F.array_max("reaches"))).first()[0] or 0
-        ranks = suffix_ranks(shared, depth, own)
-        ranked = ranks.groupBy("sequence").agg(F.collect_list(F.struct("at", "rank")).alias("ranks"))
+        ranks = F.collect_list(F.struct("at", "rank")).alias("ranks")
+        ranked = suffix_ranks(shared, depth, own).groupBy("sequence").agg(ranks)
         prefix = F.slice("symbols", F.col("at") + 1, F.get("reaches", "at"))
         suffixes = (
             parses.join(ranked.hint("shuffle_hash"), "sequence")
@@ -200,7 +201,8 @@ def _hash_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
             sequence, data, listed = (value.as_py() for value in row)
             for kind, start, stop in map(dict.values, listed):
                 segments.append((sequence, start, stop - start, 2 if kind == WITNESS else 1))
-                digests += [xxhash.xxh3_128_digest(data[at : at + window]) for at in range(start, stop)]
+                windows = (data[at : at + window] for at in range(start, stop))
+                digests.extend(map(xxhash.xxh3_128_digest, windows))
             if len(digests) >= _WINDOWS_PER_BATCH:
                 yield _window_rows(segments, digests)
                 segments, digests = [], []

@@ -51,7 +51,9 @@ def map_chunks(
     return apply.asNondeterministic()(utf8(text))
 
 
-def map_texts(text: ColumnOrName, function: Callable[[bytes], object], result: pa.DataType) -> Column:
+def map_texts(
+    text: ColumnOrName, function: Callable[[bytes], object], result: pa.DataType
+) -> Column:
     """Like `map_chunks`, for a function of one text."""
     return map_chunks(text, lambda texts: list(map(function, texts)), result)
 

@@ -93,7 +93,7 @@ def learn_lexicon(
     counts = _labelled_texts(docs, labels).mapInArrow(
         _count_words, "word string, before string, toxic long, clean long"
     )
-    # A toxic use counts once per preceding word, so that copies of one text are one piece of evidence.
+    # A toxic use counts once per preceding word, so copies of a text are one piece of evidence.
     by_word = counts.groupBy("word").agg(
         F.count_distinct("before").alias("uses"),
         F.sum("toxic").alias("toxic"),

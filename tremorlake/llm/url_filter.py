@@ -105,8 +105,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     """One row per row of `pages`, which has `page_id` and `url`.
 
     A `listed` rule that fits decides, as `longest_rules` chooses it. Otherwise the best `mined`
-    rule does, and a URL that no rule fits is allowed. A null URL, or one without `://`, has an empty
-    host and path and is allowed. Null ids and repeated rows pass through.
+    rule does, and a URL that no rule fits is allowed. A null URL, or one without `://`, has an
+    empty host and path and is allowed. Null ids and repeated rows pass through.
 
     Returns:
         `page_id`, `host`, `path`, the listed `rule` or null, `verdict`, and the `mined_tokens` and
