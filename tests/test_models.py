@@ -184,6 +184,17 @@ def test_the_forecast_follows_a_clear_trend_and_stops_at_zero(spark):
     assert values(forecasts, "forecast") == pytest.approx([0, 0, 230, 240])
 
 
+def test_no_month_is_dropped_because_other_regions_were_quiet(spark):
+    rows = [
+        raw_row(f"{month}-{n}", time=f"2019-{month:02d}-15")
+        for month in range(2, 13)
+        for n in range(30)
+    ]
+    rows += [raw_row(place, place=place, time="2019-01-15") for place in "WXYZ"]
+    forecasts = forecast.activity_forecast(event_frame(spark, *rows), CUTOFF, months_ahead=1)
+    assert values(forecasts, "forecast") == pytest.approx([0, 0, 0, 0, 30])
+
+
 def test_the_forecast_for_the_sample_beats_repeating_december(spark, sample_dir):
     in_december = F.col("event_date").between(date(2019, 12, 1), date(2019, 12, 31))
     december = read_events(spark, sample_dir).where(in_december).groupBy("region").count()

@@ -64,9 +64,9 @@ def _polished(points: DataFrame, centers: np.ndarray, tolerance: float) -> np.nd
         cost = 2 * (events - (sums * centers).sum())
         gain = cost - 2 * (events - lengths.sum())
         if gain <= tolerance * cost or gain <= 1e-15 * events:
-            break
+            return centers
         centers = _on_sphere(np.where(lengths > 0, sums, centers))
-    return centers
+    raise RuntimeError(f"The centers did not converge in {_MOST_POLISHING_STEPS} steps")
 
 
 def _nearest(centers: np.ndarray) -> Column:

@@ -3,9 +3,9 @@
 Aftershock sequences inflate single months and cannot be foreseen, so the slope is fitted to the
 ordinary months only, and the line runs through the median month. The slope is shrunk toward zero as
 far as it could be noise: a quiet region gets a flat forecast, a busy one follows its trend.
+All months since a region's first event take part, with weights that fade with their age.
 """
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,13 +21,10 @@ _DEVIATIONS_PER_MAD = 1.4826
 # By how much of its level a region's activity is expected to drift in a month.
 _USUAL_DRIFT = 0.03
 
-# A month was not loaded if it has events in less than this share of the best month's regions.
-_LOADED_SHARE = 0.25
+_HALF_LIFE_MONTHS = 8
 
 
-def activity_forecast(
-    events: DataFrame, first_month: date, months_ahead: int = 3, months_back: int = 24
-) -> DataFrame:
+def activity_forecast(events: DataFrame, first_month: date, months_ahead: int = 3) -> DataFrame:
     """A forecast, beside the true count, for each coming month and each region known before."""
     day, month = F.col("event_date"), F.col("month")
     months_since = 12 * (F.year(day) - first_month.year) + F.month(day) - first_month.month
@@ -37,13 +34,13 @@ def activity_forecast(
         .agg(F.count("*").alias("events"))
     )
 
-    def with_counts(regions: DataFrame, months: list[int]) -> DataFrame:
-        every_month = regions.withColumn("month", F.explode(F.lit(months)))
+    def with_counts(regions: DataFrame, months: Column) -> DataFrame:
+        every_month = regions.withColumn("month", F.explode(months))
         return every_month.join(monthly, ["region", "month"], "left").fillna({"events": 0})
 
-    known = monthly.where(month < 0).select("region").distinct()
-    history = with_counts(known, _loaded_months(monthly.where(month.between(-months_back, -1))))
-    return with_counts(_trend_lines(history), list(range(months_ahead))).select(
+    known = monthly.where(month < 0).groupBy("region").agg(F.min(month).alias("since"))
+    history = with_counts(known, F.sequence("since", F.lit(-1)))
+    return with_counts(_trend_lines(history), F.lit(list(range(months_ahead)))).select(
         "region",
         F.add_months(month_of(F.lit(first_month)), month).alias("month_start"),
         "events",
@@ -51,33 +48,39 @@ def activity_forecast(
     )
 
 
-def _loaded_months(recent: DataFrame) -> list[int]:
-    """The months to learn from; if there is none, the last one, in which all counts are 0."""
-    active = dict(recent.groupBy("month").count().collect()) or {-1: 0}
-    enough = _LOADED_SHARE * max(active.values())
-    return sorted(month for month, regions in active.items() if regions >= enough)
-
-
 def _trend_lines(history: DataFrame) -> DataFrame:
     """Each region's `slope` per month and its `level` in month 0, from a row per month."""
-    region = Window.partitionBy("region")
     events, typical, month = F.col("events"), F.col("typical"), F.col("month")
+    history = history.withColumn("weight", F.pow(2.0, month / _HALF_LIFE_MONTHS))
+    history = _with_median(history, "typical", events)
+    history = _with_median(history, "mad", F.abs(events - typical))
     # Counts scatter at least as much as a Poisson variable does.
     deviation = F.greatest(_DEVIATIONS_PER_MAD * F.col("mad"), F.sqrt(typical))
-    ordinary = F.when(F.abs(events - typical) <= _ORDINARY * deviation, events)
-
-    def fitted(statistic: Callable[[str, str], Column]) -> Column:
-        return statistic("ordinary", "month").over(region)
-
-    slope, spread = fitted(F.regr_slope), fitted(F.regr_sxx)
-    residual = fitted(F.regr_syy) - slope * slope * spread
-    noise = F.try_divide(residual, (fitted(F.regr_count) - 2) * spread)
-    signal = (_USUAL_DRIFT * fitted(F.regr_avgy)) ** 2
-    return (
-        history.withColumn("typical", F.median(events).over(region))
-        .withColumn("mad", F.median(F.abs(events - typical)).over(region))
-        .withColumn("ordinary", ordinary)
-        .withColumn("slope", F.coalesce(slope * F.try_divide(signal, signal + noise), F.lit(0.0)))
-        .groupBy("region", "slope")
-        .agg(F.median(events - F.col("slope") * month).alias("level"))
-    )
+    weight = F.when(F.abs(events - typical) <= _ORDINARY * deviation, F.col("weight"))
+    region, excess = Window.partitionBy("region"), events - typical
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(region) / F.sum(weight).over(region)
+
+    moments = {
+        "spread": mean(month * month) - mean(month) ** 2,
+        "together": mean(month * excess) - mean(month) * mean(excess),
+        "scatter": mean(excess * excess) - mean(excess) ** 2,
+        "signal": (_USUAL_DRIFT * mean(events)) ** 2,
+        "months": F.sum(weight).over(region) / mean(weight),
+    }
+    spread, together, scatter, signal, months = map(F.col, moments)
+    slope = F.try_divide(together, spread)
+    noise = F.when(months > 2, F.try_divide(scatter - slope * together, (months - 2) * spread))
+    shrunk = F.coalesce(slope * F.try_divide(signal, signal + noise), F.lit(0.0))
+    sloped = history.withColumns(moments).withColumn("slope", shrunk)
+    leveled = _with_median(sloped, "level", events - F.col("slope") * month)
+    return leveled.select("region", "slope", "level").distinct()
+
+
+def _with_median(history: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add each region's median of `value` by `weight`. The calendar bounds a region's rows."""
+    region = Window.partitionBy("region")
+    share = F.sum("weight").over(region.orderBy(value)) / F.sum("weight").over(region)
+    upper_half = history.withColumn(name, F.when(share >= 0.5, value))
+    return upper_half.withColumn(name, F.min(name).over(region))
