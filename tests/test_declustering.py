@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import event_frame, ms, raw_row
+from tests.builders import event_frame, ms, raw_row, values
 from tremorlake.functions.times import DAY_MS
 from tremorlake.seismology import queries
 from tremorlake.seismology.declustering import decluster
 from tremorlake.seismology.exposure import Bins, equal_area_cell, with_exposure
+from tremorlake.seismology.triggering import fit_triggering
+from tremorlake.workspace import materialize
 
 START = ms("2019-01-01")
 
@@ -64,7 +66,12 @@ def test_known_aftershocks_are_told_from_the_background(spark):
 
     result = decluster(event_frame(spark, *rows))
 
-    scored = result.events.toPandas()
+    unscored = result.events.where("unscored_because IS NOT NULL")
+    assert values(unscored, "id", "unscored_because", "background_probability") == [
+        ("no position", "no_position", None),
+        ("no time", "no_time", None),
+    ]
+    scored = result.events.where("unscored_because IS NULL").toPandas()
     truth = scored.id.str.startswith("background")
     assert len(scored) == len(rows) - 2 and scored.background_probability.between(0, 1).all()
     assert ((scored.background_probability > 0.5) == truth).mean() > 0.95
@@ -75,6 +82,21 @@ def test_known_aftershocks_are_told_from_the_background(spark):
     assert (np.diff(result.model.log_likelihoods) > 0).all()
 
 
+def test_far_and_late_events_are_exposed_too_and_a_fit_must_converge(spark):
+    rows = [
+        raw_row("1", time=START, mag=8.0),
+        raw_row("2", time=START + DAY_MS // 24, latitude=10.86),
+        raw_row("3", time=START + 31 * DAY_MS),
+        raw_row("4", time=START + 900 * DAY_MS, latitude=-60.0, longitude=-150.0),
+    ]
+    numbered = event_frame(spark, *rows).withColumn("event_no", F.col("id").cast("bigint"))
+    exposed = materialize(with_exposure(numbered, Bins()))
+    for event in exposed.where("id > 1").collect():
+        assert np.reshape(event.exposure, Bins().shape)[:, :, -1].any()
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_triggering(exposed, Bins(), max_steps=1)
+
+
 def test_the_samples_background_is_steadier_than_its_activity(spark, sample_dir):
     months = (
         queries.stochastic_declustering(spark, sample_dir)

@@ -6,7 +6,6 @@ Ogata and Vere-Jones, "Stochastic declustering of space-time earthquake occurren
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,32 +26,39 @@ class Declustering:
 
 
 def decluster(events: DataFrame, bins: Bins = Bins(), seed: int = 0) -> Declustering:
-    """Fit the model to the events that have a time and a position, and score each of them.
+    """Fit the model to the events that have a time and a position, and return a row for all.
 
     An event gets the two rates at its time and place, its `background_probability`, and
     `is_background`: a repeatable draw with that probability, which gives a declustered catalog.
+    Without a time or a position these are null, and `unscored_because` says which is lacking.
     """
-    placed = materialize(
-        events.where(F.col("time_ms").isNotNull() & on_globe())
-        .select("id", "time_ms", "mag", "latitude", "longitude")
-        .withColumn("event_no", F.monotonically_increasing_id())
+    reason = F.when(F.col("time_ms").isNull(), "no_time").when(
+        ~F.coalesce(on_globe(), F.lit(False)), "no_position"
     )
-    exposed = materialize(with_exposure(placed, bins))
-    model = fit_triggering(exposed, bins)
-    return Declustering(model, _scored(exposed, model, seed))
+    listed = materialize(
+        events.select("id", "time_ms", "mag", "latitude", "longitude").withColumns(
+            {"event_no": F.monotonically_increasing_id(), "unscored_because": reason}
+        )
+    )
+    is_placed = F.col("unscored_because").isNull()
+    exposed = materialize(with_exposure(listed.where(is_placed), bins))
+    model, background = fit_triggering(exposed, bins)
+    rated = salted_join(exposed, background, ["cell"])
+    everything = rated.unionByName(listed.where(~is_placed), allowMissingColumns=True)
+    return Declustering(model, _scored(everything, model, seed))
 
 
-def _scored(exposed: DataFrame, model: TriggeringModel, seed: int) -> DataFrame:
-    rates = pa.table({"cell": model.cells, "background_rate": model.background})
-    exposure = F.col("exposure")
-    triggered = sum(exposure[at] * rate for at, rate in enumerate(model.kernel().tolist()))
+def _scored(rated: DataFrame, model: TriggeringModel, seed: int) -> DataFrame:
+    added = F.zip_with("exposure", F.lit(model.kernel().tolist()), lambda count, rate: count * rate)
+    triggered = F.aggregate(added, F.lit(0.0), lambda total, rate: total + rate)
     probability = F.col("background_rate") / (F.col("background_rate") + F.col("triggered_rate"))
-    return (
-        salted_join(exposed, exposed.sparkSession.createDataFrame(rates), ["cell"])
-        .withColumns({"time": from_epoch_ms("time_ms"), "triggered_rate": triggered})
-        .select("id", "time", "mag", "latitude", "longitude", "background_rate", "triggered_rate")
-        .withColumn("background_probability", probability)
-        .withColumn("is_background", _uniform_draw(seed) < F.col("background_probability"))
+    return rated.withColumn("triggered_rate", triggered).select(
+        "id",
+        from_epoch_ms("time_ms").alias("time"),
+        *("mag", "latitude", "longitude", "background_rate", "triggered_rate"),
+        probability.alias("background_probability"),
+        (_uniform_draw(seed) < probability).alias("is_background"),
+        "unscored_because",
     )
 
 

@@ -1,9 +1,9 @@
 """How many earlier events could have triggered each event, counted without forming pairs.
 
-Each event is entered in the four map cells around it, on a fine grid and a coarse one. A running
-count along time then tells how many events a cell had seen at any instant, and the difference
-between two instants is the number in a band of lags. The work is linear in the number of events,
-however dense a sequence is.
+Each event is entered in the four map cells around it, on grids from fine to the whole globe. A
+running count along time then tells how many events a cell had seen at any instant, and the
+difference between two instants is the number in a band of lags. The work is linear in the number of
+events, however dense a sequence is.
 """
 
 import math
@@ -19,6 +19,8 @@ from tremorlake.functions.times import DAY_MS
 from tremorlake.operators.ordered import ordered_scan
 
 _KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
+_GLOBE_KM2 = 4 * math.pi * EARTH_RADIUS_KM**2
+_FOREVER_MS = 2**62
 
 
 @dataclass(frozen=True)
@@ -27,13 +29,14 @@ class Bins:
 
     Attributes:
         cells_km: The cell size of each grid, finest first. An event's influence on a grid covers
-            the two by two cells nearest to it.
-        lags_days: The ascending edges of the bands of time since the earlier event, from 0.
+            the two by two cells nearest to it. An infinite size stands for the whole globe.
+        lags_days: The ascending edges of the bands of time since the earlier event, from 0. An
+            infinite last edge leaves the last band open.
         magnitudes: The ascending edges between classes of the earlier event's magnitude.
     """
 
-    cells_km: tuple[float, ...] = (15.0, 60.0)
-    lags_days: tuple[float, ...] = (0.0, 0.03, 0.3, 3.0, 30.0)
+    cells_km: tuple[float, ...] = (15.0, 60.0, 500.0, math.inf)
+    lags_days: tuple[float, ...] = (0.0, 0.03, 0.3, 3.0, 30.0, math.inf)
     magnitudes: tuple[float, ...] = (4.0, 5.0, 6.0, 7.0)
 
     @property
@@ -41,6 +44,11 @@ class Bins:
         """The numbers of grids, lag bands and magnitude classes."""
         return len(self.cells_km), len(self.lags_days) - 1, len(self.magnitudes) + 1
 
+    @property
+    def areas_km2(self) -> list[float]:
+        """The area that an event's influence covers on each grid."""
+        return [min((2 * size) ** 2, _GLOBE_KM2) for size in self.cells_km]
+
     def magnitude_class(self) -> Column:
         """An event without a magnitude is in the lowest class."""
         return F.coalesce(band_of("mag", self.magnitudes), F.lit(0))
@@ -96,24 +104,30 @@ def with_exposure(events: DataFrame, bins: Bins) -> DataFrame:
     return in_cells.join(readings.select("event_no", exposure.alias("exposure")), "event_no")
 
 
+def _cell(north: Column | float = 0, east: Column | float = 0) -> Column:
+    size = F.col("km")
+    return F.when(size < math.inf, equal_area_cell(size, north, east)).otherwise(0)
+
+
 def _entries(on_grids: DataFrame, bins: Bins) -> DataFrame:
-    """Each event in the two by two cells nearest to it."""
+    """Each event in the two by two cells nearest to it, or once in the globe's only cell."""
     half_steps = F.lit([-0.5, 0.5])
-    cell = equal_area_cell(F.col("km"), F.col("north"), F.col("east"))
+    north, east = F.col("north"), F.col("east")
     return (
         on_grids.withColumn("north", F.explode(half_steps))
         .withColumn("east", F.explode(half_steps))
-        .withColumns({"cell": cell, "mag_class": bins.magnitude_class()})
+        .where((F.col("km") < math.inf) | ((north > 0) & (east > 0)))
+        .withColumns({"cell": _cell(north, east), "mag_class": bins.magnitude_class()})
         .select("grid", "cell", "time_ms", "event_no", "mag_class")
     )
 
 
 def _readings(on_grids: DataFrame, bins: Bins) -> DataFrame:
     """Each event's own cell at each `edge` of the bands of lag, going back from its time."""
-    lags_ms = F.lit([int(days * DAY_MS) for days in bins.lags_days])
+    lags_ms = F.lit([int(min(days * DAY_MS, _FOREVER_MS)) for days in bins.lags_days])
     moment = F.col("time_ms") - F.col("lag_ms")
     return (
         on_grids.select("*", F.posexplode(lags_ms).alias("edge", "lag_ms"))
-        .withColumns({"cell": equal_area_cell(F.col("km")), "time_ms": moment})
+        .withColumns({"cell": _cell(), "time_ms": moment})
         .select("grid", "cell", "time_ms", "event_no", "edge")
     )

@@ -7,12 +7,12 @@ what earlier events trigger:
 
 Productivity, g and f are step functions, as in Marsan and Lengliné, "Extending earthquakes' reach
 through cascading", Science 2008. They and the background are fitted by expectation-maximization.
-Each step is one pass over the events, which returns a few sums per map cell and bin.
+Each step is one pass over the events. The background stays a table, and only a sum per bin is
+fetched. No distance or lag is ruled out: the fit decides how much the far and late bins weigh.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,38 +20,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import DAY_MS, day_of, month_of
+from tremorlake.operators.skew import salted_join
 from tremorlake.seismology.exposure import Bins
+from tremorlake.workspace import Scratch, materialize
 
 # The kinds of sums that a pass over the events returns.
 _BACKGROUND, _TRIGGERED, _LOG_RATE = range(3)
 _SUMS = "kind bigint, key bigint, value double"
 
+# The fit starts from the guess that triggering fades beyond this distance and lag.
+_NEAR_KM, _SOON_DAYS = 15.0, 3.0
+
 
 @dataclass(frozen=True)
 class TriggeringModel:
-    """A model whose size the grid bounds, whatever the number of events.
+    """How events trigger others. Its size depends on the bins alone.
 
     Attributes:
+        band_days: The width of each band of lag. An open band is as wide as the catalog is long.
         productivity: The mean number of events that one event triggers, by magnitude class.
         lag_shares: How those are shared among the bands of lag.
-        grid_shares: How they are shared among the fine and the coarse surroundings.
-        cells: The cells of the finest grid that have events, ascending.
-        background: The background rate of each of them, in events per day and square kilometer.
+        grid_shares: How they are shared among the surroundings, from near to far.
         log_likelihoods: How well the model did before each step of its fit.
     """
 
     bins: Bins
+    band_days: np.ndarray
     productivity: np.ndarray
     lag_shares: np.ndarray
     grid_shares: np.ndarray
-    cells: np.ndarray
-    background: np.ndarray
     log_likelihoods: tuple[float, ...] = ()
 
     def kernel(self) -> np.ndarray:
         """The rate that one earlier event adds, for each entry of an event's exposure."""
-        per_km2 = self.grid_shares / (2 * np.array(self.bins.cells_km)) ** 2
-        per_day = self.lag_shares / np.diff(self.bins.lags_days)
+        per_km2, per_day = self.grid_shares / self.bins.areas_km2, self.lag_shares / self.band_days
         return np.einsum("g,b,c->gbc", per_km2, per_day, self.productivity).ravel()
 
     def attribute(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +62,7 @@ class TriggeringModel:
         for batch in batches:
             cells, cell_of_event = np.unique(batch["cell"].to_numpy(), return_inverse=True)
             exposure = batch["exposure"].flatten().to_numpy().reshape(-1, len(kernel))
-            background = self.background[np.searchsorted(self.cells, cells)][cell_of_event]
+            background = batch["background_rate"].to_numpy()
             rate = background + np.einsum("ek,k->e", exposure, kernel)
             triggered = kernel * np.einsum("ek,e->k", exposure, 1 / rate)
             yield _sums(_BACKGROUND, cells, np.bincount(cell_of_event, background / rate))
@@ -77,74 +79,84 @@ class _Observation:
         parents: The events that were watched through each band of lag, by magnitude class.
     """
 
+    events: int
     cell_days: float
+    band_days: np.ndarray
     parents: np.ndarray
 
 
 def fit_triggering(
-    exposed: DataFrame, bins: Bins, tolerance: float = 1e-4, max_steps: int = 100
-) -> TriggeringModel:
+    exposed: DataFrame, bins: Bins, tolerance: float = 1e-4, max_steps: int = 200
+) -> tuple[TriggeringModel, DataFrame]:
     """Fit to stored events that come from `with_exposure`.
 
-    The fit ends when a step gains less than `tolerance` in log-likelihood per event.
+    Returns the model, and the `background_rate` of each `cell` that has events, per day and square
+    kilometer. The fit ends when a step gains less than `tolerance` in log-likelihood per event, and
+    fails if that takes more than `max_steps`.
     """
-    grids, bands, classes = bins.shape
-    observation = _observe(exposed, bins)
-    census = exposed.groupBy("cell").count().toArrow().sort_by("cell")
-    cells, counts = (column.to_numpy() for column in census.columns)
+    seen = _observe(exposed, bins)
     model = TriggeringModel(
         bins,
-        productivity=0.1 * 4.0 ** np.arange(classes),
-        lag_shares=np.full(bands, 1 / bands),
-        grid_shares=np.full(grids, 1 / grids),
-        cells=cells,
-        background=0.5 * counts / observation.cell_days,
+        seen.band_days,
+        productivity=0.1 * 4.0 ** np.arange(bins.shape[2]),
+        lag_shares=_shares(1 / (1 + (np.array(bins.lags_days[:-1]) / _SOON_DAYS) ** 2)),
+        grid_shares=_shares(_NEAR_KM / (_NEAR_KM + np.sqrt(bins.areas_km2))),
     )
-    if not len(cells):
-        return model
-    for _ in range(max_steps):
-        model = _improved(model, exposed, observation)
-        if (np.diff(model.log_likelihoods) < tolerance * counts.sum()).any():
-            break
-    return model
+    spark, events = exposed.sparkSession, exposed.select("cell", "exposure")
+    with Scratch(spark) as fixed, Scratch(spark) as steps:
+        census = fixed.write(exposed.groupBy("cell").agg(F.count("*").alias("size")))
+        background = _rates(census.select("cell", F.col("size") / 2), seen)
+        for _ in range(max_steps):
+            gains = np.diff(model.log_likelihoods)
+            if not seen.events or (gains < tolerance * seen.events).any():
+                return model, materialize(background)
+            rated = salted_join(events, background, ["cell"], sizes=census)
+            shares = rated.mapInArrow(model.attribute, _SUMS)
+            sums = steps.write(shares.groupBy("kind", "key").agg(F.sum("value").alias("value")))
+            steps.clear(keep_last=1)
+            is_background = F.col("kind") == _BACKGROUND
+            model = _improved(model, sums.where(~is_background).toArrow(), seen)
+            background = _rates(sums.where(is_background).drop("kind"), seen)
+    raise RuntimeError(f"The triggering model did not converge in {max_steps} steps")
 
 
 def _observe(exposed: DataFrame, bins: Bins) -> _Observation:
     # Only months with events count, so a stray time decades away does not thin out the background.
-    days, end_ms = (
+    events, days, end_ms = (
         exposed.groupBy(month_of(day_of("time_ms")).alias("month"))
-        .agg(F.max("time_ms").alias("end_ms"))
-        .agg(F.sum(F.dayofmonth(F.last_day("month"))), F.max("end_ms"))
+        .agg(F.count("*").alias("events"), F.max("time_ms").alias("end_ms"))
+        .agg(F.sum("events"), F.sum(F.dayofmonth(F.last_day("month"))), F.max("end_ms"))
         .first()
     )
+    days = days or 1
+    band_days = np.nan_to_num(np.diff(bins.lags_days), posinf=days)
     # An event near the end counts for the part of each band that came before the end.
     days_left = (F.lit(end_ms) - F.col("time_ms")) / DAY_MS
     watched = (
-        F.sum(F.greatest(F.lit(0), F.least(F.lit(1), (days_left - start) / (end - start))))
-        for start, end in pairwise(bins.lags_days)
+        F.sum(F.greatest(F.lit(0), F.least(F.lit(1), (days_left - start) / width)))
+        for start, width in zip(bins.lags_days, band_days.tolist())
     )
     parents = np.zeros(bins.shape[1:])
     by_class = exposed.groupBy(bins.magnitude_class()).agg(*watched)
     for magnitude_class, *by_band in by_class.collect():
         parents[:, magnitude_class] = by_band
-    return _Observation((days or 1) * bins.cells_km[0] ** 2, parents)
-
-
-def _improved(model: TriggeringModel, exposed: DataFrame, seen: _Observation) -> TriggeringModel:
-    """One step: attribute the events under `model`, then make each rate match its share."""
-    sums = (
-        exposed.select("cell", "exposure")
-        .mapInArrow(model.attribute, _SUMS)
-        .groupBy("kind", "key")
-        .agg(F.sum("value"))
-        .toArrow()
-        .sort_by("key")
-    )
-    kinds, _, values = (column.to_numpy() for column in sums.columns)
+    return _Observation(events or 0, days * bins.cells_km[0] ** 2, band_days, parents)
+
+
+def _rates(events_by_cell: DataFrame, seen: _Observation) -> DataFrame:
+    rate = (F.col("events") / seen.cell_days).alias("background_rate")
+    return events_by_cell.toDF("cell", "events").select("cell", rate)
+
+
+def _improved(model: TriggeringModel, sums: pa.Table, seen: _Observation) -> TriggeringModel:
+    """Make each rate match the share of the events that was attributed to it under `model`."""
+    kinds, _, values = (column.to_numpy() for column in sums.sort_by("key").columns)
     triggered = values[kinds == _TRIGGERED].reshape(model.bins.shape)
 
+    # The first guess has half the events as background. Later ones expect the true number.
     offspring_by_band = seen.parents @ model.productivity
-    expected_events = model.background.sum() * seen.cell_days + model.lag_shares @ offspring_by_band
+    first_guess = seen.events / 2 + model.lag_shares @ offspring_by_band
+    expected_events = seen.events if model.log_likelihoods else first_guess
     log_likelihood = values[kinds == _LOG_RATE].sum() - expected_events
     lag_shares = _shares(_ratio(triggered.sum(axis=(0, 2)), offspring_by_band))
     return replace(
@@ -152,7 +164,6 @@ def _improved(model: TriggeringModel, exposed: DataFrame, seen: _Observation) ->
         productivity=_ratio(triggered.sum(axis=(0, 1)), lag_shares @ seen.parents),
         lag_shares=lag_shares,
         grid_shares=_shares(triggered.sum(axis=(1, 2))),
-        background=values[kinds == _BACKGROUND] / seen.cell_days,
         log_likelihoods=(*model.log_likelihoods, log_likelihood),
     )
 
