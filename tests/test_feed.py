@@ -11,6 +11,7 @@ import pytest
 from tests.builders import JULY, document, feature, response, response_frame, values
 from tests.comparison import physical_plan
 from tremorlake.plans.windows import plan_windows, schedule, window_requests
+from tremorlake.quality.documents import key_drift
 from tremorlake.reports.regions import top_regions
 from tremorlake.schemas import FLAT, POSITION, RESPONSE
 from tremorlake.sources import features, feed, fetch
@@ -124,3 +125,37 @@ def test_the_default_transport_gives_status_and_body(tmp_path, monkeypatch):
 
     monkeypatch.setattr(fetch, "urlopen", refuse)
     assert fetch.http_get("https://quakes.example/query") == (429, "Wait")
+
+
+def test_a_features_status_does_not_vouch_for_that_of_the_metadata(spark):
+    bodies = [
+        '{"metadata":{"status":true},"features":[{"properties":{"status":"true"}}]}',
+        '{"metadata":{"status":{"a":1,"a":2}},"features":[{"properties":{"status":"{"}}]}',
+        '{"metadata":{"status":"true"},"features":[{}]}',
+    ]
+    judged = feed.with_verdict(response_frame(spark, *map(response, range(3), bodies)))
+    assert values(judged, "response_id", "verdict") == [
+        (0, "malformed"),
+        (1, "malformed"),
+        (2, "ok"),
+    ]
+
+
+def test_key_drift_survives_repeated_keys_and_ignores_objects_inside_strings(spark):
+    bodies = [
+        '{"features":[{"properties":{"keep":1,"o":{"a":1,"a":2},"text":"{}"}},7,null]}',
+        r'{"features":["{\"properties\":{\"hidden\":1}}",[{"properties":{"listed":1}}]]}',
+    ]
+    drift = key_drift(response_frame(spark, *map(response, range(2), bodies)))
+    assert values(drift, "key_name", "value_kind", "features") == [
+        ("keep", "number", 1),
+        ("o", "object", 1),
+        ("text", "string", 1),
+    ]
+
+
+def test_a_body_that_is_not_utf8_is_never_taken_for_a_document(tmp_path):
+    # Damage made up for the test.
+    (tmp_path / "answer").write_bytes(b'{"features":[{"id":"\xe9"}]}')
+    _, body = fetch.http_get((tmp_path / "answer").as_uri())
+    assert body == r'Not UTF-8: {"features":[{"id":"\xe9"}]}'

@@ -21,14 +21,10 @@ BBOX_COLUMNS = (
     "max_depth",
 )
 
-# How Spark's names for JSON values begin. All other values are numbers.
-_VALUE_KINDS = {
-    "VOID": "null",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+# How the text of a JSON value begins, once every string begins with "s". All others are numbers.
+_VALUE_KINDS = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def audit_responses(responses: DataFrame, quarantine: Table) -> DataFrame:
@@ -130,19 +126,23 @@ def key_drift(responses: DataFrame) -> DataFrame:
     """Which property keys and kinds of value the feed sends, how often and in which windows.
 
     Documents are read without the feed schema, since those that break it are the ones of interest.
+    Spark can read any value as text, but then a string looks like whatever it holds. So every
+    string and key first gets an "s" in front, and a value's first character tells its kind.
     """
     answered = responses.where(F.col("http_status") == feed.HTTP_OK)
-    documents = feed.parse_bodies(answered, record(features=ArrayType(STRING)))
-    properties = F.from_json("feature", "properties map<string, variant>")["properties"]
+    marked = answered.withColumn("body", F.regexp_replace("body", _JSON_STRING, '"s$1"'))
+    documents = feed.parse_bodies(marked, record(sfeatures=ArrayType(STRING)))
+    properties = F.from_json("feature", "sproperties map<string, string>")["sproperties"]
     kinds = F.transform(
-        F.map_entries(properties),
+        F.map_entries(F.when(F.col("feature").startswith("{"), properties)),
         lambda entry: F.struct(
-            entry["key"].alias("key_name"), _value_kind(entry["value"]).alias("value_kind")
+            F.substr(entry["key"], F.lit(2)).alias("key_name"),
+            _value_kind(entry["value"]).alias("value_kind"),
         ),
     )
     # Most features have one of a few shapes, so shapes are counted before they are taken apart.
     shapes = (
-        documents.select("window_start", F.explode("document.features").alias("feature"))
+        documents.select("window_start", F.explode("document.sfeatures").alias("feature"))
         .groupBy("window_start", kinds.alias("shape"))
         .agg(F.count("*").alias("features"))
     )
@@ -168,5 +168,5 @@ def _axis(positions: str, at: int) -> Column:
 
 def _value_kind(value: Column) -> Column:
     names = F.create_map(*(F.lit(text) for pair in _VALUE_KINDS.items() for text in pair))
-    spark_name = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(names, spark_name), F.lit("number"))
+    kind = F.coalesce(F.try_element_at(names, F.left(value, F.lit(1))), F.lit("number"))
+    return F.when(value.isNull(), "null").otherwise(kind)

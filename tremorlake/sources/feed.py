@@ -114,9 +114,8 @@ def _variants_are_text(value: Column, data_type: DataType) -> Column:
 def _status_is_text_or_number(document: Column) -> Column:
     """The status is read as text, to keep a number's digits.
 
-    If it reads like a boolean, array or object, the body must have it in quotes.
+    Only if it reads like a boolean, array or object is the body parsed again, to see its true kind.
     """
-    other_value = r"(true|false|\[|\{)"
-    looks_odd = document["metadata"]["status"].rlike(f"^{other_value}")
-    quoted = F.col("body").rlike(rf'"status"\s*:\s*"{other_value}')
-    return F.when(looks_odd, quoted).otherwise(True)
+    looks_odd = document["metadata"]["status"].rlike(r"^(true|false|\[|\{)")
+    as_sent = F.try_variant_get(F.try_parse_json("body"), "$.metadata.status", "variant")
+    return F.when(looks_odd, F.schema_of_variant(as_sent).eqNullSafe("STRING")).otherwise(True)

@@ -33,11 +33,19 @@ def http_get(url: str) -> Answer:
         except HTTPError as error_page:
             reply = error_page
         with reply:
-            return reply.status or 200, reply.read().decode("utf-8", "replace")
+            return reply.status or 200, _as_text(reply.read())
     except (OSError, HTTPException):
         return None, None
 
 
+def _as_text(body: bytes) -> str:
+    """A body that is not UTF-8 could not be archived unchanged, so it is made to be quarantined."""
+    try:
+        return body.decode()
+    except UnicodeDecodeError:
+        return "Not UTF-8: " + body.decode(errors="backslashreplace")
+
+
 @dataclass(frozen=True)
 class FeedClient:
     """How to reach the feed service.
