@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType
 
 from tremorlake.functions.geo import AXES, chord, on_globe, unit_vector
 from tremorlake.functions.numbers import band_of
+from tremorlake.operators.skew import salted_join
 from tremorlake.workspace import materialize
 
 MEASURES = ("time_ms", *AXES, "grade")
@@ -119,7 +120,7 @@ def cut(members: DataFrame, cuts: DataFrame) -> DataFrame:
         .otherwise(grade_slot)
     )
     smaller = F.xxhash64("box", "side", position).alias("box")
-    to_cut = members.select(*POINT, "box").join(cuts, "box")
+    to_cut = salted_join(members.select(*POINT, "box"), cuts, ["box"])
     return to_cut.select(*POINT, F.col("box").alias("parent"), "side", smaller)
 
 

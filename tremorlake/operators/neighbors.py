@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geo import AXES, EARTH_RADIUS_KM
 from tremorlake.operators import boxes
 from tremorlake.operators.boxes import POINT, Reach, squared_length
-from tremorlake.operators.skew import estimated_sizes
+from tremorlake.operators.skew import estimated_sizes, salted_join
 from tremorlake.workspace import materialize
 
 # A box is crowded if it has more than this of both probes and partners. Counting a pair is far
@@ -145,7 +145,8 @@ def _busy_boxes(visits: DataFrame, members: DataFrame, limit: int) -> DataFrame:
 def _cuts(visits: DataFrame, members: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each crowded box with its bounds, once for every side that a probe needs it cut along."""
     sides = visits.select("box", "side").distinct().join(crowded, "box")
-    return members.join(crowded, "box").groupBy("box").agg(*boxes.bounds()).join(sides, "box")
+    in_crowded = salted_join(members, crowded, ["box"])
+    return in_crowded.groupBy("box").agg(*boxes.bounds()).join(sides, "box")
 
 
 def _shared_out(
@@ -157,7 +158,7 @@ def _shared_out(
 
     def salted(points: DataFrame, is_larger: Column) -> DataFrame:
         return (
-            points.join(busy, "box", "left")
+            salted_join(points, busy, ["box"], "left")
             .where(~F.col("crowded").eqNullSafe(True))
             .withColumn("salt", F.explode(F.when(is_larger, own_salt).otherwise(all_salts)))
             .select(*POINT, F.xxhash64("box", "salt").alias("box"))
@@ -210,8 +211,7 @@ def _compared_with_bounds(visits: DataFrame, totals: DataFrame, reach: Reach) ->
         .when(~all_grades, boxes.GRADE)
     )
     return (
-        visits.withColumnRenamed("box", "parent")
-        .join(totals, ["parent", "side"])
+        salted_join(visits.withColumnRenamed("box", "parent"), totals, ["parent", "side"])
         .where(in_time & partly_near & some_grades)
         .withColumn("side", side)
     )
