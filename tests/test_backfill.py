@@ -1,15 +1,18 @@
 """Loads from the feed. The error pages here are made up for the tests."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import JULY, data_files, document, feature, response, response_frame, values
-from tremorlake.ingest.backfill import ResumableBackfill, backfill
+from tremorlake.ingest.backfill import ResumableBackfill, backfill, rebuild
 from tremorlake.ingest.landing import (
     archive_digests,
+    archive_documents,
     archived_feed,
     land_responses,
     live_feed,
@@ -17,6 +20,7 @@ from tremorlake.ingest.landing import (
 )
 from tremorlake.ingest.normalize import explore_archive
 from tremorlake.plans.windows import plan_windows, schedule
+from tremorlake.sinks.lake import Lake
 from tremorlake.sinks.table import Table
 from tremorlake.sources.fetch import FeedClient
 
@@ -181,3 +185,46 @@ def test_exploration_keeps_any_time_and_sets_only_fractions_aside(spark, lake):
     zone = explore_archive(lake, land_responses(lake, response_frame(spark, response(1, body))))
     assert values(zone.read(), "id") == ["early", "untimed"]
     assert values(spark.read.parquet(f"{lake.root}/exploration/quarantine"), "id") == ["half"]
+
+
+def test_a_rerun_empties_the_days_that_only_its_own_schedule_had_loaded(
+    spark, lake, summer, feed_of
+):
+    finer = plan_windows(schedule(spark, "finer", [1], JULY[0], JULY[0]))
+    by_finer = response(9, document(feature("finer", time="2019-07-20")), schedule="finer")
+    backfill(lake, summer, feed_of(response(1, document(feature(time="2019-07-09T23:59")))))
+    backfill(lake, finer, feed_of(by_finer))
+
+    backfill(lake, summer, feed_of(response(2, document(feature(time="2019-07-10T00:01")))))
+    assert values(lake.warehouse.read(), "id", "event_date") == [
+        ("e1", date(2019, 7, 10)),
+        ("finer", date(2019, 7, 20)),
+    ]
+    backfill(lake, summer, feed_of(response(3, document())))
+    assert values(lake.warehouse.read(), "id") == ["finer"]
+
+
+def test_a_lake_is_rebuilt_from_its_own_files_or_not_at_all(spark, lake, summer, feed_of, tmp_path):
+    output = Lake(spark, str(tmp_path / "output"))
+    land_responses(lake, feed_of(response(1, document(feature("kept"))))(summer))
+    archived = data_files(lake.archive.path)
+    with pytest.raises(FileNotFoundError, match="raw/parquet"):
+        rebuild(lake, summer, "load", output)
+    with pytest.raises(FileNotFoundError, match="any planned window"):
+        archived_feed(lake.root, summer)
+    assert not Path(output.root).exists()
+
+    for source, stage in [(lake, "normalize"), (output, "load")]:
+        rebuild(source, summer, stage, output)
+        assert values(output.warehouse.read(), "id") == ["kept"]
+    assert data_files(lake.archive.path) == archived
+
+
+def test_the_archive_is_cut_into_files_by_bytes(spark, lake):
+    sizes = [2_000_000, *[10] * 40, *[2_000_000] * 19]
+    responses = response_frame(spark, *(response(n, "x" * size) for n, size in enumerate(sizes)))
+    measured = responses.withColumn("body_bytes", F.length("body"))
+    archive_documents(lake.archive, responses, measured, file_bytes=1_500_000)
+    files = Path(lake.archive.path).rglob("part-*.gz")
+    assert max(len(gzip.decompress(file.read_bytes())) for file in files) < 3_500_000
+    assert lake.archive.read().count() == len(sizes)

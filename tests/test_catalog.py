@@ -103,3 +103,14 @@ def test_a_refresh_stopped_between_its_two_tables_can_be_run_again(summary, revi
         summary.refresh(revisions)
     summary.refresh(revisions)
     assert values(summary.read()) == REVISED_SUMMARY
+
+
+def test_a_withdrawal_outlasts_older_messages_of_later_merges(spark, lake):
+    def merged(*messages):
+        upsert.merge_messages(message_frame(spark, *messages), warehouse, lake.bad_messages_path)
+        return values(warehouse.read(), "id")
+
+    warehouse = lake.warehouse
+    assert merged(message(2, status="deleted", updated="2019-07-12"), message(5, "e2")) == ["e2"]
+    assert merged(message(3, updated="2019-07-11")) == ["e2"]
+    assert merged(message(1, updated="2019-07-13")) == ["e1", "e2"]

@@ -32,6 +32,9 @@ DEFINITIONS = {
     ingest.backfill: ingest_sql.BACKFILL_SQL,
     ingest.split_window_backfill: ingest_sql.SPLIT_WINDOW_BACKFILL_SQL,
     ingest.backfill_resume: ingest_sql.BACKFILL_RESUME_SQL,
+    ingest.archive_rebuild: ingest_sql.ARCHIVE_REBUILD_SQL,
+    ingest.yearly_table_publish: ingest_sql.YEARLY_TABLES_SQL,
+    catalog.merged_catalog: catalog_sql.MERGED_CATALOG_SQL,
     ingest.feed_landing: ingest_sql.FEED_LANDING_SQL,
     ingest.feed_normalize: ingest_sql.FEED_NORMALIZE_SQL,
     ingest.exploration_ingest: ingest_sql.EXPLORATION_INGEST_SQL,

@@ -108,6 +108,7 @@ def test_a_rewrite_stopped_between_two_folders_is_completed_once(
         patched.setattr(Table, "_overwrite", lose_a_folder_and_stop)
         table.rewrite(stored.withColumn("version", F.lit(2)), table.partitions_of(stored))
 
+    assert values(table.read(), "id", "version") == [("a", 2), ("b", 2), ("c", 1)]
     table.append(rows(("d", 1, 1)))
     table.append(rows(("e", 1, 2)))
     assert values(table.read(), "id", "version") == [
@@ -159,3 +160,18 @@ def test_an_upsert_inserts_moves_deletes_and_ignores_older_versions(table, rows)
             ("twice", 3, 5),
         ]
     assert files_of_day(table, 3) == untouched
+
+
+@pytest.mark.parametrize("rows_per_file", [10, 1000], ids=["heavy", "light"])
+@pytest.mark.parametrize("write", [Table.append, Table.replace])
+def test_a_write_computes_its_rows_once(spark, table, write, rows_per_file):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf(INT)
+    def day_of(number):
+        calls.add(1)
+        return min(number, 3)
+
+    costly = spark.range(0, 50, 1, 1).select("id", F.lit(1), day_of("id")).toDF(*SCHEMA.names)
+    write(table.with_full_files(rows_per_file), costly)
+    assert (calls.value, table.read().count()) == (50, 50)

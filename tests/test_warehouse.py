@@ -8,8 +8,9 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import data_files, raw_frame, raw_row, values
+from tests.builders import data_files, message, message_frame, raw_frame, raw_row, values
 from tests.comparison import physical_plan
+from tremorlake.catalog.upsert import merge_messages
 from tremorlake.ingest import load
 from tremorlake.ingest.compaction import compact
 from tremorlake.operators.reshape import MissingColumnError
@@ -36,7 +37,9 @@ def test_files_are_appended_and_each_year_is_a_table(spark, lake, tmp_path):
     ).write.parquet(str(tmp_path / "flat"))
 
     for _ in range(2):
-        names = load.load_files(str(tmp_path / "flat"), lake.warehouse, lake.untimed_rows_path)
+        names = load.load_files(
+            str(tmp_path / "flat"), lake.warehouse, lake.untimed_rows_path, "earthquake"
+        )
 
     assert names == ["earthquake2022", "earthquake2023"]
     assert values(spark.table("earthquake2022"), "id", "type") == [("eve", "earthquake")] * 2
@@ -62,6 +65,48 @@ def test_a_missing_column_fails_the_load_before_anything_is_written(spark, lake,
     assert not Path(lake.root).exists()
 
 
+@pytest.mark.parametrize("bad_name", ["a.parquet", "z.parquet"])
+def test_a_column_missing_from_any_one_file_fails_the_load(spark, lake, tmp_path, bad_name):
+    (tmp_path / "flat").mkdir()
+    whole = raw_frame(spark, raw_row()).toArrow()
+    pq.write_table(whole, tmp_path / "flat/m.parquet")
+    pq.write_table(whole.drop_columns("properties_mag"), tmp_path / "flat" / bad_name)
+    with pytest.raises(MissingColumnError, match=f"{bad_name} lacks the columns properties_mag"):
+        load.load_files(str(tmp_path / "flat"), lake.warehouse, lake.untimed_rows_path)
+    assert not Path(lake.root).exists()
+
+
+def test_yearly_tables_stay_current_for_other_sessions_and_can_be_restored(spark, lake, tmp_path):
+    def ids(year):
+        return values(spark.newSession().table(f"shocks{year}"), "id")
+
+    append(lake, raw_row("first"))
+    assert lake.warehouse.publish("shocks") == ["shocks2019"]
+    append(lake, raw_row("second"), raw_row("gone", time="2019-07-01"))
+    append(lake, raw_row("next year", time="2020-01-01"))
+    assert (ids(2019), ids(2020)) == (["first", "gone", "second"], ["next year"])
+
+    withdrawal = message_frame(spark, message(1, "gone", status="deleted"))
+    merge_messages(withdrawal, lake.warehouse, lake.bad_messages_path)
+    compact(lake.warehouse)
+    assert ids(2019) == ["first", "second"]
+
+    spark.sql("DROP TABLE shocks2019")
+    assert lake.warehouse.restore_tables() == ["shocks2019", "shocks2020"]
+    assert ids(2019) == ["first", "second"]
+
+    other = Warehouse(spark, str(tmp_path / "other"))
+    other.append(lake.warehouse.read())
+    with pytest.raises(ValueError, match="shocks2019 exists already"):
+        other.publish("shocks")
+
+
+def test_a_one_day_read_lists_only_that_day(lake):
+    append(lake, *(raw_row(time=f"2019-07-0{day}") for day in (7, 8, 9)))
+    (file,) = lake.warehouse.read_range(date(2019, 7, 8), date(2019, 7, 9)).inputFiles()
+    assert "2019-07-08" in file
+
+
 def test_a_range_read_opens_only_its_days(lake):
     times = ("08T23:00", "09T11:59:59.999", "09T12:00", "10T23:59:59.999", "11T00:00")
     elsewhere = raw_row("elsewhere", place="Gamma", time="2019-07-10")

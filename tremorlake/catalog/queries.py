@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.catalog import events, revisions, upsert
+from tremorlake.catalog.merged import MergedCatalog
 from tremorlake.catalog.summary import DailySummary
 from tremorlake.functions.times import timestamp_literal
 from tremorlake.sinks.lake import scratch_lake
@@ -21,6 +22,13 @@ def latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.latest_events(read_input(spark, data_dir, "raw_quakes"))
 
 
+def merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One preferred report per physical earthquake, however many networks reported it."""
+    catalog = MergedCatalog(spark, scratch_dir(spark, "merged"))
+    catalog.publish(read_input(spark, data_dir, "raw_quakes"))
+    return catalog.shocks()
+
+
 def revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after merging all new, revised and withdrawn events into it."""
     lake = scratch_lake(spark)

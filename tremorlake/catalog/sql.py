@@ -1,5 +1,6 @@
 """What the catalog jobs return, in plain SQL."""
 
+from tremorlake.seismology.sql import IDENTITY_GROUPS_SQL
 from tremorlake.sql import (
     DAY_COLUMNS,
     EVENTS,
@@ -88,3 +89,12 @@ WITH {MESSAGES}, newest AS (
 SELECT time::DATE AS event_date, region, count(*) AS events, max(mag) AS max_mag
 FROM newest WHERE status IS DISTINCT FROM 'deleted' GROUP BY ALL
 """
+
+MERGED_CATALOG_SQL = f"""
+WITH reports AS (SELECT * FROM ({LATEST_EVENTS_SQL}) JOIN ({IDENTITY_GROUPS_SQL}) USING (id))
+SELECT {WAREHOUSE_COLUMNS}, group_size AS reports,
+       count(DISTINCT net) OVER (PARTITION BY group_id) AS networks
+FROM reports
+QUALIFY row_number() OVER (
+    PARTITION BY group_id
+    ORDER BY lower(status) IS DISTINCT FROM 'reviewed', updated DESC NULLS LAST, id) = 1"""

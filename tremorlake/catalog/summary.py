@@ -46,7 +46,7 @@ class DailySummary:
                 .agg(F.count("*").alias("events"), F.max("mag").alias("max_mag"))
             )
             # The events go last: after a stop the same messages then still count as news.
-            self.totals.replace(totals, scope=self.totals.within(change.partitions))
+            self.totals.replace(totals, scope=change.partitions)
             change.apply()
 
     def read(self) -> DataFrame:

@@ -5,10 +5,12 @@ from operator import ge
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.catalog.events import is_withdrawn
+from tremorlake.catalog.events import is_withdrawn, message_versions
 from tremorlake.operators.ranking import latest_per_key
-from tremorlake.sinks.merge import plan_upsert
+from tremorlake.schemas import BIGINT, INT, STRING, TIMESTAMP, record
+from tremorlake.sinks.merge import Change, append_missing, plan_upsert
 from tremorlake.sinks.quarantine import quarantine_messages
+from tremorlake.sinks.table import Table
 from tremorlake.sinks.warehouse import Warehouse, to_warehouse_rows
 from tremorlake.sources.features import (
     FRACTIONAL,
@@ -17,6 +19,7 @@ from tremorlake.sources.features import (
     has_fractional_count,
     with_whole_counts,
 )
+from tremorlake.workspace import staged
 
 
 def store_base(raw: DataFrame, warehouse: Warehouse) -> None:
@@ -30,19 +33,47 @@ def merge_messages(messages: DataFrame, warehouse: Warehouse, quarantine_path: s
     """Insert, replace or remove each event by its newest message, unless the stored row is newer.
 
     Only the days that lose or gain a row are rewritten; an event whose time moves leaves its old
-    day. A withdrawn event leaves no trace, so an older message in a later merge brings it back:
-    where that can happen, use the live catalog of `tremorlake.streaming`.
+    day. Withdrawals are remembered beside the warehouse, so that an older message in a later merge
+    does not bring an event back, while a newer one does.
     """
     checked = flatten_features(messages).withColumn("fault", _message_fault())
     sound = with_whole_counts(quarantine_messages(checked, quarantine_path))
     newest = latest_per_key(sound, ["id"], ["properties_updated", "update_id"])
-    candidates = to_warehouse_rows(newest).select(*warehouse.schema.names)
+    candidates = to_warehouse_rows(newest)
+
+    withdrawals = _withdrawals(warehouse)
+    if withdrawals.exists():
+        version = F.struct("updated", "update_id")
+        last = withdrawals.read().groupBy("id").agg(F.max(version).alias("withdrawn"))
+        candidates = candidates.join(last, "id", "left").where(
+            F.col("withdrawn").isNull() | (version >= F.col("withdrawn"))
+        )
+    withdrawn = to_warehouse_rows(sound).where(is_withdrawn())
+    append_missing(withdrawals, withdrawn.withColumn("year", F.year("updated")), ["update_id"])
+
+    candidates = candidates.select(*warehouse.schema.names)
     with plan_upsert(
         warehouse, candidates, ["id"], ["updated"], beats=ge, deletes=is_withdrawn()
     ) as change:
         change.apply()
 
 
+def remove_withdrawn(messages: DataFrame, warehouse: Warehouse) -> None:
+    """Remove all rows, however new, of each event whose newest message withdraws it."""
+    newest = latest_per_key(message_versions(messages), ["id"], ["updated_ms", "update_id"])
+    withdrawn = newest.where(is_withdrawn()).select("id")
+    warehouse.recover()
+    places = warehouse.read().select("id", *warehouse.partition_by).distinct()
+    with staged(places.join(withdrawn, "id", "left_semi")) as outgoing:
+        Change(warehouse, ["id"], outgoing, incoming=warehouse.read([])).apply()
+
+
+def _withdrawals(warehouse: Warehouse) -> Table:
+    schema = record(id=STRING, updated=TIMESTAMP, update_id=BIGINT, year=INT)
+    path = f"{warehouse.path.rstrip('/')}.withdrawn"
+    return Table(warehouse.spark, path, schema, ["year"], ["id"])
+
+
 def _message_fault() -> Column:
     return (
         F.when(F.col("id").isNull(), "missing_id")

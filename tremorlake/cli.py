@@ -13,7 +13,7 @@ from tremorlake import schemas
 from tremorlake.catalog.events import current_events
 from tremorlake.catalog.upsert import merge_messages
 from tremorlake.ingest import compaction, legacy, load
-from tremorlake.ingest.backfill import ResumableBackfill, backfill
+from tremorlake.ingest.backfill import RESTART_STAGES, ResumableBackfill, backfill, rebuild
 from tremorlake.ingest.landing import archived_feed, live_feed, recorded_feed
 from tremorlake.plans.windows import BASE_SCHEDULE, plan_windows, schedule
 from tremorlake.reports.dashboard import Dashboard
@@ -82,16 +82,24 @@ def run_backfill(spark: SparkSession, args: Arguments) -> None:
     lake = Lake(spark, args.lake)
     starts = (args.first_start, args.last_start)
     windows = plan_windows(schedule(spark, args.schedule, args.cut_days, *starts))
+    if args.from_stage:
+        output = Lake(spark, args.output or args.lake)
+        rebuild(lake, windows, args.from_stage, output)
+        _publish(output, args.table)
+        return
+    if args.output:
+        raise SystemExit("--output needs --from-stage")
     if args.feed_url:
         feed = live_feed(args.feed_url, FeedClient(connections=args.connections))
     elif args.archive:
-        feed = archived_feed(args.archive)
+        feed = archived_feed(args.archive, windows)
     else:
         feed = recorded_feed(read_declared(spark, args.responses, schemas.RESPONSE), windows)
     if args.resume:
         ResumableBackfill(lake, feed).run(windows, args.windows_per_step)
     else:
         backfill(lake, windows, feed)
+    _publish(lake, args.table)
     failed = lake.failed_requests.read_partitions_of(windows).count()
     if failed:
         raise SystemExit(f"{failed} requests never succeeded; see {lake.failed_requests.path}")
@@ -101,7 +109,14 @@ def run_load(spark: SparkSession, args: Arguments) -> None:
     """Append flat Parquet files to the warehouse."""
     lake = Lake(spark, args.lake)
     quirks = {"drifted": args.drifted, "swapped": args.swapped}
-    load.load_files(args.input, lake.warehouse, lake.untimed_rows_path, **quirks)
+    load.load_files(args.input, lake.warehouse, lake.untimed_rows_path, args.table, **quirks)
+
+
+def run_tables(spark: SparkSession, args: Arguments) -> None:
+    """Publish the warehouse as yearly tables, and restore all that were published before."""
+    lake = Lake(spark, args.lake)
+    _publish(lake, args.table)
+    print(*_stored_warehouse(lake).restore_tables(), sep="\n")
 
 
 def run_legacy_load(spark: SparkSession, args: Arguments) -> None:
@@ -185,6 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "required": True}
     moment = {"type": datetime.fromisoformat, "required": True}
     output = "a new folder for the result as Parquet; without it the first rows are shown"
+    table = "publish each year as a table of this name followed by the year, such as earthquake"
 
     options = command("backfill", run_backfill, lake=lake)
     options.add_argument("--first-start", help="the start of the first window", **day)
@@ -195,6 +211,9 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--feed-url", help="the query address of the feed service")
     source.add_argument("--responses", help="a Parquet table of recorded responses")
     source.add_argument("--archive", help="an old lake, with raw/json/data_<start>.json files")
+    source.add_argument("--from-stage", choices=RESTART_STAGES, help="start from the lake's files")
+    options.add_argument("--output", help="with --from-stage: another lake to write to")
+    options.add_argument("--table", help=table)
     options.add_argument("--connections", type=int, default=FeedClient.connections)
     options.add_argument("--resume", action="store_true", help="record and skip finished windows")
     options.add_argument("--windows-per-step", type=int, default=12, help="between two records")
@@ -202,7 +221,9 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("load", run_load, lake=lake, input=flat)
     options.add_argument("--drifted", action="store_true", help="the files disagree in types")
     options.add_argument("--swapped", action="store_true", help="they have longitudes as latitudes")
+    options.add_argument("--table", help=table)
 
+    command("tables", run_tables, lake=lake).add_argument("--table", help=table)
     command("legacy-load", run_legacy_load, warehouse="its folder", input=flat)
 
     options = command("reload", run_reload, lake=lake)
@@ -234,6 +255,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _publish(lake: Lake, table: str | None) -> None:
+    if table:
+        lake.warehouse.publish(table)
+
+
 def _stored_warehouse(lake: Lake) -> Warehouse:
     if not lake.warehouse.exists():
         raise SystemExit(f"There is no warehouse at {lake.warehouse.path}")

@@ -20,6 +20,10 @@ class Location:
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
+    def qualified(self) -> str:
+        """The full address, which means the same to every reader."""
+        return self._file_system().makeQualified(self._path()).toString()
+
     def exists(self) -> bool:
         return self._file_system().exists(self._path())
 

@@ -4,6 +4,8 @@ Each stage starts from what the one before has stored, and replaces its own outp
 can be run again, in full or from any stage.
 """
 
+import json
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import batched
 
@@ -16,10 +18,12 @@ from tremorlake.ingest.normalize import normalize_archive
 from tremorlake.plans.windows import BASE_SCHEDULE, window_days
 from tremorlake.schemas import INT, WINDOW, WINDOW_KEY, record
 from tremorlake.sinks.lake import Lake
-from tremorlake.sinks.table import Table
-from tremorlake.sinks.warehouse import Warehouse, to_warehouse_rows
+from tremorlake.sinks.table import Table, label_of
+from tremorlake.sinks.warehouse import Warehouse, day_labels, to_warehouse_rows
 from tremorlake.workspace import materialize
 
+RESTART_STAGES = ("normalize", "load")
+
 
 def backfill(
     lake: Lake, windows: DataFrame, feed: Feed, warehouse: Warehouse | None = None
@@ -31,16 +35,54 @@ def backfill(
     return landed
 
 
+def rebuild(source: Lake, windows: DataFrame, from_stage: str, output: Lake) -> None:
+    """Run the stages from `from_stage` on, without the feed. `output` may be `source` itself.
+
+    "normalize" starts from the archive of `source`, and "load" from its flat raw zone; neither is
+    changed. Windows without stored input are left alone. If none has any, nothing is written.
+    """
+    if from_stage not in RESTART_STAGES:
+        raise ValueError(f"A rebuild starts from one of {RESTART_STAGES}, not {from_stage!r}")
+    zone = source.archive if from_stage == "normalize" else source.flat
+    stored = zone.stored(zone.partitions_of(windows))
+    if not stored:
+        raise FileNotFoundError(f"{zone.path} holds none of the planned windows")
+    windows = windows.where(zone.within(stored))
+    if from_stage == "normalize":
+        normalize_archive(output, windows, source)
+        source = output
+    load_windows(source, windows, output.warehouse)
+
+
 def load_windows(lake: Lake, windows: DataFrame, warehouse: Warehouse) -> None:
     """Load windows from the flat raw zone: the monthly schedule first, then the others by name.
 
     A load replaces each day that it has an event for. So a finer schedule overrides the monthly
-    one where they overlap, instead of doubling it, and no day mixes schedules.
+    one where they overlap, instead of doubling it, and no day mixes schedules. A day that the same
+    schedule loaded last, and now has no event for, is emptied; other schedules' days stay.
     """
-    flat = lake.flat.read_partitions_of(windows)
-    names = [name for (name,) in windows.select("schedule_name").distinct().collect()]
-    for name in sorted(names, key=lambda name: (name != BASE_SCHEDULE, name)):
-        warehouse.replace(to_warehouse_rows(flat.where(F.col("schedule_name") == name)))
+    # A plan has at most one row per schedule and calendar day.
+    plan = defaultdict(list)
+    for name, start, end in windows.select(*WINDOW_KEY).distinct().collect():
+        plan[name].append((start, end))
+    log = Location(lake.spark, f"{warehouse.path.rstrip('/')}.loaded_by")
+    for name in sorted(plan, key=lambda name: (name != BASE_SCHEDULE, name)):
+        rows = to_warehouse_rows(lake.flat.read([label_of(name, *dates) for dates in plan[name]]))
+        sizes = warehouse.partitions_of(rows)
+        loaded_by = _recorded(log, dict.fromkeys(sizes, name))
+        days = (day for dates in plan[name] for day in day_labels(*dates))
+        vacated = [day for day in days if loaded_by.get(day) == name and day not in sizes]
+        warehouse.replace(rows, vacated, sizes=sizes)
+        _recorded(log, dict.fromkeys(vacated))
+
+
+def _recorded(log: Location, changes: dict[str, str | None]) -> dict[str, str | None]:
+    """Which schedule last loaded each day, after `changes`. The newest file of the log has all."""
+    newest = log.next_number() - 1
+    known = json.loads((log / str(newest)).read_text()) if newest else {}
+    if known | changes != known:
+        (log / str(newest + 1)).create_text(json.dumps(known | changes))
+    return known | changes
 
 
 @dataclass(frozen=True)

@@ -19,8 +19,8 @@ def compact(warehouse: Warehouse, rows_per_file: int = Warehouse.rows_per_file)
     needed = F.ceil(F.col("row_count") / rows_per_file)
     tolerated = F.when(needed == 1, 1).otherwise(2 * needed)
     fragmented = warehouse.partitions_of(before.where(F.col("files") > tolerated))
-    rows = warehouse.read().where(warehouse.within(fragmented))
-    warehouse.with_full_files(rows_per_file).rewrite(rows, fragmented)
+    warehouse.with_full_files(rows_per_file).rewrite(warehouse.read(fragmented), fragmented)
+    warehouse.restore_tables()
 
     counts = before.select(F.col("event_date").alias("day"), F.col("files").alias("files_before"))
     after = day_files(warehouse).withColumnRenamed("files", "files_after")

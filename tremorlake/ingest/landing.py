@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.files import Location
+from tremorlake.operators.ordered import ordered_scan
 from tremorlake.operators.reshape import conform
 from tremorlake.operators.skew import salted_join
 from tremorlake.plans.windows import window_requests
 from tremorlake.schemas import RESPONSE, WINDOW_KEY
 from tremorlake.sinks.lake import Lake
+from tremorlake.sinks.table import Table
 from tremorlake.sources.feed import HTTP_OK, settle_requests
 from tremorlake.sources.fetch import ATTEMPT_BITS, FeedClient
 from tremorlake.workspace import materialize
 
+ARCHIVE_FILE_BYTES = 128 << 20
+
 # Gives the responses for a table of windows.
 Feed = Callable[[DataFrame], DataFrame]
 
@@ -35,14 +39,22 @@ def live_feed(feed_url: str, client: FeedClient) -> Feed:
     return lambda windows: client.fetch(window_requests(windows, feed_url))
 
 
-def archived_feed(root: str) -> Feed:
-    """A feed that answers from an old archive, which has one file per window at its `json_path`."""
+def archived_feed(root: str, plan: DataFrame | None = None) -> Feed:
+    """A feed that answers from an old archive, which has one file per window at its `json_path`.
+
+    Give the whole `plan` to fail at once if the archive has a file for none of its windows.
+    """
+
+    def stored_files(windows: DataFrame) -> list[str]:
+        archive = Location(windows.sparkSession, root)
+        paths = {path for (path,) in window_requests(windows).select("json_path").collect()}
+        return [(archive / path).uri for path in sorted(paths) if (archive / path).exists()]
+
+    if plan is not None and not stored_files(plan):
+        raise FileNotFoundError(f"{root} has no raw/json/data_<start>.json for any planned window")
 
     def responses(windows: DataFrame) -> DataFrame:
-        spark, archive = windows.sparkSession, Location(windows.sparkSession, root)
-        requests = window_requests(windows)
-        paths = {path for (path,) in requests.select("json_path").collect()}
-        files = [(archive / path).uri for path in sorted(paths) if (archive / path).exists()]
+        spark, files = windows.sparkSession, stored_files(windows)
         if not files:
             return spark.createDataFrame([], RESPONSE)
         bodies = spark.read.text(files, wholetext=True).select(
@@ -55,7 +67,7 @@ def archived_feed(root: str) -> Feed:
             "fetched_at": F.lit(None),
         }
         # There is one request per planned window.
-        found = bodies.join(F.broadcast(requests), "json_path")
+        found = bodies.join(F.broadcast(window_requests(windows)), "json_path")
         return conform(found.withColumns(answered), RESPONSE)
 
     return responses
@@ -68,13 +80,32 @@ def land_responses(lake: Lake, responses: DataFrame) -> DataFrame:
     what it had, and its requests are reported in the quarantine.
     """
     # Requests are settled without their bodies. The chosen bodies are then read a second time.
-    requests = materialize(settle_requests(responses).drop("body", "document"))
-    lake.failed_requests.replace(requests.where(~F.col("usable")), scope=requests)
-    chosen = requests.where("usable")
-    lake.archive.replace(responses.join(chosen.select("response_id"), "response_id", "left_semi"))
+    measured = responses.withColumn("body_bytes", F.octet_length("body"))
+    requests = materialize(settle_requests(measured).drop("body", "document"))
+    chosen, failed = requests.where("usable"), requests.where(~F.col("usable"))
+    lake.failed_requests.replace(failed, requests, sizes=lake.failed_requests.partitions_of(failed))
+    archive_documents(lake.archive, responses, chosen)
     return chosen.select(*WINDOW_KEY).distinct()
 
 
+def archive_documents(
+    archive: Table, responses: DataFrame, chosen: DataFrame, file_bytes: int = ARCHIVE_FILE_BYTES
+) -> None:
+    """Replace the windows of the `chosen` responses, which have `body_bytes` and need no body.
+
+    A gzip file is read by one task, so files are cut by bytes: none holds more than `file_bytes` of
+    bodies plus one document. The cuts are planned on the sizes alone, and the bodies move once.
+    """
+    size = F.coalesce("body_bytes", F.lit(0))
+    listed = chosen.select(*WINDOW_KEY, "response_id", size.alias("size"), F.lit(0).alias("all"))
+    total = listed.agg(F.sum("size")).first()[0] or 0
+    per_task = min(file_bytes, total // archive.spark.sparkContext.defaultParallelism + 1)
+    placed = ordered_scan(listed, ["all"], [*WINDOW_KEY, "response_id"], running={"stop": "size"})
+    task = ((F.col("stop") - F.col("size")) / per_task).cast("int").alias("task")
+    documents = responses.join(placed.select("response_id", task), "response_id")
+    archive.replace(documents.repartitionById(total // per_task + 1, "task"), shuffle=False)
+
+
 def archive_digests(archived: DataFrame) -> DataFrame:
     """The size and checksum of each archived document, to verify an archive against its source."""
     return archived.select(

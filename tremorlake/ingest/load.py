@@ -29,25 +29,31 @@ def read_flat(
 
 
 def load_files(
-    input_path: str, warehouse: Warehouse, quarantine_path: str, **quirks: bool
+    input_path: str,
+    warehouse: Warehouse,
+    quarantine_path: str,
+    table: str | None = None,
+    **quirks: bool,
 ) -> list[str]:
-    """Append the flat files at `input_path`, and return the names of the yearly views.
+    """Append the flat files at `input_path`, and return the names of the yearly tables.
 
-    `quirks` are the options of `read_flat`.
+    Those are published under `table`, if it is given. `quirks` are the options of `read_flat`.
     """
     append_rows(read_flat(warehouse.spark, input_path, **quirks), warehouse, quarantine_path)
-    return warehouse.register_years()
+    return warehouse.publish(table) if table else []
 
 
 def append_rows(flat: DataFrame, warehouse: Warehouse, quarantine_path: str) -> None:
     """Append flat rows, repeats included. Those without a time go to the quarantine."""
-    warehouse.append(to_warehouse_rows(quarantine_untimed(flat, quarantine_path)))
+    rows = to_warehouse_rows(quarantine_untimed(flat, quarantine_path))
+    warehouse.append(rows, warehouse.partitions_of(rows))
 
 
 def append_monthly(flat: DataFrame, lake: Lake) -> None:
     """Append flat rows to the year and month folders, with regions as they were written."""
     rows = to_warehouse_rows(flat, trim_region=False)
-    lake.monthly.append(rows.withColumn("event_month", F.month("event_date")))
+    rows = rows.withColumn("event_month", F.month("event_date"))
+    lake.monthly.append(rows, lake.monthly.partitions_of(rows))
 
 
 def reload_range(raw: DataFrame, warehouse: Warehouse, start: date, end: date) -> None:
@@ -59,7 +65,7 @@ def reload_range(raw: DataFrame, warehouse: Warehouse, start: date, end: date) -
     if start >= end:
         raise ValueError(f"The range from {start} to {end} is empty")
     rows = to_warehouse_rows(_batches_within(raw, start, end).where(in_window("properties_time")))
-    warehouse.replace(rows, scope=days_between(start, end))
+    warehouse.replace(rows, days_between(start, end), sizes=warehouse.partitions_of(rows))
 
 
 def days_with_batches(raw: DataFrame, start: date, end: date) -> int:

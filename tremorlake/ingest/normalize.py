@@ -23,26 +23,30 @@ from tremorlake.workspace import staged
 EXPLORATION = record(FLAT, {f"{name}_datetime": TIMESTAMP for name in EPOCH_COLUMNS})
 
 
-def normalize_archive(lake: Lake, windows: DataFrame) -> None:
-    """Rebuild the flat raw zone of the given windows from their archived documents.
+def normalize_archive(lake: Lake, windows: DataFrame, source: Lake | None = None) -> None:
+    """Rebuild the flat raw zone of the given windows from the archive of `source`, or its own.
 
     A feature outside its window is dropped and not quarantined: another window's load brings it.
-    The archive is already cut into even files by window, so the events need no shuffle.
+    Each body is parsed once, into a staged table that both outputs are written from. The archive is
+    already cut into even files by window, so the events need no shuffle.
     """
-    features = _archived_features(lake, windows).withColumn("fault", load_fault())
+    checked = _archived_features(source or lake, windows).withColumn("fault", load_fault())
     fault = F.col("fault")
-    _set_aside(features.where(fault != OUTSIDE_WINDOW), lake.bad_features, windows)
-    lake.flat.replace(with_whole_counts(features.where(fault.isNull())), windows, shuffle=False)
+    with staged(checked) as features:
+        _set_aside(features.where(fault != OUTSIDE_WINDOW), lake.bad_features, windows)
+        lake.flat.replace(with_whole_counts(features.where(fault.isNull())), windows, shuffle=False)
 
 
 def explore_archive(lake: Lake, windows: DataFrame) -> Table:
     """Flatten archived documents for exploration: readable datetimes, and no filter on time."""
     zone = lake.flat_zone("exploration/events", EXPLORATION)
     rejects = lake.flat_zone("exploration/quarantine", lake.bad_features.schema)
-    features, fractional = _archived_features(lake, windows), has_fractional_count()
-    _set_aside(features.where(fractional).withColumn("fault", F.lit(FRACTIONAL)), rejects, windows)
-    events = add_datetime_columns(with_whole_counts(features.where(~fractional)), EPOCH_COLUMNS)
-    zone.replace(events, windows, shuffle=False)
+    fractional = has_fractional_count()
+    with staged(_archived_features(lake, windows)) as features:
+        faulty = features.where(fractional).withColumn("fault", F.lit(FRACTIONAL))
+        _set_aside(faulty, rejects, windows)
+        events = add_datetime_columns(with_whole_counts(features.where(~fractional)), EPOCH_COLUMNS)
+        zone.replace(events, windows, shuffle=False)
     return zone
 
 
@@ -61,6 +65,4 @@ def _archived_features(lake: Lake, windows: DataFrame) -> DataFrame:
 
 
 def _set_aside(faulty: DataFrame, quarantine: Table, windows: DataFrame) -> None:
-    """The few faulty rows are staged, so that laying them out does not parse the archive again."""
-    with staged(faulty) as rows:
-        quarantine.replace(rows, windows)
+    quarantine.replace(faulty, windows, sizes=quarantine.partitions_of(faulty))

@@ -5,11 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.catalog.upsert import remove_withdrawn
 from tremorlake.ingest import backfill as backfills
 from tremorlake.ingest import compaction, landing, legacy, load, normalize
 from tremorlake.plans.windows import BASE_SCHEDULE, plan_windows
 from tremorlake.schemas import FLAT, FLAT_MESSAGE, LEGACY_WAREHOUSE, STRING, WAREHOUSE, record
-from tremorlake.sinks.lake import Lake, scratch_lake
+from tremorlake.sinks.lake import Lake, scratch_lake, scratch_table_name
 from tremorlake.sinks.warehouse import Warehouse, with_event_day
 from tremorlake.sources.inputs import input_path, read_input
 
@@ -17,6 +18,12 @@ INTERRUPTED_WINDOW = date(2019, 7, 1)
 RELOAD_RANGE = (date(2019, 7, 1), date(2019, 7, 15))
 READ_RANGE = (datetime(2019, 7, 9, 12), datetime(2020, 2, 1))
 READ_REGION = "Rimevorra"
+SECOND_LOAD = date(2019, 7, 1)
+
+_TABLE_FIGURES = (
+    "stage string, table_name string, row_count bigint, events bigint, "
+    "min_time timestamp_ntz, max_time timestamp_ntz"
+)
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +56,19 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.report().drop("schedule_name")
 
 
+def archive_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two warehouses rebuilt without the feed: from the JSON archive, and from the flat zone."""
+    archived, flattened, loaded = (scratch_lake(spark) for _ in range(3))
+    windows = _monthly_windows(spark, data_dir)
+    landing.land_responses(archived, _feed(spark, data_dir)(windows))
+    if archived.archive.stored(archived.archive.partitions_of(windows)):
+        backfills.rebuild(archived, windows, "normalize", flattened)
+    if flattened.warehouse.exists():
+        backfills.rebuild(flattened, windows, "load", loaded)
+    first = flattened.warehouse.read().select(F.lit("normalize").alias("from_stage"), "*")
+    return first.union(loaded.warehouse.read().select(F.lit("load"), "*"))
+
+
 def feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and checksum of each document archived for a planned request, as read back."""
     lake = scratch_lake(spark)
@@ -80,10 +100,31 @@ def flatten_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new warehouse after appending the flat raw zone to it."""
     lake = scratch_lake(spark)
-    load.load_files(input_path(data_dir, "raw_quakes"), lake.warehouse, lake.untimed_rows_path)
+    files, table = input_path(data_dir, "raw_quakes"), scratch_table_name(spark)
+    load.load_files(files, lake.warehouse, lake.untimed_rows_path, table)
     return lake.warehouse.read()
 
 
+def yearly_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new session finds in the yearly tables after two loads, withdrawals and compaction."""
+    lake, table = scratch_lake(spark), scratch_table_name(spark)
+    raw, early = read_input(spark, data_dir, "raw_quakes"), F.col("window_start") < SECOND_LOAD
+    messages = read_input(spark, data_dir, "quake_updates")
+    targets = (lake.warehouse, lake.untimed_rows_path)
+    stages = {
+        "create": lambda: load.append_rows(raw.where(early), *targets),
+        "append": lambda: load.append_rows(raw.where(~early), *targets),
+        "withdraw": lambda: remove_withdrawn(messages, lake.warehouse),
+        "compact": lambda: compaction.compact(lake.warehouse),
+    }
+    lake.warehouse.publish(table)
+    for stage, run in stages.items():
+        run()
+        figures = _table_figures(spark.newSession(), table.partition(".")[0], stage)
+        figures.write.mode("append").parquet(f"{lake.root}/figures")
+    return spark.read.schema(_TABLE_FIGURES).parquet(f"{lake.root}/figures")
+
+
 def warehouse_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """One region's events in a time range, read from the days in range only."""
     warehouse = loaded_lake(spark, data_dir).warehouse
@@ -144,6 +185,16 @@ def loaded_lake(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def _table_figures(reader: SparkSession, database: str, stage: str) -> DataFrame:
+    """The rows, events and times of each table in a database that has rows, read by name alone."""
+    figures = reader.createDataFrame([], _TABLE_FIGURES).limit(0)
+    measures = (F.count("*"), F.count_distinct("id"), F.min("time"), F.max("time"))
+    for listed in reader.sql(f"SHOW TABLES IN {database}").collect():
+        rows = reader.table(f"{database}.{listed.tableName}")
+        figures = figures.union(rows.agg(F.lit(stage), F.lit(listed.tableName), *measures))
+    return figures.where(F.col("row_count") > 0)
+
+
 def _land_all_responses(lake: Lake, data_dir: str) -> DataFrame:
     return landing.land_responses(lake, read_input(lake.spark, data_dir, "feed_responses"))
 

@@ -123,3 +123,26 @@ SELECT time::DATE AS event_date, count(*) AS row_count, count(DISTINCT region) A
        min(time) AS min_time, max(time) AS max_time
 FROM legacy_warehouse GROUP BY ALL
 """
+
+ARCHIVE_REBUILD_SQL = f"""
+SELECT unnest(['normalize', 'load']) AS from_stage, * FROM ({BACKFILL_SQL})"""
+
+YEARLY_TABLES_SQL = """
+WITH newest AS (
+    SELECT id, properties.status FROM quake_updates
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY properties.updated DESC NULLS LAST, update_id DESC) = 1
+), loaded AS (
+    SELECT id, epoch_ms(properties_time) AS time, window_start
+    FROM raw_quakes WHERE properties_time IS NOT NULL
+), stages AS (
+    SELECT 'create' AS stage, * FROM loaded WHERE window_start < DATE '2019-07-01'
+    UNION ALL
+    SELECT 'append', * FROM loaded
+    UNION ALL
+    SELECT unnest(['withdraw', 'compact']), *
+    FROM loaded ANTI JOIN (SELECT id FROM newest WHERE status = 'deleted') USING (id)
+)
+SELECT stage, 'earthquake' || year(time) AS table_name, count(*) AS row_count,
+       count(DISTINCT id) AS events, min(time) AS min_time, max(time) AS max_time
+FROM stages GROUP BY ALL"""

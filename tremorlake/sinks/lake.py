@@ -1,5 +1,6 @@
 """The zones of the lake under one root, from archived documents to the warehouse."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -18,7 +19,7 @@ from tremorlake.schemas import (
     record,
 )
 from tremorlake.sinks.table import Table
-from tremorlake.sinks.warehouse import Warehouse
+from tremorlake.sinks.warehouse import YEAR_TABLE_PREFIX, Warehouse
 from tremorlake.workspace import scratch_dir
 
 
@@ -37,8 +38,7 @@ class Lake:
     def archive(self) -> Table:
         """The raw JSON zone: one line per document, holding its body character for character."""
         columns = record(request_id=BIGINT, body=STRING)
-        sizes = {"rows_per_file": 20_000, "split_above": 200}
-        return self._by_window("raw/json", columns, file_format="json", compression="gzip", **sizes)
+        return self._by_window("raw/json", columns, file_format="json", compression="gzip")
 
     @property
     def flat(self) -> Table:
@@ -98,7 +98,7 @@ class Lake:
         """A table of flattened features in gzip Parquet."""
         return self._by_window(folder, columns, compression="gzip")
 
-    def _by_window(self, folder: str, columns: StructType, **storage: str | int) -> Table:
+    def _by_window(self, folder: str, columns: StructType, **storage: str) -> Table:
         schema = record(record(response_id=BIGINT), WINDOW, columns)
         path = f"{self.root}/{folder}"
         return Table(self.spark, path, schema, WINDOW_KEY, ("response_id",), **storage)
@@ -107,3 +107,11 @@ class Lake:
 def scratch_lake(spark: SparkSession) -> Lake:
     """A new, empty lake in the shared folder."""
     return Lake(spark, scratch_dir(spark, "lake"))
+
+
+def scratch_table_name(spark: SparkSession) -> str:
+    """The usual name of the yearly tables, in a new database of the session's catalog."""
+    database = f"lake_{uuid.uuid4().hex}"
+    folder = scratch_dir(spark, "tables")
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{folder}}", folder=folder)
+    return f"{database}.{YEAR_TABLE_PREFIX}"

@@ -24,7 +24,7 @@ def append_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     table.recover()
     # Structs compare null with null as equal. One shuffle by the key serves both steps.
     packed = F.struct(*key).alias("_key")
-    known = table.read().where(table.within(sizes)).select(packed)
+    known = table.read(sizes).select(packed)
     once = first_per_key(rows.select(*table.schema.names, packed), ["_key"], order=key)
     table.append(once.join(known, "_key", "left_anti"), sizes)
 
@@ -52,7 +52,7 @@ class Change:
 
     def outcome(self) -> DataFrame:
         """What those partitions hold once the change is applied."""
-        stored = self.table.read().where(self.table.within(self.partitions))
+        stored = self.table.read(self.partitions)
         kept = stored.join(self.outgoing.select(*self.key), list(self.key), "left_anti")
         return kept.unionByName(self.incoming.select(*self.table.schema.names))
 
@@ -60,7 +60,7 @@ class Change:
         if self.table.exists():
             self.table.rewrite(self.outcome(), self.partitions)
         else:
-            self.table.append(self.incoming)
+            self.table.append(self.incoming, self.table.partitions_of(self.incoming))
 
 
 @contextmanager

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.ingest import load
-from tremorlake.ingest.landing import archive_digests
+from tremorlake.ingest.landing import archive_digests, archive_documents
 from tremorlake.ingest.queries import loaded_lake
 from tremorlake.schemas import RAW_BATCH
-from tremorlake.sinks.lake import scratch_lake
+from tremorlake.sinks.lake import scratch_lake, scratch_table_name
 from tremorlake.sinks.table import Table
 from tremorlake.sources.inputs import read_input
 from tremorlake.workspace import scratch_dir
@@ -18,7 +18,9 @@ from tremorlake.workspace import scratch_dir
 def raw_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and checksum of every body, well formed or not, after archiving it."""
     archive = scratch_lake(spark).archive
-    archive.replace(read_input(spark, data_dir, "feed_responses"))
+    responses = read_input(spark, data_dir, "feed_responses")
+    measured = responses.withColumn("body_bytes", F.octet_length("body"))
+    archive_documents(archive, responses, measured)
     return archive_digests(archive.read())
 
 
@@ -67,8 +69,8 @@ def region_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and times of each yearly table, read by its name."""
-    names = loaded_lake(spark, data_dir).warehouse.register_years()
-    years = (spark.table(name).agg(F.lit(name), *_contents()) for name in names)
+    names = loaded_lake(spark, data_dir).warehouse.publish(scratch_table_name(spark))
+    years = (spark.table(name).agg(F.lit(name.partition(".")[2]), *_contents()) for name in names)
     no_years = spark.createDataFrame(
         [], "table_name string, row_count bigint, min_time timestamp_ntz, max_time timestamp_ntz"
     )

@@ -7,12 +7,13 @@ import json
 import math
 import secrets
 import threading
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from tremorlake.files import Location, OwnFolder
 from tremorlake.operators.reshape import conform
 from tremorlake.schemas import STRING, record
+from tremorlake.workspace import staged
 
 # Writes that share this number share a working folder, and would commit each other's leftovers.
 _WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
@@ -27,6 +29,14 @@ _WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
 # By default a damaged line, or one with over 20 million characters of text, is read as nulls.
 _WHOLE_JSON = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+# The values that name a partition, as texts. None stands for null and for empty text.
+Values = tuple[str | None, ...]
+
+# Some partitions: a condition on the partition columns, a table of their values, or their labels.
+Scope = Column | DataFrame | Collection[str]
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_LOCK = threading.RLock()
 
@@ -66,25 +76,48 @@ class Table:
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
-    def read(self) -> DataFrame:
-        """All rows; none if nothing was ever written."""
-        return self._scan().select(*self.schema.names) if self.exists() else self._no_rows()
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the labelled `partitions`, whose files alone are then listed.
+
+        The partitions of a rewrite that was left unfinished are read from its saved copy.
+        """
+        if partitions is None:
+            paths = [self.path] if self.exists() else []
+        else:
+            paths = [folder.uri for folder in self._folders(partitions).values()]
+        rows = self._scan(paths).select(*self.schema.names) if paths else self._no_rows()
+        for pending in self._unfinished():
+            saved, rewritten = self._saved_in(pending)
+            saved = saved if partitions is None else saved.where(self.within(partitions))
+            rows = rows.where(~self.within(rewritten)).union(saved)
+        return rows
 
     def read_with_files(self) -> DataFrame:
         """All rows of a Parquet table, each with its `file_path` and its `row_index` there."""
         if not self.exists():
             return self._no_rows().withColumns({"file_path": F.lit(""), "row_index": F.lit(0)})
-        return self._scan().select(*self.schema.names, "_metadata.file_path", "_metadata.row_index")
+        places = ("_metadata.file_path", "_metadata.row_index")
+        return self._scan([self.path]).select(*self.schema.names, *places)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall in."""
-        return self.read().where(self.within(self.partitions_of(rows)))
+        return self.read(self.partitions_of(rows))
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """How many of the rows fall in each partition, by label. One line per folder is fetched."""
         counts = rows.groupBy(*self.partition_by).count()
         return dict(counts.select(self._label(), "count").collect())
 
+    def stored(self, partitions: Collection[str]) -> list[str]:
+        """Those of the labelled partitions that have a folder."""
+        folders = self._folders(partitions)
+        return [label for label in partitions if _values(label) in folders]
+
+    def file_counts(self) -> dict[str, int]:
+        """The number of data files of each partition without a null value, by label."""
+        named = (item for item in self._folders().items() if None not in item[0])
+        return {label_of(*values): len(_data_files(folder)) for values, folder in named}
+
     def within(self, partitions: Collection[str]) -> Column:
         """A filter that makes a scan skip all but the labelled partitions."""
         return self._label().isin(list(partitions))
@@ -92,23 +125,32 @@ class Table:
     def append(self, rows: DataFrame, sizes: Mapping[str, int] | None = None) -> None:
         """Add rows, creating the table if it is missing.
 
-        `sizes`, an upper bound on the rows for each partition, saves the pass that counts them.
+        The rows are computed once, into a staged table that is then counted and laid out. For rows
+        that are cheap to read again, give `sizes`, an upper bound on the rows for each partition.
         """
         self.recover()
-        self._write(rows, "append", self.partitions_of(rows) if sizes is None else sizes)
+        self._counted(rows, sizes, lambda rows, sizes: self._write(rows, "append", sizes))
+        self._changed()
 
     def replace(
-        self, rows: DataFrame, scope: Column | DataFrame | None = None, shuffle: bool = True
+        self,
+        rows: DataFrame,
+        scope: Scope = (),
+        shuffle: bool = True,
+        sizes: Mapping[str, int] | None = None,
     ) -> None:
         """Replace the partitions that `rows` fall in, and leave the files of all others alone.
 
-        The partitions in `scope`, a condition on the partition columns or a table of their values,
-        end up empty if they get no rows. To recover from a stop, run the job again. That needs
-        rows which come from elsewhere: use `rewrite` for rows that were read from this table.
-        Turn `shuffle` off if each task already holds rows of only a few partitions.
+        The partitions in `scope` end up empty if they get no rows. To recover from a stop, run the
+        job again. That needs rows which come from elsewhere: use `rewrite` for rows that were read
+        from this table. Turn `shuffle` off if each task already holds rows of only a few
+        partitions. `sizes` works as in `append`.
         """
         self.recover()
-        self._overwrite(rows, scope, shuffle)
+        if shuffle:
+            self._counted(rows, sizes, lambda rows, sizes: self._overwrite(rows, scope, sizes))
+        else:
+            self._overwrite(rows, scope, None)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make `rows`, which may come from this table, the content of the labelled partitions.
@@ -126,47 +168,93 @@ class Table:
 
     def recover(self) -> None:
         """Complete a rewrite that an earlier run left unfinished. Every change begins with this."""
-        for pending in self._pending().children():
-            if (pending / "partitions.json").exists() and not (pending / "published").exists():
-                self._publish(pending)
+        for pending in self._unfinished():
+            self._publish(pending)
+
+    def _changed(self) -> None:
+        """Called after each change of the stored files."""
+
+    def _counted(
+        self,
+        rows: DataFrame,
+        sizes: Mapping[str, int] | None,
+        write: Callable[[DataFrame, Mapping[str, int]], None],
+    ) -> None:
+        if sizes is not None:
+            write(rows, sizes)
+            return
+        with staged(conform(rows, self.schema)) as once:
+            write(once, self.partitions_of(once))
 
     def _pending(self) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}.pending")
 
-    def _publish(self, pending: Location) -> None:
-        partitions = json.loads((pending / "partitions.json").read_text())
+    def _unfinished(self) -> list[Location]:
+        return [
+            pending
+            for pending in self._pending().children()
+            if (pending / "partitions.json").exists() and not (pending / "published").exists()
+        ]
+
+    def _saved_in(self, pending: Location) -> tuple[DataFrame, list[str]]:
         rows = self.spark.read.schema(self.schema).parquet((pending / "rows").uri)
-        self._overwrite(rows, self.within(partitions), shuffle=True)
+        return rows, json.loads((pending / "partitions.json").read_text())
+
+    def _publish(self, pending: Location) -> None:
+        rows, partitions = self._saved_in(pending)
+        self._overwrite(rows, partitions, self.partitions_of(rows))
         (pending / "published").create_text("")
 
-    def _overwrite(self, rows: DataFrame, scope: Column | DataFrame | None, shuffle: bool) -> None:
-        old_files = self._a_file_of_each(scope) if scope is not None and self.exists() else {}
-        sizes = self.partitions_of(rows) if shuffle else None
+    def _overwrite(self, rows: DataFrame, scope: Scope, sizes: Mapping[str, int] | None) -> None:
+        filled = set(map(_values, sizes or ()))
+        old_files = {
+            values: _data_files(folder)
+            for values, folder in self._folders_in(scope).items()
+            if values not in filled
+        }
         self._write(rows, "overwrite", sizes)
         # A partition that still has an old file got no rows.
-        uncounted = old_files.keys() - (sizes or {}).keys()
-        if vacated := [label for label in uncounted if old_files[label].exists()]:
+        vacated = [values for values, files in old_files.items() if files and files[0].exists()]
+        if vacated:
             self._overwrite_with_nothing(vacated)
-
-    def _a_file_of_each(self, scope: Column | DataFrame) -> dict[str, Location]:
-        """One data file of each stored partition in `scope`, by label."""
-        if isinstance(scope, DataFrame):
-            scope = self.within(self.partitions_of(scope))
-        files = self._scan().where(scope).select(*self.partition_by, "_metadata.file_path")
-        firsts = files.distinct().groupBy(self._label()).agg(F.min("file_path")).collect()
-        return {label: Location(self.spark, unquote(uri)) for label, uri in firsts}
-
-    def _overwrite_with_nothing(self, partitions: Collection[str]) -> None:
+        self._changed()
+
+    def _folders(self, partitions: Collection[str] | None = None) -> dict[Values, Location]:
+        """The folders of all partitions or of the labelled ones, found without listing any file."""
+        found = {(): Location(self.spark, self.path)}
+        for depth, column in enumerate(self.partition_by, 1):
+            found = {
+                (*values, _folder_value(child.name)): child
+                for values, folder in found.items()
+                for child in folder.children()
+                if child.name.startswith(f"{column}=")
+            }
+            if partitions is not None:
+                wanted = {_values(label)[:depth] for label in partitions}
+                found = {values: found[values] for values in found if values in wanted}
+        return found
+
+    def _folders_in(self, scope: Scope) -> dict[Values, Location]:
+        if not self.exists():
+            return {}
+        if isinstance(scope, Column):
+            texts = pa.schema(dict.fromkeys(self.partition_by, pa.string()))
+            listed = [dict(zip(self.partition_by, values)) for values in self._folders()]
+            stored = self.spark.createDataFrame(pa.Table.from_pylist(listed, texts))
+            types = StructType([self.schema[name] for name in self.partition_by])
+            scope = conform(stored, types).fillna("").where(scope)
+        return self._folders(self.partitions_of(scope) if isinstance(scope, DataFrame) else scope)
+
+    def _overwrite_with_nothing(self, partitions: Collection[Values]) -> None:
         """Dynamic overwrite only sees partitions that get rows, so these are named one by one."""
         slots = ", ".join(f"`{name}` = ?" for name in self.partition_by)
         statement = f"INSERT OVERWRITE {{table}} PARTITION ({slots}) SELECT * FROM {{nothing}}"
         # The statement accepts a null partition value only for a text column.
-        table = self._files(record(self.schema, dict.fromkeys(self.partition_by, STRING)))
-        nothing = self._no_rows().drop(*self.partition_by)
+        as_text = record(self.schema, dict.fromkeys(self.partition_by, STRING))
+        table, nothing = self._files([self.path], as_text), self._no_rows().drop(*self.partition_by)
         with _one_listing_task_per_core(self.spark):
-            for label in partitions:
-                values = [text or None for text in json.loads(label)]
-                self.spark.sql(statement, values, table=table, nothing=nothing)
+            for values in partitions:
+                self.spark.sql(statement, list(values), table=table, nothing=nothing)
 
     def _write(self, rows: DataFrame, mode: str, sizes: Mapping[str, int] | None) -> None:
         """Shuffle the rows by the `sizes` of their partitions, if given, and write them."""
@@ -202,14 +290,15 @@ class Table:
             shares.append(sourced.repartitionByRange(tasks, *ranges).drop("_source"))
         return reduce(DataFrame.union, shares)
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, paths: list[str]) -> DataFrame:
         # Empty text shares a folder with null. In a partition column both are read as empty text.
-        return self._files(self.schema).fillna("", list(self.partition_by))
+        return self._files(paths, self.schema).fillna("", list(self.partition_by))
 
-    def _files(self, schema: StructType) -> DataFrame:
+    def _files(self, paths: list[str], schema: StructType) -> DataFrame:
         options = _WHOLE_JSON if self.file_format == "json" else {}
         with _one_listing_task_per_core(self.spark):
-            return self.spark.read.load(self.path, self.file_format, schema, **options)
+            reader = self.spark.read.option("basePath", self.path)
+            return reader.load(paths, self.file_format, schema, **options)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
@@ -219,6 +308,24 @@ class Table:
         return F.to_json(F.array(*texts))
 
 
+def label_of(*values: object) -> str:
+    """The label of the partition with these values, none of which is null."""
+    return json.dumps(list(map(str, values)), separators=(",", ":"), ensure_ascii=False)
+
+
+def _values(label: str) -> Values:
+    return tuple(text or None for text in json.loads(label))
+
+
+def _data_files(folder: Location) -> list[Location]:
+    return [file for file in folder.children() if not file.name.startswith((".", "_"))]
+
+
+def _folder_value(name: str) -> str | None:
+    text = unquote(name.partition("=")[2])
+    return None if text == _NULL_FOLDER else text
+
+
 @contextmanager
 def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
     """By default Spark lists each folder in a task of its own, which takes many times as long."""

@@ -1,5 +1,6 @@
 """The event warehouse: one wide table, partitioned by year and day and clustered by region."""
 
+import re
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +12,14 @@ from tremorlake.functions.text import region_of
 from tremorlake.functions.times import from_epoch_ms, timestamp_literal, wall_clock
 from tremorlake.operators.reshape import strip_prefix
 from tremorlake.schemas import DATE, INT, PROPERTY_PREFIX, WAREHOUSE, record
-from tremorlake.sinks.table import Table
+from tremorlake.sinks.table import Table, label_of
 
 YEAR_TABLE_PREFIX = "earthquake"
 DAY_PARTITIONS = record(event_year=INT, event_date=DATE)
 
+_TABLE_NAME = re.compile(r"(\w+\.)?[A-Za-z]\w*", re.ASCII)
+_FOLDER_PROPERTY = "tremorlake.folder"
+
 
 def to_warehouse_rows(flat: DataFrame, trim_region: bool = True) -> DataFrame:
     """Give flat rows bare property names, timestamps, a region and their partition columns.
@@ -42,6 +46,13 @@ def days_between(start: date, end: date) -> Column:
     return F.col("event_date").between(wall_clock(start).date(), last.date())
 
 
+def day_labels(start: date, end: date) -> list[str]:
+    """The labels of the partitions that `days_between` describes."""
+    first, last = wall_clock(start).date(), (wall_clock(end) - timedelta(microseconds=1)).date()
+    days = (first + timedelta(number) for number in range((last - first).days + 1))
+    return [label_of(day.year, day) for day in days]
+
+
 class Warehouse(Table):
     """The warehouse at `path`. Each year's folder is also a day-partitioned table by itself."""
 
@@ -56,20 +67,54 @@ class Warehouse(Table):
         return cls(spark, path, stored.drop(*DAY_PARTITIONS.names).schema)
 
     def read_range(self, start: date, end: date, region: str | None = None) -> DataFrame:
-        """The events from `start` to before `end`, UTC. Only the days in range are opened."""
+        """The events from `start` to before `end`, UTC. Only the days in range are listed."""
         time = F.col("time")
         in_range = (time >= timestamp_literal(start)) & (time < timestamp_literal(end))
-        events = self.read().where(days_between(start, end) & in_range)
+        events = self.read(day_labels(start, end)).where(days_between(start, end) & in_range)
         return events if region is None else events.where(F.col("region") == region)
 
     def years(self) -> list[int]:
         """The years that have a folder."""
         return Location(self.spark, self.path).numbers("event_year=")
 
-    def register_years(self, prefix: str = YEAR_TABLE_PREFIX) -> list[str]:
-        """Make each year a view of the session, such as `earthquake2019`, and return the names."""
-        events = self.read()
-        names = {year: f"{prefix}{year}" for year in self.years()}
-        for year, name in names.items():
-            events.where(F.col("event_year") == year).createOrReplaceTempView(name)
-        return list(names.values())
+    def publish(self, table: str = YEAR_TABLE_PREFIX) -> list[str]:
+        """Make each year a table of the catalog, such as `earthquake2019`, and return the names.
+
+        `table` may begin with a database. The name is stored with the warehouse, so that every
+        later change, by any job, keeps the tables current and adds those of new years.
+        """
+        if not _TABLE_NAME.fullmatch(table):
+            raise ValueError(f"{table!r} is not a table name of letters, digits and underscores")
+        names = self._register(table)
+        if not (self._published() / table).exists():
+            (self._published() / table).create_text("")
+        return names
+
+    def restore_tables(self) -> list[str]:
+        """Create or refresh all tables that were ever published, from the stored files alone."""
+        stored = (entry.name for entry in self._published().children())
+        tables = filter(_TABLE_NAME.fullmatch, stored)
+        return [name for table in tables for name in self._register(table)]
+
+    def _changed(self) -> None:
+        self.restore_tables()
+
+    def _published(self) -> Location:
+        return Location(self.spark, self.path) / "_tables"
+
+    def _register(self, table: str) -> list[str]:
+        names = {f"{table}{year}": year for year in self.years()}
+        columns = StructType([field for field in self.schema if field.name != "event_year"])
+        for name, year in names.items():
+            folder = (Location(self.spark, self.path) / f"event_year={year}").qualified()
+            quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) USING parquet "
+                f"PARTITIONED BY (event_date) LOCATION '{quoted}' "
+                f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = '{quoted}')"
+            )
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+            if properties.get(_FOLDER_PROPERTY) != folder:
+                raise ValueError(f"The table {name} exists already, and not over {folder}")
+            self.spark.catalog.recoverPartitions(name)
+        return list(names)

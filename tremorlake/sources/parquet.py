@@ -1,10 +1,12 @@
 """Parquet files read against a declared schema."""
 
+import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,19 @@ from tremorlake.schemas import STRING
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files that share one schema. Spark fills a missing column with nulls; this fails."""
-    require_columns(spark.read.parquet(path).columns, schema.names, path)
+    """Read files that share one schema. Spark fills a missing column with nulls; this fails.
+
+    The executors check the footer of every file, and only one that lacks a column comes back.
+    """
+    sampled = spark.read.parquet(path)
+    files = sampled.inputFiles()
+    if len(files) > 1:
+        listed = spark.createDataFrame(pd.DataFrame({"file": files}))
+        check = partial(_files_lacking, required=schema.names)
+        lacking = listed.mapInPandas(check, "file string, columns array<string>")
+        for file, columns in lacking.orderBy("file").take(1):
+            require_columns(columns, schema.names, file)
+    require_columns(sampled.columns, schema.names, files[0] if files else path)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -42,11 +55,23 @@ def read_drifted(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return reduce(DataFrame.union, scans)
 
 
+def _footer(file: str) -> pa.Schema:
+    return pq.read_schema(re.sub(r"^s3[an]:", "s3:", file))
+
+
+def _files_lacking(batches: Iterator[pd.DataFrame], required: list[str]) -> Iterator[pd.DataFrame]:
+    """The files without some required column. A `column=value` folder supplies its column."""
+    for batch in batches:
+        for file in batch["file"]:
+            columns = _footer(file).names + re.findall(r"/(\w+)=", file)
+            if not set(columns).issuperset(required):
+                yield pd.DataFrame({"file": [file], "columns": [columns]})
+
+
 def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Give each file a number that stands for its column names and types."""
     for batch in batches:
-        uris = batch["file"].str.replace(r"^s3[an]:", "s3:", regex=True)
-        columns = uris.map(lambda uri: str([(f.name, f.type) for f in pq.read_schema(uri)]))
+        columns = batch["file"].map(lambda file: str([(f.name, f.type) for f in _footer(file)]))
         yield batch.assign(layout=pd.util.hash_array(columns.to_numpy()).view("int64"))
 
 
