@@ -7,7 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, document, feature, message, raw_row, response, values
+from tests.builders import (
+    arrow_table,
+    data_files,
+    document,
+    feature,
+    message,
+    raw_row,
+    response,
+    values,
+)
 from tests.comparison import assert_matches_sql
 from tremorlake.catalog.events import read_events
 from tremorlake.sources.inputs import TABLES, input_path
@@ -85,6 +94,24 @@ def test_a_withdrawal_outlasts_older_messages_but_not_newer_ones(spark, inbox, r
     assert values(job.events.read(), "update_id", "withdrawn") == [(1, False)]
 
 
+def test_a_batch_only_adds_files_until_its_bucket_is_due_for_compaction(spark, inbox, root):
+    job, files = LiveCatalog(spark, root), []
+    job.events.spare_files = 2
+    for day in (12, 13, 11):
+        deliver(job, inbox, message(day, updated=f"2019-07-{day}"))
+        files.append(data_files(job.events.table.path))
+    assert files[0] < files[1] and len(files[2]) == 1
+    assert values(job.events.table.read(), "update_id") == [13]
+
+
+def test_a_message_leaves_the_figures_of_other_days_alone(spark, inbox, root):
+    job = RegionActivity(spark, root)
+    deliver(job, inbox, message(1, time="2019-07-05"))
+    before = data_files(job.figures.path)
+    deliver(job, inbox, message(2, time="2019-07-20"))
+    assert before < data_files(job.figures.path)
+
+
 def test_a_late_row_joins_two_runs_across_the_turn_of_a_month(spark, inbox, root):
     job = Swarms(spark, root)
     deliver(

@@ -37,23 +37,24 @@ class RegionActivity(StreamJob):
         super().__init__(spark, root)
         self.period, self.step = f"{period_hours} hours", f"{step_hours} hours"
         message = record(update_id=BIGINT, time=TIMESTAMP, region=STRING, mag=DOUBLE)
-        self.counted = self.monthly_table("counted", message, ["update_id"])
-        self.figures = self.monthly_table("figures", self.columns, ["region", "period_start"])
+        self.counted = self.daily_table("counted", message, ["update_id"])
+        self.figures = self.daily_table("figures", self.columns, ["region", "period_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             message_versions(stream)
             .where(F.col("time_ms").isNotNull() & ~is_withdrawn())
-            .withColumns({"time": from_epoch_ms("time_ms"), "month": month_of("event_date")})
+            .withColumns({"time": from_epoch_ms("time_ms"), "day": F.col("event_date")})
             .select(*self.counted.schema.names)
         )
 
     def absorb(self, batch: DataFrame) -> None:
         append_missing(self.counted, batch, ["update_id"])
-        months = self._in_periods(batch).select("month").distinct()
-        touched = self.figures.within(self.figures.partitions_of(months))
-        # The last periods of a month run into the next one.
-        needed = months.select(F.explode(F.array("month", F.add_months("month", 1))).alias("month"))
+        periods = self._in_periods(batch).select("day", "period_end").distinct()
+        touched = self.figures.within(self.figures.partitions_of(periods))
+        # All periods of a touched day are counted again, and its last ones run into later days.
+        last_day = F.date_add(F.col("period_end").cast("date"), 1)
+        needed = periods.select(F.explode(F.sequence("day", last_day)).alias("day"))
         steps = (
             self.counted.read_partitions_of(needed)
             .groupBy(F.window("time", self.step)["start"].alias("time"), "region")
@@ -62,7 +63,7 @@ class RegionActivity(StreamJob):
         self.figures.replace(
             self._in_periods(steps)
             .where(touched)
-            .groupBy("month", "period_start", "period_end", "region")
+            .groupBy("day", "period_start", "period_end", "region")
             .agg(F.sum("messages").alias("messages"), F.max("max_mag").alias("max_mag"))
         )
 
@@ -70,11 +71,11 @@ class RegionActivity(StreamJob):
         return self.figures.read().select(*self.columns.names)
 
     def _in_periods(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every period that holds its time, with that period's month."""
+        """Each row once for every period that holds its time, with that period's first day."""
         start, end = F.col("period.start"), F.col("period.end")
         periods = rows.withColumn("period", F.window("time", self.period, self.step))
         return periods.withColumns(
-            {"period_start": start, "period_end": end, "month": month_of(start)}
+            {"period_start": start, "period_end": end, "day": start.cast("date")}
         )
 
 

@@ -73,6 +73,11 @@ class StreamJob(ABC):
         schema = record(columns, month=DATE)
         return Table(self.spark, f"{self.root}/{name}", schema, ["month"], cluster_by)
 
+    def daily_table(self, name: str, columns: StructType, cluster_by: Sequence[str]) -> Table:
+        """A table of this job, with a folder for each value of a further column, `day`."""
+        schema = record(columns, day=DATE)
+        return Table(self.spark, f"{self.root}/{name}", schema, ["day"], cluster_by)
+
     def _on_batch(self, batch: DataFrame, _batch_no: int) -> None:
         with cached(batch):
             self.absorb(batch)

@@ -1,10 +1,9 @@
 """Live tables that follow the messages about each event.
 
-They have a folder per month. Messages mostly concern recent events, so a micro-batch rewrites few.
+A micro-batch appends its rows, and which row of an event counts is settled on reading.
 """
 
 from datetime import timedelta
-from operator import lt, ne
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from tremorlake.operators.skew import salted_join
 from tremorlake.schemas import (
     BIGINT,
     BOOLEAN,
-    DATE,
     DELIVERY,
     DOUBLE,
     MESSAGE,
@@ -24,9 +22,9 @@ from tremorlake.schemas import (
     TIMESTAMP,
     record,
 )
-from tremorlake.sinks.merge import append_missing, plan_upsert
-from tremorlake.sinks.table import Table
+from tremorlake.sinks.merge import append_missing
 from tremorlake.streaming.job import StreamJob
+from tremorlake.streaming.state import IdLog
 from tremorlake.workspace import materialize, staged
 
 _ARRIVAL = ("received_at", "update_id")
@@ -35,7 +33,7 @@ _ARRIVAL = ("received_at", "update_id")
 class LiveCatalog(StreamJob):
     """Keeps the newest version of each event.
 
-    A withdrawn event moves to the `withdrawn=true` folders. There it keeps an older message from
+    A withdrawn event stays stored, marked as `withdrawn`. That way it keeps an older message from
     reviving it, while a newer one brings it back.
     """
 
@@ -52,25 +50,20 @@ class LiveCatalog(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        folders = record(withdrawn=BOOLEAN, month=DATE)
-        schema = record(self.columns, folders)
-        self.events = Table(spark, f"{root}/events", schema, folders.names, ["id"])
+        stored = record(self.columns, withdrawn=BOOLEAN)
+        self.events = IdLog(spark, f"{root}/events", stored, _newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         derived = {
             "time": from_epoch_ms("time_ms"),
             "updated": from_epoch_ms("updated_ms"),
             "withdrawn": is_withdrawn(),
-            "month": month_of("event_date"),
         }
         versions = message_versions(stream).dropna(subset=["id", "updated_ms"])
-        return versions.withColumns(derived).select(*self.events.schema.names)
+        return versions.withColumns(derived).select(*self.columns.names, "withdrawn")
 
     def absorb(self, batch: DataFrame) -> None:
-        version = ["updated", "update_id"]
-        newest = latest_per_key(batch, ["id"], version)
-        with plan_upsert(self.events, newest, ["id"], version) as change:
-            change.apply()
+        self.events.append(_newest(batch))
 
     def read(self) -> DataFrame:
         return self.events.read().where(~F.col("withdrawn")).select(*self.columns.names)
@@ -92,26 +85,20 @@ class FirstAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, min_mag: float = 5) -> None:
         super().__init__(spark, root)
         self.min_mag = min_mag
-        self.alerts = self.monthly_table("alerts", self.columns, ["id"])
+        self.alerts = IdLog(spark, f"{root}/alerts", self.columns, _earliest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         warned = (F.col("tsunami") == 1) | F.col("alert").isin("orange", "red")
-        derived = {
-            "delay_ms": to_epoch_ms("received_at") - F.col("time_ms"),
-            "month": month_of("received_at"),
-        }
         return (
             message_versions(stream)
             .where(F.col("id").isNotNull() & ~is_withdrawn())
             .where((F.col("mag") >= self.min_mag) | warned)
-            .withColumns(derived)
-            .select(*self.alerts.schema.names)
+            .withColumn("delay_ms", to_epoch_ms("received_at") - F.col("time_ms"))
+            .select(*self.columns.names)
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        earliest = first_per_key(batch, ["id"], _ARRIVAL)
-        with plan_upsert(self.alerts, earliest, ["id"], _ARRIVAL, beats=lt) as change:
-            change.apply()
+        self.alerts.append(_earliest(batch))
 
     def read(self) -> DataFrame:
         return self.alerts.read().select(*self.columns.names)
@@ -177,24 +164,23 @@ class ReviewDelays(StreamJob):
         super().__init__(spark, root)
         self.patience = patience
         solution = record(DELIVERY, id=STRING, status=STRING, mag=DOUBLE)
-        self.solutions = self.monthly_table("solutions", solution, ["id", "update_id"])
-        self.pairs = self.monthly_table("pairs", self.columns, ["id"])
+        self.solutions = IdLog(spark, f"{root}/solutions", solution, DataFrame.distinct)
+        pair = record(self.columns, solutions=BIGINT)
+        self.pairs = IdLog(spark, f"{root}/pairs", pair, _best_informed)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             message_versions(stream)
-            .withColumns({"status": F.lower("status"), "month": month_of("received_at")})
+            .withColumn("status", F.lower("status"))
             .where(F.col("id").isNotNull() & F.col("status").isin("automatic", "reviewed"))
-            .select(*self.solutions.schema.names)
+            .select(*DELIVERY.names, "id", "status", "mag")
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        append_missing(self.solutions, batch, ["update_id"])
-        ids = batch.select("id").distinct()
-        with staged(salted_join(self.solutions.read(), ids, ["id"], "left_semi")) as solutions:
-            pairs = self._paired(solutions)
-            with plan_upsert(self.pairs, pairs, ["id"], self.columns.names, beats=ne) as change:
-                change.apply()
+        self.solutions.append(batch)
+        with staged(self.solutions.read(batch.select("id").distinct())) as solutions:
+            known = solutions.groupBy("id").agg(F.count("*").alias("solutions"))
+            self.pairs.append(self._paired(solutions).join(known, "id"))
 
     def read(self) -> DataFrame:
         return self.pairs.read().select(*self.columns.names)
@@ -202,7 +188,7 @@ class ReviewDelays(StreamJob):
     def _paired(self, solutions: DataFrame) -> DataFrame:
         status, automatic_at = F.col("status"), F.col("automatic_at")
         first = first_per_key(solutions.where(status == "automatic"), ["id"], _ARRIVAL)
-        automatic = first.select("id", "month", *_solution("automatic"))
+        automatic = first.select("id", *_solution("automatic"))
         in_time = salted_join(solutions.where(status == "reviewed"), automatic, ["id"]).where(
             F.col("received_at").between(automatic_at, automatic_at + self.patience)
         )
@@ -211,5 +197,18 @@ class ReviewDelays(StreamJob):
         return pairs.withColumn("delay_ms", ms_between(automatic_at, "reviewed_at"))
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, ["id"], ["updated", "update_id"])
+
+
+def _earliest(messages: DataFrame) -> DataFrame:
+    return first_per_key(messages, ["id"], _ARRIVAL)
+
+
+def _best_informed(pairs: DataFrame) -> DataFrame:
+    """An event's solutions only grow, so the pair that was made from the most is current."""
+    return latest_per_key(pairs, ["id"], ["solutions"])
+
+
 def _solution(kind: str) -> tuple[Column, Column]:
     return F.col("received_at").alias(f"{kind}_at"), F.col("mag").alias(f"{kind}_mag")
