@@ -1,13 +1,16 @@
 from collections import Counter
 from hashlib import sha256
-from itertools import groupby, takewhile
+from itertools import groupby, pairwise, takewhile
+from os.path import commonprefix
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import bag, documents, odd_rows, prose, stored_rows
 from tremorlake.llm import queries
 from tremorlake.llm.difference_cover import suffix_ranks
+from tremorlake.llm.phrases import UNDECIDED, Phrasing
 from tremorlake.llm.substring_dedup import remove_repeats
 from tremorlake.workspace import Scratch
 
@@ -58,6 +61,36 @@ def test_difference_cover_sorts_all_suffixes(spark, many_slices):
     assert len(suffixes) == len(symbols) and suffixes == sorted(suffixes)
 
 
+@pytest.mark.parametrize("window", [4, 5, 7, 12, 33, 64, 150, 400])
+def test_phrases_leave_no_repeat_out_and_give_each_undecided_one_a_partner(window):
+    phrasing = Phrasing(window)
+    texts = [text.encode() for _, text in patchwork(window) if len(text) >= window]
+    parses = list(map(phrasing.parse, texts))
+    suffixes = sorted(
+        (parse.symbols[at : at + reach].tolist(), number, at)
+        for number, parse in enumerate(parses)
+        for at, reach in enumerate(parse.reaches)
+    )
+    lcp = [0, *(len(commonprefix([a[0], b[0]])) for a, b in pairwise(suffixes)), 0]
+    matches = np.array([(*s[1:], max(both), both[0]) for s, both in zip(suffixes, pairwise(lcp))])
+    seen = Counter(text[at : at + window] for text in texts for at in range(len(text)))
+
+    offered, undecided = Counter(), []
+    for number, (text, parse) in enumerate(zip(texts, parses)):
+        own = matches[(matches[:, 0] == number) & (matches[:, 2] > 0)]
+        bounds, segments = phrasing.judge(parse, *own.T[1:])
+        sure = {at for start, stop in bounds.reshape(-1, 2) for at in range(start, stop)}
+        decided = set(range(len(text) - window + 1))
+        for kind, start, stop in zip(*segments[:3]):
+            contents = [text[at : at + window] for at in range(start, stop)]
+            offered.update(contents if kind == UNDECIDED else contents * 2)
+            if kind == UNDECIDED:
+                undecided += contents
+                decided -= set(range(start, stop))
+        assert all((seen[text[at : at + window]] > 1) == (at in sure) for at in decided)
+    assert all((offered[content] > 1) == (seen[content] > 1) for content in undecided)
+
+
 @pytest.mark.parametrize("window", [9, 400])
 def test_removal_equals_counting_every_window(spark, many_slices, window):
     rows = patchwork(window) + odd_rows()

@@ -26,7 +26,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class Parse(NamedTuple):
-    """Phrase j has `symbols[j]` and lies between `cuts[j]` and `cuts[j + 1]`.
+    """Phrase j has `symbols[j]` and runs from `cuts[j]` through the bytes hashed at the next cut.
 
     Cut j is picked by the positions from `pickers[j]` up to `pickers[j + 1]`. The windows that
     start in phrase j end within the `reaches[j]` phrases from there on.
@@ -38,14 +38,14 @@ class Parse(NamedTuple):
     reaches: np.ndarray
 
 
-class Segment(NamedTuple):
-    """The windows from `start` up to `stop`. Their core begins at `cut` with `symbol`."""
+class Segments(NamedTuple):
+    """Ranges of windows from `start` up to `stop`, whose core begins at `cut` with `symbol`."""
 
-    kind: int
-    start: int
-    stop: int
-    cut: int
-    symbol: int
+    kind: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+    cut: np.ndarray
+    symbol: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -71,25 +71,32 @@ class Phrasing:
         """The last offset in a window whose pick depends on no byte beyond it."""
         return self.window - self.span - self.hashed_bytes + 1
 
+    @property
+    def shortest_core(self) -> int:
+        """The least distance between the first and the last cut of a window."""
+        return self.last_picker - self.span + 1
+
     def parse(self, text: bytes) -> Parse:
         """Cut a text of at least one window."""
         hashes = _gram_hashes(text, self.hashed_bytes)
         picks = _leftmost_minima(hashes, self.span)
         pickers = np.flatnonzero(np.diff(picks, prepend=-1, append=-1))
         cuts = picks[pickers[:-1]]
-        phrases = map(text.__getitem__, map(slice, cuts[:-1].tolist(), cuts[1:].tolist()))
+        stops = cuts[1:] + self.hashed_bytes
+        phrases = map(text.__getitem__, map(slice, cuts[:-1].tolist(), stops.tolist()))
         symbols = np.fromiter(map(xxhash.xxh3_64_intdigest, phrases), np.uint64).view(np.int64)
         symbols[hashes[cuts[:-1]] == hashes[cuts[1:]]] = PERIODIC
 
         numbers = np.arange(len(symbols))
         barriers = np.append(np.flatnonzero(symbols == PERIODIC), len(symbols))
         next_barrier = barriers[np.searchsorted(barriers, numbers)]
-        far_enough = np.searchsorted(cuts, cuts[1:] - 1 + self.window)
-        return Parse(cuts, pickers, symbols, np.minimum(far_enough, next_barrier) - numbers)
+        far_enough = np.searchsorted(stops, cuts[1:] - 1 + self.window) + 1
+        reaches = (np.minimum(far_enough, next_barrier) - numbers).astype(np.int32)
+        return Parse(cuts.astype(np.int32), pickers.astype(np.int32), symbols, reaches)
 
     def judge(
         self, parse: Parse, at: np.ndarray, shared: np.ndarray, shared_above: np.ndarray
-    ) -> tuple[np.ndarray, list[Segment]]:
+    ) -> tuple[np.ndarray, Segments]:
         """Say what the suffix array tells about a text's windows.
 
         The suffix at each phrase of `at` has `shared` phrases in common with one of its neighbors,
@@ -102,8 +109,9 @@ class Phrasing:
         """
         cuts, pickers, symbols, _ = parse
         windows = pickers[-1] - self.last_picker
-        repeated = covered(cuts[at], cuts[at + shared] - self.window + 1, windows)
-        above_stops = np.minimum(cuts[at + 1], cuts[at + shared_above] - self.window + 1)
+        run_stops = cuts + self.hashed_bytes - self.window + 1
+        repeated = covered(cuts[at], run_stops[at + shared], windows)
+        above_stops = np.minimum(cuts[at + 1], run_stops[at + shared_above])
         seen_above = covered(cuts[at], above_stops, windows)
         core_stops = np.minimum(pickers[at + 1], pickers[at + shared + 1] - self.last_picker)
         core_repeated = covered(pickers[at], core_stops, windows)
@@ -113,13 +121,11 @@ class Phrasing:
         kinds = np.where(repeated, WITNESS * ~seen_above, UNDECIDED * (core_repeated | periodic))
         phrase = np.repeat(np.arange(len(cuts)), np.diff(pickers))[:windows]
         bounds = _bounds(kinds + 4 * phrase * ~periodic)
-        segments = [
-            Segment(kinds[start], start, stop, 0, PERIODIC)
-            if periodic[start]
-            else Segment(kinds[start], start, stop, cuts[phrase[start]], symbols[phrase[start]])
-            for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist())
-            if kinds[start]
-        ]
+        wanted = kinds[bounds[:-1]] > 0
+        starts, stops = bounds[:-1][wanted], bounds[1:][wanted]
+        first_symbols = np.where(periodic[starts], PERIODIC, symbols[phrase[starts]])
+        first_cuts = cuts[phrase[starts]].astype(np.int64)
+        segments = Segments(kinds[starts], starts, stops, first_cuts, first_symbols)
         return _bounds(core_repeated | periodic), segments
 
     def spans(self, bounds: np.ndarray, unique: np.ndarray) -> list[tuple[int, int]]:

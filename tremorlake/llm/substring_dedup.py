@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tremorlake.llm.difference_cover import PLACE, suffix_ranks
 from tremorlake.llm.documents import IDENTITY, gaps_between, identified, with_findings
-from tremorlake.llm.phrases import PERIODIC, UNDECIDED, WITNESS, Parse, Phrasing
+from tremorlake.llm.phrases import PERIODIC, UNDECIDED, WITNESS, Parse, Phrasing, Segments
 from tremorlake.llm.sorting import SortedScan, short_lived_shuffles
 from tremorlake.llm.texts import map_texts, ranges, utf8
 from tremorlake.operators.skew import salted_join
@@ -29,14 +29,10 @@ from tremorlake.workspace import Scratch, materialize
 
 WINDOW_BYTES = 400
 
-_INT, _INTS = pa.int32(), pa.list_(pa.int32())
-_PARSE = pa.struct(
-    [("cuts", _INTS), ("pickers", _INTS), ("symbols", pa.list_(pa.int64())), ("reaches", _INTS)]
-)
-_SEGMENT = pa.struct(
-    [("kind", _INT), ("start", _INT), ("stop", _INT), ("cut", _INT), ("symbol", pa.int64())]
-)
-_JUDGED = pa.struct([("bounds", _INTS), ("segments", pa.list_(_SEGMENT))])
+_INT, _INTS, _LONGS = pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64())
+_PARSE = pa.struct([("cuts", _INTS), ("pickers", _INTS), ("symbols", _LONGS), ("reaches", _INTS)])
+_SEGMENTS = pa.struct([(name, _LONGS) for name in Segments._fields])
+_JUDGED = pa.struct([("bounds", _LONGS), ("segments", _SEGMENTS)])
 _SPANS = pa.list_(pa.struct([("start", _INT), ("stop", _INT)]))
 _WINDOWS_PER_BATCH = 1 << 16
 
@@ -79,6 +75,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """
     spark, phrasing = docs.sparkSession, Phrasing(window)
     texts = docs.select("doc_id", "text").where(F.octet_length("text") >= window)
+
+    def holds_a_core(match: Column) -> Column:
+        size = F.get("cuts", match["at"] + match["shared"]) - F.get("cuts", match["at"])
+        return size >= phrasing.shortest_core
+
     with short_lived_shuffles(spark), Scratch(spark) as scratch:
         parses = scratch.write(
             identified(texts, map_texts("text", phrasing.parse, _PARSE).alias("parse")).select(
@@ -89,7 +90,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         columns = [*_PARSE.names, "matches.at", "matches.shared", "matches.shared_above"]
         judged = scratch.write(
             parses.join(_adjacent_matches(parses, scratch), "sequence", "left")
-            .where(F.col("matches").isNotNull() | F.array_contains("symbols", PERIODIC))
+            .where(F.exists("matches", holds_a_core) | F.array_contains("symbols", PERIODIC))
             .select("sequence", *IDENTITY, _map_lists(judge, columns, _JUDGED).alias("judged"))
             .select("sequence", *IDENTITY, "judged.*")
             .where(F.size("bounds") > 0)
@@ -153,7 +154,8 @@ def _judge(phrasing: Phrasing, *lists: np.ndarray) -> tuple:
 
 def _segments_to_check(judged: DataFrame) -> DataFrame:
     """All undecided windows, and the witnesses that lie around the same phrase as one of them."""
-    segments = judged.select("sequence", *IDENTITY, F.inline("segments"))
+    fields = (F.col("segments")[name].alias(name) for name in Segments._fields)
+    segments = judged.select("sequence", *IDENTITY, F.inline(F.arrays_zip(*fields)))
     undecided = segments.where(F.col("kind") == UNDECIDED)
     cut = F.col("cut")
     offsets = undecided.groupBy("symbol").agg(
