@@ -5,10 +5,8 @@ from random import Random
 import pytest
 
 from tests.builders import values
-from tremorlake.files import Location
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.forest import trace_roots
-from tremorlake.workspace import shared_dir
 
 
 def flooded(edges) -> set[frozenset]:
@@ -21,10 +19,6 @@ def flooded(edges) -> set[frozenset]:
     return set(group.values())
 
 
-def stored_tables(spark) -> set[str]:
-    return {table.name for table in Location(spark, f"{shared_dir(spark)}/tremorlake").children()}
-
-
 def test_components_of_a_chain_a_star_and_scattered_links(spark):
     random = Random(2)
     edges = [
@@ -51,8 +45,8 @@ def test_roots_and_depths_in_a_deep_and_a_wide_tree(spark):
 
 
 @pytest.mark.parametrize("loop", [connected_components, trace_roots])
-def test_a_loop_leaves_only_its_result_behind(spark, loop):
-    before = stored_tables(spark)
+def test_a_loop_leaves_only_its_result_behind(spark, loop, tmp_path, monkeypatch):
+    monkeypatch.setattr("tremorlake.workspace.shared_dir", lambda _spark: str(tmp_path))
     result = loop(spark.createDataFrame(pairwise(range(12)), "a int, b int"))
-    assert len(stored_tables(spark) - before) == 1
+    assert len(list(tmp_path.glob("tremorlake/*"))) == 1
     assert result.count() >= 11
