@@ -23,20 +23,20 @@ _INTERVAL_COLUMNS = ("position", "at", "lcp", "source")
 def suffix_array(symbols: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
     """Each suffix `at` with its `position` in sorted order, and `lcp` with the suffix before it.
 
-    Equal suffixes are ordered by place. The number of rounds is the logarithm of the longest run,
+    Equal suffixes are ordered by place. The number of passes is the logarithm of the longest run,
     and a run takes part only until it is sorted to its end.
     """
     naming = SortedScan(order=[*keys, "at"], keep=["at", "end"], firsts={"rank": keys})
     named = naming.run(symbols.select("at", "end", *keys), scratch)
     longest = symbols.agg(F.max(F.col("end") - F.col("at"))).first()[0] or 0
-    rounds, depth = [named.select("at", "end", "rank", F.lit(0).alias("parted"))], 1
+    passes, depth = [named.select("at", "end", "rank", F.lit(0).alias("parted"))], 1
     while depth < longest:
-        rounds.append(_doubled(rounds[-1], depth, scratch))
+        passes.append(_doubled(passes[-1], depth, scratch))
         depth *= 2
 
-    # A rank only ever grows, and `parted` with it, so the greatest are those of the last round.
+    # A rank only ever grows, and `parted` with it, so the greatest are those of the last pass.
     ranks = (
-        reduce(DataFrame.unionByName, rounds)
+        reduce(DataFrame.unionByName, passes)
         .groupBy("at", "end")
         .agg(F.max("rank").alias("rank"), F.max("parted").alias("parted"))
     )
