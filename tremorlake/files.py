@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# No path holds a null character.
+_BETWEEN_PATHS = "\0"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -31,10 +34,15 @@ class Location:
         return self._file_system().isFile(self._path())
 
     def children(self) -> list["Location"]:
+        """What the folder holds, by name. The JVM is asked once, not once for each entry."""
         if not self.exists():
             return []
+        jvm = self.spark._jvm
         listed = self._file_system().listStatus(self._path())
-        return [self / name for name in sorted(entry.getPath().getName() for entry in listed)]
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(listed)
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString(_BETWEEN_PATHS)
+        names = (path.rpartition("/")[2] for path in joined.split(_BETWEEN_PATHS) if path)
+        return [self / name for name in sorted(names)]
 
     def numbers(self, prefix: str = "") -> list[int]:
         """The numbers of the children that are named `<prefix><number>`, ascending."""
