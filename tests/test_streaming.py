@@ -1,5 +1,6 @@
 """Order, batching, repeats and stops must not change what a stream leaves in its tables."""
 
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -122,6 +123,25 @@ def test_a_late_row_joins_two_runs_across_the_turn_of_a_month(spark, inbox, root
     assert values(job.runs.read(), "events", "max_mag") == [(3, 4.0)]
 
 
+def test_a_row_neither_reads_nor_rewrites_the_runs_of_earlier_days(spark, inbox, root):
+    job = Swarms(spark, root)
+    deliver(job, inbox, raw_row("a", time="2019-07-05"), raw_row("b", time="2019-07-19T22:00"))
+    earlier = list(Path(root).glob("*/day=2019-07-05/*.parquet"))
+    # The damage is made up for the test: reading either file would fail.
+    for file in earlier:
+        file.write_text("damaged")
+    deliver(job, inbox, raw_row("c", time="2019-07-20T04:00"))
+    assert [file.read_text() for file in earlier] == ["damaged", "damaged"]
+    assert values(job.runs.read().where("day > '2019-07-05'"), "events") == [2]
+
+
+def test_a_late_row_finds_the_run_that_began_days_before_it_and_ends_days_after(spark, inbox, root):
+    job = Swarms(spark, root, longest_pause=timedelta(days=2))
+    deliver(job, inbox, *(raw_row(f"e{day}", time=f"2019-07-{day}") for day in range(10, 21, 2)))
+    deliver(job, inbox, raw_row("late", time="2019-07-15"), raw_row("e10", time="2019-07-15"))
+    assert values(job.runs.read(), "events") == [7]
+
+
 def test_a_message_early_in_a_month_updates_periods_of_the_month_before(spark, inbox, root):
     job = RegionActivity(spark, root)
     deliver(job, inbox, message(1, time="2019-07-31T23:00"))

@@ -108,6 +108,10 @@ class Table:
         counts = rows.groupBy(*self.partition_by).count()
         return dict(counts.select(self._label(), "count").collect())
 
+    def labels(self) -> list[str]:
+        """The labels of all stored partitions without a null value. No file is listed."""
+        return [label_of(*values) for values in self._folders() if None not in values]
+
     def stored(self, partitions: Collection[str]) -> list[str]:
         """Those of the labelled partitions that have a folder."""
         folders = self._folders(partitions)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tremorlake.catalog.events import is_withdrawn, message_versions, versions
 from tremorlake.functions.numbers import floor_div
-from tremorlake.functions.times import day_of, from_epoch_ms, month_of
+from tremorlake.functions.times import day_of, from_epoch_ms
 from tremorlake.operators.skew import salted_join
 from tremorlake.schemas import BIGINT, DOUBLE, MESSAGE, RAW_BATCH, STRING, TIMESTAMP, record
 from tremorlake.sinks.merge import Change, append_missing
+from tremorlake.sinks.table import label_of
 from tremorlake.streaming.job import StreamJob
 from tremorlake.workspace import staged
 
@@ -21,7 +22,7 @@ class RegionActivity(StreamJob):
     """Counts each region's messages in sliding periods of event time.
 
     The counted messages are kept, so that one that comes again is known. A micro-batch has the
-    periods counted anew that start in the months it touches.
+    periods counted anew that start on the days it touches.
     """
 
     source_schema = MESSAGE
@@ -82,8 +83,9 @@ class RegionActivity(StreamJob):
 class Swarms(StreamJob):
     """Finds runs of events in a region that follow one another without a long pause.
 
-    All runs are stored, short ones too, since a late row can extend one or join two. A micro-batch
-    is merged with the stored runs of its regions, and only the runs it changes are counted again.
+    All runs are stored, short ones too, since a late row can extend one or join two. A run lies in
+    the folder of its last day, so a micro-batch reads no run that ended well before its own rows.
+    Only the runs that it changes are counted again, and only their last days are rewritten.
     """
 
     source_schema = RAW_BATCH
@@ -100,23 +102,26 @@ class Swarms(StreamJob):
         self.min_events = min_events
         sighting = record(region=STRING, time_ms=BIGINT, id=STRING, mag=DOUBLE)
         run = record(region=STRING, first_ms=BIGINT, last_ms=BIGINT, events=BIGINT, max_mag=DOUBLE)
-        self.sightings = self.monthly_table("sightings", sighting, ["region", "time_ms", "id"])
-        self.runs = self.monthly_table("runs", run, _RUN_KEY)
+        self.sightings = self.daily_table("sightings", sighting, ["region", "time_ms", "id"])
+        self.runs = self.daily_table("runs", run, _RUN_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             versions(stream)
             .where(F.col("time_ms").isNotNull() & (F.col("region") != ""))
-            .withColumn("month", month_of("event_date"))
+            .withColumn("day", F.col("event_date"))
             .select(*self.sightings.schema.names)
         )
 
     def absorb(self, batch: DataFrame) -> None:
+        sizes = self.sightings.partitions_of(batch)
+        if not sizes:
+            return
         # A sighting that is stored twice changes no bound, maximum or count of distinct ids.
-        self.sightings.append(batch)
+        self.sightings.append(batch, sizes)
         self.runs.recover()
         with staged(self._changed_spans(batch)) as spans:
-            replaced = spans.where(~F.col("is_new")).withColumn("month", _month("first_ms"))
+            replaced = spans.where(~F.col("is_new")).withColumn("day", day_of("last_ms"))
             runs = spans.select("region", "run.*").distinct()
             with staged(self._counted(runs)) as counted:
                 Change(self.runs, _RUN_KEY, outgoing=replaced, incoming=counted).apply()
@@ -131,6 +136,12 @@ class Swarms(StreamJob):
             "max_mag",
         )
 
+    def _runs_in_reach(self, batch: DataFrame) -> DataFrame:
+        """The stored runs of the batch's regions that end late enough for it to touch them."""
+        since = label_of(batch.agg(day_of(F.min("time_ms") - self.pause_ms)).first()[0])
+        recent = self.runs.read([day for day in self.runs.labels() if day >= since])
+        return recent.join(batch.select("region").distinct(), "region", "left_semi")
+
     def _changed_spans(self, batch: DataFrame) -> DataFrame:
         """The batch's spans of time and the stored runs that they touch, each with its new `run`.
 
@@ -140,10 +151,9 @@ class Swarms(StreamJob):
         new = batch.groupBy("region", self._slot("time_ms").alias("slot")).agg(
             F.min("time_ms").alias("first_ms"), F.max("time_ms").alias("last_ms")
         )
-        stored = self.runs.read().join(batch.select("region").distinct(), "region", "left_semi")
         span = ("region", "first_ms", "last_ms")
         spans = new.select(*span, F.lit(True).alias("is_new")).union(
-            stored.select(*span, F.lit(False))
+            self._runs_in_reach(batch).select(*span, F.lit(False))
         )
 
         in_order = Window.partitionBy("region").orderBy("first_ms", "is_new")
@@ -162,9 +172,9 @@ class Swarms(StreamJob):
         )
 
     def _counted(self, runs: DataFrame) -> DataFrame:
-        """Give runs their events and greatest magnitude, reading only the months they cover."""
-        months = F.sequence(_month("first_ms"), _month("last_ms"), F.expr("INTERVAL 1 MONTH"))
-        sightings = self.sightings.read_partitions_of(runs.select(F.explode(months).alias("month")))
+        """Give runs their events and greatest magnitude, reading only the days they cover."""
+        days = F.sequence(day_of("first_ms"), day_of("last_ms"))
+        sightings = self.sightings.read_partitions_of(runs.select(F.explode(days).alias("day")))
         slots = F.explode(F.sequence(self._slot("first_ms"), self._slot("last_ms")))
         in_runs = salted_join(
             sightings.withColumn("slot", self._slot("time_ms")),
@@ -174,12 +184,8 @@ class Swarms(StreamJob):
         return (
             in_runs.groupBy("region", "first_ms", "last_ms")
             .agg(F.count_distinct("id").alias("events"), F.max("mag").alias("max_mag"))
-            .withColumn("month", _month("first_ms"))
+            .withColumn("day", day_of("last_ms"))
         )
 
     def _slot(self, milliseconds: str) -> Column:
         return floor_div(milliseconds, self.pause_ms)
-
-
-def _month(milliseconds: str) -> Column:
-    return month_of(day_of(milliseconds))
