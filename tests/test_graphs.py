@@ -3,6 +3,7 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import values
 from tremorlake.operators.components import connected_components
@@ -36,6 +37,13 @@ def test_components_of_a_chain_a_star_and_scattered_links(spark):
     assert all(component in nodes for component, nodes in found.items())
 
 
+def test_hubs_whose_edges_are_shared_out_keep_their_components(spark):
+    edges = [(hub, hub + leaf) for hub in (100, 200, 300) for leaf in range(1, 30)] + [(101, 201)]
+    labels = connected_components(spark.createDataFrame(edges, "a int, b int"), rows_per_task=10)
+    members = values(labels.groupBy("component").agg(F.collect_list("node").alias("all")), "all")
+    assert sorted(map(sorted, members)) == sorted(map(sorted, flooded(edges)))
+
+
 def test_roots_and_depths_in_a_deep_and_a_wide_tree(spark):
     deep = [(node, node - 1) for node in range(1, 40)]
     wide = [(node, 100) for node in range(101, 150)]

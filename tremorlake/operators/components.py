@@ -5,36 +5,71 @@ merges every node into the neighbor that draws the lowest hash. That shrinks any
 factor, so even one long chain takes a logarithmic number of passes.
 """
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators.skew import salted_join
+from tremorlake.operators.skew import ROWS_PER_TASK, salted_join
 from tremorlake.workspace import Scratch, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Give each `node` that is linked to another a `component`, which is one of its members.
 
     `edges` has two columns of one type; direction, repeats and loops do not matter. The graph is
-    contracted until no edge is left, and the merges are then undone in reverse order.
+    contracted until no edge is left, and the merges are then undone in reverse order. The edges of
+    a node that has more than `rows_per_task` are shared out among several tasks.
     """
     spark = edges.sparkSession
     with Scratch(spark) as history, Scratch(spark) as current:
         edges = current.write(_simplified(edges.toDF("a", "b")))
         merges = []
         while not merges or not edges.isEmpty():
-            merges.append(history.write(_lowest_neighbors(edges, seed=len(merges))))
-            edges = current.write(_contracted(edges, merges[-1]))
+            nodes = history.write(_lowest_neighbors(edges, seed=len(merges)))
+            merges.append(_Merge(nodes, rows_per_task))
+            edges = current.write(merges[-1].contract(edges))
             current.clear(keep_last=1)
 
-        labels = merges.pop().select("node", F.col("leader").alias("component"))
+        labels = merges.pop().nodes.select("node", F.col("leader").alias("component"))
         for merge in reversed(merges):
-            # A leader without a label had no edges left, so it stands for a whole component.
-            labeled = salted_join(merge, labels.toDF("leader", "component"), ["leader"], "left")
-            labels = labeled.select("node", F.coalesce("component", "leader").alias("component"))
+            labels = merge.undo(labels)
         return materialize(labels)
 
 
+@dataclass
+class _Merge:
+    """One pass: `nodes` has each `node` with its `degree` and the `leader` it is merged into."""
+
+    nodes: DataFrame
+    rows_per_task: int
+
+    def contract(self, edges: DataFrame) -> DataFrame:
+        """The edges that remain between the leaders."""
+        for end in ("a", "b"):
+            leaders = self.nodes.select("node", "leader").toDF(end, f"{end}_leader")
+            edges = self._join(edges, leaders, end, "inner")
+        return _simplified(edges.select("a_leader", "b_leader").toDF("a", "b"))
+
+    def undo(self, labels: DataFrame) -> DataFrame:
+        """Hand the `component` of each leader on to the nodes that were merged into it."""
+        labeled = self._join(self.nodes, labels.toDF("leader", "component"), "leader", "left")
+        # A leader without a label had no edges left, so it stands for a whole component.
+        return labeled.select("node", F.coalesce("component", "leader").alias("component"))
+
+    @cached_property
+    def _has_hubs(self) -> bool:
+        return not self.nodes.where(F.col("degree") > self.rows_per_task).isEmpty()
+
+    def _join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+        """A node leads only itself and its neighbors, so its degree sizes all joins of the pass."""
+        if not self._has_hubs:
+            return rows.join(lookup, key, how)
+        degrees = self.nodes.select("node", "degree").toDF(key, "size")
+        return salted_join(rows, lookup, [key], how, self.rows_per_task, degrees)
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
@@ -51,11 +86,3 @@ def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("lowest")["leader"].alias("leader"), F.count("*").alias("degree"))
     )
-
-
-def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        leaders = merge.select(F.col("node").alias(end), F.col("leader").alias(f"{end}_leader"))
-        degrees = merge.select(F.col("node").alias(end), F.col("degree").alias("size"))
-        edges = salted_join(edges, leaders, [end], sizes=degrees)
-    return _simplified(edges.select("a_leader", "b_leader").toDF("a", "b"))
