@@ -6,6 +6,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
+from tests.event_log import EventLog
 from tremorlake.session import build_session
 from tremorlake.sinks.lake import Lake
 
@@ -37,15 +38,26 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def event_log(spark, tmp_path_factory):
+    with EventLog(spark, tmp_path_factory.mktemp("events")) as log:
+        yield log
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, event_log):
     """The future result on `data_dir` of each `query` that the module's selected tests ask for.
 
     On small tables a query mostly waits for its next Spark job, so several run side by side.
     """
+
+    def run(query):
+        with event_log.tagged(query.__name__):
+            return query(spark, data_dir)
+
     tests = (item for item in request.session.items if item.module is request.module)
     queries = [test.callspec.params["query"] for test in tests if "query" in test.fixturenames]
     with ThreadPoolExecutor(4) as pool:
-        yield {query: pool.submit(query, spark, data_dir) for query in dict.fromkeys(queries)}
+        yield {query: pool.submit(run, query) for query in dict.fromkeys(queries)}
         pool.shutdown(cancel_futures=True)
 
 

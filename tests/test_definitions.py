@@ -128,6 +128,12 @@ DEFINITIONS = {
     functions.extract_region_untrimmed: functions_sql.UNTRIMMED_REGIONS_SQL,
 }
 
+# Python runs in batches, for Parquet footers and for the Unicode forms of distinct regions.
+PYTHON_STEPS = {
+    ingest.warehouse_load: {"MapInPandas"},
+    quality.region_spellings: {"ArrowEvalPython"},
+}
+
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
@@ -141,6 +147,15 @@ def test_query_matches_its_definition(results, data_dir, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
 
+@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
+def test_no_step_of_a_query_pairs_all_rows_or_hides_python(results, event_log, query):
+    results[query].result()
+    operators = event_log.operators(query.__name__)
+    assert not operators & {"CartesianProduct", "BroadcastNestedLoopJoin"}
+    python = {name for name in operators if re.search("Python|InPandas|InArrow", name)}
+    assert python <= PYTHON_STEPS.get(query, set())
+
+
 def test_compacted_days_match_their_definition(spark, data_dir):
     days = ingest.warehouse_compaction(spark, data_dir)
     assert_matches_sql(
