@@ -1,14 +1,20 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import documents_table, odd_rows, prose
+from tests.llm.corpora import CLASHING, documents_table, odd_rows, prose
 from tests.llm.test_quality_classifier import junk
 from tremorlake.llm.documents import read_table
 from tremorlake.workspace import materialize
 
 PASSAGE = prose(5000, 30).replace("\n", " ")
 FOOTER = "All rights to this invented page are reserved by nobody at all."
+WORDLESS = Counter(row for row in odd_rows() if not (row[1] or "").strip())
+LATER_COPIES = Counter([(908, prose(907, 120), "books"), (None, prose(909, 90), "web")])
+REPEATED = (907, prose(907, 120), "web")
 
 
 def stored(folder, rows) -> str:
@@ -19,6 +25,22 @@ def stored(folder, rows) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def kept_by(spark, tmp_path):
+    """A function that runs one stage by itself on the odd rows and some `more`.
+
+    It checks that the columns with clashing names come through unchanged, but for those `replaced`.
+    """
+
+    def run(stage, more=(), replaced=()) -> Counter:
+        data_dir = stored(tmp_path, [*odd_rows(), *more])
+        rows = stage(spark, read_table(spark, data_dir, "documents"), data_dir).collect()
+        assert all(row[name] == name for row in rows for name in set(CLASHING) - set(replaced))
+        return Counter((row.doc_id, row.text, row.source) for row in rows)
+
+    return run
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     one_line = prose(6000, 3000).replace("\n", " ")
     rows = [
@@ -56,3 +78,31 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, stored(tmp_path, [])).isEmpty()
+
+
+def test_the_classifier_stage_drops_wordless_rows_and_keeps_repeated_prose(kept_by):
+    clean = [(n, prose(n, 70), None) for n in range(1, 80)]
+    kept = kept_by(corpus_pipeline.quality_classifier, clean)
+    assert not kept & WORDLESS
+    assert kept >= Counter([*clean, REPEATED, REPEATED]) + LATER_COPIES
+
+
+def test_the_line_stage_drops_only_wordless_rows_and_later_copies(kept_by):
+    assert kept_by(corpus_pipeline.line_dedup) == Counter(odd_rows()) - WORDLESS - LATER_COPIES
+
+
+def test_the_simhash_stage_keeps_one_wordless_row_and_one_of_each_repeat(kept_by):
+    firsts = Counter(set(odd_rows())) - WORDLESS - LATER_COPIES + Counter([(900, None, "web")])
+    assert kept_by(corpus_pipeline.simhash_near_dedup) == firsts
+
+
+def test_the_benchmark_stage_tells_apart_rows_that_share_an_id(kept_by):
+    leaks = [(None, PASSAGE, None), (909, PASSAGE, "web"), (909, PASSAGE, "web")]
+    assert kept_by(corpus_pipeline.benchmark_decontamination, leaks) == Counter(odd_rows())
+
+
+def test_the_mixing_stage_skips_wordless_rows_and_reads_repeats_together(kept_by):
+    given = Counter(odd_rows()) - WORDLESS
+    read = kept_by(corpus_pipeline.source_mixing, replaced=["position"])
+    assert read[REPEATED] and set(read) <= set(given)
+    assert all(count / given[row] in (1, 2, 3) for row, count in read.items())
