@@ -175,3 +175,18 @@ def test_a_write_computes_its_rows_once(spark, table, write, rows_per_file):
     costly = spark.range(0, 50, 1, 1).select("id", F.lit(1), day_of("id")).toDF(*SCHEMA.names)
     write(table.with_full_files(rows_per_file), costly)
     assert (calls.value, table.read().count()) == (50, 50)
+
+
+def test_an_upsert_computes_its_candidates_once(spark, table, rows):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf(STRING)
+    def id_of(number):
+        calls.add(1)
+        return f"e{number}"
+
+    table.append(rows(("e0", 1, 1), ("other", 1, 2)))
+    costly = spark.range(0, 50, 1, 1).select(id_of("id"), F.lit(2), F.lit(1)).toDF(*SCHEMA.names)
+    with plan_upsert(table, costly, ["id"], ["version"]) as change:
+        change.apply()
+    assert (calls.value, table.read().count()) == (50, 51)

@@ -19,7 +19,7 @@ from tremorlake.sources.features import (
     has_fractional_count,
     with_whole_counts,
 )
-from tremorlake.workspace import staged
+from tremorlake.workspace import Scratch
 
 
 def store_base(raw: DataFrame, warehouse: Warehouse) -> None:
@@ -61,10 +61,11 @@ def merge_messages(messages: DataFrame, warehouse: Warehouse, quarantine_path: s
 def remove_withdrawn(messages: DataFrame, warehouse: Warehouse) -> None:
     """Remove all rows, however new, of each event whose newest message withdraws it."""
     newest = latest_per_key(message_versions(messages), ["id"], ["updated_ms", "update_id"])
-    withdrawn = newest.where(is_withdrawn()).select("id")
     warehouse.recover()
-    places = warehouse.read().select("id", *warehouse.partition_by).distinct()
-    with staged(places.join(withdrawn, "id", "left_semi")) as outgoing:
+    with Scratch(warehouse.spark) as scratch:
+        withdrawn = scratch.write(newest.where(is_withdrawn()).select("id"))
+        places = warehouse.read().select("id", *warehouse.partition_by)
+        outgoing = scratch.write(places.join(withdrawn, "id", "left_semi").distinct())
         Change(warehouse, ["id"], outgoing, incoming=warehouse.read([])).apply()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.operators.ranking import first_per_key
 from tremorlake.sinks.table import Table
-from tremorlake.workspace import staged
+from tremorlake.workspace import Scratch
 
 
 def append_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -77,25 +77,28 @@ def plan_upsert(
     Args:
         table: Only its key and version columns are read in full. If it has several rows for a
             key, a candidate must beat the greatest version, and then displaces them all.
-        candidates: At most one row per key, with the table's columns.
+        candidates: At most one row per key, with the table's columns. They are computed once.
         key: The columns that identify a row.
         version: The columns that decide between two rows, compared in order, null lowest.
         beats: Whether a candidate's version displaces the stored version.
         deletes: Marks the candidates that remove the stored row instead of taking its place.
     """
     table.recover()
-    holders = (
-        table.read()
-        .join(candidates.select(*key), list(key), "left_semi")
-        .groupBy(*key)
-        .agg(
-            F.max(F.struct(*version)).alias("_held"),
-            F.collect_set(F.struct(*table.partition_by)).alias("_held_in"),
-        )
-    )
     is_new = F.col("_held").isNull()
     removes = F.lit(False) if deletes is None else deletes
     takes_effect = F.when(is_new, ~removes).otherwise(beats(F.struct(*version), F.col("_held")))
-    with staged(candidates.join(holders, list(key), "left").where(takes_effect)) as winners:
+    with Scratch(table.spark) as scratch:
+        # Knowing their true size, the planner looks up few candidates without shuffling the table.
+        candidates = scratch.write(candidates)
+        holders = (
+            table.read()
+            .join(candidates.select(*key), list(key), "left_semi")
+            .groupBy(*key)
+            .agg(
+                F.max(F.struct(*version)).alias("_held"),
+                F.collect_set(F.struct(*table.partition_by)).alias("_held_in"),
+            )
+        )
+        winners = scratch.write(candidates.join(holders, list(key), "left").where(takes_effect))
         outgoing = winners.select(*key, F.inline("_held_in"))
         yield Change(table, key, outgoing, incoming=winners.where(~removes))
