@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import CLASHING, documents_table, odd_rows, prose
+from tests.llm.test_line_dedup import plain_dedup
 from tests.llm.test_quality_classifier import junk
 from tremorlake.llm.documents import read_table
 from tremorlake.workspace import materialize
@@ -88,7 +89,8 @@ def test_the_classifier_stage_drops_wordless_rows_and_keeps_repeated_prose(kept_
 
 
 def test_the_line_stage_drops_only_wordless_rows_and_later_copies(kept_by):
-    assert kept_by(corpus_pipeline.line_dedup) == Counter(odd_rows()) - WORDLESS - LATER_COPIES
+    left = Counter(odd_rows()) - WORDLESS - LATER_COPIES
+    assert kept_by(corpus_pipeline.line_dedup) == Counter(plain_dedup(list(left.elements())))
 
 
 def test_the_simhash_stage_keeps_one_wordless_row_and_one_of_each_repeat(kept_by):

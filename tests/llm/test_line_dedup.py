@@ -20,7 +20,7 @@ def plain_dedup(rows) -> list[tuple]:
         for at, line in enumerate(content):
             shared = (commonprefix([content[at:], other]) for other in earlier[line])
             run = max(shared, key=len, default=[])
-            if len(run) >= 3 or sum(map(len, run)) >= 50:
+            if run:
                 gone.update(range(numbers[at], numbers[at + len(run) - 1] + 1))
             earlier[line].append(content[at:])
         texts[doc_id, text] = text and "\n".join(x for n, x in enumerate(lines) if n not in gone)
@@ -51,7 +51,7 @@ def test_suffix_array_lcp_and_earlier_copies_equal_plain_sorting(spark, many_sli
     assert all(row.source < row.at and lcp(row.at, row.source) == row.length for row in copies)
 
 
-def test_later_copies_go_and_short_chance_repeats_stay(spark):
+def test_later_copies_go_whatever_their_length(spark):
     random, long_line = Random(2), "This line is long enough to count all by itself, truly."
     pool = ["a", "b", " b\r", "c", "", long_line, "medium line of thirty chars ok"]
     rows = [
@@ -64,10 +64,19 @@ def test_later_copies_go_and_short_chance_repeats_stay(spark):
     docs = documents(spark, rows)
     runs = repeated_runs(docs)
     described = ("start", "stop", "n_lines", "n_chars", "source_doc_id", "source_line")
-    assert bag(runs.where("doc_id <= 2"), "doc_id", *described) == {(2, 1, 5, 3, 16, 1, 1): 1}
+    assert bag(runs.where("doc_id <= 2"), "doc_id", *described) == {
+        (2, 1, 5, 3, 16, 1, 1): 1,
+        (2, 6, 7, 1, 4, 1, 0): 1,
+    }
     assert bag(delete_runs(docs, runs)) == bag(documents(spark, plain_dedup(rows)))
 
 
+def test_a_short_line_that_many_documents_share_stays_only_in_the_first(spark):
+    rows = [(n, f"Start {n}\nShare this page.\nEnd {n}") for n in range(30)]
+    expected = [rows[0], *((n, f"Start {n}\nEnd {n}") for n in range(1, 30))]
+    assert bag(dedup_lines(documents(spark, rows))) == bag(documents(spark, expected))
+
+
 def test_the_query_equals_plain_comparison_on_the_sample(spark, sample_dir):
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
     found = queries.line_removal(spark, sample_dir)

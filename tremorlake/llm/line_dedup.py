@@ -15,20 +15,14 @@ from tremorlake.llm.texts import WHITE_SPACE
 from tremorlake.operators.skew import salted_join
 from tremorlake.workspace import Scratch, materialize
 
-MIN_LINES = 3
-MIN_CHARS = 50
-
 _LINE_ID = ("high", "low")
 
 
-def repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
-) -> DataFrame:
+def repeated_runs(docs: DataFrame) -> DataFrame:
     """The maximal runs of lines that occurred earlier, in the same document or another.
 
-    A run counts if it has `min_lines` lines or `min_chars` characters, so that a short line which
-    recurs by chance stays. Runs with different sources may overlap. Repeated rows are one document,
-    and null or empty texts have no lines.
+    Every run counts, down to a single short line. Runs with different sources may overlap. Repeated
+    rows are one document, and null or empty texts have no lines.
 
     Returns:
         The document's identity; `start` and `stop`, the run's half-open range of line numbers from
@@ -50,7 +44,6 @@ def repeated_runs(
             maximal.join(lines, "at")
             .join(lasts, "last")
             .withColumn("n_chars", F.col("upto") - F.col("chars_before"))
-            .where((F.col("n_lines") >= min_lines) | (F.col("n_chars") >= min_chars))
             .select(*IDENTITY, F.col("line").alias("start"), "stop", "n_lines", "n_chars", "source")
         )
         sources = lines.selectExpr("at AS source", "doc_id AS source_doc_id", "line AS source_line")
@@ -76,11 +69,9 @@ def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def dedup_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
-) -> DataFrame:
+def dedup_lines(docs: DataFrame) -> DataFrame:
     """Find the `repeated_runs` of the documents and delete them."""
-    return delete_runs(docs, repeated_runs(docs, min_lines, min_chars))
+    return delete_runs(docs, repeated_runs(docs))
 
 
 def _repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
