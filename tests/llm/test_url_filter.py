@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -40,6 +40,26 @@ def examples() -> dict[str, str]:
     return labelled
 
 
+def plain_rules(rows, least: int) -> Counter:
+    """Count every combination of every URL's tokens."""
+    seen = Counter()
+    for url, verdict in rows:
+        parts = zip(("host", "path"), url.removeprefix("http://").split("/", 1))
+        tokens = sorted({f"{at}:{x}" for at, part in parts for x in re.findall("[a-z]+", part)})
+        for size in range(1, len(tokens) + 1):
+            seen.update(product(combinations(tokens, size), (verdict, None)))
+    good = {
+        (tokens, verdict): (count / seen[tokens, None], count)
+        for (tokens, verdict), count in seen.items()
+        if verdict and count >= least and count / seen[tokens, None] >= 0.9
+    }
+    return Counter(
+        (" ".join(tokens), verdict, *figures)
+        for (tokens, verdict), figures in good.items()
+        if not any((fewer, verdict) in good for fewer in combinations(tokens, len(tokens) - 1))
+    )
+
+
 def pages(spark, urls):
     rows = spark.createDataFrame(urls, "page_id long, url string")
     return rows.withColumns(dict.fromkeys(["host", "rule", "verdict", "size"], F.lit("clash")))
@@ -104,7 +124,29 @@ def test_the_longest_listed_rule_wins_on_odd_urls(spark, mined):
 def test_long_urls_that_share_all_tokens_do_not_explode_the_mining(spark):
     path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
     rows = [(f"http://spam.test/{path}/{number}", "block") for number in range(5)]
-    assert mine_rules(spark.createDataFrame(rows, "url string, verdict string")).count() == 10
+    rules = mine_rules(spark.createDataFrame(rows, "url string, verdict string"))
+    assert bag(rules, F.size("tokens"), "confidence", "support") == {(1, 1.0, 5): 66}
+    judged = judge_urls(pages(spark, [(1, "http://spam.invalid/")]), rule_table(spark, []), rules)
+    assert bag(judged, "verdict") == {("block",): 1}
+
+
+@pytest.mark.parametrize("letters", ["abcd", "abcdefghijk"])
+def test_rules_equal_counting_all_combinations_of_short_and_long_urls(spark, letters):
+    random = Random(3)
+    paths = [random.sample(letters, random.randint(1, 4)) for _ in range(120)] + [letters] * 3
+    rows = [(f"http://test/{number}", "allow") for number in range(600)]
+    for number, path in enumerate(paths):
+        is_bad = {*"ab"} <= {*path} or {*"bcd"} <= {*path} or random.random() < 0.1
+        twinned = "/".join(path).replace("a", "a/twin").replace("b", "b/double")
+        rows.append((f"http://test/{twinned}/{number}", "block" if is_bad else "allow"))
+    # A path that is bad only on a host which is confidently good.
+    rows += [(f"http://test/corner/{number}", "block") for number in range(4)]
+    rows += [(f"http://invalid/corner/{number}", "allow") for number in range(4)]
+
+    rules = mine_rules(spark.createDataFrame(rows, "url string, verdict string"))
+    found = bag(rules, F.array_join("tokens", " "), "verdict", "confidence", "support")
+    assert found == plain_rules(rows, least=2)
+    assert ("host:test path:corner", "block", 1.0, 4) in found
 
 
 def test_all_tables_may_be_empty(spark):

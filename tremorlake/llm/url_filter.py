@@ -1,14 +1,16 @@
 """Filtering URLs by listed rules, and by association rules mined from labelled URLs.
 
-FP-growth finds the combinations of URL tokens that are frequent with a label. Those that predict it
-with enough confidence become rules, which an inverted index then matches against all URLs. No
-Python runs on the executors.
+FP-growth finds the combinations of URL tokens that are frequent with a label; where URLs are too
+long for it, a search level by level does. Those that predict the label with enough confidence
+become rules, which an inverted index matches against all URLs. No Python runs on the executors.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.url_rules import ALLOW, BLOCK, longest_rules, url_host, url_path, url_tokens
@@ -21,7 +23,9 @@ SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam"
 MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.9
 MIN_EXAMPLES = 2
-TOKENS_PER_EXAMPLE = 10
+
+# FP-growth lists up to 2^n combinations of n tokens. This only picks the search, never the rules.
+_FP_GROWTH_TOKENS = 10
 
 
 def label_by_host_words(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
@@ -39,13 +43,12 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_examples: int = MIN_EXAMPLES,
-    tokens_per_example: int = TOKENS_PER_EXAMPLE,
 ) -> DataFrame:
     """Learn rules from rows of `url` and `verdict`. Repeats count once; nulls are ignored.
 
     A rule must hold for the share `min_support` of the examples and for `min_examples` of them. It
-    is pruned if it still reaches `min_confidence` with one token less. An example with n tokens has
-    2^n combinations, so each is described by the `tokens_per_example` that say most about labels.
+    is pruned if it still reaches `min_confidence` with one token less. All tokens of every example
+    count: the search skips only combinations that are certain to be too rare or to be pruned.
 
     Returns:
         Each rule's sorted `tokens`, `verdict`, `confidence` and `support` (a count), and `key`, its
@@ -59,29 +62,40 @@ def mine_rules(
             .select(F.monotonically_increasing_id(), "verdict", url_tokens("url"))
             .toDF("example", "verdict", "tokens")
         )
-        total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
-        total = max(total, 1)
-        least = max(min_examples, min_support * total)
+        least = max(1, math.ceil(max(min_examples, min_support * examples.count())))
+        undecided = _undecided(least, min_confidence)
 
         uses = examples.select("example", "verdict", F.explode("tokens").alias("token"))
-        leaning = F.abs(F.avg((F.col("verdict") == BLOCK).cast("int")) - blocked / total)
+        holders = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "example")) for half in range(2)))
         frequent = scratch.write(
             uses.groupBy("token")
-            .agg(F.count("*").alias("size"), leaning.alias("leaning"))
+            .agg(*_tallies(), holders.alias("holders"))
             .where(F.col("size") >= least)
         )
-        ranked = F.sort_array(F.collect_list(F.struct("leaning", "token")), asc=False)["token"]
+        # Tokens that the same examples hold, by a 128-bit hash, are mined as one.
+        twins = scratch.write(
+            frequent.where(undecided)
+            .groupBy("holders", "size", "blocked")
+            .agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
+        )
         baskets = scratch.write(
-            salted_join(uses, frequent, ["token"], sizes=frequent)
+            salted_join(uses, twins.select("token"), ["token"], sizes=twins)
             .groupBy("example", "verdict")
-            .agg(F.slice(ranked, 1, tokens_per_example).alias("tokens"))
-            .select(F.array_append("tokens", F.col("verdict")).alias("items"))
+            .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         )
-        # Half an example of slack keeps rounding from raising the threshold.
-        miner = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(baskets.count(), 1)))
-        itemsets = scratch.write(miner.fit(baskets).freqItemsets.where(F.col("freq") >= least))
-        rules = _pruned(scratch.write(_confident_rules(itemsets, min_confidence)))
-        return materialize(_keyed_by_rarest_token(rules, frequent))
+        count, widest = baskets.agg(F.count("*"), F.max(F.size("tokens"))).first()
+        if count and widest > _FP_GROWTH_TOKENS:
+            itemsets = _itemsets_by_level(baskets, _alone(twins), least, undecided, scratch)
+        else:
+            # Half an example of slack keeps rounding from raising the threshold.
+            miner = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(count, 1)))
+            items = baskets.select(F.array_append("tokens", F.col("verdict")).alias("items"))
+            itemsets = scratch.write(miner.fit(items).freqItemsets.where(F.col("freq") >= least))
+
+        singles = _confident_rules(_as_itemsets(_alone(frequent), least), min_confidence)
+        minimal = _pruned(scratch.write(_confident_rules(itemsets, min_confidence)))
+        combined = _for_all_twins(scratch.write(minimal.where(F.size("tokens") > 1)), twins)
+        return materialize(_keyed_by_rarest_token(singles.unionByName(combined), frequent))
 
 
 def match_rules(urls: DataFrame, mined: DataFrame) -> DataFrame:
@@ -128,6 +142,109 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     )
 
 
+def _tallies() -> tuple[Column, Column]:
+    return F.count("*").alias("size"), F.count_if(F.col("verdict") == BLOCK).alias("blocked")
+
+
+def _alone(counted: DataFrame) -> DataFrame:
+    return counted.select(F.array("token").alias("tokens"), "size", "blocked")
+
+
+def _one_less() -> Column:
+    return F.transform("tokens", lambda token: F.array_remove("tokens", token))
+
+
+def _undecided(least: int, min_confidence: float) -> Column:
+    """Whether tokens with `size` examples, `blocked` of them blocked, can be part of a longer rule.
+
+    That takes a frequent verdict, and enough examples against it to keep some frequent extension
+    from being confident. Being confident does not rule it out: a good host may have a bad corner.
+    """
+    blocked, allowed = F.col("blocked"), F.col("size") - F.col("blocked")
+
+    def contested(own: Column, other: Column) -> Column:
+        return (own >= least) & (least / (least + other) < min_confidence)
+
+    return contested(blocked, allowed) | contested(allowed, blocked)
+
+
+def _itemsets_by_level(
+    baskets: DataFrame, singles: DataFrame, least: int, undecided: Column, scratch: Scratch
+) -> DataFrame:
+    """The frequent itemsets that can be unpruned rules, found one token longer in each pass.
+
+    A combination is kept if all its parts with one token less were kept, are undecided, and have
+    more examples. A token that excludes no example changes no confidence, in any extension either.
+    """
+    held = scratch.write(
+        baskets.groupBy(F.col("tokens").alias("endings"))
+        .agg(*_tallies())
+        .withColumn("basket", F.monotonically_increasing_id())
+    ).withColumn("prefix", F.array().cast("array<string>"))
+    basket = ("basket", "size", "blocked")
+    levels, growing = [singles], singles
+    with Scratch(baskets.sparkSession) as passes:
+        while True:
+            length = len(levels) + 1
+            candidates = (
+                held.select("*", F.posexplode("endings").alias("place", "first"))
+                .withColumn("second", F.expr("explode(slice(endings, place + 2, size(endings)))"))
+                .select(*basket, F.concat("prefix", F.array("first", "second")).alias("tokens"))
+            )
+            level = scratch.write(
+                candidates.groupBy("tokens")
+                .agg(F.sum("size").alias("size"), F.sum("blocked").alias("blocked"))
+                .where(F.expr("greatest(blocked, size - blocked)") >= least)
+                .withColumn("part", F.explode(_one_less()))
+                .join(growing.selectExpr("tokens AS part", "size AS part_size"), "part")
+                .groupBy("tokens", "size", "blocked")
+                .agg(F.count_if(F.col("part_size") > F.col("size")).alias("wider_parts"))
+                .where(F.col("wider_parts") == length)
+                .drop("wider_parts")
+            )
+            levels.append(level)
+            growing = level.where(undecided)
+            if growing.isEmpty():
+                return _as_itemsets(reduce(DataFrame.unionByName, levels), least)
+            kept = growing.select("tokens")
+            held = passes.write(
+                salted_join(candidates, kept, ["tokens"], "left_semi", sizes=growing)
+                .groupBy(*basket, F.slice("tokens", 1, length - 1).alias("prefix"))
+                .agg(F.sort_array(F.collect_list(F.element_at("tokens", -1))).alias("endings"))
+                .where(F.size("endings") > 1)
+            )
+            passes.clear(keep_last=1)
+
+
+def _as_itemsets(counted: DataFrame, least: int) -> DataFrame:
+    """Counted `tokens` as FP-growth lists them: by themselves, and with each frequent verdict."""
+    forms = [
+        (F.col("tokens"), F.col("size")),
+        (F.array_append("tokens", BLOCK), F.col("blocked")),
+        (F.array_append("tokens", ALLOW), F.col("size") - F.col("blocked")),
+    ]
+    rows = (F.struct(items.alias("items"), freq.alias("freq")) for items, freq in forms)
+    return counted.select(F.inline(F.array(*rows))).where(F.col("freq") >= least)
+
+
+def _for_all_twins(rules: DataFrame, twins: DataFrame) -> DataFrame:
+    """Each rule once for every way to replace its tokens by their twins."""
+    longest = rules.agg(F.max(F.size("tokens"))).first()[0]
+    if not longest:
+        return rules
+    spelled = (
+        rules.withColumn("token", F.explode("tokens"))
+        .join(twins, "token")
+        .groupBy(*rules.columns)
+        .agg(F.collect_list("twins").alias("choices"))
+    )
+    chosen = [f"chosen_{place}" for place in range(longest)]
+    for place, name in enumerate(chosen):
+        spelled = spelled.withColumn(name, F.explode_outer(F.get("choices", place)))
+    tokens = F.sort_array(F.array_compact(F.array(*chosen)))
+    return spelled.withColumn("tokens", tokens).select(*rules.columns)
+
+
 def _confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     """Divide how often tokens come with a verdict by how often they come at all."""
     verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
@@ -147,8 +264,7 @@ def _confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
 
 
 def _pruned(rules: DataFrame) -> DataFrame:
-    one_less = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    simpler = rules.select("tokens", "verdict", F.explode(one_less).alias("simpler"))
+    simpler = rules.select("tokens", "verdict", F.explode(_one_less()).alias("simpler"))
     confident = rules.select(F.col("tokens").alias("simpler"), "verdict")
     redundant = simpler.join(confident, ["simpler", "verdict"], "left_semi")
     return rules.join(redundant, ["tokens", "verdict"], "left_anti")
