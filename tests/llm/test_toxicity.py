@@ -56,6 +56,18 @@ def test_new_terms_are_learned_but_not_the_innocent_words_of_a_much_copied_text(
     assert set(bag(scored.where("score >= 0.5"), "doc_id")) == {(1,), (2,)}
 
 
+def test_copies_of_a_clean_text_do_not_unlearn_the_abusive_word_it_quotes(spark):
+    def learned(copies):
+        rows = [(n, prose(n, 60) + " grubnik" * (n < 30)) for n in range(300)]
+        rows += [(300 + n, f"{prose(300, 20)} grubnik") for n in range(copies)]
+        given = labels(spark, [(doc_id, int(doc_id < 30)) for doc_id, _ in rows])
+        return learn_lexicon(documents(spark, rows), given)
+
+    much_copied = learned(1000)
+    assert much_copied.weigh("you grubnik")[0] > 0.9
+    assert much_copied.weights == learned(1).weights
+
+
 def test_without_labels_of_both_classes_the_seeds_remain(spark):
     empty = documents(spark, [])
     assert learn_lexicon(empty, labels(spark, [])).weights == SEED_TERMS

@@ -1,7 +1,7 @@
 """Scoring toxicity by the density of weighted lexicon terms, and learning the terms from labels."""
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
@@ -90,17 +90,19 @@ def learn_lexicon(
     the `most_terms` best attested terms. Null labels and ids are ignored, and a document with both
     labels is toxic. Unless both classes have words, only the seeds are returned.
     """
-    counts = _labelled_texts(docs, labels).mapInArrow(
-        _count_words, "word string, before string, toxic long, clean long"
+    contexts = _labelled_texts(docs, labels).mapInArrow(
+        _word_contexts, "word string, befores string, toxic boolean"
     )
-    # A toxic use counts once per preceding word, so copies of a text are one piece of evidence.
-    by_word = counts.groupBy("word").agg(
-        F.count_distinct("before").alias("uses"),
-        F.sum("toxic").alias("toxic"),
-        F.sum("clean").alias("clean"),
+    # In both classes a use counts once per preceding word, so copies are one piece of evidence.
+    by_word = (
+        contexts.repartition("word")
+        .select("word", "toxic", F.explode(F.split("befores", " ")))
+        .distinct()
+        .groupBy("word")
+        .agg(F.count_if("toxic").alias("uses"), F.count_if(~F.col("toxic")).alias("clean"))
     )
     with staged(by_word) as by_word:
-        toxic, clean = by_word.agg(F.sum("toxic"), F.sum("clean")).first()
+        toxic, clean = by_word.agg(F.sum("uses"), F.sum("clean")).first()
         if not toxic or not clean:
             return Lexicon(seeds, exceptions)
         terms = _weighted_terms(by_word, toxic_share=toxic / (toxic + clean))
@@ -120,27 +122,21 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return texts.join(verdicts.hint("broadcast" if few else "shuffle_hash"), "doc_id")
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the words of clean texts, and the pairs of words of toxic ones."""
+def _word_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of some texts of one class, with its distinct preceding words in one string."""
     for batch in batches:
         for is_toxic in (False, True):
             chosen = batch["toxic"].to_numpy(zero_copy_only=False) == is_toxic
             for texts in chunked(batch["text"].filter(chosen), _COUNTING_BYTES):
-                counter = Counter()
+                contexts = defaultdict(list)
                 for text in texts:
                     words = folded_words(text.decode(errors="replace"))
-                    counter.update(zip(words, ["", *words]) if is_toxic else words)
-                if counter:
-                    yield _count_rows(counter, is_toxic)
-
-
-def _count_rows(counter: Counter, is_toxic: bool) -> pa.RecordBatch:
-    counts, zeros = pa.array(counter.values()), pa.repeat(0, len(counter))
-    if is_toxic:
-        columns = [*map(pa.array, zip(*counter)), counts, zeros]
-    else:
-        columns = [pa.array(list(counter)), pa.nulls(len(counter), pa.string()), zeros, counts]
-    return pa.record_batch(columns, ["word", "before", "toxic", "clean"])
+                    for word, before in zip(words, ["", *words]):
+                        contexts[word].append(before)
+                if contexts:
+                    befores = [" ".join(dict.fromkeys(seen)) for seen in contexts.values()]
+                    columns = [list(contexts), befores, pa.repeat(is_toxic, len(contexts))]
+                    yield pa.record_batch(columns, ["word", "befores", "toxic"])
 
 
 def _weighted_terms(by_word: DataFrame, toxic_share: float) -> DataFrame:
