@@ -1,6 +1,8 @@
 """The insults and their disguises in this module are made up for the tests."""
 
 import zlib
+from itertools import product
+from random import Random
 
 import pytest
 
@@ -68,6 +70,15 @@ def test_copies_of_a_clean_text_do_not_unlearn_the_abusive_word_it_quotes(spark)
     assert much_copied.weights == learned(1).weights
 
 
+def test_every_qualifying_term_is_kept_however_many_there_are(spark):
+    abusive = ["".join(letters) + "grub" for letters in product("abcdefghij", repeat=4)]
+    classes = [[f"z{word}" for word in abusive], abusive]
+    rows = [(n, " ".join(Random(n).sample(classes[n % 2], len(abusive)))) for n in range(24)]
+    lexicon = learn_lexicon(documents(spark, rows), labels(spark, [(n, n % 2) for n, _ in rows]))
+    assert len(lexicon.weights) == 6 * len(abusive) + len(SEED_TERMS)
+    assert all(lexicon.weigh(word)[0] > 0 for word in abusive)
+
+
 def test_without_labels_of_both_classes_the_seeds_remain(spark):
     empty = documents(spark, [])
     assert learn_lexicon(empty, labels(spark, [])).weights == SEED_TERMS

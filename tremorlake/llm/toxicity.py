@@ -43,7 +43,6 @@ EXCEPTIONS = (
     "trash can",
 )
 
-MOST_TERMS = 50_000
 TOXIC_DENSITY = 0.005
 MOST_BROADCAST_LABELS = 5_000_000
 
@@ -82,13 +81,12 @@ def learn_lexicon(
     labels: DataFrame,
     seeds: Mapping[str, float] = SEED_TERMS,
     exceptions: Iterable[str] = EXCEPTIONS,
-    most_terms: int = MOST_TERMS,
 ) -> Lexicon:
     """Add to `seeds` the words and stems that occur almost only in toxic documents.
 
     `labels` has `doc_id` and `toxic` (0 or 1). All labelled documents are counted; the model keeps
-    the `most_terms` best attested terms. Null labels and ids are ignored, and a document with both
-    labels is toxic. Unless both classes have words, only the seeds are returned.
+    every term that qualifies. Null labels and ids are ignored, and a document with both labels is
+    toxic. Unless both classes have words, only the seeds are returned.
     """
     contexts = _labelled_texts(docs, labels).mapInArrow(
         _word_contexts, "word string, befores string, toxic boolean"
@@ -106,8 +104,7 @@ def learn_lexicon(
         if not toxic or not clean:
             return Lexicon(seeds, exceptions)
         terms = _weighted_terms(by_word, toxic_share=toxic / (toxic + clean))
-        best = terms.orderBy(F.desc("log_odds"), "term").limit(most_terms)
-        learned = dict(best.select("term", "weight").collect())
+        learned = dict(terms.collect())
     return Lexicon({**learned, **seeds}, exceptions)
 
 
@@ -161,6 +158,6 @@ def _weighted_terms(by_word: DataFrame, toxic_share: float) -> DataFrame:
     return (
         by_word.withColumn("term", F.explode(forms))
         .groupBy("term")
-        .agg(log_odds.alias("log_odds"), ((1 - by_chance) / (1 + F.exp(-log_odds))).alias("weight"))
+        .agg(((1 - by_chance) / (1 + F.exp(-log_odds))).alias("weight"))
         .where(F.col("weight") >= _LEAST_WEIGHT)
     )
