@@ -1,18 +1,21 @@
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import event_frame, ms, raw_row, values
+from tests.builders import data_files, event_frame, ms, raw_row, values
 from tremorlake.functions.times import DAY_MS
 from tremorlake.seismology import queries
 from tremorlake.seismology.declustering import decluster
 from tremorlake.seismology.exposure import Bins, equal_area_cell, with_exposure
 from tremorlake.seismology.triggering import fit_triggering
-from tremorlake.workspace import materialize
+from tremorlake.workspace import materialize, shared_dir
 
 START = ms("2019-01-01")
+NUMBERED = "event_no long, time_ms long, latitude double, longitude double, mag double"
 
 
 def test_exposure_equals_counting_every_pair(spark, many_slices):
@@ -45,6 +48,36 @@ def test_exposure_equals_counting_every_pair(spark, many_slices):
         assert event.exposure == expected.ravel().tolist()
 
 
+@pytest.mark.parametrize("events_per_slice", [5, 1000])
+def test_a_crowded_instant_and_lags_across_slices_are_counted_exactly(spark, events_per_slice):
+    random, bins = Random(9), Bins()
+    days = [40] * 60 + [random.choice([0, 3, 10, 37, 43, 70, 400]) for _ in range(60)]
+    events = [
+        (number, START + day * DAY_MS, 10.0, 20.0, 3.5 + number % 5)
+        for number, day in enumerate(days)
+    ]
+    exposed = with_exposure(spark.createDataFrame(events, NUMBERED), bins, events_per_slice)
+
+    expected = np.zeros((len(days), *bins.shape), int)
+    for number, day in enumerate(days):
+        for other, earlier in enumerate(days):
+            if earlier < day:
+                band = np.searchsorted(bins.lags_days, day - earlier) - 1
+                expected[number, :, band, other % 5] += 1
+    assert values(exposed, "event_no", "exposure") == [
+        (number, counts.ravel().tolist()) for number, counts in enumerate(expected)
+    ]
+
+
+def test_counting_exposure_stores_no_more_than_a_row_per_event(spark):
+    events = [(number, START + number * DAY_MS, 10.0, 20.0, 3.0) for number in range(100)]
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+    before = data_files(shared)
+    assert with_exposure(spark.createDataFrame(events, NUMBERED), Bins()).count() == 100
+    stored = (pq.read_metadata(shared / file).num_rows for file in data_files(shared) - before)
+    assert sum(stored) <= 100
+
+
 def test_known_aftershocks_are_told_from_the_background(spark):
     random, rows = Random(8), [raw_row("no position", latitude=None), raw_row("no time", time=None)]
     for number in range(1500):

@@ -41,18 +41,17 @@ def decluster(events: DataFrame, bins: Bins = Bins(), seed: int = 0) -> Decluste
         )
     )
     is_placed = F.col("unscored_because").isNull()
-    exposed = materialize(with_exposure(listed.where(is_placed), bins))
+    exposed = materialize(with_exposure(listed.where(is_placed), bins, as_bytes=True))
     model, background = fit_triggering(exposed, bins)
-    rated = salted_join(exposed, background, ["cell"])
+    triggered = exposed.withColumn("triggered_rate", model.triggered_rate()).drop("exposure")
+    rated = salted_join(triggered, background, ["cell"])
     everything = rated.unionByName(listed.where(~is_placed), allowMissingColumns=True)
-    return Declustering(model, _scored(everything, model, seed))
+    return Declustering(model, _scored(everything, seed))
 
 
-def _scored(rated: DataFrame, model: TriggeringModel, seed: int) -> DataFrame:
-    added = F.zip_with("exposure", F.lit(model.kernel().tolist()), lambda count, rate: count * rate)
-    triggered = F.aggregate(added, F.lit(0.0), lambda total, rate: total + rate)
+def _scored(rated: DataFrame, seed: int) -> DataFrame:
     probability = F.col("background_rate") / (F.col("background_rate") + F.col("triggered_rate"))
-    return rated.withColumn("triggered_rate", triggered).select(
+    return rated.select(
         "id",
         from_epoch_ms("time_ms").alias("time"),
         *("mag", "latitude", "longitude", "background_rate", "triggered_rate"),

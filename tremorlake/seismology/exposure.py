@@ -2,25 +2,36 @@
 
 Each event is entered in the four map cells around it, on grids from fine to the whole globe. A
 running count along time then tells how many events a cell had seen at any instant, and the
-difference between two instants is the number in a band of lags. The work is linear in the number of
-events, however dense a sequence is.
+difference between two such readings is the number in a band of lags. The work is linear in the
+number of events, however dense a sequence is.
+
+Time is cut into slices of equal work. An event travels as one row to each slice in which it is
+entered or takes a reading, and a table of counts per cell carries the totals from slice to slice.
 """
 
 import math
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from tremorlake.functions.geo import EARTH_RADIUS_KM
 from tremorlake.functions.numbers import band_of
 from tremorlake.functions.times import DAY_MS
-from tremorlake.operators.ordered import ordered_scan
+from tremorlake.schemas import BIGINT, record
+from tremorlake.workspace import materialize
+
+EVENTS_PER_SLICE = 50_000
 
 _KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 _GLOBE_KM2 = 4 * math.pi * EARTH_RADIUS_KM**2
-_FOREVER_MS = 2**62
+_FOREVER_MS = 2**61
+_SAMPLED_PER_SLICE = 200
 
 
 @dataclass(frozen=True)
@@ -49,6 +60,11 @@ class Bins:
         """The area that an event's influence covers on each grid."""
         return [min((2 * size) ** 2, _GLOBE_KM2) for size in self.cells_km]
 
+    @property
+    def lags_ms(self) -> list[int]:
+        """The edges that need a reading. No event lies before an infinite one."""
+        return [int(days * DAY_MS) for days in self.lags_days if days * DAY_MS < _FOREVER_MS]
+
     def magnitude_class(self) -> Column:
         """An event without a magnitude is in the lowest class."""
         return F.coalesce(band_of("mag", self.magnitudes), F.lit(0))
@@ -66,68 +82,197 @@ def equal_area_cell(size_km: Column, north: Column | float = 0, east: Column | f
     return F.shiftleft(row, 32) + column
 
 
-def with_exposure(events: DataFrame, bins: Bins) -> DataFrame:
+def with_exposure(
+    events: DataFrame, bins: Bins, events_per_slice: int = EVENTS_PER_SLICE, as_bytes: bool = False
+) -> DataFrame:
     """Add each event's `cell` on the finest grid, and its `exposure`.
 
     That is the number of strictly earlier events nearby for each grid, band of lag and magnitude
     class, as a flat array. `events` needs a unique, stored `event_no`, and `time_ms`, `latitude`,
-    `longitude` and `mag`.
+    `longitude` and `mag`. `events_per_slice` sizes a task and never affects a result.
+    With `as_bytes` the array comes as one binary value, which is cheaper to store and to shuffle.
     """
-    grids, bands, classes = bins.shape
-    counters = {
-        f"class_{number}": F.col("mag_class").eqNullSafe(number).cast("int")
-        for number in range(classes)
-    }
-    on_grids = events.select("*", F.posexplode(F.lit(list(bins.cells_km))).alias("grid", "km"))
-    entries = _entries(on_grids, bins)
-    timeline = entries.unionByName(_readings(on_grids, bins), allowMissingColumns=True)
-    # A reading has no class, and so sorts before the entries of the same instant.
-    order = ["time_ms", "mag_class", "event_no"]
-    reading = F.struct("grid", "edge", F.array(*counters).alias("seen"))
-    readings = (
-        ordered_scan(timeline, ["cell", "grid"], order, running=counters)
-        .where(F.col("edge").isNotNull())
-        .groupBy("event_no")
-        .agg(F.sort_array(F.collect_list(reading))["seen"].alias("seen"))
-    )
+    total = events.count()
+    # No event is entered more than four times on a grid.
+    count_type = np.min_scalar_type(4 * total)
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    slices = max(math.ceil(total / events_per_slice), cores)
+    sampled = events.sample(min(1.0, slices * _SAMPLED_PER_SLICE / max(total, 1)), seed=0)
+    located = materialize(_located(events, bins, _cuts(sampled, bins, slices)))
 
-    def seen(grid: int, edge: int, magnitude_class: int) -> Column:
-        return F.col("seen")[grid * len(bins.lags_days) + edge][magnitude_class]
+    def by_task(rows: DataFrame, task: Column) -> GroupedData:
+        numbered = rows.withColumn("_task", task.cast("int"))
+        return numbered.repartitionById(slices, "_task").groupBy("_task")
 
-    exposure = F.array(
-        *(
-            seen(grid, band, magnitude_class) - seen(grid, band + 1, magnitude_class)
-            for grid, band, magnitude_class in product(range(grids), range(bands), range(classes))
+    readings = (
+        by_task(_visits(located), F.col("slice"))
+        .cogroup(by_task(_carried(located, bins), F.col("slice")))
+        .applyInArrow(
+            lambda visits, carried: _readings(visits, carried, bins, count_type),
+            "event_no bigint, slice int, seen binary",
         )
     )
     in_cells = events.withColumn("cell", equal_area_cell(F.lit(bins.cells_km[0])))
-    return in_cells.join(readings.select("event_no", exposure.alias("exposure")), "event_no")
+    dealt = F.pmod(F.xxhash64(F.col("event_no").cast(BIGINT)), F.lit(slices))
+    return (
+        by_task(in_cells, dealt)
+        .cogroup(by_task(readings, dealt))
+        .applyInArrow(
+            lambda events, readings: _exposed(events, readings, bins, as_bytes),
+            record(in_cells.schema, exposure=BinaryType() if as_bytes else ArrayType(BIGINT)),
+        )
+    )
 
 
-def _cell(north: Column | float = 0, east: Column | float = 0) -> Column:
-    size = F.col("km")
-    return F.when(size < math.inf, equal_area_cell(size, north, east)).otherwise(0)
+def exposure_matrix(exposure: pa.Array, bins: Bins) -> np.ndarray:
+    """The exposure of some events, given as arrays or as bytes, with a row for each event."""
+    if pa.types.is_list(exposure.type):
+        counts = exposure.flatten().to_numpy()
+    else:
+        counts = _from_bytes(exposure, len(exposure) * math.prod(bins.shape))
+    return counts.reshape(-1, math.prod(bins.shape))
 
 
-def _entries(on_grids: DataFrame, bins: Bins) -> DataFrame:
-    """Each event in the two by two cells nearest to it, or once in the globe's only cell."""
-    half_steps = F.lit([-0.5, 0.5])
-    north, east = F.col("north"), F.col("east")
-    return (
-        on_grids.withColumn("north", F.explode(half_steps))
-        .withColumn("east", F.explode(half_steps))
-        .where((F.col("km") < math.inf) | ((north > 0) & (east > 0)))
-        .withColumns({"cell": _cell(north, east), "mag_class": bins.magnitude_class()})
-        .select("grid", "cell", "time_ms", "event_no", "mag_class")
+def _ticks(bins: Bins) -> Column:
+    """When an event is entered, and when it takes each of its readings, in half milliseconds.
+
+    A reading comes before the entries of the same instant.
+    """
+    now = F.col("time_ms") * 2
+    return F.array(now + 1, *(now - 2 * lag for lag in bins.lags_ms))
+
+
+def _cuts(sampled: DataFrame, bins: Bins, slices: int) -> np.ndarray:
+    """The ticks that share entries and readings evenly among the slices."""
+    shares = [number / slices for number in range(slices)]
+    ticks = sampled.select(F.explode(_ticks(bins)).alias("tick"))
+    (starts,) = ticks.agg(F.percentile_approx("tick", shares, 20 * slices)).first()
+    return np.array(starts or [], np.int64)[1:]
+
+
+def _located(events: DataFrame, bins: Bins, cuts: np.ndarray) -> DataFrame:
+    """Each event with the `slices` of its ticks, its `own` cell on each grid, and those `around`.
+
+    Those are the two by two cells nearest to it, or the globe's only cell.
+    """
+
+    @F.arrow_udf("array<int>")
+    def slices_of(ticks: pa.Array, salts: pa.Array) -> pa.Array:
+        first, last = (np.searchsorted(cuts, _as_matrix(ticks), side) for side in ("left", "right"))
+        # The order of equal ticks does not matter, so a crowded instant may span several slices.
+        chosen = first + salts.to_numpy()[:, None] % (last - first + 1)
+        return _as_lists(chosen.astype(np.int32))
+
+    def cell(grid: int, north: float = 0, east: float = 0) -> Column:
+        size = bins.cells_km[grid]
+        on_grid = equal_area_cell(F.lit(size), north, east) if size < math.inf else F.lit(0)
+        return on_grid.cast(BIGINT) * len(bins.cells_km) + grid
+
+    around = (
+        cell(grid, *step)
+        for grid, size in enumerate(bins.cells_km)
+        for step in product((-0.5, 0.5) if size < math.inf else (0,), repeat=2)
+    )
+    return events.select(
+        F.col("event_no").cast(BIGINT),
+        "time_ms",
+        bins.magnitude_class().alias("mag_class"),
+        slices_of(_ticks(bins), F.xxhash64("event_no")).alias("slices"),
+        F.array(*map(cell, range(len(bins.cells_km)))).alias("own"),
+        F.array(*around).alias("around"),
     )
 
 
-def _readings(on_grids: DataFrame, bins: Bins) -> DataFrame:
-    """Each event's own cell at each `edge` of the bands of lag, going back from its time."""
-    lags_ms = F.lit([int(min(days * DAY_MS, _FOREVER_MS)) for days in bins.lags_days])
-    moment = F.col("time_ms") - F.col("lag_ms")
+def _home() -> Column:
+    """The slice in which an event is entered."""
+    return F.col("slices")[0]
+
+
+def _visits(located: DataFrame) -> DataFrame:
+    """Each event once for every `slice` of its ticks. Only one of those needs the cells around."""
+    visits = located.withColumn("slice", F.explode(F.array_distinct("slices")))
+    return visits.withColumn("around", F.when(F.col("slice") == _home(), F.col("around")))
+
+
+def _carried(located: DataFrame, bins: Bins) -> DataFrame:
+    """For each `cell` that a `slice` uses, its entries of each class in the slices `before`."""
+    entries = located.select(_home().alias("slice"), "mag_class", F.explode("around").alias("cell"))
+    read = _visits(located).select("slice", F.explode("own").alias("cell"))
+    counts = {
+        f"class_{number}": F.count_if(F.col("mag_class") == number)
+        for number in range(bins.shape[2])
+    }
+    earlier = Window.partitionBy("cell").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.array(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in counts))
     return (
-        on_grids.select("*", F.posexplode(lags_ms).alias("edge", "lag_ms"))
-        .withColumns({"cell": _cell(), "time_ms": moment})
-        .select("grid", "cell", "time_ms", "event_no", "edge")
+        entries.unionByName(read, allowMissingColumns=True)
+        .groupBy("slice", "cell")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .select("slice", "cell", before.alias("before"))
     )
+
+
+def _readings(visits: pa.Table, carried: pa.Table, bins: Bins, count_type: np.dtype) -> pa.Table:
+    """What each event's own cells had `seen` at those of its edges that lie in one slice.
+
+    The counts, by edge, grid and class, come as the bytes of an array of `count_type`.
+    """
+    carried = carried.sort_by("cell")
+    cells, times = carried["cell"].to_numpy(), visits["time_ms"].to_numpy()
+    is_here = _as_matrix(visits["slices"]) == visits["slice"].to_numpy()[:, None]
+    entered = visits.filter(is_here[:, 0])
+    instants = np.unique(entered["time_ms"].to_numpy())
+
+    # The timelines of all cells lie end to end, so that one running count serves them all.
+    origins = np.arange(len(cells)) * (len(instants) + 1)
+    around = origins[np.searchsorted(cells, _as_matrix(entered["around"]))]
+    places = (around + np.searchsorted(instants, entered["time_ms"].to_numpy())[:, None]).ravel()
+    order = np.argsort(places)
+    places, classes = places[order], entered["mag_class"].to_numpy().repeat(around.shape[1])[order]
+    running = np.zeros((len(places) + 1, bins.shape[2]), np.int64)
+    running[np.arange(1, len(running)), classes] = 1
+    running.cumsum(axis=0, out=running)
+    offsets = _as_matrix(carried["before"]) - running[np.searchsorted(places, origins)]
+
+    readers, edges = np.nonzero(is_here[:, 1:])
+    own = np.searchsorted(cells, _as_matrix(visits["own"]))[readers]
+    moments = np.searchsorted(instants, times[readers] - np.array(bins.lags_ms)[edges])
+    seen = running[np.searchsorted(places, origins[own] + moments[:, None])]
+    seen += offsets[own]
+    readers, starts = np.unique(readers, return_index=True)
+    packed = [piece.tobytes() for piece in np.split(seen.astype(count_type), starts)[1:]]
+    named = visits.select(["event_no", "slice"]).take(readers)
+    return named.append_column("seen", pa.array(packed, pa.binary()))
+
+
+def _exposed(events: pa.Table, readings: pa.Table, bins: Bins, as_bytes: bool) -> pa.Table:
+    """Some events with the differences between their readings, which come from several slices."""
+    grids, bands, classes = bins.shape
+    edges = len(bins.lags_ms)
+    pieces = readings.sort_by([("event_no", "ascending"), ("slice", "descending")])["seen"]
+    counts = _from_bytes(pieces, len(events) * edges * grids * classes)
+    seen = counts.reshape(len(events), edges, grids, classes).swapaxes(1, 2)
+    exposure = seen[:, :, :bands].copy()
+    exposure[:, :, : edges - 1] -= seen[:, :, 1:]
+    if as_bytes:
+        flat = pa.array([event.tobytes() for event in exposure], pa.binary())
+    else:
+        flat = _as_lists(exposure.reshape(len(events), -1).astype(np.int64))
+    return events.sort_by("event_no").drop_columns("_task").append_column("exposure", flat)
+
+
+def _from_bytes(pieces: pa.Array | pa.ChunkedArray, count: int) -> np.ndarray:
+    """The `count` unsigned integers of one width that the pieces hold together."""
+    data = b"".join(pieces.to_numpy(zero_copy_only=False))
+    return np.frombuffer(data, f"u{len(data) // count if count else 1}")
+
+
+def _as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    flat = pc.list_flatten(lists).to_numpy()
+    return flat.reshape(len(lists), len(flat) // max(len(lists), 1))
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    starts = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(starts, matrix.ravel())

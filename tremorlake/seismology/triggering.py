@@ -7,27 +7,33 @@ what earlier events trigger:
 
 Productivity, g and f are step functions, as in Marsan and Lengliné, "Extending earthquakes' reach
 through cascading", Science 2008. They and the background are fitted by expectation-maximization.
-Each step is one pass over the events. The background stays a table, and only a sum per bin is
-fetched. No distance or lag is ruled out: the fit decides how much the far and late bins weigh.
+Each step is one pass over the events, which are packed by cell once for all steps. The background
+stays a table, and only a sum per bin is fetched. No distance or lag is ruled out: the fit decides
+how much the far and late bins weigh.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import DAY_MS, day_of, month_of
 from tremorlake.operators.skew import salted_join
-from tremorlake.seismology.exposure import Bins
+from tremorlake.seismology.exposure import EVENTS_PER_SLICE, Bins, exposure_matrix
 from tremorlake.workspace import Scratch, materialize
 
 # The kinds of sums that a pass over the events returns.
 _BACKGROUND, _TRIGGERED, _LOG_RATE = range(3)
 _SUMS = "kind bigint, key bigint, value double"
 
+_PACKS = "cell bigint, events int, width int, bytes int, counts binary"
+_EVENTS_PER_PACK = 512
+
 # The fit starts from the guess that triggering fades beyond this distance and lag.
 _NEAR_KM, _SOON_DAYS = 15.0, 3.0
 
@@ -56,18 +62,30 @@ class TriggeringModel:
         per_km2, per_day = self.grid_shares / self.bins.areas_km2, self.lag_shares / self.band_days
         return np.einsum("g,b,c->gbc", per_km2, per_day, self.productivity).ravel()
 
+    def triggered_rate(self) -> Column:
+        """The rate that all earlier events add together, from an event's `exposure`."""
+        kernel = self.kernel()
+
+        @F.arrow_udf("double")
+        def weighted(exposure: pa.Array) -> pa.Array:
+            return pa.array(np.einsum("ek,k->e", exposure_matrix(exposure, self.bins), kernel))
+
+        return weighted("exposure")
+
     def attribute(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Share each event among its possible causes, in proportion to the rate that each adds."""
+        """Share each packed event among its possible causes, by the rate that each adds."""
         kernel = self.kernel()
         for batch in batches:
-            cells, cell_of_event = np.unique(batch["cell"].to_numpy(), return_inverse=True)
-            exposure = batch["exposure"].flatten().to_numpy().reshape(-1, len(kernel))
-            background = batch["background_rate"].to_numpy()
-            rate = background + np.einsum("ek,k->e", exposure, kernel)
-            triggered = kernel * np.einsum("ek,e->k", exposure, 1 / rate)
-            yield _sums(_BACKGROUND, cells, np.bincount(cell_of_event, background / rate))
-            yield _sums(_TRIGGERED, np.arange(len(kernel)), triggered)
-            yield _sums(_LOG_RATE, np.arange(1), np.log(rate).sum(keepdims=True))
+            in_background, weights, log_rate = [], np.zeros_like(kernel), np.zeros(1)
+            for exposure, background in zip(_unpacked(batch), batch["background_rate"].to_numpy()):
+                exposure = exposure.reshape(len(kernel), -1)
+                rate = background + np.einsum("ke,k->e", exposure, kernel)
+                in_background.append((background / rate).sum())
+                weights += np.einsum("ke,e->k", exposure, 1 / rate)
+                log_rate += np.log(rate).sum()
+            yield _sums(_BACKGROUND, batch["cell"].to_numpy(), np.array(in_background))
+            yield _sums(_TRIGGERED, np.arange(len(kernel)), kernel * weights)
+            yield _sums(_LOG_RATE, np.arange(1), log_rate)
 
 
 @dataclass(frozen=True)
@@ -102,15 +120,16 @@ def fit_triggering(
         lag_shares=_shares(1 / (1 + (np.array(bins.lags_days[:-1]) / _SOON_DAYS) ** 2)),
         grid_shares=_shares(_NEAR_KM / (_NEAR_KM + np.sqrt(bins.areas_km2))),
     )
-    spark, events = exposed.sparkSession, exposed.select("cell", "exposure")
+    spark = exposed.sparkSession
     with Scratch(spark) as fixed, Scratch(spark) as steps:
-        census = fixed.write(exposed.groupBy("cell").agg(F.count("*").alias("size")))
+        packs = fixed.write(_packed(exposed, bins, seen.events))
+        census = fixed.write(packs.groupBy("cell").agg(F.sum("events").alias("size")))
         background = _rates(census.select("cell", F.col("size") / 2), seen)
         for _ in range(max_steps):
             gains = np.diff(model.log_likelihoods)
             if not seen.events or (gains < tolerance * seen.events).any():
                 return model, materialize(background)
-            rated = salted_join(events, background, ["cell"], sizes=census)
+            rated = salted_join(packs, background, ["cell"], sizes=census)
             shares = rated.mapInArrow(model.attribute, _SUMS)
             sums = steps.write(shares.groupBy("kind", "key").agg(F.sum("value").alias("value")))
             steps.clear(keep_last=1)
@@ -143,6 +162,46 @@ def _observe(exposed: DataFrame, bins: Bins) -> _Observation:
     return _Observation(events or 0, days * bins.cells_km[0] ** 2, band_days, parents)
 
 
+def _packed(exposed: DataFrame, bins: Bins, events: int) -> DataFrame:
+    """All exposures in compressed packs, each with a bounded number of `events` of one `cell`."""
+    cores = exposed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(events / EVENTS_PER_SLICE), cores)
+    return (
+        exposed.select("cell", "event_no", "exposure")
+        .repartitionByRange(tasks, "cell", "event_no")
+        .drop("event_no")
+        .sortWithinPartitions("cell")
+        .mapInArrow(partial(_packs, bins), _PACKS)
+    )
+
+
+def _packs(bins: Bins, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A pack's counts lie bin by bin, as unsigned integers of the least `width` that holds them."""
+    for batch in batches:
+        cells, exposure = batch["cell"].to_numpy(), exposure_matrix(batch["exposure"], bins)
+        place_in_cell = np.arange(len(cells)) - np.searchsorted(cells, cells)
+        starts = np.flatnonzero(place_in_cell % _EVENTS_PER_PACK == 0)
+        pieces = np.split(exposure, starts)[1:]
+        pieces = [piece.astype(np.min_scalar_type(piece.max())) for piece in pieces]
+        counts = [pa.compress(piece.T.tobytes(), "lz4_raw", asbytes=True) for piece in pieces]
+        yield pa.record_batch(
+            {
+                "cell": cells[starts],
+                "events": pa.array(map(len, pieces), pa.int32()),
+                "width": pa.array((piece.itemsize for piece in pieces), pa.int32()),
+                "bytes": pa.array((piece.nbytes for piece in pieces), pa.int32()),
+                "counts": pa.array(counts, pa.binary()),
+            }
+        )
+
+
+def _unpacked(packs: pa.RecordBatch) -> Iterator[np.ndarray]:
+    widths, sizes = packs["width"].to_pylist(), packs["bytes"].to_pylist()
+    for counts, width, size in zip(packs["counts"], widths, sizes):
+        plain = pa.decompress(counts.as_buffer(), size, "lz4_raw")
+        yield np.frombuffer(plain, f"u{width}").astype(float)
+
+
 def _rates(events_by_cell: DataFrame, seen: _Observation) -> DataFrame:
     rate = (F.col("events") / seen.cell_days).alias("background_rate")
     return events_by_cell.toDF("cell", "events").select("cell", rate)
