@@ -40,3 +40,11 @@ def test_a_large_partition_is_sorted_in_bounded_stretches(spark, table):
     table.append(spark.range(ROWS).withColumn("day", F.lit(1)))
     assert max(rows_by_task(table.path)) <= MOST_ROWS_OF_A_TASK
     assert table.read().agg(F.count("*"), F.sum("id")).first() == (ROWS, sum(range(ROWS)))
+
+
+def test_small_partitions_stay_whole_and_do_not_pile_up_in_a_task(spark, table):
+    table.replace(spark.range(ROWS).withColumn("day", F.nullif(F.col("id") % 6, F.lit(0))))
+    assert rows_by_task(table.path) == [ROWS // 3] * 3
+    assert set(table.file_counts().values()) == {1}
+    days = dict(table.read().groupBy("day").count().collect())
+    assert days == dict.fromkeys([None, 1, 2, 3, 4, 5], ROWS // 6)
