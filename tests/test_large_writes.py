@@ -8,7 +8,9 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tremorlake.schemas import BIGINT, INT, record
+from tests.builders import frame, ms, raw_row, values
+from tremorlake.ingest.load import append_monthly
+from tremorlake.schemas import BIGINT, INT, RAW_BATCH, record
 from tremorlake.sinks.table import Table
 
 ROWS = 600_000
@@ -48,3 +50,15 @@ def test_small_partitions_stay_whole_and_do_not_pile_up_in_a_task(spark, table):
     assert set(table.file_counts().values()) == {1}
     days = dict(table.read().groupBy("day").count().collect())
     assert days == dict.fromkeys([None, 1, 2, 3, 4, 5], ROWS // 6)
+
+
+def raw_rows(spark, count: int, time: int | None):
+    template = frame(spark, [raw_row(time=time)], RAW_BATCH).drop("id")
+    return spark.range(count).select(F.col("id").cast("string")).crossJoin(F.broadcast(template))
+
+
+def test_a_busy_month_is_appended_by_several_tasks(spark, lake):
+    append_monthly(raw_rows(spark, 320_000, ms("2019-07-06")), lake)
+    assert max(rows_by_task(lake.monthly.path)) <= MOST_ROWS_OF_A_TASK
+    months = lake.monthly.read().groupBy("event_year", "event_month").count()
+    assert values(months) == [(2019, 7, 320_000)]
