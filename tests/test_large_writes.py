@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.builders import frame, ms, raw_row, values
+from tests.builders import data_files, frame, ms, raw_row, values
 from tremorlake.ingest.load import append_monthly
 from tremorlake.schemas import BIGINT, INT, RAW_BATCH, record
 from tremorlake.sinks.table import Table
@@ -62,3 +62,12 @@ def test_a_busy_month_is_appended_by_several_tasks(spark, lake):
     assert max(rows_by_task(lake.monthly.path)) <= MOST_ROWS_OF_A_TASK
     months = lake.monthly.read().groupBy("event_year", "event_month").count()
     assert values(months) == [(2019, 7, 320_000)]
+
+
+def test_a_large_second_load_without_times_is_shared_out_and_keeps_the_first(spark, lake):
+    append_monthly(raw_rows(spark, 10, None), lake)
+    first = data_files(lake.monthly.path)
+    append_monthly(raw_rows(spark, 320_000, None), lake)
+    assert max(rows_by_task(lake.monthly.path)) <= MOST_ROWS_OF_A_TASK
+    assert first < data_files(lake.monthly.path)
+    assert values(lake.monthly.read().groupBy("event_month").count()) == [(None, 320_010)]
