@@ -1,4 +1,3 @@
-from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -12,7 +11,7 @@ from tremorlake.seismology import queries
 from tremorlake.seismology.declustering import decluster
 from tremorlake.seismology.exposure import Bins, equal_area_cell, with_exposure
 from tremorlake.seismology.triggering import fit_triggering
-from tremorlake.workspace import materialize, shared_dir
+from tremorlake.workspace import materialize
 
 START = ms("2019-01-01")
 NUMBERED = "event_no long, time_ms long, latitude double, longitude double, mag double"
@@ -69,13 +68,12 @@ def test_a_crowded_instant_and_lags_across_slices_are_counted_exactly(spark, eve
     ]
 
 
-def test_counting_exposure_stores_no_more_than_a_row_per_event(spark):
+def test_counting_exposure_stores_no_more_than_a_row_per_event(spark, tmp_path, monkeypatch):
     events = [(number, START + number * DAY_MS, 10.0, 20.0, 3.0) for number in range(100)]
-    shared = Path(shared_dir(spark).removeprefix("file:"))
-    before = data_files(shared)
+    monkeypatch.setattr("tremorlake.workspace.shared_dir", lambda _: str(tmp_path))
     assert with_exposure(spark.createDataFrame(events, NUMBERED), Bins()).count() == 100
-    stored = (pq.read_metadata(shared / file).num_rows for file in data_files(shared) - before)
-    assert sum(stored) <= 100
+    stored = (pq.read_metadata(tmp_path / file).num_rows for file in data_files(tmp_path))
+    assert sum(stored) == 100
 
 
 def test_known_aftershocks_are_told_from_the_background(spark):
