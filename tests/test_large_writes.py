@@ -71,3 +71,11 @@ def test_a_large_second_load_without_times_is_shared_out_and_keeps_the_first(spa
     assert max(rows_by_task(lake.monthly.path)) <= MOST_ROWS_OF_A_TASK
     assert first < data_files(lake.monthly.path)
     assert values(lake.monthly.read().groupBy("event_month").count()) == [(None, 320_010)]
+
+
+def test_repeats_of_one_event_from_one_source_are_appended_by_several_tasks(spark, lake):
+    repeats = raw_rows(spark, 320_000, ms("2019-07-06")).withColumn("id", F.lit("same"))
+    append_monthly(repeats.coalesce(1), lake)
+    assert max(rows_by_task(lake.monthly.path)) <= MOST_ROWS_OF_A_TASK
+    events = lake.monthly.read().groupBy("id", "event_year", "event_month").count()
+    assert values(events) == [("same", 2019, 7, 320_000)]
