@@ -79,3 +79,14 @@ def test_repeats_of_one_event_from_one_source_are_appended_by_several_tasks(spar
     assert max(rows_by_task(lake.monthly.path)) <= MOST_ROWS_OF_A_TASK
     events = lake.monthly.read().groupBy("id", "event_year", "event_month").count()
     assert values(events) == [("same", 2019, 7, 320_000)]
+
+
+def test_a_second_load_that_ties_in_time_and_id_is_shared_out_and_loses_no_row(spark, lake):
+    append_monthly(raw_rows(spark, 10, None), lake)
+    first = data_files(lake.monthly.path)
+    tied = {"id": F.lit("same"), "properties_sig": F.col("id").cast(BIGINT)}
+    append_monthly(raw_rows(spark, 320_000, None).withColumns(tied).repartition(1), lake)
+    assert max(rows_by_task(lake.monthly.path)) <= MOST_ROWS_OF_A_TASK
+    assert first < data_files(lake.monthly.path)
+    second = lake.monthly.read().where(F.col("id") == "same")
+    assert second.agg(F.count("*"), F.count_distinct("sig")).first() == (320_000, 320_000)
